@@ -1,0 +1,95 @@
+"""Learning given clusters from the series, so that airports can be classified without a matrix.
+
+The model is a nearest-centroid classifier. An airport's *shape* is its delays, damped by a
+logarithm, less the hour's mean over all airports, and scaled to length 1. It takes the label whose
+mean shape is most alike. Shapes and centroids are tables keyed by hour, so neither a series nor
+the model has to fit in one process.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stormkin.operators.clusters import cluster_members
+from stormkin.operators.ranking import number_rows
+from stormkin.operators.series import as_points, unit_length
+from stormkin.operators.spread import every_lane
+from stormkin.scratch import materialize
+
+FOLDS = 5
+
+# Every airport has a tiny value in this made-up hour, so it meets every centroid and gets a label
+# even if it shares no real hour with any of them.
+_COMMON_HOUR = "always"
+_COMMON_VALUE = 1e-3
+
+
+def _damped(series: DataFrame) -> DataFrame:
+    value = F.col("value")
+    return as_points(series).withColumn("value", F.signum(value) * F.log1p(F.abs(value)))
+
+
+def _deviations(series: DataFrame, baselines: DataFrame) -> DataFrame:
+    deviation = (F.col("value") - F.col("baseline")).alias("value")
+    real = _damped(series).join(baselines, "hour").select("entity", "hour", deviation)
+    common = series.select("airport", F.lit(_COMMON_HOUR), F.lit(_COMMON_VALUE)).distinct()
+    return real.where(F.abs("value") > 1e-12).union(common)
+
+
+def _best_labels(points: DataFrame, centroids: DataFrame, keys: list[str]) -> DataFrame:
+    matches = points.join(centroids.withColumnRenamed("value", "weight"), keys)
+    scores = matches.groupBy(F.col("entity").alias("airport"), "label").agg(
+        F.round(F.sum(F.col("value") * F.col("weight")), 12).alias("score")
+    )
+    best = F.max_by("label", F.struct("score", -F.col("label")))
+    return scores.groupBy("airport").agg(best.alias("predicted"))
+
+
+@dataclass(frozen=True)
+class CentroidModel:
+    """``baselines`` has each hour's mean; ``centroids`` has a ``value`` per label and hour."""
+
+    baselines: DataFrame
+    centroids: DataFrame
+
+    def predict(self, series: DataFrame) -> DataFrame:
+        """The ``predicted`` label of each airport, from its values in the hours of the model."""
+        return _best_labels(_deviations(series, self.baselines), self.centroids, ["hour"])
+
+    def save(self, folder: str) -> None:
+        self.baselines.write.parquet(f"{folder}/baselines")
+        self.centroids.write.parquet(f"{folder}/centroids")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CentroidModel":
+        return cls(*(spark.read.parquet(f"{folder}/{part}") for part in ("baselines", "centroids")))
+
+
+def cross_validate(series: DataFrame, clusters: DataFrame) -> tuple[DataFrame, CentroidModel]:
+    """Held-out predictions for every airport of the series, and the model of all labels.
+
+    An airport's ``label`` is the first cluster that lists it. Labelled airports take the folds in
+    turn, by code, and are ``predicted`` from the other folds; the rest from all labels. The models
+    of all folds are trained in one pass.
+    """
+    series = materialize(series)
+    baselines = materialize(_damped(series).groupBy("hour").agg(F.avg("value").alias("baseline")))
+    shapes = materialize(unit_length(materialize(_deviations(series, baselines))))
+
+    airports = shapes.where(F.col("hour") == _COMMON_HOUR).select(F.col("entity").alias("airport"))
+    listings = cluster_members(clusters).groupBy(F.col("member").alias("airport"))
+    labelled = listings.agg(F.min("cluster_no").alias("label")).join(airports, "airport", "left_semi")
+    fold = ((F.col("turn") - 1) % FOLDS).cast("int").alias("fold")
+    labels = materialize(number_rows(labelled, ["airport"], "turn").select("airport", "label", fold))
+
+    # Model number FOLDS leaves no fold out.
+    examples = shapes.join(labels.withColumnRenamed("airport", "entity"), "entity", "left")
+    training = examples.withColumn("model", every_lane(FOLDS + 1)).where(F.col("model") != F.col("fold"))
+    sums = training.groupBy("model", "label", "hour").agg(F.sum("value").alias("value"))
+    centroids = materialize(unit_length(materialize(sums), ["model", "label"]))
+
+    tested = examples.select("entity", "hour", "value", F.coalesce("fold", F.lit(FOLDS)).alias("model"))
+    predictions = _best_labels(tested, centroids, ["model", "hour"])
+    result = airports.join(labels, "airport", "left").join(predictions, "airport", "left")
+    return result, CentroidModel(baselines, centroids.where(F.col("model") == FOLDS).drop("model"))

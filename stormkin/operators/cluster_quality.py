@@ -1,0 +1,67 @@
+"""Reports on a finished single run of k-medoids. Absent pairs count as distance 0."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import or_zero, zero_if_within
+from stormkin.operators.kmedoids import Clustering, pairs_within_clusters
+from stormkin.operators.matrix import mirrored
+
+
+def cluster_summary(clustering: Clustering) -> DataFrame:
+    """Per medoid: size, cost, the ``farthest`` member at distance ``reach``, and the diameter."""
+    assignment = clustering.assignment
+    figures = assignment.groupBy("medoid").agg(
+        F.count("*").alias("members"),
+        F.sum("distance").alias("total_cost"),
+        F.max("distance").alias("reach"),
+        F.min_by("airport", F.struct(-F.col("distance"), "airport")).alias("farthest"),
+    )
+    pairs = pairs_within_clusters(assignment, clustering.matrix)
+    diameters = pairs.groupBy("medoid").agg(F.max("distance").alias("diameter"))
+    return figures.join(diameters, "medoid", "left").fillna(0.0, ["diameter"])
+
+
+def silhouettes(clustering: Clustering) -> DataFrame:
+    """How well each airport fits its cluster, from -1 to 1 (Rousseeuw, 1987).
+
+    ``own_mean`` is its mean distance to the rest of its cluster and ``other_mean`` that to the
+    nearest other cluster. The silhouette is 0 where either is undefined.
+    """
+    assignment = clustering.assignment
+    homes = assignment.select(F.col("airport").alias("neighbor"), "position")
+    sizes = homes.groupBy("position").agg(F.count("*").alias("size"))
+    own_rows = assignment.select("airport", "position", F.lit(True).alias("is_own"))
+    sums = (
+        mirrored(clustering.matrix)
+        .join(homes, "neighbor")
+        .unionByName(own_rows, allowMissingColumns=True)
+        .groupBy("airport", "position")
+        .agg(or_zero(F.sum("distance")).alias("total"), (F.count("is_own") > 0).alias("is_own"))
+        .join(sizes, "position")
+    )
+    is_own, total, size = F.col("is_own"), F.col("total"), F.col("size")
+    # A cluster to which no distance is stored has no row here, and lies at mean distance 0.
+    lacks_a_cluster = F.count("*") < len(clustering.medoids())
+    nearest_other = F.min(F.when(~is_own, total / size))
+    means = sums.groupBy("airport").agg(
+        F.max(F.when(is_own, F.try_divide(total, size - 1))).alias("own_mean"),
+        F.when(lacks_a_cluster, 0.0).otherwise(nearest_other).alias("other_mean"),
+    )
+    own, other = F.col("own_mean"), F.col("other_mean")
+    score = zero_if_within(or_zero(F.try_divide(other - own, F.greatest(own, other))), 1e-9)
+    return means.join(assignment, "airport").select(
+        "airport", "medoid", "own_mean", "other_mean", score.alias("silhouette")
+    )
+
+
+def state_mix(clustering: Clustering, directory: DataFrame) -> DataFrame:
+    """Airports per cluster and state, as shares of the cluster and of the state."""
+    state = F.coalesce("state_code", F.lit("unknown")).alias("state_code")
+    located = clustering.assignment.join(directory, "airport", "left")
+    cells = located.groupBy("medoid", state).agg(F.count("*").alias("members"))
+    shares = {
+        name: F.col("members") / F.sum("members").over(Window.partitionBy(whole))
+        for name, whole in (("cluster_share", "medoid"), ("state_share", "state_code"))
+    }
+    return cells.withColumns(shares)

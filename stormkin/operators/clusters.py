@@ -1,0 +1,114 @@
+"""Clusters given as lines of member codes, and reports on them.
+
+A *clusters* table has one row per cluster: its ``cluster_line`` and whatever columns identify it.
+Clusters may overlap, and a line may name a member more than once.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import or_zero
+from stormkin.operators.matrix import describe_ends
+from stormkin.operators.ranking import number_rows
+from stormkin.operators.spread import fill_grid
+from stormkin.scratch import materialize
+
+
+def distinct_clusters(lines: DataFrame) -> DataFrame:
+    """One cluster per distinct ``line_text``, with its first ``line_no`` as ``cluster_no``."""
+    by_line = lines.groupBy(F.col("line_text").alias("cluster_line"))
+    return by_line.agg(F.min("line_no").alias("cluster_no"))
+
+
+def ranked_clusters(clusters: DataFrame) -> DataFrame:
+    """Add ``line_rank``, the place of the line in byte order, from 1.
+
+    Tied votes go to the smallest line. The rank decides that without carrying lines of thousands
+    of codes through the vote.
+    """
+    return number_rows(clusters, ["cluster_line"], "line_rank")
+
+
+def cluster_members(clusters: DataFrame, key: str = "cluster_no") -> DataFrame:
+    """One row per cluster ``key`` and distinct ``member``, with its ``times_listed``."""
+    codes = F.split(F.replace("cluster_line", F.lit('"')), ",")
+    listed = clusters.select(key, F.explode(codes).alias("member"))
+    return listed.groupBy(key, "member").agg(F.count("*").alias("times_listed"))
+
+
+def clusters_from_assignment(assignment: DataFrame) -> DataFrame:
+    """One cluster per ``medoid``, with its sorted ``members`` and their ``member_count``.
+
+    The cluster file format puts a whole cluster on one line, so a row grows with the number of
+    airports (the square root of the matrix). Everything else works on assignment rows.
+    """
+    lists = assignment.groupBy("medoid").agg(F.sort_array(F.collect_list("airport")).alias("members"))
+    return lists.withColumns(
+        {
+            "member_count": F.size("members").cast("bigint"),
+            "cluster_line": F.concat_ws(",", "members"),
+        }
+    )
+
+
+def cluster_separation(clusters: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Overlap and distance figures for every two clusters, and for each cluster with itself.
+
+    A *link* joins a member of ``cluster_a`` to a different member of ``cluster_b`` at a stored
+    distance, so within one cluster every pair is two links.
+    """
+    both = ["cluster_a", "cluster_b"]
+    members = materialize(cluster_members(clusters).select("cluster_no", "member"))
+    members = members.toDF("cluster", "airport")
+    distances = (
+        describe_ends(matrix, members)
+        .groupBy(F.least(*both).alias("cluster_a"), F.greatest(*both).alias("cluster_b"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.min("distance").alias("min_distance"),
+            F.avg("distance").alias("mean_distance"),
+            F.max("distance").alias("max_distance"),
+        )
+    )
+    overlaps = (
+        members.toDF("cluster_a", "airport")
+        .join(members.toDF("cluster_b", "airport"), "airport")
+        .groupBy(*both)
+        .agg(F.count("*").alias("shared_members"))
+    )
+    numbers = clusters.select("cluster_no")
+    cells = fill_grid(numbers.toDF("cluster_a"), numbers.toDF("cluster_b"))
+    directions = F.when(F.col("cluster_a") == F.col("cluster_b"), 2).otherwise(1)
+    return (
+        cells.where(F.col("cluster_a") <= F.col("cluster_b"))
+        .join(overlaps, both, "left")
+        .join(distances, both, "left")
+        .select(
+            *both,
+            or_zero("shared_members").alias("shared_members"),
+            (or_zero("pairs") * directions).alias("links"),
+            "min_distance",
+            "mean_distance",
+            "max_distance",
+        )
+    )
+
+
+def cluster_delay_profile(clusters: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each cluster's delays by month and hour of day, pooling years, days and members."""
+    slot = ["flight_month", "flight_hour"]
+    per_airport = observations.groupBy(F.col("airport").alias("member"), *slot).agg(
+        F.count("*").alias("seen"),
+        F.sum("delay").alias("total"),
+        F.count_if(F.col("delay") > 0).alias("delayed"),
+    )
+    return (
+        per_airport.join(cluster_members(clusters), "member")
+        .groupBy("cluster_no", *slot)
+        .agg(
+            F.sum("seen").alias("observations"),
+            F.count("*").alias("airports"),
+            (F.sum("total") / F.sum("seen")).alias("mean_delay"),
+            (F.sum("delayed") / F.sum("seen")).alias("delayed_share"),
+        )
+    )

@@ -1,0 +1,118 @@
+"""Leading eigenvectors of a symmetric airport-by-airport matrix that is given as rows.
+
+MLlib's decompositions hold whole vectors in one process and rank by magnitude, which would let
+the negative eigenvalues of a non-Euclidean matrix win. Here the vectors stay a table with one row
+per airport. Each step multiplies a block of them by the matrix (a join and a sum), and only their
+inner products, a matrix of fixed size, are collected to choose the next block. This is the block
+Davidson method with thick restarts.
+"""
+
+import warnings
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.kernels.vectors import combinations, gram_cells
+from stormkin.scratch import checkpointed, materialize
+
+BLOCK_WIDTH = 24
+MAX_STEPS = 60
+_BLOCKS_KEPT = 3
+_INDEPENDENCE = 1e-9
+
+
+@dataclass(frozen=True)
+class Eigenpairs:
+    """Eigenvalues from the greatest down, and per ``airport`` its ``vector`` of unit-length parts."""
+
+    values: list[float]
+    vectors: DataFrame
+
+
+def leading_eigenpairs(
+    entries: DataFrame, airports: DataFrame, count: int, tolerance: float, centred: bool = False
+) -> Eigenpairs:
+    """The ``count`` greatest eigenpairs, or all if there are fewer, to a relative ``tolerance``.
+
+    ``entries`` has ``airport``, ``neighbor`` and ``weight`` for both halves of the matrix and is
+    scanned once per step. ``centred`` first subtracts the matrix's row and column means.
+    """
+    width = max(BLOCK_WIDTH, 2 * count)
+    noise = ", ".join(f"xxhash64(airport, {column}) / 9e18" for column in range(1, width))
+    nothing = F.array().cast("array<double>")
+    space = airports.withColumns(
+        {"known": nothing, "images": nothing, "fresh": F.expr(f"array(1D, {noise})")}
+    )
+    for _ in range(MAX_STEPS):
+        rows = checkpointed(_extend(entries, materialize(space), width))
+        gram = _gram(rows)
+        if not gram.any():
+            return Eigenpairs([], airports.withColumn("vector", nothing))
+        values, vectors, residuals = _rayleigh_ritz(gram, centred)
+        images = np.roll(vectors, len(gram) // 2, axis=0)
+        # The last two terms are the rounding noise of lengths taken from inner products.
+        allowed = tolerance * np.abs(values) + 1e-7 * _lengths(gram, images)
+        allowed += 1e-12 * np.abs(values).max(initial=0)
+        if (_lengths(gram, residuals) <= allowed)[:count].all():
+            break
+        known = np.column_stack([np.eye(len(gram), 1), vectors[:, : _BLOCKS_KEPT * width]])
+        space = _combine(
+            rows,
+            known=known,
+            images=np.roll(known, len(gram) // 2, axis=0),
+            fresh=residuals @ np.eye(len(values), width),
+        )
+    else:
+        warnings.warn(f"eigenvectors still miss the tolerance after {MAX_STEPS} steps", stacklevel=2)
+    return Eigenpairs(values[:count].tolist(), materialize(_combine(rows, vector=vectors[:, :count])))
+
+
+def _extend(entries: DataFrame, space: DataFrame, width: int) -> DataFrame:
+    """Multiply the fresh block. A ``row`` then holds the basis, ones first, and then its images."""
+    sums = ", ".join(f"sum(weight * fresh[{column}])" for column in range(width))
+    products = (
+        entries.join(space.select(F.col("airport").alias("neighbor"), "fresh"), "neighbor")
+        .groupBy("airport")
+        .agg(F.expr(f"array({sums})").alias("product"))
+    )
+    product = F.coalesce("product", F.array_repeat(F.lit(0.0), width))
+    row = F.concat("known", "fresh", "images", product)
+    return space.join(products, "airport", "left").select("airport", row.alias("row"))
+
+
+def _gram(rows: DataFrame) -> np.ndarray:
+    parts = rows.select("row").mapInArrow(gram_cells, "cell BIGINT, value DOUBLE")
+    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    side = round(cells.num_rows**0.5)
+    return cells["value"].to_numpy().reshape(side, side)
+
+
+def _combine(rows: DataFrame, **recipes: np.ndarray) -> DataFrame:
+    schema = ", ".join(["airport STRING", *(f"{name} ARRAY<DOUBLE>" for name in recipes)])
+    return rows.mapInArrow(lambda batches: combinations(batches, recipes), schema)
+
+
+def _lengths(gram: np.ndarray, recipes: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum((recipes * (gram @ recipes)).sum(axis=0), 0))
+
+
+def _rayleigh_ritz(gram: np.ndarray, centred: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The best eigenpairs within the basis and their residuals, as recipes over a row's columns."""
+    half = len(gram) // 2
+    centring = np.eye(len(gram))
+    if centred:
+        centring[0] -= gram[0] / gram[0, 0]
+
+    lengths = _lengths(gram, centring[:, :half])
+    usable = np.square(lengths) > _INDEPENDENCE * gram.diagonal()[:half]
+    basis = centring[:, :half][:, usable] / lengths[usable]
+    strengths, axes = np.linalg.eigh(basis.T @ gram @ basis)
+    independent = strengths > _INDEPENDENCE
+    basis = basis @ axes[:, independent] / np.sqrt(strengths[independent])
+
+    projected = basis.T @ gram @ np.roll(basis, half, axis=0)
+    values, axes = np.linalg.eigh((projected + projected.T) / 2)
+    values, vectors = values[::-1], basis @ axes[:, ::-1]
+    return values, vectors, centring @ np.roll(vectors, half, axis=0) - vectors * values

@@ -1,0 +1,145 @@
+"""Low-dimensional views of the airports: principal components, a map, and spectral clusters."""
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import or_zero
+from stormkin.kernels import measures
+from stormkin.operators.distances import airport_pairs
+from stormkin.operators.eigen import leading_eigenpairs
+from stormkin.operators.matrix import (
+    describe_ends,
+    either_end,
+    in_pair_order,
+    matrix_airports,
+    mirrored,
+)
+from stormkin.operators.neighbors import nearest_neighbors
+from stormkin.operators.series import as_points, non_zero
+from stormkin.operators.tiles import compare_within
+from stormkin.schemas import PAIR
+from stormkin.scratch import counted, materialize
+
+_LEAST_SHARE = 1e-9
+_LEAST_AFFINITY = 1e-6
+
+
+def principal_components(series: DataFrame, airports: DataFrame, count: int = 3) -> DataFrame:
+    """Score each airport on the delay patterns that explain most differences between airports.
+
+    Every hour is centred on its mean over the airports. Returns ``airport``, ``component_no``,
+    ``explained_share`` and ``score``, without components that explain next to nothing. The
+    series are read once, into the airports' inner products, so the iteration does not depend on
+    the length of the history.
+    """
+    airports, size = counted(airports.select("airport").distinct())
+    points = materialize(non_zero(as_points(series.join(airports, "airport", "left_semi"))))
+    square = F.col("value") * F.col("value")
+    pairs = airport_pairs(compare_within(points, {"weight": measures.products}))
+    diagonal = points.groupBy(F.col("entity").alias("airport")).agg(F.sum(square).alias("weight"))
+    entries = mirrored(pairs.where(F.col("weight") != 0)).unionByName(
+        diagonal.withColumn("neighbor", F.col("airport"))
+    )
+    patterns = leading_eigenpairs(materialize(entries), airports, count, 1e-5, centred=True)
+
+    # Per hour, the spread among the stored values plus that between them and the absent zeros.
+    stored = F.count("*")
+    spread = stored * (F.var_pop("value") + F.pow(F.avg("value"), 2) * (1 - stored / max(size, 1)))
+    variance = points.groupBy("hour").agg(spread.alias("spread")).agg(F.sum("spread")).first()[0]
+    values = [value for value in patterns.values if variance and value >= _LEAST_SHARE * variance]
+
+    components = F.posexplode(F.lit(values).cast("array<double>")).alias("index", "value")
+    return patterns.vectors.select("airport", "vector", components).select(
+        "airport",
+        (F.col("index") + 1).alias("component_no"),
+        (F.col("value") / (variance or 1.0)).alias("explained_share"),
+        (F.get("vector", "index") * F.sqrt("value")).alias("score"),
+    )
+
+
+def similarity_map(matrix: DataFrame) -> DataFrame:
+    """Place the airports on a plane, ``map_x`` and ``map_y``, so that gaps resemble distances.
+
+    The layout is classical scaling (Torgerson, 1952) with absent pairs as 0. Flattening shortens
+    every gap, so it is then stretched by the factor that fits the stored pairs best. ``stress``
+    is the root of their summed squared errors over their summed squared distances.
+    """
+    matrix = materialize(matrix)
+    distance = F.col("distance")
+    entries = mirrored(matrix).withColumn("weight", -0.5 * distance * distance)
+    axes = leading_eigenpairs(entries, matrix_airports(matrix), 2, 1e-3, centred=True)
+    lengths = [math.sqrt(max(value, 0.0)) for value in axes.values] + [0.0, 0.0]
+    layout = axes.vectors.select(
+        "airport",
+        (or_zero(F.get("vector", 0)) * lengths[0]).alias("x"),
+        (or_zero(F.get("vector", 1)) * lengths[1]).alias("y"),
+    )
+
+    across, down = F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")
+    gap = F.sqrt(across * across + down * down)
+    sums = [or_zero(F.sum(product)) for product in (gap * gap, gap * distance, distance * distance)]
+    gaps, mixed, distances = describe_ends(matrix, layout).agg(*sums).first()
+    stretch = mixed / gaps if gaps else 1.0
+    stress = math.sqrt(max(0.0, 1 - stretch * mixed / distances)) if distances else 0.0
+    return layout.select(
+        "airport",
+        (F.col("x") * stretch).alias("map_x"),
+        (F.col("y") * stretch).alias("map_y"),
+        F.lit(stress).alias("stress"),
+    )
+
+
+def _affinities(matrix: DataFrame, neighbors: int) -> DataFrame:
+    """Link airports to their nearest, weighing each link by the local scale of its two ends."""
+    nearest = materialize(nearest_neighbors(matrix, neighbors))
+    scales = nearest.groupBy("airport").agg(F.avg("distance").alias("scale"))
+    links = in_pair_order(nearest.select("airport", "neighbor", "distance").toDF(*PAIR, "distance"))
+    spread = F.col("scale_a") * F.col("scale_b")
+    closeness = F.exp(-F.try_divide(F.pow("distance", 2), spread))
+    affinity = F.when(F.col("distance") == 0, 1.0).otherwise(
+        F.greatest(closeness, F.lit(_LEAST_AFFINITY))
+    )
+    return materialize(describe_ends(links.distinct(), scales).select(*PAIR, affinity.alias("affinity")))
+
+
+def spectral_clusters(
+    matrix: DataFrame, clusters: int = 8, neighbors: int = 10, seed: int = 0
+) -> DataFrame:
+    """Cut the nearest-neighbour graph into at most ``clusters`` groups with few links between them.
+
+    Airports are embedded by the leading eigenvectors of the normalised affinities and grouped by
+    k-means (Ng, Jordan and Weiss, 2001; scales after Zelnik-Manor and Perona, 2004). Returns each
+    airport's ``cluster_label``, the smallest code of its group, the group's ``members``, and its
+    ``cut_share``: the part of its members' affinity that leads to other groups.
+    """
+    links = _affinities(matrix, neighbors)
+    degrees, size = counted(
+        links.select(either_end(), "affinity").groupBy("airport").agg(F.sum("affinity").alias("degree"))
+    )
+    groups = degrees.select("airport", F.lit(0).alias("group"))
+    if size and clusters > 1:
+        weight = F.col("affinity") / F.sqrt(F.col("degree_a") * F.col("degree_b"))
+        entries = mirrored(describe_ends(links, degrees).select(*PAIR, weight.alias("weight")))
+        spectrum = leading_eigenpairs(materialize(entries), degrees.select("airport"), clusters, 2e-2)
+        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
+        direction = F.transform("vector", lambda part: or_zero(F.try_divide(part, length)))
+        points = spectrum.vectors.select("airport", array_to_vector(direction).alias("features"))
+        model = KMeans(k=clusters, seed=seed, predictionCol="group").fit(points)
+        groups = materialize(model.transform(points).select("airport", "group"))
+
+    is_cut = F.col("group_a") != F.col("group_b")
+    cuts = (
+        describe_ends(links, groups)
+        .select(F.explode(F.array("group_a", "group_b")).alias("group"), "affinity", is_cut.alias("cut"))
+        .groupBy("group")
+        .agg((F.sum(F.col("affinity") * F.col("cut").cast("int")) / F.sum("affinity")).alias("cut_share"))
+    )
+    names = groups.groupBy("group").agg(
+        F.min("airport").alias("cluster_label"), F.count("*").alias("members")
+    )
+    described = groups.join(names.join(cuts, "group"), "group")
+    return described.select("airport", "cluster_label", "members", "cut_share")

@@ -1,0 +1,94 @@
+"""Does the weather at similar airports help to predict an airport's next hour?"""
+
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import or_zero
+from stormkin.operators.matrix import among, mirrored, within
+from stormkin.operators.spread import hash_lane
+from stormkin.schemas import DATE, DEFAULT_RADIUS, HOUR, SERIES_KEY
+from stormkin.scratch import counted, materialize, measured
+from stormkin.session import parallelism
+
+_SOURCES_PER_BLOCK = 512
+_INPUTS = ("own", "around")
+
+# An input whose variance is this small against its level, or against what the other input
+# explains of it, adds nothing but rounding noise, and the fit is not unique.
+_CONSTANT = 1e-24
+_COLLINEAR = 1e-12
+
+
+def _neighbor_means(series: DataFrame, matrix: DataFrame, radius: float) -> DataFrame:
+    """Per hour and airport, the mean ``around`` it: over that hour's rows of its neighbours."""
+    airports, count = counted(series.select("airport").distinct())
+    links = materialize(mirrored(within(among(matrix, airports), radius)).drop("distance"))
+    # With an hour's rows in one task, their fan-out to neighbours is summed before the shuffle.
+    # Blocks of source airports keep a crowded hour from filling that task.
+    block = hash_lane(max(1, math.ceil(count / _SOURCES_PER_BLOCK)), "neighbor")
+    sources = series.withColumnRenamed("airport", "neighbor")
+    return (
+        sources.repartition(parallelism(series.sparkSession), *HOUR, block)
+        .join(links, "neighbor")
+        .groupBy(*SERIES_KEY)
+        .agg(F.avg("mean_delay").alias("around"))
+    )
+
+
+def forecast_examples(series: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """The rows followed by another in the next hour of the date: ``own``, ``around``, ``target``."""
+    day = Window.partitionBy(*DATE, "airport").orderBy("flight_hour")
+    hour = F.col("flight_hour").cast("bigint")
+    target = F.when(F.lead(hour).over(day) == hour + 1, F.lead("mean_delay").over(day))
+    followed = series.withColumn("target", target).dropna(subset=["target"])
+    return followed.join(_neighbor_means(series, matrix, radius), list(SERIES_KEY), "left").select(
+        *SERIES_KEY, F.col("mean_delay").alias("own"), or_zero("around").alias("around"), "target"
+    )
+
+
+def _solve(moments: Row) -> list[float | None]:
+    """Intercept and weights from means and covariances, or nulls if the fit is not unique."""
+    if moments["rows"] > len(_INPUTS):
+        *means, target_mean = moments["means"]
+        covariances = np.array(moments["covariances"])
+        among_inputs, with_target = covariances[:, :-1], covariances[:, -1]
+        variances = among_inputs.diagonal()
+        all_vary = (variances > _CONSTANT * np.square(means)).all()
+        if all_vary and np.linalg.det(among_inputs) > _COLLINEAR * variances.prod():
+            weights = np.linalg.solve(among_inputs, with_target)
+            return [float(target_mean - weights @ means), *weights.tolist()]
+    return [None] * (len(_INPUTS) + 1)
+
+
+def neighbor_forecast(series: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
+    """Fit next-hour delay by least squares on the earlier years and score it on the latest.
+
+    Returns one row. The weights and ``test_rmse`` are null if the fit is not unique, which is why
+    it is solved from the examples' moments: MLlib would quietly pick one of the solutions.
+    """
+    examples = forecast_examples(materialize(series), matrix, radius)
+    examples, years = measured(
+        examples.select("flight_year", *_INPUTS, "target"), latest=F.max("flight_year")
+    )
+    is_test = F.col("flight_year") == F.lit(years["latest"])
+    columns = (*_INPUTS, "target")
+    covariances = [F.array(*[F.covar_pop(name, other) for other in columns]) for name in _INPUTS]
+    moments = examples.where(~is_test).agg(
+        F.count("*").alias("rows"),
+        F.array(*map(F.avg, columns)).alias("means"),
+        F.array(*covariances).alias("covariances"),
+    ).first()
+
+    intercept, own_weight, neighbor_weight = (F.lit(value).cast("double") for value in _solve(moments))
+    error = intercept + own_weight * F.col("own") + neighbor_weight * F.col("around") - F.col("target")
+    return examples.where(is_test).agg(
+        F.lit(moments["rows"]).cast("bigint").alias("train_rows"),
+        F.count("*").alias("test_rows"),
+        intercept.alias("intercept"),
+        own_weight.alias("own_weight"),
+        neighbor_weight.alias("neighbor_weight"),
+        F.sqrt(F.avg(error * error)).alias("test_rmse"),
+    )

@@ -1,0 +1,92 @@
+"""Connected components and minimum spanning forests of edge tables of any size.
+
+Both start by letting every task thin out its own edges, which removes most of a dense graph
+without a shuffle (Lattanzi et al., 2011). Shuffling steps then shrink the graph until it is
+solved, or until it is counted to be small enough for one task to finish.
+"""
+
+import math
+from collections.abc import Callable
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.kernels.graphs import in_chunks, lightest_forest, stars
+from stormkin.operators.ranking import top_per_group
+from stormkin.operators.spread import hash_lane, triangle_cell
+from stormkin.schemas import PAIR
+from stormkin.scratch import counted, materialize, measured
+
+EDGES_PER_TASK = 500_000
+ENDS = ("node_a", "node_b")
+EDGE_ORDER = ("distance", *PAIR)
+
+
+def _thin(edges: DataFrame, shrink: Callable[[pa.Table], pa.Table], task_edges: int) -> DataFrame:
+    return edges.mapInArrow(lambda batches: in_chunks(batches, shrink, task_edges), edges.schema)
+
+
+def _star_step(edges: DataFrame) -> DataFrame:
+    """A large-star and a small-star step (Kiveris et al., 2014) on edges from lesser to greater."""
+    least_below = edges.groupBy(F.col("node_b").alias("node_a")).agg(F.min("node_a").alias("least"))
+    lifted = materialize(
+        edges.join(least_below, "node_a", "left")
+        .select(F.coalesce("least", "node_a").alias("node_a"), "node_b")
+        .distinct()
+    )
+    least = lifted.groupBy("node_b").agg(F.min("node_a").alias("least"))
+    follower = F.when(F.col("node_a") == F.col("least"), F.col("node_b")).otherwise(F.col("node_a"))
+    return lifted.join(least, "node_b").select("least", follower).toDF(*ENDS).distinct()
+
+
+def connected_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK) -> DataFrame:
+    """Label the nodes of a two-column edge table with the least node of their component.
+
+    Returns ``label`` and ``node`` for every node that is not itself that least node.
+    """
+    fingerprint = {"edges": F.count("*"), "checksum": F.bit_xor(F.xxhash64(*ENDS))}
+    edges, state = measured(_thin(edges.toDF(*ENDS), stars, task_edges), **fingerprint)
+    while state["edges"] > task_edges:
+        previous = state
+        edges, state = measured(_star_step(edges), **fingerprint)
+        if state == previous:
+            return edges.toDF("label", "node")
+    return materialize(_thin(edges.coalesce(1), stars, task_edges)).toDF("label", "node")
+
+
+def _thin_by_tile(edges: DataFrame, count: int, task_edges: int) -> DataFrame:
+    """Bring the edges between two blocks of nodes together, where they form most cycles."""
+    tasks = math.ceil(count / task_edges)
+    blocks = math.isqrt(2 * tasks) + 1
+    tile = triangle_cell(*(hash_lane(blocks, end) for end in ENDS))
+    return _thin(edges.repartition(tasks, tile).sortWithinPartitions(tile), lightest_forest, task_edges)
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ENDS:
+        joined = edges.join(labels.toDF("label", end), end, "left")
+        edges = joined.withColumn(end, F.coalesce("label", end)).drop("label")
+    return edges.where(F.col("node_a") != F.col("node_b"))
+
+
+def spanning_forest(matrix: DataFrame, task_edges: int = EDGES_PER_TASK) -> DataFrame:
+    """The pairs of the minimum spanning forest under the order distance, then the two codes.
+
+    While too many edges are left, every tree takes its lightest edge and the linked trees are
+    contracted to one node (Boruvka), which at least halves the nodes.
+    """
+    edges = matrix.withColumns({end: F.col(code) for end, code in zip(ENDS, PAIR)})
+    found = []
+    while True:
+        edges, count = counted(_thin(edges, lightest_forest, task_edges))
+        if count > task_edges:
+            edges, count = counted(_thin_by_tile(edges, count, task_edges))
+        if count <= task_edges:
+            found.append(_thin(edges.coalesce(1), lightest_forest, task_edges))
+            return reduce(DataFrame.unionByName, found).select(*PAIR, "distance")
+        offers = edges.withColumn("node", F.explode(F.array(*ENDS)))
+        lightest = top_per_group(offers, ["node"], EDGE_ORDER, 1).select(*edges.columns)
+        found.append(materialize(lightest.distinct()))
+        edges = _contract(edges, connected_components(found[-1].select(*ENDS), task_edges))

@@ -1,0 +1,124 @@
+"""k-means on the shapes of the series, without a distance matrix.
+
+A series has a dimension per hour, too many for MLlib's dense centres, which pass through one
+process. Here series and centres both stay tables keyed by hour, and an iteration is two joins and
+two sums, linear in the number of non-zero values.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.kernels import measures
+from stormkin.kernels.arrays import sorted_distinct, symmetric_matrix
+from stormkin.operators.distances import airport_pairs
+from stormkin.operators.series import as_points, non_zero, unit_length
+from stormkin.operators.tiles import compare_within
+from stormkin.scratch import materialize, measured
+from stormkin.sources.tables import literal_table
+
+MAX_ITERATIONS = 100
+_CANDIDATES_PER_CLUSTER = 8
+
+# Squared distances closer than this are equal; it keeps rounding noise from deciding anything.
+_RESOLUTION = 1e-13
+
+
+def _seeds(shapes: DataFrame, count: int) -> list[str]:
+    """Up to ``count`` different shapes that together resemble the best-covered airports most."""
+    fingerprint = F.bit_xor(F.xxhash64("hour", F.col("value").cast("float")))
+    candidates = (
+        shapes.groupBy("entity")
+        .agg(fingerprint.alias("fingerprint"), F.count("*").alias("hours"))
+        .groupBy("fingerprint", "hours")
+        .agg(F.min("entity").alias("entity"))
+        .orderBy(F.desc("hours"), "entity")
+        .limit(count * _CANDIDATES_PER_CLUSTER)
+    )
+    codes = sorted_distinct(candidates.toArrow()["entity"])
+    if len(codes) <= count:
+        return codes.to_pylist()
+    chosen = shapes.where(F.col("entity").isin(codes.to_pylist()))
+    cosines = airport_pairs(compare_within(chosen, {"cosine": measures.products})).toArrow()
+    likeness = symmetric_matrix(cosines, codes, "cosine") + np.eye(len(codes))
+    seeds = []
+    for _ in range(count):
+        covered = np.maximum(likeness, likeness[seeds].max(axis=0, initial=-1)).sum(axis=1)
+        covered[seeds] = -np.inf
+        seeds.append(int(covered.round(9).argmax()))
+    return codes.take(seeds).to_pylist()
+
+
+def _squared_gaps(shapes: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each entity's ``cluster`` and its squared distances, ``gaps``, to all the members' means."""
+    clusters = range(len(sizes))
+    placed = shapes.join(members.select("entity", "cluster"), "entity", "left")
+    means = [F.expr(f"sum(if(cluster = {c}, value, 0)) AS total_{c}") for c in clusters]
+    totals, squares = measured(
+        placed.groupBy("hour").agg(*means),
+        **{f"square_{c}": F.expr(f"sum(total_{c} * total_{c})") for c in clusters},
+    )
+    gaps = [
+        1 + squares[f"square_{c}"] / sizes[c] ** 2 - F.expr(f"sum(value * total_{c})") * (2 / sizes[c])
+        for c in clusters
+    ]
+    by_entity = placed.join(totals, "hour").groupBy("entity")
+    return by_entity.agg(F.max("cluster").alias("cluster"), F.array(*gaps).alias("gaps"))
+
+
+def _nearest_cluster() -> Column:
+    """The current cluster if no other is nearer, else the first of the nearest."""
+    threshold = F.array_min("gaps") + _RESOLUTION
+    first = F.array_position(F.transform("gaps", lambda gap: gap <= threshold), True) - 1
+    return F.when(F.get("gaps", "cluster") <= threshold, F.col("cluster")).otherwise(first.cast("int"))
+
+
+def _refill(members: DataFrame, sizes: list[int]) -> DataFrame:
+    """Give each empty cluster the worst-placed member that another can spare; updates ``sizes``."""
+    for empty in [cluster for cluster, size in enumerate(sizes) if not size]:
+        donors = [cluster for cluster, size in enumerate(sizes) if size > 1]
+        spare = members.where(F.col("cluster").isin(donors))
+        mover = spare.orderBy(F.round("gap", 9).desc(), "entity").first()
+        is_mover = F.col("entity") == mover["entity"]
+        members = members.withColumn("cluster", F.when(is_mover, empty).otherwise(F.col("cluster")))
+        sizes[mover["cluster"]] -= 1
+        sizes[empty] = 1
+    return members
+
+
+def series_kmeans(series: DataFrame, airports: DataFrame, clusters: int = 8) -> DataFrame:
+    """Group the listed, delayed airports by their series scaled to length 1 (Lloyd's method).
+
+    Returns each airport's ``cluster_label``, the smallest code of its cluster, and its
+    ``distance`` to the cluster's mean. No cluster is empty, and the result is repeatable.
+    """
+    listed = series.join(airports.select("airport").distinct(), "airport", "left_semi")
+    shapes = materialize(unit_length(materialize(non_zero(as_points(listed)))))
+    seeds = _seeds(shapes, clusters)
+    sizes = [1] * len(seeds)
+    members = literal_table(series.sparkSession, "cluster INT, entity STRING", enumerate(seeds))
+    members = members.withColumn("gap", F.lit(0.0))
+    for iteration in range(1, MAX_ITERATIONS + 1 if seeds else 1):
+        # The last iteration only measures, so that distances always belong to the final means.
+        target = _nearest_cluster() if iteration < MAX_ITERATIONS else F.col("cluster")
+        moves = _squared_gaps(shapes, members, sizes).withColumn("target", target)
+        members, counts = measured(
+            moves.select(
+                "entity",
+                F.col("target").alias("cluster"),
+                F.get("gaps", "target").alias("gap"),
+                (~F.col("target").eqNullSafe(F.col("cluster"))).alias("moved"),
+            ),
+            moved=F.count_if("moved"),
+            sizes=F.array(*[F.count_if(F.col("cluster") == c) for c in range(len(seeds))]),
+        )
+        if not counts["moved"]:
+            break
+        sizes = list(counts["sizes"])
+        members = _refill(members, sizes)
+
+    labels = members.groupBy("cluster").agg(F.min("entity").alias("cluster_label"))
+    distance = F.when(F.col("gap") < 1e-12, 0.0).otherwise(F.sqrt("gap"))
+    return members.join(labels, "cluster").select(
+        F.col("entity").alias("airport"), "cluster_label", distance.alias("distance")
+    )

@@ -1,0 +1,268 @@
+"""k-medoids over a distance matrix, alternating assignment and election (Park and Jun, 2009).
+
+An absent pair counts as distance 0. The medoids of a run form an ordered *lineup*; a cluster is
+its ``position`` there. Any number of *runs* advance together, sharing each pass over the matrix.
+If the matrix has a ``run`` column, every run has distances of its own.
+
+A member's cost is summed from the stored pairs whose two ends lie in one cluster. No step pairs
+up the members of a cluster or groups the matrix by cluster, so one huge cluster costs no more
+than many small ones.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import MILLION, millionths, or_zero
+from stormkin.operators.matrix import among, either_end, mirrored
+from stormkin.operators.ranking import last_per_key
+from stormkin.operators.spread import every_lane
+from stormkin.schemas import PAIR
+from stormkin.scratch import materialize, measured, pinned
+from stormkin.sources.tables import literal_table
+
+MAX_ROUNDS = 20
+MAX_MEDOIDS = 10_000
+CLUSTER = ("run", "position", "medoid")
+
+
+@dataclass(frozen=True)
+class Runs:
+    """Clusterings in progress.
+
+    ``airports`` has ``run`` and ``airport``, the medoids included. ``lineups`` has one row per
+    ``run`` with its ``medoids``, ``rounds`` and ``converged``. ``clusters`` is the number of
+    medoids over all runs.
+    """
+
+    airports: DataFrame
+    lineups: DataFrame
+    clusters: int
+
+    @classmethod
+    def start(cls, airports: DataFrame, lineups: Sequence[Sequence[str]]) -> "Runs":
+        """One run per lineup, numbered from 0, each over the same distinct ``airports``."""
+        numbered = [(run, medoids) for run, medoids in enumerate(lineups) if medoids]
+        table = literal_table(airports.sparkSession, "run BIGINT, medoids ARRAY<STRING>", numbered)
+        everyone = airports.select(every_lane(len(lineups)).alias("run"), "airport")
+        return cls(everyone, table, sum(map(len, lineups))).after(0, converged=False)
+
+    def after(self, rounds: int, converged: bool) -> "Runs":
+        """The same lineups, taken as the outcome of ``rounds`` rounds."""
+        progress = {"rounds": F.lit(rounds), "converged": F.lit(converged)}
+        return replace(self, lineups=self.lineups.withColumns(progress))
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """Finished runs: their final ``lineups``, the ``assignment`` to them, and the matrix used."""
+
+    lineups: DataFrame
+    assignment: DataFrame
+    matrix: DataFrame
+
+    def airports(self) -> DataFrame:
+        """Each airport's ``medoid`` and ``distance``, with the run's ``rounds`` and ``converged``."""
+        joined = self.assignment.join(self.lineups, "run")
+        return joined.select("airport", "medoid", "distance", "rounds", "converged")
+
+    def medoids(self) -> list[str]:
+        """The final medoids of a single run, in cluster order."""
+        lineup = self.lineups.first()
+        return lineup["medoids"] if lineup else []
+
+
+def ordered_medoids(seeds: DataFrame) -> list[str]:
+    """The distinct codes of a numbered medoid list; a repeated code stands at its last line."""
+    latest = last_per_key(seeds.select("airport", "line_no"), ["airport"])
+    rows = latest.orderBy("line_no").limit(MAX_MEDOIDS + 1).collect()
+    if len(rows) > MAX_MEDOIDS:
+        raise ValueError(f"more than {MAX_MEDOIDS} initial medoids; is this the airport list?")
+    return [row["airport"] for row in rows]
+
+
+def with_medoids(airports: DataFrame, medoids: Sequence[str]) -> DataFrame:
+    """The distinct airports to cluster: those listed and the initial medoids."""
+    starts = literal_table(airports.sparkSession, "airport STRING", zip(medoids))
+    return airports.select("airport").union(starts).distinct()
+
+
+def _common_columns(first: DataFrame, second: DataFrame) -> list[str]:
+    return [name for name in first.columns if name in second.columns]
+
+
+def medoid_options(runs: Runs, matrix: DataFrame) -> DataFrame:
+    """Each airport's ``options``: a struct per medoid, the least of which it prefers.
+
+    A medoid prefers itself. Everyone else prefers the nearest medoid, and the last of equals.
+    """
+    medoids = runs.lineups.select("run", F.explode("medoids").alias("neighbor"))
+    views = mirrored(matrix)
+    stored = views.join(medoids, _common_columns(views, medoids)).select(
+        "run", "airport", F.struct("neighbor", "distance").alias("entry")
+    )
+    gathered = (
+        runs.airports.unionByName(stored, allowMissingColumns=True)
+        .groupBy("run", "airport")
+        .agg(
+            F.map_from_entries(F.collect_list("entry")).alias("stored"),
+            F.bool_or(F.col("entry").isNull()).alias("listed"),
+        )
+        .where("listed")
+    )
+
+    def option(medoid: Column, position: Column, distance: Column) -> Column:
+        return F.struct(
+            (medoid != F.col("airport")).alias("is_other"),
+            or_zero(distance).alias("distance"),
+            (-position).alias("last_first"),
+            position.alias("position"),
+            medoid.alias("medoid"),
+        )
+
+    positions = F.map_from_arrays("medoids", F.sequence(F.lit(0), F.size("medoids") - 1))
+    options = F.map_values(F.map_zip_with(positions, "stored", option))
+    return gathered.join(runs.lineups, "run").select("run", "airport", options.alias("options"))
+
+
+def _choose(options: DataFrame, choice: Column) -> DataFrame:
+    chosen = options.withColumn("choice", choice)
+    return chosen.select("run", "airport", "choice.position", "choice.medoid", "choice.distance")
+
+
+def assign(runs: Runs, matrix: DataFrame) -> DataFrame:
+    """The *assignment*: ``run``, ``airport``, and its medoid's position, code and distance."""
+    return _choose(medoid_options(runs, matrix), F.array_min("options"))
+
+
+def assign_medoids(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
+    """The assignment of the airports and the medoids themselves, as a single run."""
+    return assign(Runs.start(with_medoids(airports, medoids), [medoids]), matrix)
+
+
+def pairs_within_clusters(assignment: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The stored pairs whose ends are in one cluster, with that cluster."""
+    first, second = (assignment.select(*CLUSTER, F.col("airport").alias(end)) for end in PAIR)
+    pairs = matrix.join(first, _common_columns(matrix, first))
+    return pairs.join(second, ["run", "position", "airport_b"], "left_semi")
+
+
+def member_costs(assignment: DataFrame, matrix: DataFrame, rounded: bool = False) -> DataFrame:
+    """Each member's ``cost``: its summed distance to its cluster, in millionths if ``rounded``."""
+    distance = millionths(F.col("distance")) if rounded else F.col("distance")
+    parts = pairs_within_clusters(assignment, matrix).select(
+        *CLUSTER, distance.alias("cost"), either_end()
+    )
+    everyone = assignment.select(*CLUSTER, F.lit(0).alias("cost"), "airport")
+    return parts.unionByName(everyone).groupBy(*CLUSTER, "airport").agg(F.sum("cost").alias("cost"))
+
+
+def elect_medoids(assignment: DataFrame, matrix: DataFrame, medoid_wins: bool = True) -> DataFrame:
+    """Per cluster its ``members``, the cheapest as ``new_medoid``, ``new_cost`` and ``moved``.
+
+    Costs add distances rounded to six decimals, so ties are exact. A tie goes to the sitting
+    medoid and then the smallest code, or else to a challenger and then the greatest code.
+    """
+    is_challenger = F.col("airport") != F.col("medoid")
+    if medoid_wins:
+        winner = F.min_by("airport", F.struct("cost", is_challenger, "airport"))
+    else:
+        winner = F.max_by("airport", F.struct(-F.col("cost"), is_challenger, "airport"))
+    elected = member_costs(assignment, matrix, rounded=True).groupBy(*CLUSTER).agg(
+        F.count("*").alias("members"),
+        winner.alias("new_medoid"),
+        (F.min("cost") / MILLION).alias("new_cost"),
+    )
+    return elected.withColumn("moved", F.col("new_medoid") != F.col("medoid"))
+
+
+def kmedoids_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
+    """The elections of one round, with the number of medoids that moved as ``changed``."""
+    matrix = materialize(matrix)
+    assignment = materialize(assign_medoids(airports, medoids, matrix))
+    elected, counts = measured(elect_medoids(assignment, matrix), changed=F.count_if("moved"))
+    return elected.withColumn("changed", F.lit(counts["changed"]).cast("bigint"))
+
+
+def self_skipping_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
+    """One round under the legacy rules, for reproducing results that were made with them.
+
+    An airport may not join a medoid that equals it ignoring case, so a medoid joins another
+    cluster; with no medoid left it joins one named by the empty code. A cluster that somebody
+    joined elects among them and its medoid, who loses ties. These rules need not converge.
+    """
+    matrix = materialize(matrix)
+    lineup = list(medoids) if "" in medoids else [*medoids, ""]
+    runs = Runs.start(airports.select("airport").distinct(), [lineup])
+
+    def is_allowed(option: Column) -> Column:
+        is_given = option["position"] < len(medoids)
+        return is_given & (F.lower(option["medoid"]) != F.lower("airport"))
+
+    nameless = F.array_min(F.filter("options", lambda option: option["medoid"] == ""))
+    choice = F.coalesce(F.array_min(F.filter("options", is_allowed)), nameless)
+    joined = _choose(medoid_options(runs, matrix), choice)
+    return elect_medoids(materialize(cluster_candidates(joined)), matrix, medoid_wins=False)
+
+
+def cluster_candidates(assignment: DataFrame) -> DataFrame:
+    """The members of every non-empty cluster together with its medoid, each once."""
+    candidate = F.explode(F.array("airport", "medoid")).alias("airport")
+    return assignment.select(*CLUSTER, candidate).distinct()
+
+
+def _next_lineups(assignment: DataFrame, matrix: DataFrame, round_no: int) -> DataFrame:
+    seats = F.sort_array(F.collect_list(F.struct("position", "new_medoid", "members")))
+    return elect_medoids(assignment, matrix).groupBy("run").agg(
+        seats["new_medoid"].alias("medoids"),
+        seats["members"].alias("members"),
+        F.lit(round_no).alias("rounds"),
+        (~F.bool_or("moved")).alias("converged"),
+    )
+
+
+def converge(
+    runs: Runs,
+    matrix: DataFrame,
+    max_rounds: int = MAX_ROUNDS,
+    on_round: Callable[[DataFrame], None] | None = None,
+) -> Clustering:
+    """Advance every run until none of its medoids moves, or for ``max_rounds`` in all.
+
+    The matrix is scanned twice a round, so it should be materialised. ``on_round`` gets the
+    lineups after each round, with the clusters' sizes in that round as ``members``.
+    """
+    is_running = ~F.col("converged") & (F.col("rounds") < max_rounds)
+    lineups, assignment, round_no = runs.lineups, None, None
+    while unfinished := lineups.where(is_running).select("rounds").first():
+        round_no = unfinished["rounds"] + 1
+        assignment = materialize(assign(replace(runs, lineups=lineups.where(is_running)), matrix))
+        advanced = _next_lineups(assignment, matrix, round_no)
+        everyone = advanced.unionByName(lineups.where(~is_running), allowMissingColumns=True)
+        lineups = pinned(everyone, runs.clusters)
+        if on_round:
+            on_round(lineups)
+
+    # The last assignment is final if it covered every run and no medoid moved afterwards.
+    just_settled = F.col("converged") & (F.col("rounds") == round_no)
+    if assignment is None or not lineups.where(~just_settled).isEmpty():
+        assignment = materialize(assign(replace(runs, lineups=lineups), matrix))
+    return Clustering(lineups, assignment, matrix)
+
+
+def prepare(
+    airports: DataFrame, medoids: Sequence[str], matrix: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Materialise the distinct airports, medoids included, and their part of the matrix."""
+    everyone = materialize(with_medoids(airports, medoids))
+    return everyone, materialize(among(matrix, everyone))
+
+
+def kmedoids(
+    airports: DataFrame, medoids: Sequence[str], matrix: DataFrame, max_rounds: int = MAX_ROUNDS
+) -> Clustering:
+    """Cluster the airports and the initial ``medoids``, starting from those medoids."""
+    everyone, matrix = prepare(airports, medoids, matrix)
+    return converge(Runs.start(everyone, [medoids]), matrix, max_rounds)

@@ -1,0 +1,168 @@
+"""Clusterings that need neither medoids nor a number of clusters. An absent pair is no link."""
+
+import itertools
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import MILLION, millionths
+from stormkin.kernels.linkage import merge_part
+from stormkin.operators.graphs import EDGE_ORDER, connected_components, spanning_forest
+from stormkin.operators.matrix import (
+    among,
+    canonical_pairs,
+    describe_ends,
+    either_end,
+    matrix_airports,
+    mirrored,
+    within,
+)
+from stormkin.operators.ranking import number_rows
+from stormkin.operators.spread import hash_lane
+from stormkin.schemas import DEFAULT_RADIUS, PAIR
+from stormkin.scratch import materialize, measured
+
+GROUPS_PER_PART = 1024
+
+
+def density_clusters(
+    matrix: DataFrame, radius: float = DEFAULT_RADIUS, min_neighbors: int = 3
+) -> DataFrame:
+    """DBSCAN (Ester et al., 1996): each airport's ``neighbors``, ``kind`` and ``cluster_label``.
+
+    Airports with ``min_neighbors`` are *core*. Chains of neighbouring core airports form a
+    cluster, labelled by its smallest core code. A *border* airport takes the label of its nearest
+    core neighbour, and the rest are *noise*.
+    """
+    matrix = materialize(matrix)
+    close = within(matrix, radius)
+    degrees = materialize(
+        matrix.select(either_end(), "distance")
+        .groupBy("airport")
+        .agg(F.count_if(F.col("distance") <= radius).alias("neighbors"))
+    )
+    is_core = F.col("neighbors") >= min_neighbors
+    chains = connected_components(among(close, degrees.where(is_core)).select(*PAIR))
+    cores = materialize(
+        degrees.where(is_core)
+        .join(chains.toDF("label", "airport"), "airport", "left")
+        .select("airport", F.coalesce("label", "airport").alias("cluster_label"))
+    )
+    borders = (
+        mirrored(close)
+        .join(degrees.where(~is_core), "airport", "left_semi")
+        .join(cores.toDF("neighbor", "cluster_label"), "neighbor")
+        .groupBy("airport")
+        .agg(F.min_by("cluster_label", F.struct("distance", "neighbor")).alias("cluster_label"))
+    )
+    is_labelled = F.col("cluster_label").isNotNull()
+    kind = F.when(is_core, "core").when(is_labelled, "border").otherwise("noise")
+    labelled = degrees.join(cores.unionByName(borders), "airport", "left")
+    return labelled.select("airport", "neighbors", kind.alias("kind"), "cluster_label")
+
+
+def single_linkage_tree(matrix: DataFrame) -> DataFrame:
+    """The merges of single linkage in order; those up to a radius give that radius's chains."""
+    merges = number_rows(materialize(spanning_forest(matrix)), EDGE_ORDER, "merge_no")
+    return merges.select("merge_no", *PAIR, "distance")
+
+
+def average_linkage(
+    matrix: DataFrame, radius: float = DEFAULT_RADIUS, part_size: int = GROUPS_PER_PART
+) -> DataFrame:
+    """Merge the two groups of least mean stored distance while that is at most ``radius``.
+
+    Returns each airport's ``cluster_label``, the smallest code of its group, and the group's
+    ``members``. Distances are rounded to six decimals, and ties go to the smallest labels.
+
+    The result is exactly that of merging one pair at a time, but each pass splits the groups
+    into neighbourhoods of at most ``part_size`` and lets one task per neighbourhood make every
+    merge that the others cannot affect (after Dhulipala et al., 2023).
+    """
+    limit = radius * MILLION
+    total = millionths(F.col("distance")).cast("double")
+    links = materialize(matrix.select(*PAIR, total.alias("total"), F.lit(1.0).alias("pairs")))
+    membership = matrix_airports(links).withColumn("cluster_label", F.col("airport"))
+    for attempt in itertools.count():
+        links = links.withColumn("gap", F.col("total") / F.col("pairs"))
+        close = links.where(F.col("gap") <= limit)
+        mergeable, state = measured(
+            _nearest_groups(close), groups=F.count("*"), lead=F.min(F.struct("rival_gap", "airport"))
+        )
+        if not state["groups"]:
+            break
+        lead = tuple(state["lead"])
+        fits_one_part = state["groups"] <= part_size
+        if fits_one_part:
+            parts = mergeable.select("airport", F.lit(0).alias("part"))
+        else:
+            parts = _neighbourhoods(mergeable, links, lead, part_size, attempt)
+        merges = _merge_parts(parts, links, limit, lead)
+        renamed = membership.join(merges.toDF("cluster_label", "label"), "cluster_label", "left")
+        membership = materialize(
+            renamed.select("airport", F.coalesce("label", "cluster_label").alias("cluster_label"))
+        )
+        if fits_one_part:
+            break
+        links = _merged_links(links, merges)
+    sizes = membership.groupBy("cluster_label").agg(F.count("*").alias("members"))
+    return membership.join(sizes, "cluster_label").select("airport", "cluster_label", "members")
+
+
+def _nearest_groups(links: DataFrame) -> DataFrame:
+    return mirrored(links).groupBy("airport").agg(
+        F.min("gap").alias("rival_gap"), F.min_by("neighbor", F.struct("gap", "neighbor")).alias("rival")
+    )
+
+
+def _neighbourhoods(
+    groups: DataFrame, links: DataFrame, lead: tuple[float, str], size: int, attempt: int
+) -> DataFrame:
+    """Give each group a ``part``: that of its nearest pivot, split where it exceeds ``size``.
+
+    Pivots are drawn afresh in each attempt. The lesser group of the overall first merge is one
+    of them and wins every tie, so that merge is always made and the work always advances.
+    """
+    least_gap, leader = lead
+    is_leader = F.col("airport") == leader
+    is_pivot = is_leader | (hash_lane(max(2, size // 2), F.lit(attempt), "airport") == 0)
+    pivots = groups.where(is_pivot).select(F.col("airport").alias("neighbor"))
+    to_pivots = mirrored(links).join(pivots, "neighbor", "left_semi").join(groups, "airport", "left_semi")
+    # A pivot bids for itself. A group without a link to any pivot stays with its nearest.
+    fallbacks = groups.select(
+        "airport",
+        F.when(is_pivot, F.col("airport")).otherwise(F.least("airport", "rival")).alias("neighbor"),
+        F.when(is_leader, -1.0).when(is_pivot, least_gap).otherwise(float("inf")).alias("gap"),
+    )
+    preference = F.struct("gap", F.col("neighbor") != leader, "neighbor")
+    cells = (
+        fallbacks.unionByName(to_pivots.select(*fallbacks.columns))
+        .groupBy("airport")
+        .agg(F.min_by("neighbor", preference).alias("pivot"), F.min("gap").alias("gap"))
+    )
+    queue = materialize(number_rows(cells, ["pivot", "gap", "airport"], "place"))
+    starts = queue.groupBy("pivot").agg(F.min("place").alias("start"))
+    part = F.col("start") + F.floor((F.col("place") - F.col("start")) / size)
+    return materialize(queue.join(starts, "pivot").select("airport", part.alias("part")))
+
+
+def _merge_parts(
+    parts: DataFrame, links: DataFrame, limit: float, lead: tuple[float, str]
+) -> DataFrame:
+    placed = describe_ends(links, parts)
+    is_inside = F.col("part_a") == F.col("part_b")
+    rivals = _nearest_groups(placed.where(~is_inside & (F.col("gap") <= limit)))
+    inside = placed.where(is_inside).select("part_a", *PAIR, "total", "pairs")
+    by_part = parts.join(rivals, "airport", "left").groupBy("part").cogroup(inside.groupBy("part_a"))
+    return materialize(
+        by_part.applyInArrow(
+            lambda groups, pairs: merge_part(groups, pairs, limit, lead), "airport STRING, label STRING"
+        )
+    )
+
+
+def _merged_links(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """Pool the links of merged groups. Groups that can never merge again lose theirs."""
+    relabelled = describe_ends(links, merges).select("label_a", "label_b", "total", "pairs")
+    pooled = canonical_pairs(relabelled.toDF(*PAIR, "total", "pairs")).groupBy(*PAIR)
+    return materialize(pooled.agg(F.sum("total").alias("total"), F.sum("pairs").alias("pairs")))

@@ -1,0 +1,39 @@
+"""Clustering each month on its own, to see which airports change company with the season."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stormkin.operators.distances import monthly_matrices
+from stormkin.operators.kmedoids import Runs, converge
+from stormkin.schemas import MONTH, PAIR
+from stormkin.scratch import counted, materialize, pinned
+
+
+def monthly_clusters(series: DataFrame, medoids: Sequence[str]) -> DataFrame:
+    """k-medoids per month from the same ``medoids``, with all months advancing together.
+
+    A cluster is known by its ``initial_medoid``. ``switched`` tells whether an airport's cluster
+    differs from that of its previous month with flights, and is null in its first.
+    """
+    series = materialize(series)
+    run = F.struct(*MONTH).alias("run")
+    starts = F.lit(list(medoids)).cast("array<string>")
+
+    months, count = counted(series.select(run).distinct())
+    lineups = months.withColumn("medoids", starts).where(F.size("medoids") > 0)
+    airports = series.select(run, "airport").union(lineups.select("run", F.explode("medoids")))
+    clusters = count * len(medoids)
+    runs = Runs(materialize(airports.distinct()), pinned(lineups, clusters), clusters)
+    matrices = materialize(monthly_matrices(series).select(run, *PAIR, "distance"))
+    assignment = converge(runs.after(0, converged=False), matrices).assignment
+
+    previous = F.lag("position").over(Window.partitionBy("airport").orderBy("run"))
+    return assignment.select(
+        "run.*",
+        "airport",
+        "medoid",
+        F.get(starts, "position").alias("initial_medoid"),
+        (F.col("position") != previous).alias("switched"),
+    )

@@ -1,0 +1,274 @@
+"""Classifying airports by the votes of the cluster members near them.
+
+A member is an airport's *neighbour* if their distance is stored and at most the radius, so an
+airport is never its own neighbour. The cluster with most neighbours wins, whatever its size, and
+a tie goes to the smallest cluster line. Votes are counted from the stored pairs within the
+radius, so the work follows the number of neighbours rather than requests times members.
+"""
+
+import itertools
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from stormkin.functions.numbers import or_zero
+from stormkin.operators.clusters import cluster_members, ranked_clusters
+from stormkin.operators.matrix import matrix_airports, mirrored, within
+from stormkin.operators.ranking import top_per_group
+from stormkin.operators.spread import fill_grid
+from stormkin.schemas import DEFAULT_RADIUS
+from stormkin.scratch import materialize, measured
+from stormkin.sources.tables import literal_table
+
+
+def _requested(requests: DataFrame) -> DataFrame:
+    return requests.select("airport").distinct()
+
+
+def _towards_members(matrix: DataFrame) -> DataFrame:
+    return mirrored(matrix).withColumnRenamed("neighbor", "member")
+
+
+def _ranked_members(clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    ranked = ranked_clusters(clusters)
+    return ranked, materialize(cluster_members(ranked, "line_rank"))
+
+
+def _listings(members: DataFrame) -> DataFrame:
+    return members.select(F.col("member").alias("airport"), "line_rank", F.lit(True).alias("listed"))
+
+
+def _tally(close_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """``neighbors`` per airport and cluster; a cluster without any has no row."""
+    votes = _towards_members(close_pairs).join(members, "member")
+    return votes.groupBy("airport", "line_rank").agg(F.sum("times_listed").alias("neighbors"))
+
+
+def _standing() -> Column:
+    """Orders an airport's tallies so that the winner is the greatest."""
+    return F.struct("neighbors", -F.col("line_rank"))
+
+
+def _winners(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("airport").agg(
+        F.max_by("line_rank", _standing()).alias("line_rank"), F.max("neighbors").alias("neighbors")
+    )
+
+
+def _with_cluster_no(df: DataFrame, ranked: DataFrame) -> DataFrame:
+    return df.join(ranked.select("line_rank", "cluster_no"), "line_rank", "left")
+
+
+@dataclass(frozen=True)
+class RadiusVote:
+    """The counted vote of all airports, ready to answer batch or streaming requests."""
+
+    clusters: DataFrame
+    winners: DataFrame
+
+    @classmethod
+    def count(
+        cls, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+    ) -> "RadiusVote":
+        """Find the winning cluster of every airport that has a neighbour."""
+        ranked, members = _ranked_members(clusters)
+        return cls(ranked, materialize(_winners(_tally(within(matrix, radius), members))))
+
+    def classify(self, requests: DataFrame) -> DataFrame:
+        """Add ``neighbors`` and the winning cluster's columns to every request.
+
+        Without neighbours all clusters tie at 0, so the smallest line wins. Without clusters
+        there are no answers.
+        """
+        answers = requests.join(self.winners, "airport", "left")
+        answers = answers.fillna({"line_rank": 1, "neighbors": 0})
+        return answers.join(self.clusters, "line_rank").drop("line_rank")
+
+
+def radius_classify(
+    requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """One row per requested airport with ``neighbors`` and the columns of its cluster."""
+    return RadiusVote.count(clusters, matrix, radius).classify(_requested(requests))
+
+
+def radius_neighbors(
+    requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """The evidence behind each vote: a row per requested airport, cluster and neighbour."""
+    return (
+        _towards_members(within(matrix, radius))
+        .join(_requested(requests), "airport", "left_semi")
+        .join(cluster_members(clusters), "member")
+        .select("airport", "cluster_no", "member", "distance", "times_listed")
+    )
+
+
+def neighbor_counts(
+    requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """The full vote table: ``neighbors`` per requested airport and cluster, zeros included."""
+    cells = fill_grid(_requested(requests), clusters.select("cluster_no"))
+    votes = radius_neighbors(requests, clusters, matrix, radius)
+    return (
+        cells.unionByName(votes, allowMissingColumns=True)
+        .groupBy("airport", "cluster_no")
+        .agg(or_zero(F.sum("times_listed")).alias("neighbors"))
+    )
+
+
+def classify_with_noise(
+    requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """The vote with its ``runner_up`` count; airports without neighbours are ``noise``."""
+    ranked, members = _ranked_members(clusters)
+    tallies = _tally(within(matrix, radius), members)
+    leaders = top_per_group(tallies, ["airport"], [F.desc("neighbors"), "line_rank"], 2)
+    outcomes = leaders.groupBy("airport").agg(
+        F.min_by("line_rank", "place").alias("line_rank"),
+        F.max("neighbors").alias("neighbors"),
+        F.max(F.when(F.col("place") == 2, F.col("neighbors"))).alias("runner_up"),
+    )
+    answers = _with_cluster_no(_requested(requests).join(outcomes, "airport", "left"), ranked)
+    return answers.fillna(0, ["neighbors", "runner_up"]).select(
+        "airport", "cluster_no", "neighbors", "runner_up", (F.col("neighbors") == 0).alias("noise")
+    )
+
+
+def nearest_members_classify(
+    requests: DataFrame, clusters: DataFrame, matrix: DataFrame, voters: int = 5
+) -> DataFrame:
+    """Classify by the nearest members at any distance; ``reach`` is that of the farthest voter.
+
+    A voter gives one vote to each cluster that lists it. An airport without any distance to a
+    member gets no cluster and 0 votes.
+    """
+    ranked, members = _ranked_members(clusters)
+    requested = materialize(_requested(requests))
+    candidates = (
+        _towards_members(matrix)
+        .join(requested, "airport", "left_semi")
+        .join(members, "member", "left_semi")
+    )
+    outcomes = (
+        top_per_group(candidates, ["airport"], ["distance", "member"], voters)
+        .join(members, "member")
+        .groupBy("airport", "line_rank")
+        .agg(F.count("*").alias("neighbors"), F.max("distance").alias("reach"))
+        .groupBy("airport")
+        .agg(
+            F.max_by("line_rank", _standing()).alias("line_rank"),
+            F.max("neighbors").alias("votes"),
+            F.max("reach").alias("reach"),
+        )
+    )
+    answers = _with_cluster_no(requested.join(outcomes, "airport", "left"), ranked)
+    return answers.select("airport", "cluster_no", or_zero("votes").alias("votes"), "reach")
+
+
+def misfiled_members(
+    clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """Members with more neighbours in a cluster that does not list them than in any that does."""
+    ranked, members = _ranked_members(clusters)
+    listings = _listings(members)
+    is_foreign = F.col("listed").isNull()
+    contests = (
+        _tally(within(matrix, radius), members)
+        .join(listings, "airport", "left_semi")
+        .join(listings, ["airport", "line_rank"], "left")
+        .groupBy("airport")
+        .agg(
+            or_zero(F.max(F.when(~is_foreign, F.col("neighbors")))).alias("own_neighbors"),
+            F.max(F.when(is_foreign, F.col("neighbors"))).alias("other_neighbors"),
+            F.max_by("line_rank", F.when(is_foreign, _standing())).alias("line_rank"),
+        )
+        .where(F.col("other_neighbors") > F.col("own_neighbors"))
+    )
+    return _with_cluster_no(contests, ranked).select(
+        "airport", "own_neighbors", "other_neighbors", F.col("cluster_no").alias("better_cluster_no")
+    )
+
+
+def tune_radius(
+    clusters: DataFrame, matrix: DataFrame, radii: Sequence[int] = (1250, 2500, 5000, 10000)
+) -> DataFrame:
+    """Leave-one-out test of each radius on the members that have distances, in one matrix pass.
+
+    A member is ``correct`` if the vote of the others gives it a cluster that lists it, and
+    ``noise`` if nobody votes. ``best`` marks the smallest radius with most correct members.
+    """
+    _, members = _ranked_members(clusters)
+    listings = _listings(members)
+    counts = [
+        F.struct(
+            F.lit(radius).alias("radius"),
+            or_zero(F.sum(F.when(F.col("distance") <= radius, F.col("times_listed")))).alias("neighbors"),
+        )
+        for radius in radii
+    ]
+    verdicts = (
+        _towards_members(matrix)
+        .join(listings, "airport", "left_semi")
+        .join(members, "member", "left")
+        .groupBy("airport", "line_rank")
+        .agg(F.array(*counts).alias("counts"))
+        .join(listings, ["airport", "line_rank"], "left")
+        .select("airport", "line_rank", "listed", F.inline("counts"))
+        .groupBy("radius", "airport")
+        .agg(
+            F.max_by("listed", _standing()).isNotNull().alias("is_home"),
+            (F.max("neighbors") > 0).alias("has_votes"),
+        )
+    )
+    has_votes, is_home = F.col("has_votes"), F.col("is_home")
+    scores = (
+        literal_table(matrix.sparkSession, "radius INT", zip(radii))
+        .unionByName(verdicts, allowMissingColumns=True)
+        .groupBy("radius")
+        .agg(
+            F.count("airport").alias("tested"),
+            F.count_if(has_votes & is_home).alias("correct"),
+            F.count_if(has_votes & ~is_home).alias("wrong"),
+            F.count_if(~has_votes).alias("noise"),
+        )
+    )
+    place = F.row_number().over(Window.orderBy(F.desc("correct"), "radius"))
+    return scores.withColumn("best", place == 1)
+
+
+def propagate_votes(
+    clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """Spread the clusters outward by repeated votes until no further airport can be placed.
+
+    Returns the airports that have a distance but start in no cluster, with the cluster they
+    joined, when, and by how many distinct neighbours; all null if they were never reached.
+    Whoever is still unplaced has no neighbour among the older members, so only the newest vote.
+    """
+    ranked, members = _ranked_members(clusters)
+    matrix = materialize(matrix)
+    unknown = F.lit(None).cast("bigint")
+    status = (
+        matrix_airports(matrix)
+        .join(_listings(members), "airport", "left_anti")
+        .withColumns({"line_rank": unknown, "round_no": unknown.cast("int"), "neighbors": unknown})
+    )
+    newest = members
+    for round_no in itertools.count(1):
+        tallies = _tally(within(matrix, radius), newest.withColumn("times_listed", F.lit(1)))
+        offers = _winners(tallies).withColumn("round_no", F.lit(round_no))
+        is_waiting = F.col("round_no").isNull()
+        decided = status.where(is_waiting).select("airport").join(offers, "airport", "left")
+        status, counts = measured(
+            status.where(~is_waiting).unionByName(decided).hint("rebalance"),
+            placed=F.count_if(F.col("round_no") == round_no),
+            waiting=F.count_if(is_waiting),
+        )
+        if not (counts["placed"] and counts["waiting"]):
+            break
+        newest = status.where(F.col("round_no") == round_no).select("line_rank", "airport")
+        newest = newest.withColumnRenamed("airport", "member")
+    return _with_cluster_no(status, ranked).select("airport", "cluster_no", "round_no", "neighbors")
