@@ -3,7 +3,7 @@
 import itertools
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +12,13 @@ from stormkin.operators.distances import series_to_matrix
 from stormkin.operators.kmedoids import (
     MAX_ROUNDS,
     Clustering,
-    Runs,
+    Run,
+    Space,
     converge,
     kmedoids,
     ordered_medoids,
-    prepare,
 )
-from stormkin.operators.matrix import latest_distances
+from stormkin.operators.matrix import canonical_pairs, latest_distances
 from stormkin.operators.series import airports_and_totals, means_of
 from stormkin.operators.voting import radius_classify
 from stormkin.schemas import DEFAULT_RADIUS, MATRIX
@@ -37,16 +37,6 @@ from stormkin.sources.tables import literal_table
 _ROUND_SUMMARY = "_round.json"
 
 
-@dataclass(frozen=True)
-class SavedRound:
-    """One round of a run: its clusters' first medoids, sizes in the round, and elected medoids."""
-
-    starts: list[str]
-    members: list[int]
-    medoids: list[str]
-    converged: bool
-
-
 def write_medoids(spark: SparkSession, medoids: Sequence[str], output: str) -> None:
     """Write medoids in order, one per line, as a folder that a clustering can start from."""
     folder = SharedPath(spark, output)
@@ -55,72 +45,61 @@ def write_medoids(spark: SparkSession, medoids: Sequence[str], output: str) -> N
 
 
 class RoundLog:
-    """The folders ``round-001``, ``round-002``, ... in which a run saves each round's medoids."""
+    """The folders ``round-001``, ``round-002``, ... of a run from the medoids ``starts``."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, starts: Sequence[str]):
         self._spark = spark
         self._root = SharedPath(spark, folder)
+        self._starts = list(starts)
 
     def _folder(self, round_no: int) -> SharedPath:
         return (self._root / f"round-{round_no:03d}").latest_attempt()
 
-    def save(self, round_no: int, outcome: SavedRound) -> None:
-        folder = self._folder(round_no)
-        (folder / _ROUND_SUMMARY).write_text(json.dumps(asdict(outcome)))
-        write_medoids(self._spark, outcome.medoids, folder.path)
-
-    def rounds(self) -> list[SavedRound]:
-        """The completely written rounds, from the first."""
-        finished = itertools.takewhile(SharedPath.is_finished, map(self._folder, itertools.count(1)))
-        return [SavedRound(**json.loads((path / _ROUND_SUMMARY).read_text())) for path in finished]
+    def save(self, run: Run) -> None:
+        """Write the run's medoids, and beside them what is needed to carry on from there."""
+        folder = self._folder(run.rounds)
+        (folder / _ROUND_SUMMARY).write_text(json.dumps({"starts": self._starts, **asdict(run)}))
+        write_medoids(self._spark, run.medoids, folder.path)
+
+    def states(self) -> list[Run]:
+        """The run at its start and after each completely written round."""
+        states = [Run(self._starts)]
+        while (folder := self._folder(len(states))).is_finished():
+            summary = json.loads((folder / _ROUND_SUMMARY).read_text())
+            if summary.pop("starts") != self._starts:
+                raise ValueError(f"{folder.path} belongs to a run from other initial medoids")
+            states.append(Run(**summary))
+        return states
 
     def history(self) -> DataFrame:
         """One row per saved round and cluster, and whether its medoid ``moved`` in that round."""
-        rows, before = [], None
-        for round_no, saved in enumerate(self.rounds(), start=1):
-            moves = [old != new for old, new in zip(before or saved.starts, saved.medoids)]
-            rows += zip(itertools.repeat(round_no), saved.starts, saved.members, saved.medoids, moves)
-            before = saved.medoids
+        rows = [
+            (after.rounds, start, members, new, new != old)
+            for before, after in itertools.pairwise(self.states())
+            for start, members, old, new in zip(
+                self._starts, after.members, before.medoids, after.medoids
+            )
+        ]
         schema = "round_no INT, initial_medoid STRING, members BIGINT, medoid STRING, moved BOOLEAN"
         return literal_table(self._spark, schema, rows)
 
+    def resume(self, space: Space, max_rounds: int = MAX_ROUNDS) -> Run:
+        """Carry on from the last saved round, saving each further one.
 
-def resumable_kmedoids(
-    airports: DataFrame,
-    medoids: Sequence[str],
-    matrix: DataFrame,
-    output: str,
-    max_rounds: int = MAX_ROUNDS,
-) -> Clustering:
-    """k-medoids that saves every round in ``output`` and carries on from the last one there.
-
-    A half-written round is ignored, and a run that has converged runs no further round.
-    """
-    log, starts = RoundLog(airports.sparkSession, output), list(medoids)
-    saved = log.rounds()
-    if saved and saved[0].starts != starts:
-        raise ValueError(f"{output} holds the rounds of a run from other initial medoids")
-    latest = saved[-1] if saved else SavedRound(starts, [], starts, converged=False)
-
-    def save_round(lineups: DataFrame) -> None:
-        run = lineups.first()
-        log.save(run["rounds"], SavedRound(starts, run["members"], run["medoids"], run["converged"]))
-
-    everyone, matrix = prepare(airports, starts, matrix)
-    runs = Runs.start(everyone, [latest.medoids]).after(len(saved), latest.converged)
-    return converge(runs, matrix, max_rounds, save_round)
+        A half-written round is ignored, and a run that has converged runs no further round.
+        """
+        (run,) = converge(space, self.states()[-1:], max_rounds, self.save)
+        return run
 
 
 def cluster_airports(
     spark: SparkSession, matrix: str, output: str, medoids: str, airports: str
 ) -> Clustering:
     """Matrix files, ordered initial medoids and an airport list to a folder of medoids per round."""
-    return resumable_kmedoids(
-        read_airports(spark, airports),
-        ordered_medoids(read_airports(spark, medoids)),
-        latest_distances(read_matrix(spark, matrix)),
-        output,
-    )
+    starts = ordered_medoids(read_airports(spark, medoids))
+    distances = latest_distances(read_matrix(spark, matrix))
+    space = Space.of(read_airports(spark, airports), starts, distances)
+    return Clustering.of(space, RoundLog(spark, output, starts).resume(space))
 
 
 def write_cluster_lines(clustering: Clustering, output: str) -> DataFrame:
@@ -167,7 +146,7 @@ def cluster_flights(spark: SparkSession, flights: str, output: str, medoids: str
     starts = ordered_medoids(read_airports(spark, medoids))
     airports, totals = airports_and_totals(read_flights(spark, flights))
     clustering = kmedoids(airports, starts, series_to_matrix(means_of(totals), airports))
-    write_records(clustering.matrix, MATRIX, f"{output}/matrix")
-    write_medoids(spark, clustering.medoids(), f"{output}/medoids")
+    write_records(canonical_pairs(clustering.space.pairs), MATRIX, f"{output}/matrix")
+    write_medoids(spark, clustering.run.medoids, f"{output}/medoids")
     write_cluster_lines(clustering, f"{output}/clusters")
     return clustering

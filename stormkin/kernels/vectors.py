@@ -8,11 +8,12 @@ import pyarrow as pa
 from stormkin.kernels.arrays import row_lists, stacked_rows
 
 
-def gram_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The inner products of the ``row`` columns over one partition, as ``cell`` and ``value``."""
+def inner_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The flattened ``gram`` matrix of a partition's ``row`` vectors, if it has any."""
     blocks = (stacked_rows(batch["row"]) for batch in batches if batch.num_rows)
-    gram = np.ravel(sum(block.T @ block for block in blocks))
-    yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.astype(float)})
+    gram = sum(block.T @ block for block in blocks)
+    if isinstance(gram, np.ndarray):
+        yield pa.record_batch({"gram": row_lists(gram.reshape(1, -1))})
 
 
 def combinations(

@@ -11,15 +11,15 @@ from stormkin.operators.matrix import mirrored
 def cluster_summary(clustering: Clustering) -> DataFrame:
     """Per medoid: size, cost, the ``farthest`` member at distance ``reach``, and the diameter."""
     assignment = clustering.assignment
-    figures = assignment.groupBy("medoid").agg(
+    figures = assignment.groupBy("position", "medoid").agg(
         F.count("*").alias("members"),
         F.sum("distance").alias("total_cost"),
         F.max("distance").alias("reach"),
         F.min_by("airport", F.struct(-F.col("distance"), "airport")).alias("farthest"),
     )
-    pairs = pairs_within_clusters(assignment, clustering.matrix)
-    diameters = pairs.groupBy("medoid").agg(F.max("distance").alias("diameter"))
-    return figures.join(diameters, "medoid", "left").fillna(0.0, ["diameter"])
+    pairs = pairs_within_clusters(assignment, clustering.space.pairs)
+    diameters = pairs.groupBy("position").agg(F.max("distance").alias("diameter"))
+    return figures.join(diameters, "position").drop("position")
 
 
 def silhouettes(clustering: Clustering) -> DataFrame:
@@ -31,18 +31,16 @@ def silhouettes(clustering: Clustering) -> DataFrame:
     assignment = clustering.assignment
     homes = assignment.select(F.col("airport").alias("neighbor"), "position")
     sizes = homes.groupBy("position").agg(F.count("*").alias("size"))
-    own_rows = assignment.select("airport", "position", F.lit(True).alias("is_own"))
     sums = (
-        mirrored(clustering.matrix)
+        mirrored(clustering.space.pairs)
         .join(homes, "neighbor")
-        .unionByName(own_rows, allowMissingColumns=True)
         .groupBy("airport", "position")
-        .agg(or_zero(F.sum("distance")).alias("total"), (F.count("is_own") > 0).alias("is_own"))
+        .agg(F.sum("distance").alias("total"), F.expr("any(neighbor = airport) AS is_own"))
         .join(sizes, "position")
     )
     is_own, total, size = F.col("is_own"), F.col("total"), F.col("size")
     # A cluster to which no distance is stored has no row here, and lies at mean distance 0.
-    lacks_a_cluster = F.count("*") < len(clustering.medoids())
+    lacks_a_cluster = F.count("*") < len(clustering.run.medoids)
     nearest_other = F.min(F.when(~is_own, total / size))
     means = sums.groupBy("airport").agg(
         F.max(F.when(is_own, F.try_divide(total, size - 1))).alias("own_mean"),

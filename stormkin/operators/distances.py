@@ -6,7 +6,7 @@ never delayed have no terms and so no distance.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +15,15 @@ from stormkin.functions.numbers import or_zero, whole_term
 from stormkin.kernels import measures
 from stormkin.kernels.measures import Measure
 from stormkin.operators.matrix import in_pair_order
-from stormkin.operators.series import (
-    airports_and_totals,
-    as_points,
-    enrolled,
-    listed_points,
-    means_of,
-)
+from stormkin.operators.series import airports_and_totals, as_points, listed_points, means_of
 from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.operators.tiles import compare_between, compare_within
-from stormkin.schemas import HOUR, MONTH, PAIR
+from stormkin.schemas import HOUR, PAIR
 from stormkin.scratch import counted, materialize
 from stormkin.session import parallelism
 
 _PARTNERS_PER_BLOCK = 32
+_TERMS = {"terms": measures.whole_terms}
 
 
 def airport_pairs(pairs: DataFrame) -> DataFrame:
@@ -106,12 +101,13 @@ def flights_to_matrix(flights: DataFrame, exact: bool = False) -> DataFrame:
     return series_to_matrix(means_of(totals), airports, exact)
 
 
-def monthly_matrices(series: DataFrame) -> DataFrame:
-    """One matrix per month, over the airports that have a row in that month."""
-    points = as_points(series, *MONTH)
-    points = enrolled(points, points.select(*MONTH, "entity"))
-    sums = airport_pairs(compare_within(points, {"terms": measures.whole_terms}, MONTH))
-    return sums.select(*MONTH, *PAIR, F.sqrt("terms").alias("distance"))
+def scoped_matrices(series: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """One matrix per value of ``scope``, such as a month, over the airports with a row in it."""
+    points = as_points(series, *scope)
+    # An airport's zeros only need to enrol it, so they collapse into one point without an hour.
+    hour = F.when(F.col("value") != 0, F.col("hour"))
+    sums = compare_within(points.withColumn("hour", hour).distinct(), _TERMS, scope)
+    return airport_pairs(sums).select(*scope, *PAIR, F.sqrt("terms").alias("distance"))
 
 
 def compare_newcomers(
@@ -129,5 +125,5 @@ def newcomer_distances(series: DataFrame, known: DataFrame) -> DataFrame:
     """The matrix rows that are lacking for the airports of the series that are not ``known``."""
     series = materialize(series)
     newcomers = series.select("airport").distinct().join(known, "airport", "left_anti")
-    sums = compare_newcomers(series, materialize(newcomers), known, {"terms": measures.whole_terms})
+    sums = compare_newcomers(series, materialize(newcomers), known, _TERMS)
     return sums.select(*PAIR, F.sqrt("terms").alias("distance"), "both_new")

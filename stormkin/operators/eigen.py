@@ -7,6 +7,7 @@ inner products, a matrix of fixed size, are collected to choose the next block.
 Davidson method with thick restarts.
 """
 
+import math
 import warnings
 from dataclasses import dataclass
 
@@ -14,12 +15,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.kernels.vectors import combinations, gram_cells
-from stormkin.scratch import checkpointed, materialize
+from stormkin.kernels.arrays import stacked_rows
+from stormkin.kernels.vectors import combinations, inner_products
+from stormkin.scratch import checkpointed, counted, materialize, side_table
 
-BLOCK_WIDTH = 24
+BLOCK_WIDTH = 32
 MAX_STEPS = 60
 _BLOCKS_KEPT = 3
+_GRAM_TASKS = 64
 _INDEPENDENCE = 1e-9
 
 
@@ -32,24 +35,27 @@ class Eigenpairs:
 
 
 def leading_eigenpairs(
-    entries: DataFrame, airports: DataFrame, count: int, tolerance: float, centred: bool = False
+    entries: DataFrame, count: int, tolerance: float, centred: bool = False
 ) -> Eigenpairs:
     """The ``count`` greatest eigenpairs, or all if there are fewer, to a relative ``tolerance``.
 
-    ``entries`` has ``airport``, ``neighbor`` and ``weight`` for both halves of the matrix and is
-    scanned once per step. ``centred`` first subtracts the matrix's row and column means.
+    ``entries`` has ``airport``, ``neighbor`` and ``weight`` for both halves of the matrix, with
+    at least one row per airport, and is scanned once per step. ``centred`` first subtracts the
+    matrix's row and column means.
     """
+    airports, size = counted(entries.select("airport").distinct())
+    nothing = F.array().cast("array<double>")
+    if not size:
+        return Eigenpairs([], airports.withColumn("vector", nothing))
     width = max(BLOCK_WIDTH, 2 * count)
     noise = ", ".join(f"xxhash64(airport, {column}) / 9e18" for column in range(1, width))
-    nothing = F.array().cast("array<double>")
     space = airports.withColumns(
         {"known": nothing, "images": nothing, "fresh": F.expr(f"array(1D, {noise})")}
     )
     for _ in range(MAX_STEPS):
-        rows = checkpointed(_extend(entries, materialize(space), width))
+        space = side_table(space, size, row_bytes=16 * (_BLOCKS_KEPT + 1) * width)
+        rows = checkpointed(_extend(entries, space, width))
         gram = _gram(rows)
-        if not gram.any():
-            return Eigenpairs([], airports.withColumn("vector", nothing))
         values, vectors, residuals = _rayleigh_ritz(gram, centred)
         images = np.roll(vectors, len(gram) // 2, axis=0)
         # The last two terms are the rounding noise of lengths taken from inner products.
@@ -77,16 +83,15 @@ def _extend(entries: DataFrame, space: DataFrame, width: int) -> DataFrame:
         .groupBy("airport")
         .agg(F.expr(f"array({sums})").alias("product"))
     )
-    product = F.coalesce("product", F.array_repeat(F.lit(0.0), width))
-    row = F.concat("known", "fresh", "images", product)
-    return space.join(products, "airport", "left").select("airport", row.alias("row"))
+    return products.join(space, "airport").selectExpr(
+        "airport", "concat(known, fresh, images, product) AS row"
+    )
 
 
 def _gram(rows: DataFrame) -> np.ndarray:
-    parts = rows.select("row").mapInArrow(gram_cells, "cell BIGINT, value DOUBLE")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    side = round(cells.num_rows**0.5)
-    return cells["value"].to_numpy().reshape(side, side)
+    parts = rows.select("row").coalesce(_GRAM_TASKS).mapInArrow(inner_products, "gram ARRAY<DOUBLE>")
+    cells = stacked_rows(parts.toArrow()["gram"].combine_chunks()).sum(axis=0)
+    return cells.reshape(math.isqrt(len(cells)), -1)
 
 
 def _combine(rows: DataFrame, **recipes: np.ndarray) -> DataFrame:

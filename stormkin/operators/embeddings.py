@@ -11,15 +11,9 @@ from stormkin.functions.numbers import or_zero
 from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs
 from stormkin.operators.eigen import leading_eigenpairs
-from stormkin.operators.matrix import (
-    describe_ends,
-    either_end,
-    in_pair_order,
-    matrix_airports,
-    mirrored,
-)
+from stormkin.operators.matrix import describe_ends, either_end, in_pair_order, mirrored
 from stormkin.operators.neighbors import nearest_neighbors
-from stormkin.operators.series import as_points, non_zero
+from stormkin.operators.series import listed_points
 from stormkin.operators.tiles import compare_within
 from stormkin.schemas import PAIR
 from stormkin.scratch import counted, materialize
@@ -37,19 +31,20 @@ def principal_components(series: DataFrame, airports: DataFrame, count: int = 3)
     the length of the history.
     """
     airports, size = counted(airports.select("airport").distinct())
-    points = materialize(non_zero(as_points(series.join(airports, "airport", "left_semi"))))
-    square = F.col("value") * F.col("value")
+    points = materialize(listed_points(series, airports))
+    square = or_zero(F.sum(F.col("value") * F.col("value")))
     pairs = airport_pairs(compare_within(points, {"weight": measures.products}))
-    diagonal = points.groupBy(F.col("entity").alias("airport")).agg(F.sum(square).alias("weight"))
+    diagonal = points.groupBy(F.col("entity").alias("airport")).agg(square.alias("weight"))
     entries = mirrored(pairs.where(F.col("weight") != 0)).unionByName(
         diagonal.withColumn("neighbor", F.col("airport"))
     )
-    patterns = leading_eigenpairs(materialize(entries), airports, count, 1e-5, centred=True)
+    patterns = leading_eigenpairs(materialize(entries), count, 1e-5, centred=True)
 
     # Per hour, the spread among the stored values plus that between them and the absent zeros.
     stored = F.count("*")
     spread = stored * (F.var_pop("value") + F.pow(F.avg("value"), 2) * (1 - stored / max(size, 1)))
-    variance = points.groupBy("hour").agg(spread.alias("spread")).agg(F.sum("spread")).first()[0]
+    spreads = points.dropna().groupBy("hour").agg(spread.alias("spread"))
+    variance = spreads.agg(F.sum("spread")).first()[0]
     values = [value for value in patterns.values if variance and value >= _LEAST_SHARE * variance]
 
     components = F.posexplode(F.lit(values).cast("array<double>")).alias("index", "value")
@@ -71,7 +66,7 @@ def similarity_map(matrix: DataFrame) -> DataFrame:
     matrix = materialize(matrix)
     distance = F.col("distance")
     entries = mirrored(matrix).withColumn("weight", -0.5 * distance * distance)
-    axes = leading_eigenpairs(entries, matrix_airports(matrix), 2, 1e-3, centred=True)
+    axes = leading_eigenpairs(entries, 2, 1e-3, centred=True)
     lengths = [math.sqrt(max(value, 0.0)) for value in axes.values] + [0.0, 0.0]
     layout = axes.vectors.select(
         "airport",
@@ -124,7 +119,7 @@ def spectral_clusters(
     if size and clusters > 1:
         weight = F.col("affinity") / F.sqrt(F.col("degree_a") * F.col("degree_b"))
         entries = mirrored(describe_ends(links, degrees).select(*PAIR, weight.alias("weight")))
-        spectrum = leading_eigenpairs(materialize(entries), degrees.select("airport"), clusters, 2e-2)
+        spectrum = leading_eigenpairs(materialize(entries), clusters, 2e-3)
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
         direction = F.transform("vector", lambda part: or_zero(F.try_divide(part, length)))
         points = spectrum.vectors.select("airport", array_to_vector(direction).alias("features"))

@@ -1,77 +1,99 @@
 """k-medoids over a distance matrix, alternating assignment and election (Park and Jun, 2009).
 
-An absent pair counts as distance 0. The medoids of a run form an ordered *lineup*; a cluster is
-its ``position`` there. Any number of *runs* advance together, sharing each pass over the matrix.
-If the matrix has a ``run`` column, every run has distances of its own.
+An absent pair counts as distance 0. The medoids of a run form an ordered *lineup*, and a cluster
+is its ``position`` there. Lineups are the model: a few codes, passed as lists and planned as
+literals. Several *runs*, numbered by their place in a list of lineups, share each pass over the
+matrix. If the pairs have a ``run`` column, every run has data of its own.
 
 A member's cost is summed from the stored pairs whose two ends lie in one cluster. No step pairs
 up the members of a cluster or groups the matrix by cluster, so one huge cluster costs no more
 than many small ones.
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.functions.numbers import MILLION, millionths, or_zero
-from stormkin.operators.matrix import among, either_end, mirrored
+from stormkin.functions.numbers import MILLION, millionths
+from stormkin.operators.matrix import among, either_end, in_tiles, mirrored, touches, touching
 from stormkin.operators.ranking import last_per_key
-from stormkin.operators.spread import every_lane
-from stormkin.schemas import PAIR
-from stormkin.scratch import materialize, measured, pinned
+from stormkin.scratch import counted, materialize, measured, side_table
 from stormkin.sources.tables import literal_table
 
 MAX_ROUNDS = 20
 MAX_MEDOIDS = 10_000
-CLUSTER = ("run", "position", "medoid")
+CLUSTER = ("run", "position")
+
+Lineups = Sequence[Sequence[str]]
+
+# One struct per medoid, of which an airport prefers the least: a medoid prefers itself, everyone
+# else the nearest medoid and the last of equals.
+_OPTIONS = """filter(
+    map_values(map_zip_with(
+        map_from_arrays(medoids, sequence(0, size(medoids) - 1)),
+        stored,
+        (medoid, position, distance) -> struct(
+            medoid != airport AS is_other, coalesce(distance, 0) AS distance,
+            -position AS last_first, position AS position, medoid AS medoid))),
+    option -> option.position IS NOT NULL) AS options"""
 
 
 @dataclass(frozen=True)
-class Runs:
-    """Clusterings in progress.
+class Space:
+    """What is clustered, materialised once for all rounds.
 
-    ``airports`` has ``run`` and ``airport``, the medoids included. ``lineups`` has one row per
-    ``run`` with its ``medoids``, ``rounds`` and ``converged``. ``clusters`` is the number of
-    medoids over all runs.
+    ``pairs`` is the matrix among the ``size`` distinct ``airports``, with its diagonal.
     """
 
     airports: DataFrame
-    lineups: DataFrame
-    clusters: int
+    pairs: DataFrame
+    size: int
 
     @classmethod
-    def start(cls, airports: DataFrame, lineups: Sequence[Sequence[str]]) -> "Runs":
-        """One run per lineup, numbered from 0, each over the same distinct ``airports``."""
-        numbered = [(run, medoids) for run, medoids in enumerate(lineups) if medoids]
-        table = literal_table(airports.sparkSession, "run BIGINT, medoids ARRAY<STRING>", numbered)
-        everyone = airports.select(every_lane(len(lineups)).alias("run"), "airport")
-        return cls(everyone, table, sum(map(len, lineups))).after(0, converged=False)
+    def of(cls, airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> "Space":
+        """The space of the listed airports and the initial medoids."""
+        everyone, size = counted(with_medoids(airports, medoids))
+        pairs = with_diagonal(in_tiles(among(matrix, everyone), size), everyone)
+        return cls(everyone, materialize(pairs), size)
+
+    def assign(self, lineups: Lineups) -> DataFrame:
+        return assign(self.pairs, lineups)
 
-    def after(self, rounds: int, converged: bool) -> "Runs":
-        """The same lineups, taken as the outcome of ``rounds`` rounds."""
-        progress = {"rounds": F.lit(rounds), "converged": F.lit(converged)}
-        return replace(self, lineups=self.lineups.withColumns(progress))
+    def side_table(self, per_airport: DataFrame, runs: int = 1) -> DataFrame:
+        """Ready a table with a row per airport and run for joining to the pairs."""
+        return side_table(per_airport, self.size * (1 if "run" in self.pairs.columns else runs))
+
+
+@dataclass(frozen=True)
+class Run:
+    """A lineup after some ``rounds``, with the sizes of its clusters in the last of them."""
+
+    medoids: list[str]
+    rounds: int = 0
+    converged: bool = False
+    members: list[int] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Finished runs: their final ``lineups``, the ``assignment`` to them, and the matrix used."""
+    """A finished ``run`` and the ``assignment`` of all airports to its final medoids."""
 
-    lineups: DataFrame
+    space: Space
+    run: Run
     assignment: DataFrame
-    matrix: DataFrame
 
-    def airports(self) -> DataFrame:
-        """Each airport's ``medoid`` and ``distance``, with the run's ``rounds`` and ``converged``."""
-        joined = self.assignment.join(self.lineups, "run")
-        return joined.select("airport", "medoid", "distance", "rounds", "converged")
+    @classmethod
+    def of(cls, space: Space, run: Run) -> "Clustering":
+        return cls(space, run, materialize(space.assign([run.medoids])))
 
-    def medoids(self) -> list[str]:
-        """The final medoids of a single run, in cluster order."""
-        lineup = self.lineups.first()
-        return lineup["medoids"] if lineup else []
+    def airports(self) -> DataFrame:
+        """Each airport's ``medoid`` and ``distance``, with the ``rounds`` and ``converged``."""
+        progress = {"rounds": F.lit(self.run.rounds), "converged": F.lit(self.run.converged)}
+        return self.assignment.select("airport", "medoid", "distance").withColumns(progress)
 
 
 def ordered_medoids(seeds: DataFrame) -> list[str]:
@@ -89,101 +111,114 @@ def with_medoids(airports: DataFrame, medoids: Sequence[str]) -> DataFrame:
     return airports.select("airport").union(starts).distinct()
 
 
-def _common_columns(first: DataFrame, second: DataFrame) -> list[str]:
-    return [name for name in first.columns if name in second.columns]
+def with_diagonal(matrix: DataFrame, airports: DataFrame) -> DataFrame:
+    """The *pairs* of a clustering: the matrix, plus each distinct airport paired with itself.
 
+    The diagonal says who is clustered, so airports without any distance take part too.
+    """
+    diagonal = airports.selectExpr("*", "airport AS airport_b", "0D AS distance")
+    return matrix.unionByName(diagonal.withColumnRenamed("airport", "airport_a"))
 
-def medoid_options(runs: Runs, matrix: DataFrame) -> DataFrame:
-    """Each airport's ``options``: a struct per medoid, the least of which it prefers.
 
-    A medoid prefers itself. Everyone else prefers the nearest medoid, and the last of equals.
+def _literal(lineups: Lineups) -> Column:
+    return F.from_json(F.lit(json.dumps(lineups)), "ARRAY<ARRAY<STRING>>")
+
+
+def medoid_options(pairs: DataFrame, lineups: Lineups) -> DataFrame:
+    """Per ``run`` and ``airport``, its ``options``. An empty lineup gives no rows.
+
+    Only the diagonal and the medoids' own pairs get past the scan.
     """
-    medoids = runs.lineups.select("run", F.explode("medoids").alias("neighbor"))
-    views = mirrored(matrix)
-    stored = views.join(medoids, _common_columns(views, medoids)).select(
-        "run", "airport", F.struct("neighbor", "distance").alias("entry")
-    )
+    codes = sorted({code for lineup in lineups for code in lineup})
+    views = mirrored(pairs.where(touches(codes) | F.expr("airport_a = airport_b")))
+    own_data = ["run"] if "run" in pairs.columns else []
     gathered = (
-        runs.airports.unionByName(stored, allowMissingColumns=True)
-        .groupBy("run", "airport")
+        views.where(F.col("neighbor").isin(codes) | F.expr("neighbor = airport"))
+        .groupBy(*own_data, "airport")
         .agg(
-            F.map_from_entries(F.collect_list("entry")).alias("stored"),
-            F.bool_or(F.col("entry").isNull()).alias("listed"),
+            F.expr("map_from_entries(collect_set(struct(neighbor, distance))) AS stored"),
+            F.expr("any(neighbor = airport) AS listed"),
         )
-        .where("listed")
     )
-
-    def option(medoid: Column, position: Column, distance: Column) -> Column:
-        return F.struct(
-            (medoid != F.col("airport")).alias("is_other"),
-            or_zero(distance).alias("distance"),
-            (-position).alias("last_first"),
-            position.alias("position"),
-            medoid.alias("medoid"),
-        )
-
-    positions = F.map_from_arrays("medoids", F.sequence(F.lit(0), F.size("medoids") - 1))
-    options = F.map_values(F.map_zip_with(positions, "stored", option))
-    return gathered.join(runs.lineups, "run").select("run", "airport", options.alias("options"))
+    if own_data:
+        seated = gathered.withColumn("medoids", F.get(_literal(lineups), "run"))
+    else:
+        seated = gathered.select("*", F.posexplode(_literal(lineups)).alias("run", "medoids"))
+    return seated.where("listed AND size(medoids) > 0").selectExpr("run", "airport", _OPTIONS)
 
 
-def _choose(options: DataFrame, choice: Column) -> DataFrame:
-    chosen = options.withColumn("choice", choice)
-    return chosen.select("run", "airport", "choice.position", "choice.medoid", "choice.distance")
+def _choose(options: DataFrame, choice: str) -> DataFrame:
+    return options.selectExpr("run", "airport", f"inline(array({choice}))").drop("is_other", "last_first")
 
 
-def assign(runs: Runs, matrix: DataFrame) -> DataFrame:
-    """The *assignment*: ``run``, ``airport``, and its medoid's position, code and distance."""
-    return _choose(medoid_options(runs, matrix), F.array_min("options"))
+def assign(pairs: DataFrame, lineups: Lineups) -> DataFrame:
+    """The *assignment*: ``run``, ``airport``, and its medoid's distance, position and code."""
+    return _choose(medoid_options(pairs, lineups), "array_min(options)")
 
 
 def assign_medoids(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
     """The assignment of the airports and the medoids themselves, as a single run."""
-    return assign(Runs.start(with_medoids(airports, medoids), [medoids]), matrix)
+    return assign(with_diagonal(touching(matrix, medoids), with_medoids(airports, medoids)), [medoids])
 
 
-def pairs_within_clusters(assignment: DataFrame, matrix: DataFrame) -> DataFrame:
-    """The stored pairs whose ends are in one cluster, with that cluster."""
-    first, second = (assignment.select(*CLUSTER, F.col("airport").alias(end)) for end in PAIR)
-    pairs = matrix.join(first, _common_columns(matrix, first))
-    return pairs.join(second, ["run", "position", "airport_b"], "left_semi")
+def pairs_within_clusters(assignment: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose ends are in one cluster, with that cluster's ``run`` and ``position``."""
+    members = assignment.select(*CLUSTER, "airport")
+    first_keys = ["run", "airport_a"] if "run" in pairs.columns else ["airport_a"]
+    placed = pairs.join(members.toDF(*CLUSTER, "airport_a"), first_keys)
+    return placed.join(members.toDF(*CLUSTER, "airport_b"), [*CLUSTER, "airport_b"])
 
 
-def member_costs(assignment: DataFrame, matrix: DataFrame, rounded: bool = False) -> DataFrame:
+def member_costs(
+    assignment: DataFrame, pairs: DataFrame, lineups: Lineups, rounded: bool = False
+) -> DataFrame:
     """Each member's ``cost``: its summed distance to its cluster, in millionths if ``rounded``."""
     distance = millionths(F.col("distance")) if rounded else F.col("distance")
-    parts = pairs_within_clusters(assignment, matrix).select(
-        *CLUSTER, distance.alias("cost"), either_end()
-    )
-    everyone = assignment.select(*CLUSTER, F.lit(0).alias("cost"), "airport")
-    return parts.unionByName(everyone).groupBy(*CLUSTER, "airport").agg(F.sum("cost").alias("cost"))
+    ends = pairs_within_clusters(assignment, pairs).select("*", either_end())
+    costs = ends.groupBy(*CLUSTER, "airport").agg(F.sum(distance).alias("cost"))
+    return costs.withColumn("medoid", F.get(F.get(_literal(lineups), "run"), "position"))
 
 
-def elect_medoids(assignment: DataFrame, matrix: DataFrame, medoid_wins: bool = True) -> DataFrame:
+def elect_medoids(
+    assignment: DataFrame, pairs: DataFrame, lineups: Lineups, medoid_wins: bool = True
+) -> DataFrame:
     """Per cluster its ``members``, the cheapest as ``new_medoid``, ``new_cost`` and ``moved``.
 
     Costs add distances rounded to six decimals, so ties are exact. A tie goes to the sitting
     medoid and then the smallest code, or else to a challenger and then the greatest code.
     """
-    is_challenger = F.col("airport") != F.col("medoid")
     if medoid_wins:
-        winner = F.min_by("airport", F.struct("cost", is_challenger, "airport"))
+        winner = "min_by(airport, struct(cost, airport != medoid, airport))"
     else:
-        winner = F.max_by("airport", F.struct(-F.col("cost"), is_challenger, "airport"))
-    elected = member_costs(assignment, matrix, rounded=True).groupBy(*CLUSTER).agg(
-        F.count("*").alias("members"),
-        winner.alias("new_medoid"),
-        (F.min("cost") / MILLION).alias("new_cost"),
+        winner = "max_by(airport, struct(-cost, airport != medoid, airport))"
+    figures = (
+        "count(*) AS members",
+        f"{winner} AS new_medoid",
+        f"min(cost) / {MILLION} AS new_cost",
+        f"{winner} != medoid AS moved",
     )
-    return elected.withColumn("moved", F.col("new_medoid") != F.col("medoid"))
+    costs = member_costs(assignment, pairs, lineups, rounded=True)
+    return costs.groupBy(*CLUSTER, "medoid").agg(*map(F.expr, figures))
+
+
+def first_costs(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
+    """Each airport's unrounded ``cost`` in the cluster of its nearest initial medoid."""
+    assignment = materialize(assign_medoids(airports, medoids, matrix))
+    return member_costs(assignment, with_diagonal(matrix, assignment.select("airport")), [medoids])
 
 
 def kmedoids_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
     """The elections of one round, with the number of medoids that moved as ``changed``."""
-    matrix = materialize(matrix)
     assignment = materialize(assign_medoids(airports, medoids, matrix))
-    elected, counts = measured(elect_medoids(assignment, matrix), changed=F.count_if("moved"))
-    return elected.withColumn("changed", F.lit(counts["changed"]).cast("bigint"))
+    elections = elect_medoids(assignment, with_diagonal(matrix, assignment.select("airport")), [medoids])
+    elections, counts = measured(elections, changed=F.count_if("moved"))
+    return elections.withColumn("changed", F.lit(counts["changed"]).cast("bigint"))
+
+
+def cluster_candidates(assignment: DataFrame) -> DataFrame:
+    """The members of every non-empty cluster together with its medoid, each once."""
+    candidate = F.explode(F.array("airport", "medoid")).alias("airport")
+    return assignment.select(*CLUSTER, candidate).distinct()
 
 
 def self_skipping_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
@@ -193,76 +228,47 @@ def self_skipping_step(airports: DataFrame, medoids: Sequence[str], matrix: Data
     cluster; with no medoid left it joins one named by the empty code. A cluster that somebody
     joined elects among them and its medoid, who loses ties. These rules need not converge.
     """
-    matrix = materialize(matrix)
     lineup = list(medoids) if "" in medoids else [*medoids, ""]
-    runs = Runs.start(airports.select("airport").distinct(), [lineup])
-
-    def is_allowed(option: Column) -> Column:
-        is_given = option["position"] < len(medoids)
-        return is_given & (F.lower(option["medoid"]) != F.lower("airport"))
-
-    nameless = F.array_min(F.filter("options", lambda option: option["medoid"] == ""))
-    choice = F.coalesce(F.array_min(F.filter("options", is_allowed)), nameless)
-    joined = _choose(medoid_options(runs, matrix), choice)
-    return elect_medoids(materialize(cluster_candidates(joined)), matrix, medoid_wins=False)
-
-
-def cluster_candidates(assignment: DataFrame) -> DataFrame:
-    """The members of every non-empty cluster together with its medoid, each once."""
-    candidate = F.explode(F.array("airport", "medoid")).alias("airport")
-    return assignment.select(*CLUSTER, candidate).distinct()
-
-
-def _next_lineups(assignment: DataFrame, matrix: DataFrame, round_no: int) -> DataFrame:
-    seats = F.sort_array(F.collect_list(F.struct("position", "new_medoid", "members")))
-    return elect_medoids(assignment, matrix).groupBy("run").agg(
-        seats["new_medoid"].alias("medoids"),
-        seats["members"].alias("members"),
-        F.lit(round_no).alias("rounds"),
-        (~F.bool_or("moved")).alias("converged"),
-    )
+    listed = with_diagonal(touching(matrix, lineup), airports.select("airport").distinct())
+    allowed = f"filter(options, o -> o.position < {len(medoids)} AND lower(o.medoid) != lower(airport))"
+    nameless = "filter(options, o -> o.medoid = '')"
+    choice = f"coalesce(array_min({allowed}), array_min({nameless}))"
+    candidates = materialize(cluster_candidates(_choose(medoid_options(listed, [lineup]), choice)))
+    pairs = with_diagonal(matrix, candidates.select("airport").distinct())
+    return elect_medoids(candidates, pairs, [lineup], medoid_wins=False)
 
 
 def converge(
-    runs: Runs,
-    matrix: DataFrame,
+    space: Space,
+    runs: Sequence[Run],
     max_rounds: int = MAX_ROUNDS,
-    on_round: Callable[[DataFrame], None] | None = None,
-) -> Clustering:
+    on_round: Callable[[Run], None] | None = None,
+) -> list[Run]:
     """Advance every run until none of its medoids moves, or for ``max_rounds`` in all.
 
-    The matrix is scanned twice a round, so it should be materialised. ``on_round`` gets the
-    lineups after each round, with the clusters' sizes in that round as ``members``.
+    A round is one Spark query that returns a row per cluster, so no lineage builds up.
+    ``on_round`` is told of each run's state after each of its rounds.
     """
-    is_running = ~F.col("converged") & (F.col("rounds") < max_rounds)
-    lineups, assignment, round_no = runs.lineups, None, None
-    while unfinished := lineups.where(is_running).select("rounds").first():
-        round_no = unfinished["rounds"] + 1
-        assignment = materialize(assign(replace(runs, lineups=lineups.where(is_running)), matrix))
-        advanced = _next_lineups(assignment, matrix, round_no)
-        everyone = advanced.unionByName(lineups.where(~is_running), allowMissingColumns=True)
-        lineups = pinned(everyone, runs.clusters)
-        if on_round:
-            on_round(lineups)
-
-    # The last assignment is final if it covered every run and no medoid moved afterwards.
-    just_settled = F.col("converged") & (F.col("rounds") == round_no)
-    if assignment is None or not lineups.where(~just_settled).isEmpty():
-        assignment = materialize(assign(replace(runs, lineups=lineups), matrix))
-    return Clustering(lineups, assignment, matrix)
-
-
-def prepare(
-    airports: DataFrame, medoids: Sequence[str], matrix: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Materialise the distinct airports, medoids included, and their part of the matrix."""
-    everyone = materialize(with_medoids(airports, medoids))
-    return everyone, materialize(among(matrix, everyone))
+    runs = list(runs)
+    while any(lineups := [[] if r.converged or r.rounds >= max_rounds else r.medoids for r in runs]):
+        assignment = space.side_table(space.assign(lineups), sum(map(bool, lineups)))
+        elected = sorted(elect_medoids(assignment, space.pairs, lineups).collect())
+        for number, rows in groupby(elected, lambda row: row["run"]):
+            clusters = list(rows)
+            runs[number] = Run(
+                medoids=[cluster["new_medoid"] for cluster in clusters],
+                rounds=runs[number].rounds + 1,
+                converged=not any(cluster["moved"] for cluster in clusters),
+                members=[cluster["members"] for cluster in clusters],
+            )
+            if on_round:
+                on_round(runs[number])
+    return runs
 
 
 def kmedoids(
     airports: DataFrame, medoids: Sequence[str], matrix: DataFrame, max_rounds: int = MAX_ROUNDS
 ) -> Clustering:
     """Cluster the airports and the initial ``medoids``, starting from those medoids."""
-    everyone, matrix = prepare(airports, medoids, matrix)
-    return converge(Runs.start(everyone, [medoids]), matrix, max_rounds)
+    space = Space.of(airports, medoids, matrix)
+    return Clustering.of(space, *converge(space, [Run(list(medoids))], max_rounds))

@@ -6,16 +6,20 @@ airports, so no operator collects it.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.operators.ranking import last_per_key
-from stormkin.operators.spread import every_lane, hash_lane
+from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
 from stormkin.schemas import PAIR
 from stormkin.scratch import counted
+from stormkin.session import parallelism
 
 _PARTNERS_PER_BLOCK = 512
+_AIRPORTS_PER_TILE_SIDE = 2048
+_UNTILED_BLOCKS = 32
 
 
 def in_pair_order(pairs: DataFrame) -> DataFrame:
@@ -50,11 +54,8 @@ def case_blind_matrix(rows: DataFrame) -> DataFrame:
 
 def mirrored(matrix: DataFrame) -> DataFrame:
     """Each pair from both of its ends, as ``airport`` and ``neighbor``, in one scan."""
-    views = [
-        F.struct(F.col(near).alias("airport"), F.col(far).alias("neighbor"))
-        for near, far in (PAIR, PAIR[::-1])
-    ]
-    return matrix.select("*", F.inline(F.array(*views))).drop(*PAIR)
+    view = "named_struct('airport', {}, 'neighbor', {})".format
+    return matrix.selectExpr("*", f"inline(array({view(*PAIR)}, {view(*PAIR[::-1])}))").drop(*PAIR)
 
 
 def either_end() -> Column:
@@ -72,9 +73,27 @@ def within(matrix: DataFrame, radius: float) -> DataFrame:
     return matrix.where(F.col("distance") <= radius)
 
 
-def touching(pairs: DataFrame, codes: list[str]) -> DataFrame:
-    """The rows with one of ``codes`` at either end, by a filter that reaches the scan."""
-    return pairs.where(F.col("airport_a").isin(codes) | F.col("airport_b").isin(codes))
+def touches(codes: Sequence[str]) -> Column:
+    """Whether a pair has one of ``codes`` at either end."""
+    return F.col("airport_a").isin(*codes) | F.col("airport_b").isin(*codes)
+
+
+def touching(pairs: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The pairs of ``codes``. Spark pushes this filter through :func:`latest_distances`."""
+    return pairs.where(touches(codes))
+
+
+def in_tiles(matrix: DataFrame, airports: int, block_size: int = _AIRPORTS_PER_TILE_SIDE) -> DataFrame:
+    """Lay out a matrix of very many airports so that each task sees only a few thousand.
+
+    Sums per airport are then mostly done before their shuffle. With fewer airports that is so
+    in any layout, and the matrix is left as it is.
+    """
+    blocks = math.ceil(airports / block_size)
+    if blocks <= _UNTILED_BLOCKS:
+        return matrix
+    tile = triangle_cell(*(hash_lane(blocks, end) for end in PAIR))
+    return matrix.repartition(parallelism(matrix.sparkSession), tile).sortWithinPartitions(tile)
 
 
 def among(pairs: DataFrame, airports: DataFrame) -> DataFrame:

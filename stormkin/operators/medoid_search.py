@@ -4,74 +4,67 @@ The *cost* of a lineup is the sum of all airports' distances to their nearest me
 pairs as 0. Candidate lineups are compared as parallel runs in one pass over the matrix.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stormkin.functions.numbers import MILLION, millionths, or_zero
+from stormkin.functions.numbers import MILLION, millionths
 from stormkin.kernels.medoids import sample_medoids
 from stormkin.operators.kmedoids import (
-    Clustering,
-    Runs,
+    Lineups,
+    Run,
+    Space,
     assign,
     converge,
     medoid_options,
-    prepare,
+    with_diagonal,
     with_medoids,
 )
-from stormkin.operators.matrix import (
-    among,
-    canonical_pairs,
-    either_end,
-    latest_distances,
-    mirrored,
-    touching,
-)
+from stormkin.operators.matrix import among, canonical_pairs, latest_distances, mirrored, touching
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import every_lane
 from stormkin.scratch import materialize, measured
 from stormkin.sources.tables import literal_table
 
-_SWAP_OFFERS_PER_MEDOID = 4
+_SWAP_OFFERS = 64
 _SWAPS_PER_PASS = 8
 
 
-def _total_cost() -> Column:
-    """Summed as decimals, so that runs ending in the same medoids tie exactly."""
-    return F.sum(F.col("distance").cast("decimal(38, 12)")).cast("double").alias("total_cost")
+def _smallest_code_wins(medoids: Iterable[str]) -> list[str]:
+    """Order a lineup so that its ties, which go to the last medoid, go to the smallest code."""
+    return sorted(medoids, reverse=True)
+
 
+def _outcomes(assignment: DataFrame) -> list[Row]:
+    """The ``cost`` and ``largest`` cluster of each run, in run order.
 
-def _run_outcomes(clustering: Clustering) -> DataFrame:
-    exact = F.col("distance").cast("decimal(38, 12)")
-    clusters = clustering.assignment.groupBy("run", "position").agg(
-        F.count("*").alias("size"), F.sum(exact).alias("distance")
+    Costs are summed as decimals, so that runs ending in the same medoids tie exactly.
+    """
+    clusters = assignment.groupBy("run", "position").agg(
+        F.count("*").alias("size"), F.sum(F.col("distance").cast("decimal(38, 12)")).alias("cost")
+    )
+    runs = clusters.groupBy("run").agg(
+        F.sum("cost").cast("double").alias("cost"), F.max("size").alias("largest")
     )
-    totals = clusters.groupBy("run").agg(_total_cost(), F.max("size").alias("largest"))
-    return totals.join(clustering.lineups, "run")
+    return sorted(runs.collect())
 
 
-def _smallest_code_wins(medoids: Sequence[str]) -> list[str]:
-    """Order a lineup so that its ties, which go to the last medoid, go to the smallest code."""
-    return sorted(medoids, reverse=True)
+def _cheapest_run(outcomes: list[Row]) -> int:
+    return min(outcomes, key=lambda outcome: outcome["cost"])["run"]
 
 
 def _draws(airports: DataFrame, draws: int, size: int, seed: int) -> DataFrame:
     """Independent, repeatable random samples: ``run``, ``place`` and ``airport``."""
     lots = airports.select(every_lane(draws).alias("run"), "airport")
     lots = lots.withColumn("lot", F.xxhash64(F.lit(seed), "run", "airport"))
-    return top_per_group(lots, ["run"], ["lot", "airport"], size).drop("lot")
+    return top_per_group(lots, ["run"], ["lot", "airport"], size).select("run", "place", "airport")
 
 
-def _cheapest(airports: DataFrame, parts: DataFrame, count: int) -> list[Row]:
-    """The ``count`` airports whose ``cost`` parts have the least sum; no parts cost 0."""
-    costs = (
-        airports.withColumn("listed", F.lit(True))
-        .unionByName(parts, allowMissingColumns=True)
-        .groupBy("airport")
-        .agg(or_zero(F.sum("cost")).alias("cost"), F.bool_or("listed").alias("listed"))
-    )
-    return costs.where("listed").orderBy("cost", "airport").limit(count).collect()
+def _cheapest_airports(views: DataFrame, cost: Column, count: int) -> list[Row]:
+    """The ``count`` airports of a mirrored matrix with the least sum of ``cost``, and that sum."""
+    costs = views.groupBy("airport").agg(F.sum(cost).alias("cost"))
+    return costs.orderBy("cost", "airport").limit(count).collect()
 
 
 def greedy_medoids(airports: DataFrame, matrix: DataFrame, count: int = 8) -> DataFrame:
@@ -80,134 +73,140 @@ def greedy_medoids(airports: DataFrame, matrix: DataFrame, count: int = 8) -> Da
     Returns ``pick_no``, ``medoid`` and the ``total_cost`` after that pick, over distances rounded
     to six decimals. Each pick scores every candidate in one pass over the stored pairs.
     """
-    airports, matrix = prepare(airports, [], matrix)
-    picks, costs = [], []
-    for _ in range(count):
-        views, distance = mirrored(matrix), F.col("distance")
+    space = Space.of(airports, [], matrix)
+    views = mirrored(space.pairs)
+    cost = millionths(F.least("distance", "reach"))
+    picks, totals = [], []
+    for _ in range(min(count, space.size)):
         if picks:
-            nearest = assign(Runs.start(airports, [picks]), touching(matrix, picks))
-            reach = materialize(nearest.select("airport", "distance")).toDF("neighbor", "reach")
-            views, distance = views.join(reach, "neighbor"), F.least("distance", "reach")
-        parts = views.select("airport", millionths(distance).alias("cost"))
-        best = _cheapest(airports.where(~F.col("airport").isin(picks)), parts, 1)
-        if not best:
-            break
-        picks.append(best[0]["airport"])
-        costs.append(best[0]["cost"] / MILLION)
+            reach = space.assign([picks]).selectExpr("airport AS neighbor", "distance AS reach")
+            served = views.join(space.side_table(reach), "neighbor")
+        else:
+            served = views.withColumn("reach", F.col("distance"))
+        (best,) = _cheapest_airports(served.where(~F.col("airport").isin(picks)), cost, 1)
+        picks.append(best["airport"])
+        totals.append(best["cost"] / MILLION)
     schema = "pick_no INT, medoid STRING, total_cost DOUBLE"
-    return literal_table(airports.sparkSession, schema, zip(range(1, count + 1), picks, costs))
+    return literal_table(airports.sparkSession, schema, zip(range(1, count + 1), picks, totals))
 
 
 def k_sweep(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
     """Cluster the same airports from the first ``k`` medoids for every ``k``: the cost curve."""
-    airports, matrix = prepare(airports, medoids, matrix)
-    starts = [medoids[: k + 1] for k in range(len(medoids))]
-    outcomes = _run_outcomes(converge(Runs.start(airports, starts), matrix))
-    return outcomes.select(
-        F.size("medoids").alias("k"), "medoids", "total_cost", "largest", "rounds", "converged"
-    )
+    space = Space.of(airports, medoids, matrix)
+    runs = converge(space, [Run(list(medoids[: k + 1])) for k in range(len(medoids))])
+    outcomes = _outcomes(space.assign([run.medoids for run in runs]))
+    rows = [
+        (len(run.medoids), run.medoids, outcome["cost"], outcome["largest"], run.rounds, run.converged)
+        for run, outcome in zip(runs, outcomes)
+    ]
+    schema = "k INT, medoids ARRAY<STRING>, total_cost DOUBLE, largest BIGINT"
+    return literal_table(airports.sparkSession, f"{schema}, rounds INT, converged BOOLEAN", rows)
 
 
 def multi_start(
     airports: DataFrame, matrix: DataFrame, count: int = 8, starts: int = 5, seed: int = 0
 ) -> DataFrame:
     """Cluster from several random lineups of ``count`` medoids and mark the ``best`` run."""
-    airports, matrix = prepare(airports, [], matrix)
-    drawn = sorted(_draws(airports, starts, count, seed).select("run", "place", "airport").collect())
+    space = Space.of(airports, [], matrix)
+    drawn = sorted(_draws(space.airports, starts, count, seed).collect())
     lineups = [[code for owner, _, code in drawn if owner == run] for run in range(starts)]
-    runs = Runs.start(airports, lineups)
-    outcomes = _run_outcomes(converge(runs, matrix))
-    is_best = F.row_number().over(Window.orderBy("total_cost", "run")) == 1
-    return outcomes.join(runs.lineups.select("run", F.col("medoids").alias("starts")), "run").select(
-        (F.col("run") + 1).cast("int").alias("run_no"),
-        "starts",
-        "medoids",
-        "rounds",
-        "total_cost",
-        is_best.alias("best"),
-    )
-
-
-def _best_standing(
-    airports: DataFrame, lineups: list[list[str]], matrix: DataFrame
-) -> tuple[list[str], float, DataFrame]:
-    """The cheapest lineup, its cost, and each airport's nearest and second nearest medoid in it."""
-    codes = sorted({code for lineup in lineups for code in lineup})
-    options = medoid_options(Runs.start(airports, lineups), touching(matrix, codes))
-    nearest, second = (F.get(F.sort_array("options"), place) for place in (0, 1))
+    runs = converge(space, [Run(lineup) for lineup in lineups])
+    outcomes = _outcomes(space.assign([run.medoids for run in runs]))
+    rows = [
+        (n + 1, lineups[n], runs[n].medoids, runs[n].rounds, cost, n == _cheapest_run(outcomes))
+        for n, cost, _ in outcomes
+    ]
+    schema = "run_no INT, starts ARRAY<STRING>, medoids ARRAY<STRING>, rounds INT"
+    return literal_table(airports.sparkSession, f"{schema}, total_cost DOUBLE, best BOOLEAN", rows)
+
+
+def _best_standing(space: Space, lineups: Lineups) -> tuple[list[str], float, DataFrame]:
+    """The cheapest lineup, its cost, and each airport's two nearest medoids in it."""
+    ranked = medoid_options(space.pairs, lineups).withColumn("options", F.sort_array("options"))
+    costs = ", ".join(f"sum(if(run = {run}, nearest, 0))" for run in range(len(lineups)))
     standings, totals = measured(
-        options.select(
+        ranked.selectExpr(
             "run",
             "airport",
-            nearest["position"].alias("home"),
-            nearest["distance"].alias("nearest"),
-            second["distance"].alias("second"),
-        ),
-        costs=F.array(
-            *[F.sum(F.when(F.col("run") == run, F.col("nearest"))) for run in range(len(lineups))]
+            "options[0].medoid AS home",
+            "options[0].distance AS nearest",
+            "get(options, 1).distance AS second",
         ),
+        costs=F.expr(f"array({costs})"),
     )
-    cost = min(totals["costs"])
-    best = totals["costs"].index(cost)
-    return lineups[best], cost, standings.where(F.col("run") == best).drop("run")
+    best = totals["costs"].index(cost := min(totals["costs"]))
+    return list(lineups[best]), cost, standings.where(F.col("run") == best).drop("run")
 
 
-def _swap_offers(standing: DataFrame, medoids: list[str], matrix: DataFrame) -> list[Row]:
-    """The cheapest single swaps, at most one per vacated ``seat`` and newcomer's ``home``.
+def _swap_offers(space: Space, standing: DataFrame, medoids: list[str]) -> list[Row]:
+    """The cheapest single swaps, at most one per ``leaver`` and the newcomer's ``home``.
 
     One pass prices every swap (Schubert and Rousseeuw, 2019): an airport pays the lesser of its
-    distances to the newcomer and to its nearest medoid, or its second if the nearest leaves.
+    distances to the newcomer and to its nearest medoid, or to its second if the nearest leaves.
     """
-    served = mirrored(matrix).join(standing.toDF("neighbor", "seat", "nearest", "second"), "neighbor")
-    if_kept, if_vacated = F.least("distance", "nearest"), F.least("distance", "second")
-    candidates = standing.where(~F.col("airport").isin(medoids)).select(
-        "airport", "home", every_lane(len(medoids)).alias("seat")
-    )
-    sums = (
-        candidates.unionByName(served, allowMissingColumns=True)
-        .groupBy("airport", "seat")
-        .agg(
-            F.max("home").alias("home"),
-            or_zero(F.sum(if_kept)).alias("kept"),
-            or_zero(F.sum(if_vacated - if_kept)).alias("extra"),
-        )
-        .where(F.col("home").isNotNull())
+    customers = standing.toDF("neighbor", "leaver", "nearest", "second")
+    served = mirrored(space.pairs).join(customers, "neighbor")
+    newcomers = standing.where("airport != home")
+    swaps = newcomers.select("airport", F.explode(F.lit(medoids)).alias("leaver"))
+    per_swap = (
+        "coalesce(sum(least(distance, nearest)), 0) AS kept",
+        "coalesce(sum(least(distance, second) - least(distance, nearest)), 0) AS extra",
     )
-    cost = F.sum("kept").over(Window.partitionBy("airport")) + F.col("extra")
-    offers = sums.withColumn("cost", cost).groupBy("seat", "home").agg(
-        F.min("cost").alias("cost"), F.min_by("airport", F.struct("cost", "airport")).alias("airport")
+    per_newcomer = ("sum(kept) + min(extra) AS cost", "min_by(leaver, struct(extra, leaver)) AS leaver")
+    per_kind = ("min(cost) AS cost", "min_by(airport, struct(cost, airport)) AS airport")
+    offers = (
+        swaps.unionByName(served, allowMissingColumns=True)
+        .groupBy("airport", "leaver")
+        .agg(*map(F.expr, per_swap))
+        .groupBy("airport")
+        .agg(*map(F.expr, per_newcomer))
+        .join(newcomers, "airport")
+        .groupBy("leaver", "home")
+        .agg(*map(F.expr, per_kind))
     )
-    ranked = offers.orderBy("cost", "airport", "seat")
-    return ranked.limit(_SWAP_OFFERS_PER_MEDOID * len(medoids)).collect()
+    return offers.orderBy("cost", "airport").limit(_SWAP_OFFERS).collect()
 
 
 def _trial_lineups(medoids: list[str], offers: list[Row]) -> list[list[str]]:
     """The best swap alone, then with one more swap at a time that touches other clusters."""
     trials, touched = [medoids], set()
     for offer in offers:
-        if touched.isdisjoint((offer["seat"], offer["home"])):
-            touched.update((offer["seat"], offer["home"]))
-            trials.append(list(trials[-1]))
-            trials[-1][offer["seat"]] = offer["airport"]
+        if touched.isdisjoint((offer["leaver"], offer["home"])):
+            touched.update((offer["leaver"], offer["home"]))
+            trials.append(_smallest_code_wins({*trials[-1], offer["airport"]} - {offer["leaver"]}))
     return trials[1 : _SWAPS_PER_PASS + 1]
 
 
-def swap_refine(clustering: Clustering, min_gain: float = 0.001) -> DataFrame:
-    """Exchange medoids with other airports until no exchange saves ``min_gain`` of the cost.
+def swap_refine(
+    airports: DataFrame, medoids: Sequence[str], matrix: DataFrame, min_gain: float = 0.001
+) -> DataFrame:
+    """Run k-medoids, then exchange medoids until no exchange saves ``min_gain`` of the cost.
 
-    Rounds only move a medoid within its cluster; a swap can move it anywhere. Returns each
+    A round only moves a medoid within its cluster; a swap can move it anywhere. Returns each
     airport's ``medoid`` (ties go to the smallest code), ``distance`` and the ``total_cost``.
     """
-    airports, matrix = clustering.assignment.select("airport"), clustering.matrix
-    medoids, cost = clustering.medoids(), 0.0
-    trials = [medoids] if medoids else []
+    space = Space.of(airports, medoids, matrix)
+    (run,) = converge(space, [Run(list(medoids))])
+    trials = [_smallest_code_wins(run.medoids)]
     while trials:
-        medoids, cost, standing = _best_standing(airports, trials, matrix)
-        offers = _swap_offers(standing, medoids, matrix)
-        worthwhile = [offer for offer in offers if offer["cost"] < cost * (1 - min_gain)]
-        trials = _trial_lineups(medoids, worthwhile)
-    final = assign(Runs.start(airports, [_smallest_code_wins(medoids)]), touching(matrix, medoids))
-    return final.select("airport", "medoid", "distance", F.lit(cost).alias("total_cost"))
+        lineup, cost, standing = _best_standing(space, trials)
+        offers = _swap_offers(space, standing, lineup) if cost else []
+        trials = _trial_lineups(lineup, [o for o in offers if o["cost"] < cost * (1 - min_gain)])
+    result = standing.select("airport", "home", "nearest", F.lit(cost).cast("double"))
+    return result.toDF("airport", "medoid", "distance", "total_cost")
+
+
+def _sample_lineups(samples: DataFrame, matrix_rows: DataFrame, count: int) -> list[list[str]]:
+    pairs = (
+        latest_distances(among(matrix_rows, samples))
+        .join(samples.toDF("run", "airport_a"), "airport_a")
+        .join(samples.toDF("run", "airport_b"), ["run", "airport_b"])
+    )
+    by_sample = samples.toDF("sample", "airport").groupBy("sample").cogroup(pairs.groupBy("run"))
+    found = by_sample.applyInArrow(
+        lambda codes, links: sample_medoids(codes, links, count), "medoids ARRAY<STRING>"
+    )
+    return sorted(_smallest_code_wins(row["medoids"]) for row in found.collect())
 
 
 def sampled_kmedoids(
@@ -225,30 +224,17 @@ def sampled_kmedoids(
     holds the given ``medoids`` and the airports of least total distance, which are rare enough
     for a draw to miss. Returns every airport's ``medoid`` and true ``distance``.
     """
-    airports = materialize(with_medoids(airports, medoids))
-    rows, count = among(canonical_pairs(matrix_rows), airports), len(medoids)
+    airports, count = materialize(with_medoids(airports, medoids)), len(medoids)
     lineups = []
     if count:
-        central = _cheapest(airports, rows.select(either_end(), F.col("distance").alias("cost")), count)
-        fixed = airports.where(F.col("airport").isin([*medoids, *(row["airport"] for row in central)]))
-        drawn = _draws(airports, samples, max(sample_size, 2 * count), seed).select("run", "airport")
+        rows = with_diagonal(among(canonical_pairs(matrix_rows), airports).drop("line_no"), airports)
+        central = [code for code, _ in _cheapest_airports(mirrored(rows), F.col("distance"), count)]
+        fixed = airports.where(F.col("airport").isin([*medoids, *central]))
+        drawn = _draws(airports, samples, max(sample_size, 2 * count), seed).drop("place")
         chosen = materialize(drawn.union(fixed.select(every_lane(samples), "airport")).distinct())
-        pairs = (
-            latest_distances(among(matrix_rows, chosen))
-            .join(chosen.toDF("run", "airport_a"), "airport_a")
-            .join(chosen.toDF("run", "airport_b"), ["run", "airport_b"])
-        )
-        found = (
-            chosen.toDF("sample", "airport")
-            .groupBy("sample")
-            .cogroup(pairs.groupBy("run"))
-            .applyInArrow(lambda codes, links: sample_medoids(codes, links, count), "medoids ARRAY<STRING>")
-        )
-        lineups = sorted(_smallest_code_wins(row["medoids"]) for row in found.collect())
-
-    codes = sorted({code for lineup in lineups for code in lineup})
-    trials = materialize(
-        assign(Runs.start(airports, lineups), latest_distances(touching(matrix_rows, codes)))
-    )
-    best = trials.groupBy("run").agg(_total_cost()).orderBy("total_cost", "run").limit(1)
-    return trials.join(best, "run", "left_semi").select("airport", "medoid", "distance")
+        lineups = _sample_lineups(chosen, matrix_rows, count)
+    codes = [code for lineup in lineups for code in lineup]
+    pairs = with_diagonal(latest_distances(touching(matrix_rows, codes)), airports)
+    trials = materialize(assign(pairs, lineups))
+    best = _cheapest_run(_outcomes(trials)) if lineups else 0
+    return trials.where(F.col("run") == best).select("airport", "medoid", "distance")

@@ -1,39 +1,50 @@
 """Clustering each month on its own, to see which airports change company with the season."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormkin.operators.distances import monthly_matrices
-from stormkin.operators.kmedoids import Runs, converge
-from stormkin.schemas import MONTH, PAIR
-from stormkin.scratch import counted, materialize, pinned
+from stormkin.operators.distances import scoped_matrices
+from stormkin.operators.kmedoids import MAX_MEDOIDS, Run, Space, converge, with_diagonal
+from stormkin.operators.ranking import number_rows
+from stormkin.schemas import MONTH
+from stormkin.scratch import counted, materialize
+
+
+def _cluster_wave(series: DataFrame, months: DataFrame, count: int, medoids: list[str]) -> DataFrame:
+    """The final assignment of ``count`` months, each of which is a ``run``."""
+    series = series.join(months, list(MONTH))
+    starts = months.select("run", F.explode(F.lit(medoids).cast("array<string>")))
+    airports, size = counted(series.select("run", "airport").union(starts).distinct())
+    pairs = with_diagonal(scoped_matrices(series, ["run"]), airports)
+    space = Space(airports, materialize(pairs), size)
+    runs = converge(space, [Run(medoids)] * count)
+    return space.assign([run.medoids for run in runs]).join(months, "run")
 
 
 def monthly_clusters(series: DataFrame, medoids: Sequence[str]) -> DataFrame:
-    """k-medoids per month from the same ``medoids``, with all months advancing together.
+    """k-medoids per month from the same ``medoids``.
 
-    A cluster is known by its ``initial_medoid``. ``switched`` tells whether an airport's cluster
-    differs from that of its previous month with flights, and is null in its first.
+    Months advance together, in waves of as many as keep their lineups small. A cluster is known
+    by its ``initial_medoid``. ``switched`` tells whether an airport's cluster differs from that
+    of its previous month with flights, and is null in its first.
     """
-    series = materialize(series)
-    run = F.struct(*MONTH).alias("run")
-    starts = F.lit(list(medoids)).cast("array<string>")
-
-    months, count = counted(series.select(run).distinct())
-    lineups = months.withColumn("medoids", starts).where(F.size("medoids") > 0)
-    airports = series.select(run, "airport").union(lineups.select("run", F.explode("medoids")))
-    clusters = count * len(medoids)
-    runs = Runs(materialize(airports.distinct()), pinned(lineups, clusters), clusters)
-    matrices = materialize(monthly_matrices(series).select(run, *PAIR, "distance"))
-    assignment = converge(runs.after(0, converged=False), matrices).assignment
-
-    previous = F.lag("position").over(Window.partitionBy("airport").orderBy("run"))
-    return assignment.select(
-        "run.*",
+    series, medoids = materialize(series), list(medoids)
+    months, count = counted(number_rows(series.select(*MONTH).distinct(), MONTH, "number"))
+    wave_size = MAX_MEDOIDS // max(len(medoids), 1)
+    waves = []
+    for done in range(0, max(count, 1), wave_size):
+        wave = months.withColumn("run", (F.col("number") - done - 1).cast("int"))
+        wave = wave.where(F.col("run").between(0, wave_size - 1))
+        waves.append(_cluster_wave(series, wave, min(wave_size, count - done), medoids))
+
+    previous = F.lag("position").over(Window.partitionBy("airport").orderBy("number"))
+    return reduce(DataFrame.union, waves).select(
+        *MONTH,
         "airport",
         "medoid",
-        F.get(starts, "position").alias("initial_medoid"),
+        F.get(F.lit(medoids).cast("array<string>"), "position").alias("initial_medoid"),
         (F.col("position") != previous).alias("switched"),
     )

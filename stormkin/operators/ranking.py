@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormkin.scratch import checkpointed
+from stormkin.scratch import checkpointed, measured
 
-# monotonically_increasing_id keeps the row's place within its partition in the low 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
+# monotonically_increasing_id is the partition's index above this many bits for the place in it.
+_PLACE_BITS = 33
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
@@ -43,10 +43,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     The sort is range-partitioned; a row's number is its place in its partition plus the sizes
     of the partitions before it. The result stays sorted, so it can be written in order.
     """
-    ordered = checkpointed(df.orderBy(*order))
-    sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
-    in_order = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in itertools.accumulate(in_order, initial=1))
-    first_number = F.expr(f"array({starts})")[F.spark_partition_id()]
-    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-    return ordered.withColumn(name, first_number + place)
+    marked = df.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    ordered, ids = measured(marked, checkpointed, rows=F.count("*"), last=F.max(name))
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    has_gaps = ids["rows"] and ids["last"] >= ids["rows"]
+    sizes = dict(ordered.groupBy(partition).count().collect()) if has_gaps else {}
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in itertools.accumulate(earlier, initial=1))
+    place = F.col(name) % (1 << _PLACE_BITS)
+    return ordered.withColumn(name, F.expr(f"array({starts})")[partition] + place)

@@ -14,6 +14,7 @@ from stormkin.plans.inputs import (
     flight_series_sql,
     term_sql,
 )
+from stormkin.schemas import MONTH
 from stormkin.scratch import scratch_folder
 from stormkin.sources.tables import read_table, write_table
 
@@ -55,7 +56,7 @@ GROUP BY ALL"""
 
 def monthly_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One matrix per month of flights, to see how likeness changes with the season."""
-    return distances.monthly_matrices(flight_series(spark, data_dir))
+    return distances.scoped_matrices(flight_series(spark, data_dir), MONTH)
 
 
 MONTHLY_DISTANCE_MATRIX_SQL = f"""

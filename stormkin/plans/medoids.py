@@ -3,15 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkin.jobs.clustering import (
-    RoundLog,
-    classify_into,
-    resumable_kmedoids,
-    write_cluster_lines,
-    write_medoids,
-)
+from stormkin.jobs.clustering import RoundLog, classify_into, write_cluster_lines, write_medoids
 from stormkin.operators import cluster_quality, kmedoids, medoid_search, monthly
-from stormkin.operators.matrix import touching
 from stormkin.plans.distances import MONTHLY_DISTANCE_MATRIX_SQL
 from stormkin.plans.inputs import (
     SEEDS_SQL,
@@ -21,7 +14,7 @@ from stormkin.plans.inputs import (
     initial_medoids,
     supplied_matrix,
 )
-from stormkin.scratch import materialize, scratch_folder
+from stormkin.scratch import scratch_folder
 from stormkin.sources.tables import read_table
 
 
@@ -83,8 +76,7 @@ ALL_ROUNDS_SQL = f"WITH RECURSIVE {SUPPLIED_MATRIX_SQL}, {runs_sql()}, {ROUNDS_S
 
 def assign_to_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's nearest initial medoid. Only the medoids' own matrix rows are shuffled."""
-    airports, medoids, matrix = _clustering_inputs(spark, data_dir)
-    assignment = kmedoids.assign_medoids(airports, medoids, touching(matrix, medoids))
+    assignment = kmedoids.assign_medoids(*_clustering_inputs(spark, data_dir))
     return assignment.select("airport", "medoid", "distance")
 
 
@@ -93,9 +85,7 @@ ASSIGN_TO_MEDOIDS_SQL = f"{_FIRST_ROUND_SQL} SELECT airport, medoid, distance FR
 
 def member_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's worth as a medoid: its summed distance to the rest of its first cluster."""
-    airports, medoids, matrix = _clustering_inputs(spark, data_dir)
-    assignment = materialize(kmedoids.assign_medoids(airports, medoids, touching(matrix, medoids)))
-    costs = kmedoids.member_costs(assignment, matrix)
+    costs = kmedoids.first_costs(*_clustering_inputs(spark, data_dir))
     return costs.select("airport", "medoid", F.col("cost").alias("member_cost"))
 
 
@@ -143,10 +133,11 @@ QUALIFY row_number() OVER (PARTITION BY medoid ORDER BY cost, airport = medoid,
 def kmedoids_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The round-by-round history of a clustering that is paused after one round and resumed."""
     airports, medoids, matrix = _clustering_inputs(spark, data_dir)
-    folder = scratch_folder(spark, "medoids")
-    resumable_kmedoids(airports, medoids, matrix, folder, max_rounds=1)
-    resumable_kmedoids(airports, medoids, matrix, folder)
-    return RoundLog(spark, folder).history()
+    space, folder = kmedoids.Space.of(airports, medoids, matrix), scratch_folder(spark, "medoids")
+    RoundLog(spark, folder, medoids).resume(space, max_rounds=1)
+    reopened = RoundLog(spark, folder, medoids)
+    reopened.resume(space)
+    return reopened.history()
 
 
 KMEDOIDS_RESUME_SQL = f"""{ALL_ROUNDS_SQL}
@@ -289,7 +280,7 @@ def kmedoids_multi_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmedoids_swap_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final clustering, improved by exchanging medoids until no single exchange helps."""
-    return medoid_search.swap_refine(_final_clustering(spark, data_dir))
+    return medoid_search.swap_refine(*_clustering_inputs(spark, data_dir))
 
 
 def sampled_kmedoids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 Writing an intermediate result cuts its lineage in a way that survives the loss of executors.
-It also tells Spark the result's true size, so the library needs no broadcast hints: Spark
-broadcasts a written side table below its threshold and shuffles it above.
+It also tells Spark the result's true size, so that Spark can decide whether to broadcast it. The
+library's only broadcast hint is the size-checked one in :func:`side_table`.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import write_table
 
-PINNED_VALUES = 100_000
+BROADCAST_BYTES = 256 * 2**20
 
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -46,11 +47,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession, "table"))
 
 
-def measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialise ``df`` and take the given aggregates of it in the same pass."""
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably, which keeps its partitions and their row order."""
+    _shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def measured(
+    df: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise or checkpoint ``df`` and take the given aggregates of it in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    table = materialize(df.observe(observation, *named))
+    table = keep(df.observe(observation, *named))
     return table, observation.get
 
 
@@ -60,18 +69,10 @@ def counted(df: DataFrame) -> tuple[DataFrame, int]:
     return table, metrics["rows"]
 
 
-def pinned(df: DataFrame, values: int) -> DataFrame:
-    """Fix the state of an iteration, known to hold at most ``values`` values.
+def side_table(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
+    """Ready the lesser side of a join, given a counted bound on its rows.
 
-    Small state becomes a literal table, which later plans read without running a job. Larger
-    state is materialised.
+    Within ``BROADCAST_BYTES`` it is broadcast, which spares the greater side its shuffle. Beyond
+    that it is materialised and joined by a shuffle.
     """
-    if values > PINNED_VALUES:
-        return materialize(df)
-    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably, which keeps its partitions and their row order."""
-    _shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else materialize(df)

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stormkin.operators.kmedoids import Runs, assign, with_medoids
+from stormkin.operators.kmedoids import assign, with_diagonal, with_medoids
 from stormkin.operators.matrix import canonical_pairs, either_end, touching
 from stormkin.operators.ranking import last_per_key
 from stormkin.operators.voting import RadiusVote
 from stormkin.schemas import DOUBLE, LONG, NUMBERED_MATRIX, PAIR, TEXT, layout
+from stormkin.sources.paths import SharedPath
 from stormkin.sources.store import Store, Table
+from stormkin.sources.tables import literal_table
 from stormkin.streaming.plumbing import keep_current, start
 
 ANSWERS = layout(line_no=LONG, airport=TEXT, cluster_no=LONG, neighbors=LONG)
@@ -29,7 +31,10 @@ def answer_requests(
 
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
     """All answers of completed batches."""
-    return spark.read.schema(ANSWERS).parquet(f"{folder}/answers")
+    answers = SharedPath(spark, f"{folder}/answers")
+    if not answers.exists():
+        return literal_table(spark, ANSWERS)
+    return spark.read.schema(ANSWERS).parquet(answers.path)
 
 
 def track_nearest_medoids(
@@ -47,7 +52,8 @@ def track_nearest_medoids(
     """
 
     def reassign(store: Store, affected: DataFrame) -> None:
-        assignment = assign(Runs.start(affected, [medoids]), store.read(MEDOID_DISTANCES))
+        stored = store.read(MEDOID_DISTANCES).drop("line_no")
+        assignment = assign(with_diagonal(stored, affected), [medoids])
         store.upsert(NEAREST_MEDOIDS, assignment, ["airport"])
 
     def keep_last(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -2,11 +2,57 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from stormkin.session import build_session
+from stormkin.sources.store import Store
+
+
+def local_session() -> SparkSession:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return build_session("stormkin tests", settings)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping(before_commit: bool) -> Iterator[None]:
+    """Expect the block to be stopped by a made-up crash just before or after a store commits."""
+    commit = Store.commit
+
+    def crash(store: Store, *arguments: int) -> None:
+        if not before_commit:
+            commit(store, *arguments)
+        raise OSError("made-up crash")
+
+    with mock.patch.object(Store, "commit", crash), pytest.raises(Exception, match="made-up crash"):
+        yield
 
 
 def data_dir(scale: str) -> str:
