@@ -19,10 +19,10 @@ from stormkin.schemas import HOUR, LONG, PAIR, PAIR_TYPES, TEXT, layout
 from stormkin.scratch import counted
 from stormkin.sources.store import Store, Table
 
-LISTED_AIRPORTS = Table("airports", layout(airport=TEXT), "0")
+LISTED_AIRPORTS = Table("airports", layout(airport=TEXT))
 
 # ``non_zero`` counts the two airports' non-zero values; when it falls to 0 the pair's row goes.
-PAIR_SUMS = Table("matrix", layout(**PAIR_TYPES, squared_sum=LONG, non_zero=LONG), "0")
+PAIR_SUMS = Table("matrix", layout(**PAIR_TYPES, squared_sum=LONG, non_zero=LONG))
 
 _SUMS = {"squared_sum": measures.whole_terms, "non_zero": measures.value_count}
 

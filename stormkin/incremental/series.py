@@ -21,7 +21,7 @@ STORED_SERIES = Table(
 HOURLY_TOTALS = Table(
     "hourly_totals", layout(**HOUR_TYPES, airport=TEXT, observations=LONG, total_delay=DOUBLE), _BY_MONTH
 )
-LOADED_FILES = Table("loaded_files", layout(file_name=TEXT), "0")
+LOADED_FILES = Table("loaded_files", layout(file_name=TEXT))
 
 
 def keep_latest(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from stormkin.scratch import materialize
 from stormkin.sources.store import Store, Table
 
 DISTANCES = Table("distances", MATRIX, "xxhash64(airport_a)")
-REJECTED_LINES = Table("quarantine", layout(line_no=LONG, problem=TEXT, line_text=TEXT), "0")
+REJECTED_LINES = Table("quarantine", layout(line_no=LONG, problem=TEXT, line_text=TEXT))
 
 
 def store_matrix(matrix: DataFrame, folder: str) -> None:

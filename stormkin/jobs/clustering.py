@@ -96,6 +96,7 @@ def cluster_airports(
     spark: SparkSession, matrix: str, output: str, medoids: str, airports: str
 ) -> Clustering:
     """Matrix files, ordered initial medoids and an airport list to a folder of medoids per round."""
+    SharedPath(spark, output).claim(f"{matrix} {airports}")
     starts = ordered_medoids(read_airports(spark, medoids))
     distances = latest_distances(read_matrix(spark, matrix))
     space = Space.of(read_airports(spark, airports), starts, distances)

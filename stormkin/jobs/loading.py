@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.operators.audits import check_stage_lines, stage_records
-from stormkin.operators.flights import ROUTE, default_delay, first_bad_field, is_header, typed_flights
-from stormkin.schemas import DATE, STAGE_LAYOUTS
+from stormkin.operators.flights import (
+    TYPED_FIELDS,
+    default_delay,
+    first_bad_field,
+    is_header,
+    typed_flights,
+)
+from stormkin.schemas import STAGE_LAYOUTS
 from stormkin.scratch import materialize
 from stormkin.sources.flight_files import split_flight_lines
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import write_table
 
-FLIGHT_COLUMNS = ("line_no", *DATE, *ROUTE, "crs_dep_time", "crs_arr_time", "weather_delay")
+FLIGHT_COLUMNS = ("line_no", *TYPED_FIELDS)
 
 
 def load_flights(lines: DataFrame, output: str) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 from stormkin.jobs import clustering, stages
 from stormkin.sources.paths import SharedPath
 
-_SOURCE_NOTE = "_source"
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -28,11 +26,7 @@ def chain_stages(spark: SparkSession, flights: str, output: str) -> Iterator[Sta
     A finished subfolder is kept, so starting again after a stop redoes only the unfinished jobs.
     """
     root = SharedPath(spark, output)
-    note = root / _SOURCE_NOTE
-    if not note.exists():
-        note.publish_text(flights)
-    elif note.read_text() != flights:
-        raise ValueError(f"{output} holds a run over other flights: {note.read_text()}")
+    root.claim(flights)
 
     def finish(job_no: int, name: str, source: str, *side_files: str) -> Stage:
         folder = (root / name).latest_attempt()

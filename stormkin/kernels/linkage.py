@@ -6,49 +6,60 @@ import pyarrow as pa
 from stormkin.kernels.arrays import symmetric_matrix
 
 
-def _mean_gaps(totals: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    return np.divide(totals, pairs, out=np.full(totals.shape, np.inf), where=pairs > 0)
+class _Groups:
+    """The groups of a part: the mean ``gaps`` between them and each one's ``nearest`` gap."""
 
+    def __init__(self, codes: pa.Array, links: pa.Table):
+        self.labels = np.arange(len(codes))
+        self._totals = symmetric_matrix(links, codes, "total")
+        self._pairs = symmetric_matrix(links, codes, "pairs")
+        self.gaps = self._mean_gaps(self.labels)
+        self.nearest = self.gaps.min(axis=1)
 
-def merge_part(groups: pa.Table, links: pa.Table, limit: float, lead: tuple[float, str]) -> pa.Table:
+    def _mean_gaps(self, rows: np.ndarray | list[int]) -> np.ndarray:
+        totals, pairs = self._totals[rows], self._pairs[rows]
+        return np.divide(totals, pairs, out=np.full(totals.shape, np.inf), where=pairs > 0)
+
+    def merge(self, kept: int, gone: int) -> None:
+        both = [kept, gone]
+        stale = (self.gaps[both].min(axis=0) == self.nearest) & np.isfinite(self.nearest)
+        self.labels[self.labels == gone] = kept
+        for sums in (self._totals, self._pairs):
+            sums[kept] = sums[:, kept] = sums[both].sum(axis=0)
+        self._pairs[gone] = self._pairs[:, gone] = self._pairs[kept, kept] = 0
+        self.gaps[both] = self._mean_gaps(both)
+        self.gaps[:, both] = self.gaps[both].T
+        self.nearest[stale] = self.gaps[stale].min(axis=1)
+
+
+def merge_part(members: pa.Table, links: pa.Table, limit: float, lead: tuple[float, str]) -> pa.Table:
     """Make the merges of a part that merging all groups in order is certain to make as well.
 
-    ``groups`` gives each group's nearest ``rival`` outside the part and the ``rival_gap``. A mean
-    is never below its least ingredient, so no outside merge brings a rival closer than that, and
-    two groups nearer to each other than to any rival are safe to merge. Otherwise both sit out
-    and count as rivals of the rest. Only the overall first merge, ``lead`` (its gap and lesser
-    label), and its continuations may break a tie with a rival, as no label has changed yet.
+    ``members`` gives each group's nearest ``rival`` outside the part and the ``rival_gap``. A mean
+    is never below its least ingredient, so nothing outside can affect a group below that gap.
+    From there on the group waits for a later pass, and so does any group that it is a nearest
+    one of. Only the overall first merge, ``lead`` (its gap and lesser label), and that group's
+    further merges at the same gap may break a tie with a rival, as no other label has changed yet.
 
     Returns the ``label`` after merging of each ``airport``, the label before.
     """
-    groups = groups.sort_by("airport")
-    codes = groups["airport"].combine_chunks()
-    names = codes.to_pylist()
-    rival_gaps = groups["rival_gap"].fill_null(np.inf).to_numpy().copy()
-    rivals = list(zip(rival_gaps.tolist(), groups["rival"].fill_null("").to_pylist()))
-    totals, pairs = symmetric_matrix(links, codes, "total"), symmetric_matrix(links, codes, "pairs")
-    gaps = _mean_gaps(totals, pairs)
-    nearest = gaps.min(axis=1)
-    labels = np.arange(len(names))
-
-    while (gap := nearest.min()) <= limit:
-        kept = int(nearest.argmin())
-        gone = int(gaps[kept].argmin())
-        both = [kept, gone]
-        before = gaps[both].min(axis=0)
-        rival = min(rivals[kept], rivals[gone])
-        wins_tie = (gap, names[kept]) == lead and (gap, names[gone]) < rivals[kept]
-        if gap < rival_gaps[both].min() or wins_tie:
-            labels[labels == gone] = kept
-            rivals[kept], rival_gaps[kept] = rival, rival_gaps[both].min()
-            for sums in (totals, pairs):
-                sums[kept] = sums[:, kept] = sums[both].sum(axis=0)
-        else:
-            np.minimum(rival_gaps, before, out=rival_gaps)
-            pairs[kept] = pairs[:, kept] = 0
-        pairs[gone] = pairs[:, gone] = pairs[kept, kept] = 0
-        gaps[both] = _mean_gaps(totals[both], pairs[both])
-        gaps[:, both] = gaps[both].T
-        stale = (before == nearest) & np.isfinite(nearest)
-        nearest[stale] = gaps[stale].min(axis=1)
-    return pa.table({"airport": codes, "label": codes.take(labels)})
+    members = members.sort_by("airport")
+    codes = members["airport"].combine_chunks()
+    rival_gaps = members["rival_gap"].fill_null(np.inf).to_numpy().copy()
+    rivals = list(zip(rival_gaps.tolist(), members["rival"].fill_null("").to_pylist()))
+    groups, waiting = _Groups(codes, links), np.zeros(len(codes), dtype=bool)
+
+    while (gap := groups.nearest.min()) <= limit:
+        tied = np.flatnonzero(groups.nearest == gap)
+        kept, gone = tied[0], groups.gaps[tied[0]].argmin()
+        leads = (gap, codes[kept].as_py()) == lead and (gap, codes[gone].as_py()) < rivals[kept]
+        if not leads:
+            waiting |= rival_gaps <= gap
+            held_up = tied[waiting[tied] | ((groups.gaps[tied] == gap) & waiting).any(axis=1)]
+            if len(held_up):
+                waiting[held_up], groups.nearest[held_up] = True, np.inf
+                continue
+        groups.merge(kept, gone)
+        rivals[kept] = min(rivals[kept], rivals[gone])
+        rival_gaps[kept] = rivals[kept][0]
+    return pa.table({"airport": codes, "label": codes.take(groups.labels)})

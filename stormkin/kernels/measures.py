@@ -11,6 +11,10 @@ TERM_GUARD = 1e-9
 # Below this share of the two series' sizes, a difference of sums has too few exact digits.
 _CANCELLATION = 1e-6
 
+_WIDE_TILE = 400 * 400
+_SPARSE_SHARE = 0.2
+_EXACT_SUMS = 2.0**51
+
 
 class Slab(NamedTuple):
     """A block of series over some hours: one row per hour, one column per entity."""
@@ -22,16 +26,37 @@ class Slab(NamedTuple):
 Measure = Callable[[Slab, Slab], np.ndarray]
 
 
+def _whole_squares(gaps: np.ndarray) -> np.ndarray:
+    terms = np.square(gaps)
+    terms += TERM_GUARD
+    return np.floor(terms, out=terms)
+
+
+def whole_sizes(left: Slab, right: Slab) -> np.ndarray:
+    """The whole terms of each series against a series of zeros, added for the two."""
+    return _whole_squares(left.values).sum(axis=0)[:, None] + _whole_squares(right.values).sum(axis=0)
+
+
 def whole_terms(left: Slab, right: Slab) -> np.ndarray:
-    """Sum of squared differences, each without its fraction; absent values are 0."""
-    total = (~left.present).T @ np.floor(np.square(right.values) + TERM_GUARD)
+    """Sum of squared differences, each without its fraction; absent values are 0.
+
+    Wide, sparse slabs start from the two sizes and correct only the hours that both series have,
+    which is exact while the sums fit a double's digits. Others are summed entity by entity.
+    """
+    total = whole_sizes(left, right)
+    is_sparse = total.size >= _WIDE_TILE and right.present.mean() < _SPARSE_SHARE
+    if is_sparse and total.max() < _EXACT_SUMS:
+        cells = total.reshape(-1)
+        for ours, theirs in zip(left.values, right.values):
+            rows, columns = np.flatnonzero(ours)[:, None], np.flatnonzero(theirs)
+            x, y = ours[rows], theirs[columns]
+            correction = _whole_squares(x - y) - _whole_squares(x) - _whole_squares(y)
+            cells[rows * len(theirs) + columns] += correction
+        return total
+    total = (~left.present).T @ _whole_squares(right.values)
     for entity in np.flatnonzero(left.present.any(axis=0)):
         hours = np.flatnonzero(left.present[:, entity])
-        terms = right.values[hours]
-        terms -= left.values[hours, entity, None]
-        terms *= terms
-        terms += TERM_GUARD
-        total[entity] += np.floor(terms, out=terms).sum(axis=0)
+        total[entity] += _whole_squares(right.values[hours] - left.values[hours, entity, None]).sum(axis=0)
     return total
 
 
@@ -79,12 +104,6 @@ def value_count(left: Slab, right: Slab) -> np.ndarray:
     return left.present.sum(axis=0)[:, None] + right.present.sum(axis=0)
 
 
-def whole_sizes(left: Slab, right: Slab) -> np.ndarray:
-    """The whole terms of each series against a series of zeros, added for the two."""
-    sizes = [np.floor(np.square(side.values) + TERM_GUARD).sum(axis=0) for side in (left, right)]
-    return sizes[0][:, None] + sizes[1]
-
-
 def left_sum(left: Slab, _right: Slab) -> np.ndarray:
     return left.values.sum(axis=0)[:, None]
 

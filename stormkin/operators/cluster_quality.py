@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero, zero_if_within
+from stormkin.operators.clusters import cluster_members
 from stormkin.operators.kmedoids import Clustering, pairs_within_clusters
 from stormkin.operators.matrix import mirrored
 
@@ -63,3 +64,18 @@ def state_mix(clustering: Clustering, directory: DataFrame) -> DataFrame:
         for name, whole in (("cluster_share", "medoid"), ("state_share", "state_code"))
     }
     return cells.withColumns(shares)
+
+
+def agreement(clustering: Clustering, clusters: DataFrame) -> DataFrame:
+    """How far each computed cluster coincides with each given cluster that it overlaps.
+
+    ``shared`` counts their common airports. ``jaccard`` divides that by the clustered airports in
+    either, so it is 1 where the two agree completely.
+    """
+    homes = clustering.assignment.select("airport", "medoid")
+    sizes = homes.groupBy("medoid").agg(F.count("*").alias("size"))
+    listed = homes.join(cluster_members(clusters).withColumnRenamed("member", "airport"), "airport")
+    overlaps = listed.groupBy("medoid", "cluster_no").agg(F.count("*").alias("shared"))
+    given_size = F.sum("shared").over(Window.partitionBy("cluster_no"))
+    jaccard = F.col("shared") / (F.col("size") + given_size - F.col("shared"))
+    return overlaps.join(sizes, "medoid").select(*overlaps.columns, jaccard.alias("jaccard"))

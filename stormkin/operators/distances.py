@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.functions.numbers import or_zero, whole_term
+from stormkin.functions.numbers import or_zero, whole_term, zero_if_within
 from stormkin.kernels import measures
 from stormkin.kernels.measures import Measure
 from stormkin.operators.matrix import in_pair_order
@@ -83,6 +83,19 @@ def distance_matrix(terms: DataFrame, truncate: bool = True) -> DataFrame:
     return terms.groupBy(*PAIR).agg(F.sqrt(F.sum("sq_diff")).alias("distance"))
 
 
+def truncation_loss(terms: DataFrame) -> DataFrame:
+    """Each pair's ``distance`` beside its ``exact_distance``, and the ``lost_share`` between them.
+
+    Dropping fractions hardly matters for large delays, but can take all of a small distance.
+    """
+    both = terms.groupBy(*PAIR).agg(
+        F.sqrt(F.sum(whole_term(F.col("sq_diff")))).alias("distance"),
+        F.sqrt(F.sum("sq_diff")).alias("exact_distance"),
+    )
+    lost = or_zero(1 - F.try_divide("distance", "exact_distance"))
+    return both.withColumn("lost_share", zero_if_within(lost, 1e-9))
+
+
 def series_to_matrix(series: DataFrame, airports: DataFrame, exact: bool = False) -> DataFrame:
     """The matrix of the listed airports, without building their terms.
 

@@ -17,6 +17,7 @@ ROUTE = ("origin", "dest")
 
 # A flight is usable only if all of these are integers. A bad arrival time costs only the arrival.
 REQUIRED_INTEGERS = (*DATE, "crs_dep_time")
+TYPED_FIELDS = (*DATE, *ROUTE, "crs_dep_time", "crs_arr_time", "weather_delay")
 
 
 def is_header() -> Column:
@@ -52,13 +53,18 @@ def first_bad_field() -> Column:
     return F.coalesce(*[F.when(F.col(name).isNull(), name) for name in REQUIRED_INTEGERS])
 
 
+def valid_flights(flights: DataFrame) -> DataFrame:
+    """The usable ones of typed flights. Headers go too, as their dates are not numbers."""
+    return flights.where(first_bad_field().isNull())
+
+
 def default_delay(flights: DataFrame) -> DataFrame:
     """Give typed flights without a readable delay one of 0, which then counts in the means."""
     return flights.withColumn("weather_delay", or_zero("weather_delay"))
 
 
 def flight_ends(flights: DataFrame) -> DataFrame:
-    """Each flight as a ``dep`` and an ``arr`` row with ``airport``, ``hhmm`` and ``delay``.
+    """Each typed flight as a ``dep`` and an ``arr`` row with ``airport``, ``hhmm`` and ``delay``.
 
     Both ends carry the flight's own date, even overnight, and its full delay. ``hhmm`` and
     ``flight_hour`` are null on an end that cannot be placed in time.
@@ -73,18 +79,23 @@ def flight_ends(flights: DataFrame) -> DataFrame:
         for side, code in zip(("dep", "arr"), ROUTE)
     ]
     return (
-        default_delay(typed_flights(flights))
+        default_delay(flights)
         .withColumnRenamed("weather_delay", "delay")
         .select("*", F.inline(F.array(*ends)))
         .withColumn("flight_hour", clock_hour(F.col("hhmm")))
     )
 
 
-def endpoint_observations(flights: DataFrame) -> DataFrame:
-    """The flight ends that have an hour. Headers go too, as their dates are not numbers."""
+def placed_ends(flights: DataFrame) -> DataFrame:
+    """The ends of typed flights that have an hour."""
     return flight_ends(flights).where(F.col("hhmm").isNotNull())
 
 
+def endpoint_observations(flights: DataFrame) -> DataFrame:
+    """*Observations*: each usable flight's departure and, if its time is readable, its arrival."""
+    return placed_ends(typed_flights(flights))
+
+
 def route_counts(flights: DataFrame) -> DataFrame:
     """``flight_count`` per ``origin`` and ``dest``, over all rows that are not headers."""
     return drop_headers(flights).groupBy(*ROUTE).agg(F.count("*").alias("flight_count"))

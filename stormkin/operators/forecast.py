@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero
 from stormkin.operators.matrix import among, mirrored, within
-from stormkin.operators.spread import hash_lane
+from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.schemas import DATE, DEFAULT_RADIUS, HOUR, SERIES_KEY
-from stormkin.scratch import counted, materialize, measured
+from stormkin.scratch import counted, materialize, measured, side_table
 from stormkin.session import parallelism
 
-_SOURCES_PER_BLOCK = 512
+_TARGETS_PER_BLOCK = 512
 _INPUTS = ("own", "around")
 
 # An input whose variance is this small against its level, or against what the other input
@@ -22,30 +22,40 @@ _CONSTANT = 1e-24
 _COLLINEAR = 1e-12
 
 
-def _neighbor_means(series: DataFrame, matrix: DataFrame, radius: float) -> DataFrame:
-    """Per hour and airport, the mean ``around`` it: over that hour's rows of its neighbours."""
-    airports, count = counted(series.select("airport").distinct())
-    links = materialize(mirrored(within(among(matrix, airports), radius)).drop("distance"))
-    # With an hour's rows in one task, their fan-out to neighbours is summed before the shuffle.
-    # Blocks of source airports keep a crowded hour from filling that task.
-    block = hash_lane(max(1, math.ceil(count / _SOURCES_PER_BLOCK)), "neighbor")
-    sources = series.withColumnRenamed("airport", "neighbor")
-    return (
-        sources.repartition(parallelism(series.sparkSession), *HOUR, block)
-        .join(links, "neighbor")
-        .groupBy(*SERIES_KEY)
-        .agg(F.avg("mean_delay").alias("around"))
-    )
+def forecast_examples(
+    series: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
+) -> DataFrame:
+    """The rows that have a ``target`` in the next hour of their date.
 
+    ``own`` is the row's delay and ``around`` the mean over that hour's rows of its neighbours.
+    """
+    airports, count = counted(series.select("airport").distinct())
+    blocks = max(1, math.ceil(count / _TARGETS_PER_BLOCK))
+    block = hash_lane(blocks, "airport").alias("block")
+    links = mirrored(within(among(matrix, airports), radius))
+    links, link_count = counted(links.select("neighbor", block, F.col("airport").alias("reached")))
 
-def forecast_examples(series: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
-    """The rows followed by another in the next hour of the date: ``own``, ``around``, ``target``."""
     day = Window.partitionBy(*DATE, "airport").orderBy("flight_hour")
     hour = F.col("flight_hour").cast("bigint")
     target = F.when(F.lead(hour).over(day) == hour + 1, F.lead("mean_delay").over(day))
-    followed = series.withColumn("target", target).dropna(subset=["target"])
-    return followed.join(_neighbor_means(series, matrix, radius), list(SERIES_KEY), "left").select(
-        *SERIES_KEY, F.col("mean_delay").alias("own"), or_zero("around").alias("around"), "target"
+    own = F.col("mean_delay").alias("own")
+    examples = series.select(*SERIES_KEY, block, own, target.alias("target")).dropna()
+    sources = series.withColumnRenamed("airport", "neighbor").withColumn("block", every_lane(blocks))
+
+    # A task gets an hour's rows and one block of the airports they may reach, so it sums their
+    # fan-out to neighbours on the spot, and a crowded hour is shared among the blocks.
+    return (
+        examples.unionByName(sources, allowMissingColumns=True)
+        .repartition(parallelism(series.sparkSession), *HOUR, "block")
+        .join(side_table(links, link_count), ["neighbor", "block"], "left")
+        .groupBy(*HOUR, "block", F.coalesce("airport", "reached").alias("airport"))
+        .agg(
+            F.max("own").alias("own"),
+            or_zero(F.avg("mean_delay")).alias("around"),
+            F.max("target").alias("target"),
+        )
+        .dropna(subset=["target"])
+        .drop("block")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero
 from stormkin.functions.parsing import is_finite, is_flag_set
-from stormkin.operators.flights import flight_ends, is_header
+from stormkin.operators.flights import flight_ends, is_header, typed_flights
 from stormkin.operators.ranking import last_per_key
 from stormkin.operators.spread import fill_grid
 from stormkin.schemas import DATE, HOUR, SERIES_KEY
@@ -41,7 +41,8 @@ def airports_and_totals(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     Ends without an hour still name an airport, so they ride along in one extra group per airport.
     """
     has_hour = F.col("flight_hour").isNotNull()
-    ends = flight_ends(flights).withColumns({name: F.when(has_hour, F.col(name)) for name in DATE})
+    ends = flight_ends(typed_flights(flights))
+    ends = ends.withColumns({name: F.when(has_hour, F.col(name)) for name in DATE})
     groups = materialize(
         ends.groupBy(*SERIES_KEY).agg(
             F.count("*").alias("observations"),

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stormkin.operators import clusters, voting
+from stormkin.operators.distances import newcomer_distances
+from stormkin.plans.distances import MATRIX_ADD_AIRPORTS_SQL
 from stormkin.plans.inputs import (
+    BOTH_WAYS_SQL,
     GIVEN_CLUSTERS_SQL,
     SUPPLIED_MATRIX_SQL,
+    archived_series,
     flight_series_sql,
     given_clusters,
     observations,
@@ -71,9 +75,7 @@ def nearest_members_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return voting.nearest_members_classify(*_vote_inputs(spark, data_dir))
 
 
-NEAREST_MEMBERS_CLASSIFY_SQL = f"""
-WITH {vote_table_sql()},
-voters AS (
+_NEAREST_VOTE_SQL = """voters AS (
     SELECT airport, neighbor AS member, distance FROM both_ways
     WHERE neighbor IN (SELECT member FROM members)
     QUALIFY row_number() OVER (PARTITION BY airport ORDER BY distance, neighbor) <= 5),
@@ -85,6 +87,24 @@ winners AS (
 SELECT airport, cluster_no, coalesce(won, 0) AS votes,
        (SELECT max(distance) FROM voters WHERE voters.airport = asked.airport) AS reach
 FROM asked LEFT JOIN winners USING (airport)"""
+NEAREST_MEMBERS_CLASSIFY_SQL = f"WITH {vote_table_sql()}, {_NEAREST_VOTE_SQL}"
+
+
+def classify_new_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters of airports that have a series but are not listed yet, by nearest members.
+
+    Only the newcomers' own distances are computed, so no matrix is needed or rebuilt.
+    """
+    known = read_table(spark, data_dir, "airport_list")
+    newcomers = read_table(spark, data_dir, "hourly_delays").join(known, "airport", "left_anti")
+    matrix = newcomer_distances(archived_series(spark, data_dir), known).drop("both_new")
+    return voting.nearest_members_classify(newcomers, given_clusters(spark, data_dir), matrix)
+
+
+CLASSIFY_NEW_AIRPORTS_SQL = f"""
+WITH matrix AS ({MATRIX_ADD_AIRPORTS_SQL}), {BOTH_WAYS_SQL}, {GIVEN_CLUSTERS_SQL},
+asked AS (SELECT airport FROM hourly_delays EXCEPT SELECT airport FROM airport_list),
+{_NEAREST_VOTE_SQL}"""
 
 
 def misfiled_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,6 +149,19 @@ WINDOW pair AS (PARTITION BY airport_a, airport_b)
 QUALIFY place <= 3 AND hour_term > 0"""
 
 
+def matrix_truncation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each distance in the archived terms is lost by dropping the terms' fractions."""
+    return distances.truncation_loss(read_table(spark, data_dir, "delay_terms"))
+
+
+MATRIX_TRUNCATION_LOSS_SQL = """
+SELECT airport_a, airport_b, sqrt(sum(floor(sq_diff + 1e-9))) AS distance,
+       sqrt(sum(sq_diff)) AS exact_distance,
+       if(exact_distance - distance > 1e-9 * exact_distance, 1 - distance / exact_distance, 0)
+           AS lost_share
+FROM delay_terms GROUP BY airport_a, airport_b"""
+
+
 def most_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred pairs of delayed airports whose flights' delays are most alike for their size."""
     return likeness.most_similar_pairs(flight_series(spark, data_dir))

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from stormkin.jobs.clustering import RoundLog, classify_into, write_cluster_lines, write_medoids
 from stormkin.operators import cluster_quality, kmedoids, medoid_search, monthly
+from stormkin.operators.matrix import latest_distances, touching
 from stormkin.plans.distances import MONTHLY_DISTANCE_MATRIX_SQL
 from stormkin.plans.inputs import (
+    GIVEN_CLUSTERS_SQL,
     SEEDS_SQL,
     SUPPLIED_MATRIX_SQL,
     flight_series,
     flight_series_sql,
+    given_clusters,
     initial_medoids,
     supplied_matrix,
 )
@@ -75,9 +78,10 @@ ALL_ROUNDS_SQL = f"WITH RECURSIVE {SUPPLIED_MATRIX_SQL}, {runs_sql()}, {ROUNDS_S
 
 
 def assign_to_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airport's nearest initial medoid. Only the medoids' own matrix rows are shuffled."""
-    assignment = kmedoids.assign_medoids(*_clustering_inputs(spark, data_dir))
-    return assignment.select("airport", "medoid", "distance")
+    """Each airport's nearest initial medoid. Only the medoids' own matrix rows are read."""
+    airports, medoids = read_table(spark, data_dir, "airports_to_cluster"), initial_medoids(spark, data_dir)
+    matrix = latest_distances(touching(read_table(spark, data_dir, "delay_distances"), medoids))
+    return kmedoids.assign_medoids(airports, medoids, matrix).select("airport", "medoid", "distance")
 
 
 ASSIGN_TO_MEDOIDS_SQL = f"{_FIRST_ROUND_SQL} SELECT airport, medoid, distance FROM assigned"
@@ -247,6 +251,22 @@ SELECT *, members / sum(members) OVER (PARTITION BY medoid) AS cluster_share,
 FROM cells"""
 
 
+def cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hand-kept clusters the final clusters confirm, split or mix."""
+    clustering = _final_clustering(spark, data_dir)
+    return cluster_quality.agreement(clustering, given_clusters(spark, data_dir))
+
+
+CLUSTER_AGREEMENT_SQL = f"""{ALL_ROUNDS_SQL}, {GIVEN_CLUSTERS_SQL},
+computed AS (SELECT medoid, list(airport) AS ours FROM final GROUP BY medoid),
+given AS (
+    SELECT cluster_no, list(member) AS theirs FROM members JOIN final ON airport = member
+    GROUP BY cluster_no)
+SELECT medoid, cluster_no, len(list_intersect(ours, theirs)) AS shared,
+       shared / len(list_distinct(ours || theirs)) AS jaccard
+FROM computed, given WHERE shared > 0"""
+
+
 def kmedoids_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clustering for every number of initial medoids, to choose that number by its cost."""
     return medoid_search.k_sweep(*_clustering_inputs(spark, data_dir))

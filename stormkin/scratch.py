@@ -7,7 +7,9 @@ library's only broadcast hint is the size-checked one in :func:`side_table`.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +21,7 @@ from stormkin.sources.tables import write_table
 BROADCAST_BYTES = 256 * 2**20
 
 _application_folders: dict[tuple[str, str], str] = {}
+_batch_folder: ContextVar[str | None] = ContextVar("batch_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,13 +36,28 @@ def _shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage, whose content lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         _application_folders[owner] = SharedPath(spark, shared).temporary_child("stormkin").path
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    return _application_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage, whose content lasts until the application ends."""
+    return f"{_batch_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch tables made in this block go at its end, so that streams do not pile them up."""
+    with SharedPath(spark, _application_folder(spark)).transient_child("batch") as folder:
+        token = _batch_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _batch_folder.reset(token)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,14 +1,21 @@
 """Session settings. The library runs on any session; these only make it run better."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Per-pair stream state outgrows the heap that the default state store lives in.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column expression dominates short iterations.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -26,5 +33,22 @@ def parallelism(spark: SparkSession) -> int:
     Adaptive execution sizes stages by the bytes going in, so it would squeeze such a stage into
     a few tasks. This is the number of cores, or the shuffle partitions if the user set more.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
-    return max(spark.sparkContext.defaultParallelism, int(configured) if configured.isdigit() else 1)
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None) or ""
+    wanted = int(configured) if configured.isdigit() else 1
+    return max(spark.sparkContext.defaultParallelism, wanted)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give streams started in this block a state partition per core, unless the user chose.
+
+    Adaptive execution cannot merge state partitions, and each costs a file per batch.
+    """
+    is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
+    if not is_chosen:
+        spark.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(_SHUFFLE_PARTITIONS)

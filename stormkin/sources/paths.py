@@ -5,7 +5,8 @@ from __future__ import annotations
 import itertools
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,14 @@ class SharedPath:
         if self.exists():
             raise FileExistsError(f"output folder already exists: {self.path}")
 
+    def claim(self, inputs: str) -> None:
+        """Note which ``inputs`` this output folder is for, and refuse to resume it for others."""
+        note = self / "_inputs"
+        if not note.exists():
+            note.publish_text(inputs)
+        elif note.read_text() != inputs:
+            raise ValueError(f"{self.path} holds a run over other inputs: {note.read_text()}")
+
     def is_finished(self) -> bool:
         """Whether a writer got to the end of this folder."""
         return (self / SUCCESS_MARKER).exists()
@@ -59,9 +68,22 @@ class SharedPath:
 
     def temporary_child(self, label: str) -> SharedPath:
         """Make a new, uniquely named folder in this one that goes when the application ends."""
+        child = self._new_child(label)
+        self._system.deleteOnExit(child._location)
+        return child
+
+    @contextmanager
+    def transient_child(self, label: str) -> Iterator[SharedPath]:
+        """Make a new, uniquely named folder in this one that goes at the end of the block."""
+        child = self._new_child(label)
+        try:
+            yield child
+        finally:
+            self._system.delete(child._location, True)
+
+    def _new_child(self, label: str) -> SharedPath:
         child = self / f"{label}-{uuid.uuid4().hex}"
         self._system.mkdirs(child._location)
-        self._system.deleteOnExit(child._location)
         return child
 
     def read_text(self) -> str:

@@ -5,7 +5,7 @@ folders are written once and never changed. A numbered JSON file lists the folde
 each table, and publishing the next such file, by a rename, is the commit. Tables are split into
 shards, and a batch reads and rewrites only the shards it touches.
 
-One job writes to a store at a time; any number may read it. Replaced folders stay in place.
+One job writes to a store at a time; any number may read it. The store never removes anything.
 """
 
 import json
@@ -27,11 +27,16 @@ _SHARD = "shard"
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Rows with the same ``locality``, an integer in SQL, share a shard."""
+    """A table of a store.
+
+    Rows with the same ``locality``, an integer expression in SQL, share a shard. A table without
+    one is a single shard, which suits those that are small, only appended to, or wholly changed
+    by every batch.
+    """
 
     name: str
     schema: StructType
-    locality: str
+    locality: str | None = None
 
 
 class Store:
@@ -72,18 +77,24 @@ class Store:
             return literal_table(self._spark, table.schema)
         return self._spark.read.schema(table.schema).parquet(*paths)
 
-    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Materialise ``rows`` and find the table's shards that they fall in."""
+    def shards_of(self, table: Table, rows: DataFrame) -> set[int]:
+        """The table's shards that ``rows`` fall in."""
+        return set(rows.agg(F.collect_set(self._shard(table))).first()[0])
+
+    def locate(self, table: Table, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        """Materialise ``rows`` and find their shards in the same pass."""
         rows, found = measured(rows, shards=F.collect_set(self._shard(table)))
-        return rows, list(found["shards"])
+        return rows, set(found["shards"])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without rewriting any."""
         write = uuid.uuid4().hex
         folder = self._root / f"{table.name}/{write}"
         placed = rows.to(table.schema).withColumn(_SHARD, self._shard(table))
-        # Rebalancing makes few files per shard, yet splits a hot shard over many tasks.
-        placed.hint("rebalance", _SHARD).write.partitionBy(_SHARD).parquet(folder.path)
+        if table.locality:
+            # Rebalancing makes few files per shard, yet splits a hot shard over many tasks.
+            placed = placed.hint("rebalance", _SHARD)
+        placed.write.partitionBy(_SHARD).parquet(folder.path)
         for name in folder.child_names():
             self._folders(table).setdefault(name.removeprefix(f"{_SHARD}="), []).append(write)
 
@@ -119,8 +130,22 @@ class Store:
         name = f"{self._state['version']:012d}.json"
         (self._versions / name).publish_text(json.dumps(self._state))
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that this state does not read: replaced ones and those of stopped batches.
+
+        Their owner may remove them while no job is writing and no reader is on an older state.
+        """
+        unused = []
+        for name, shards in self._state["tables"].items():
+            for write in (self._root / name).child_names():
+                folder = self._root / f"{name}/{write}"
+                for part in folder.child_names():
+                    if write not in shards.get(part.removeprefix(f"{_SHARD}="), []):
+                        unused.append((folder / part).path)
+        return unused
+
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._state["tables"].setdefault(table.name, {})
 
     def _shard(self, table: Table) -> Column:
-        return F.pmod(F.expr(table.locality), F.lit(self._state["shards"])).cast("int")
+        return F.pmod(F.expr(table.locality or "0"), F.lit(self._state["shards"])).cast("int")

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 No record is too late for any of them, so none uses a watermark. State whose keys are airports or
-pairs lives in Spark's state store. State that grows with time lives in the stored tables, where
-it is sharded by time and a batch touches only its own months.
+pairs lives in Spark's state store. State that grows with time lives in the stored tables, of
+which a batch rewrites only the shards it touches.
 """

@@ -10,14 +10,15 @@ from stormkin.operators.matrix import canonical_pairs, either_end, touching
 from stormkin.operators.ranking import last_per_key
 from stormkin.operators.voting import RadiusVote
 from stormkin.schemas import DOUBLE, LONG, NUMBERED_MATRIX, PAIR, TEXT, layout
+from stormkin.scratch import materialize
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.store import Store, Table
 from stormkin.sources.tables import literal_table
 from stormkin.streaming.plumbing import keep_current, start
 
 ANSWERS = layout(line_no=LONG, airport=TEXT, cluster_no=LONG, neighbors=LONG)
-MEDOID_DISTANCES = Table("medoid_distances", NUMBERED_MATRIX, "0")
-NEAREST_MEDOIDS = Table("nearest_medoids", layout(airport=TEXT, medoid=TEXT, distance=DOUBLE), "0")
+MEDOID_DISTANCES = Table("medoid_distances", NUMBERED_MATRIX)
+NEAREST_MEDOIDS = Table("nearest_medoids", layout(airport=TEXT, medoid=TEXT, distance=DOUBLE))
 
 
 def answer_requests(
@@ -56,12 +57,9 @@ def track_nearest_medoids(
         assignment = assign(with_diagonal(stored, affected), [medoids])
         store.upsert(NEAREST_MEDOIDS, assignment, ["airport"])
 
-    def keep_last(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return last_per_key(stored.unionByName(rows), PAIR)
-
     def apply(store: Store, rows: DataFrame) -> None:
-        rows, shards = store.locate(MEDOID_DISTANCES, rows)
-        store.replace(MEDOID_DISTANCES, keep_last(store.read(MEDOID_DISTANCES, shards), rows), shards)
+        rows = materialize(rows)
+        store.replace(MEDOID_DISTANCES, last_per_key(store.read(MEDOID_DISTANCES).unionByName(rows), PAIR))
         listed = store.read(NEAREST_MEDOIDS).select("airport")
         reassign(store, listed.join(rows.select(either_end()), "airport", "left_semi"))
 

@@ -1,12 +1,18 @@
 """Tables kept current from a stream of flight records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stormkin.functions.calendar import clock_time, real_date
+from stormkin.functions.calendar import real_date
 from stormkin.incremental.series import HOURLY_TOTALS, add_totals
-from stormkin.operators.flights import airport_mentions, endpoint_observations
+from stormkin.operators.flights import (
+    TYPED_FIELDS,
+    airport_mentions,
+    placed_ends,
+    typed_flights,
+    valid_flights,
+)
 from stormkin.operators.series import hourly_totals
 from stormkin.schemas import CLOCK, DAY, DOUBLE, FLIGHT_RECORDS, LONG, TEXT, layout
 from stormkin.scratch import materialize
@@ -14,10 +20,9 @@ from stormkin.sources.store import Store, Table
 from stormkin.streaming.plumbing import keep_current
 
 CUTOFF_DAYS = 2
-EPISODE_GAP_MINUTES = 180
 
 SEEN_AIRPORTS = Table(
-    "seen_airports", layout(airport=TEXT, mentions=LONG, first_received=CLOCK, last_received=CLOCK), "0"
+    "seen_airports", layout(airport=TEXT, mentions=LONG, first_received=CLOCK, last_received=CLOCK)
 )
 # Ids rise over time, so sharding them by range lets a batch check only recent ones.
 SEEN_RECORDS = Table("seen_records", layout(record_id=LONG), "shiftright(record_id, 24)")
@@ -26,12 +31,7 @@ DAILY_TOTALS = Table(
     layout(flight_date=DAY, airport=TEXT, on_time=LONG, late=LONG, total_delay=DOUBLE),
     "year(flight_date) * 12 + month(flight_date)",
 )
-LATE_RECORDS = Table("late_records", FLIGHT_RECORDS, "0")
-EPISODES = Table(
-    "episodes",
-    layout(airport=TEXT, first_time=CLOCK, last_time=CLOCK, departures=LONG, total_delay=DOUBLE),
-    "xxhash64(airport)",
-)
+LATE_RECORDS = Table("late_records", FLIGHT_RECORDS)
 
 
 def track_airports(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -48,19 +48,21 @@ def track_airports(records: DataFrame, folder: str, every: str | None = None) ->
     return keep_current(seen, folder, apply, every)
 
 
-def _add_unseen_records(store: Store, records: DataFrame) -> None:
+def _add_unseen_flights(store: Store, flights: DataFrame) -> None:
     # A batch aggregate merges copies before the shuffle; the streaming one would send all copies
     # of a record to one task.
-    records, shards = store.locate(SEEN_RECORDS, records.distinct())
-    resent = store.read(SEEN_RECORDS, shards).join(records, "record_id", "left_semi")
-    unseen = records.join(materialize(resent), "record_id", "left_anti")
+    flights, shards = store.locate(SEEN_RECORDS, flights.distinct())
+    unseen = flights.join(store.read(SEEN_RECORDS, shards), "record_id", "left_anti")
+    if store.holds(SEEN_RECORDS):
+        unseen = materialize(unseen)
     store.append(SEEN_RECORDS, unseen)
-    store.merge(HOURLY_TOTALS, hourly_totals(endpoint_observations(unseen)), add_totals)
+    store.merge(HOURLY_TOTALS, hourly_totals(placed_ends(unseen)), add_totals)
 
 
 def track_hourly_delay(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the hourly means, counting a ``record_id`` once whichever batches bring it."""
-    return keep_current(records, folder, _add_unseen_records, every)
+    flights = typed_flights(records).select("record_id", *TYPED_FIELDS)
+    return keep_current(flights, folder, _add_unseen_flights, every)
 
 
 def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
@@ -76,90 +78,23 @@ def track_daily_delay(
     Records received later are counted apart and copied to ``LATE_RECORDS``. Lateness comes from
     the record's own ``received_at``, not a watermark, so batch borders cannot change it.
     """
-    waited = F.datediff(F.col("received_at").cast("date"), "flight_date")
-    is_late = F.coalesce(waited > cutoff_days, F.lit(False))
-    observations = (
-        endpoint_observations(records.withColumn("record", F.struct(*FLIGHT_RECORDS.names)))
-        .withColumn("flight_date", real_date())
-        .where(F.col("flight_date").isNotNull())
-        .select("flight_date", "airport", "delay", is_late.alias("is_late"), _late_record(is_late))
-    )
+    late = F.coalesce(F.datediff("received_at", "flight_date") > cutoff_days, F.lit(False))
 
     def apply(store: Store, batch: DataFrame) -> None:
-        batch, late = materialize(batch), F.col("is_late")
-        totals = batch.groupBy("flight_date", "airport").agg(
+        flights = typed_flights(batch.withColumn("record", F.struct(*FLIGHT_RECORDS.names)))
+        flights = flights.withColumn("flight_date", real_date())
+        totals = placed_ends(flights).groupBy("flight_date", "airport").agg(
             F.count_if(~late).alias("on_time"),
             F.count_if(late).alias("late"),
             F.sum(F.when(~late, F.col("delay"))).alias("total_delay"),
         )
-        store.merge(DAILY_TOTALS, totals, _add_up)
-        store.append(LATE_RECORDS, batch.where(F.col("record").isNotNull()).select("record.*"))
-
-    return keep_current(observations, folder, apply, every)
+        store.merge(DAILY_TOTALS, totals.dropna(subset=["flight_date"]), _add_up)
+        store.append(LATE_RECORDS, valid_flights(flights.where(late)).select("record.*"))
 
-
-def _late_record(is_late: Column) -> Column:
-    """The whole record on the one observation of it that files it as late."""
-    return F.when(is_late & (F.col("side") == "dep"), F.col("record")).alias("record")
+    return keep_current(records, folder, apply, every)
 
 
 def daily_delays(spark: SparkSession, folder: str) -> DataFrame:
     """The published daily figures; ``mean_delay`` leaves the late observations out."""
     totals = Store(spark, folder).read(DAILY_TOTALS)
     return totals.withColumn("mean_delay", F.try_divide("total_delay", "on_time")).drop("total_delay")
-
-
-def _minutes(time: str) -> Column:
-    return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
-
-
-def _pooled(spells: DataFrame, group: Column) -> DataFrame:
-    return (
-        spells.withColumn("group", group)
-        .groupBy("airport", "group")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("departures").alias("departures"),
-            F.sum("total_delay").alias("total_delay"),
-        )
-        .drop("group")
-    )
-
-
-def delay_spells(records: DataFrame, gap_minutes: int) -> DataFrame:
-    """Delayed departures pooled per airport and stretch of ``gap_minutes``.
-
-    Such a stretch always lies within one episode, so however many flights a hub has, it yields
-    only a few rows per day.
-    """
-    departures = endpoint_observations(records).where((F.col("side") == "dep") & (F.col("delay") > 0))
-    timed = departures.withColumn("time", clock_time(real_date(), F.col("hhmm"))).dropna(subset=["time"])
-    singles = timed.select("airport", "time", "time", F.lit(1), "delay").toDF(*EPISODES.schema.names)
-    return _pooled(singles, F.floor(_minutes("first_time") / gap_minutes))
-
-
-def join_spells(spells: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join each airport's spells that overlap or lie at most ``gap_minutes`` apart."""
-    in_time_order = Window.partitionBy("airport").orderBy("first_time", "last_time")
-    reached = F.max(_minutes("last_time")).over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spells.withColumn("opens", _minutes("first_time") - reached > gap_minutes)
-    return _pooled(marked, F.count_if("opens").over(in_time_order))
-
-
-def track_episodes(
-    records: DataFrame, folder: str, every: str | None = None, gap_minutes: int = EPISODE_GAP_MINUTES
-) -> StreamingQuery:
-    """Keep ``EPISODES``: runs of delayed departures at most ``gap_minutes`` apart.
-
-    Session windows would emit an episode only once a watermark closes it. Here open episodes are
-    visible, and a record of any age can extend one or join two.
-    """
-
-    def extend(stored: DataFrame, spells: DataFrame) -> DataFrame:
-        return join_spells(stored.unionByName(spells), gap_minutes)
-
-    def apply(store: Store, batch: DataFrame) -> None:
-        store.merge(EPISODES, delay_spells(batch, gap_minutes), extend)
-
-    return keep_current(records, folder, apply, every)

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from stormkin.schemas import TERMS
+from stormkin.scratch import batch_scratch
+from stormkin.session import state_partitions
 from stormkin.sources.flight_files import split_flight_lines
 from stormkin.sources.stage_files import STRICT_CSV, require_well_formed
 from stormkin.sources.store import Store
@@ -66,7 +68,10 @@ def keep_current(
             # Stateful operators save their state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
             return
-        apply(store, batch)
+        with batch_scratch(batch.sparkSession):
+            apply(store, batch)
         store.commit(number)
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(commit_batch), folder, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(commit_batch)
+    with state_partitions(stream.sparkSession):
+        return start(writer, folder, every)

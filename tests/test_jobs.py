@@ -66,7 +66,7 @@ def test_chain_reports_a_failure_and_resumes_after_it(spark, flights, output, tm
     assert sorted(folder_lines(stages[3].folder)) == as_lines(FLIGHT_MATRIX)
     assert folder_lines(f"{output}/terms") == ["2008,1,1,8,BOS,JFK,1.0"]
     assert all(stage.reused for stage in run_job(spark, flights, output, 7))
-    with pytest.raises(ValueError, match="other flights"):
+    with pytest.raises(ValueError, match="other inputs"):
         run_job(spark, str(tmp_path), output, 7)
 
 
@@ -122,7 +122,7 @@ def test_clustering_resumes_past_a_torn_round(spark, line_space, tmp_path, outpu
     assert not log.resume(line_space, max_rounds=1).converged
     write_file(tmp_path / "output/round-002/part-00000.txt", ["F"])
     assert log.resume(line_space).converged
-    history = [(1, "A", 3, "B", True), (1, "D", 3, "E", True), (2, "A", 3, "B", False), (2, "D", 3, "E", False)]
+    history = [(number, start, 3, medoid, number == 1) for number in (1, 2) for start, medoid in ("AB", "DE")]
     assert_rows(log.history(), history)
 
     monkeypatch.setattr(kmedoids, "elect_medoids", fail)
@@ -147,7 +147,8 @@ def test_flights_to_clusters_writes_its_three_folders(spark, flights, tmp_path,
 
 
 def test_exported_files_are_in_one_total_order(spark, table, output):
-    rows = [(2008, 1, day, hour, code, 0.5) for day in (10, 9) for code in ("", " B", "a") for hour in (24, 3)]
+    codes = ("", " B", "a")
+    rows = [(2008, 1, day, hour, code, 0.5) for day in (10, 9) for code in codes for hour in (24, 3)]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = export_ordered_series(table(SERIES, rows[::-1]), output)
     assert ordered.rdd.getNumPartitions() > 1

@@ -150,8 +150,8 @@ def test_kmeans_makes_one_cluster_per_shape_if_shapes_are_few(series_of, codes):
 def test_components_without_variance_are_left_out(series_of, codes):
     series = series_of(A=[0.3, 0.4], B=[0.3, 0.4], C=[0.3, 0.4])
     assert_rows(principal_components(series, codes("ABC")), [])
-    single = principal_components(series, codes("AZ")).selectExpr("component_no", "explained_share", "abs(score)")
-    assert_rows(single, [(1, 1.0, 0.25)] * 2)
+    single = principal_components(series, codes("AZ"))
+    assert_rows(single.selectExpr("component_no", "explained_share", "abs(score)"), [(1, 1.0, 0.25)] * 2)
 
 
 @pytest.mark.parametrize("points", [[(0, 0), (0, 0)], [(0, 0), (3, 4)], [(0, 0), (4, 0), (0, 3), (9, 9)]])
@@ -164,8 +164,9 @@ def test_points_of_a_plane_are_mapped_without_stress(table, points):
 
 
 def test_spectral_clustering_parts_two_rings_around_one_centre(table):
+    angle = math.tau / 70
     points = {
-        f"{ring}{step:02d}": (radius * math.cos(step * math.tau / 70), radius * math.sin(step * math.tau / 70))
+        f"{ring}{step:02d}": (radius * math.cos(step * angle), radius * math.sin(step * angle))
         for ring, radius in (("inner", 1.0), ("outer", 2.0))
         for step in range(70)
     }

@@ -64,7 +64,8 @@ def test_tiling_does_not_change_a_comparison(table, histories, size):
 def test_tiling_does_not_change_a_two_sided_comparison(table, histories):
     left = {entity: histories[entity] for entity in ("E00", "E01", "E02", "HUB", "X")}
     sides = (table(POINTS, points_of(side)) for side in (left, histories))
-    expected = [(a, b, *sums_of(left[a], histories[b])) for a in left for b in histories if left[a] or histories[b]]
+    pairs = [(a, b) for a in left for b in histories if histories[a] or histories[b]]
+    expected = [(a, b, *sums_of(histories[a], histories[b])) for a, b in pairs]
     assert_rows(compare_between(*sides, SUMS, size=SMALL_TILES), expected)
 
 
@@ -73,8 +74,8 @@ def test_pruned_tiles_keep_every_nearest_pair(table, histories, size):
     kept = compare_within(table(POINTS, points_of(histories)), SUMS, nearest=2, size=size)
     found = {(a, b): whole for a, b, whole, _ in kept.collect()}
     for a, own in histories.items():
-        partners = [(sums_of(own, other)[0], b) for b, other in histories.items() if b != a and (own or other)]
-        for whole, b in sorted(partners)[:2]:
+        partners = [b for b in histories if b != a and (own or histories[b])]
+        for whole, b in sorted((sums_of(own, histories[b])[0], b) for b in partners)[:2]:
             assert found[min(a, b), max(a, b)] == whole
 
 

@@ -70,6 +70,7 @@ def test_an_upsert_rewrites_only_the_shards_it_touches(spark, table, folder):
     assert_rows(reopened.read(NOTES), [(0, "old"), (1, "old"), (2, "new"), (4, "new")])
     assert reopened.read(NOTES, [1]).inputFiles() == untouched
     assert reopened.last_batch == 4
+    assert reopened.unused_folders() == [str(Path(untouched[0].removeprefix("file:")).parents[1] / "shard=0")]
 
 
 def test_readers_see_no_change_before_its_commit_and_keep_their_view_after(spark, table, folder):
@@ -94,6 +95,14 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert Path(shared.removeprefix("file:")) in Path(file.removeprefix("file:")).parents
 
 
+def test_only_a_batch_s_own_scratch_tables_go_with_it(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.batch_scratch(spark):
+        (file,) = scratch.materialize(kept.coalesce(1)).inputFiles()
+    assert not Path(file.removeprefix("file:")).exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

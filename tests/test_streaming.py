@@ -10,7 +10,7 @@ from stormkin.incremental.series import stored_means
 from stormkin.operators.voting import RadiusVote
 from stormkin.schemas import FLIGHT_RECORDS, MATRIX, NUMBERED_MATRIX, REQUESTS
 from stormkin.sources.store import Store
-from stormkin.streaming import clusters, flights, matrix
+from stormkin.streaming import clusters, episodes, flights, matrix
 from stormkin.streaming.plumbing import watch_flight_files, watch_records, watch_term_files
 from tests.examples import FLIGHT_LINES, FLIGHT_MATRIX, LINE_MATRIX, write_file
 from tests.support import assert_rows, stopping
@@ -81,14 +81,23 @@ def test_a_resent_record_counts_once_in_a_running_stream(spark, deliver, folder)
 def test_a_late_departure_joins_two_episodes(spark, deliver, folder):
     def episodes_after(*times):
         records = deliver([departure(int(hhmm), hhmm, "5") for hhmm in times])
-        flights.track_episodes(records, folder).awaitTermination()
-        return Store(spark, folder).read(flights.EPISODES).drop("airport")
+        episodes.track_episodes(records, folder).awaitTermination()
+        return Store(spark, folder).read(episodes.EPISODES).drop("airport")
 
     lone, evening, midnight = datetime(2008, 1, 1, 14, 59), datetime(2008, 1, 1, 18), datetime(2008, 1, 2)
     assert_rows(episodes_after("1459", "1800", "2400"), [(t, t, 1, 5.0) for t in (lone, evening, midnight)])
     assert_rows(episodes_after("2100"), [(lone, lone, 1, 5.0), (evening, midnight, 3, 15.0)])
 
 
+def test_a_departure_extends_an_episode_that_began_in_an_earlier_month(spark, deliver, folder):
+    new_year = departure(2, "0100", "5")
+    old_year = (1, "2007", "12", "31", *departure(1, "2300", "5")[4:])
+    for record in (old_year, new_year):
+        episodes.track_episodes(deliver([record]), folder).awaitTermination()
+    expected = [("A", datetime(2007, 12, 31, 23), datetime(2008, 1, 1, 1), 2, 10.0)]
+    assert_rows(Store(spark, folder).read(episodes.EPISODES), expected)
+
+
 def test_raw_files_arriving_one_by_one_give_the_batch_matrix(spark, tmp_path, folder):
     for number, lines in enumerate([FLIGHT_LINES[:2], FLIGHT_LINES[2:6], FLIGHT_LINES[6:]]):
         inbox = write_file(tmp_path / f"inbox/{number}.csv", lines)
