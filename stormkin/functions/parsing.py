@@ -1,10 +1,12 @@
 """Strict readings of dirty text. Anything that does not parse becomes null, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_BLANK = r"\A[\x00-\x20]*+\z"
 _ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^,"]++'
 
 # Inside double quotes a comma is text and a doubled quote is one quote.
@@ -13,7 +15,11 @@ CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 def strict_int(text: Column) -> Column:
     """A 32-bit integer written as an optional sign and ASCII digits, without blanks."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    # The cast is that strict except that it trims, so checking both ends spares a regular
+    # expression. The signs and digits are what sorts from "+" up to ":".
+    starts_well = text.between("+", ":")
+    ends_well = F.lit(string.digits).contains(F.substring(text, -1, 1))
+    return F.when(starts_well & ends_well, text.try_cast("int"))
 
 
 def is_finite(number: Column) -> Column:
@@ -29,7 +35,19 @@ def finite_number(text: Column) -> Column:
 
 def is_flag_set(text: Column) -> Column:
     """Whether the text is a number equal to 1, such as ``1.00``. Never null."""
-    return finite_number(text).eqNullSafe(1.0)
+    # Most flags are unset, and looking for the digit is far cheaper than parsing them.
+    return F.when(text.contains("1"), finite_number(text)).eqNullSafe(1.0)
+
+
+def is_blank(line: Column) -> Column:
+    """Whether the line holds nothing but spaces and control characters."""
+    # All of those sort before "!", so nearly every line is cleared by its first byte.
+    return (line < "!") & line.rlike(_BLANK)
+
+
+def positional_layout(count: int) -> str:
+    """The schema of ``count`` text fields named ``field_0`` onwards."""
+    return ", ".join(f"field_{position} STRING" for position in range(count))
 
 
 def csv_fields(line: Column, count: int) -> Column:
@@ -38,8 +56,7 @@ def csv_fields(line: Column, count: int) -> Column:
     Empty and lacking fields are null. Being a generator, it parses each line once: Spark would
     copy a plain ``from_csv`` into every filter that it pushes down.
     """
-    layout = ", ".join(f"field_{position} STRING" for position in range(count))
-    return F.inline(F.array(F.from_csv(line, layout, CSV_DIALECT)))
+    return F.inline(F.array(F.from_csv(line, positional_layout(count), CSV_DIALECT)))
 
 
 def field_count(line: Column) -> Column:

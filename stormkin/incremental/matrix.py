@@ -16,7 +16,7 @@ from stormkin.operators.distances import airport_pairs, compare_newcomers
 from stormkin.operators.series import airports_and_totals, listed_points, means_of
 from stormkin.operators.tiles import compare_within
 from stormkin.schemas import HOUR, LONG, PAIR, PAIR_TYPES, TEXT, layout
-from stormkin.scratch import counted
+from stormkin.side_tables import SideTable, airport_set
 from stormkin.sources.store import Store, Table
 
 LISTED_AIRPORTS = Table("airports", layout(airport=TEXT))
@@ -27,7 +27,8 @@ PAIR_SUMS = Table("matrix", layout(**PAIR_TYPES, squared_sum=LONG, non_zero=LONG
 _SUMS = {"squared_sum": measures.whole_terms, "non_zero": measures.value_count}
 
 
-def _corrections(before: DataFrame, after: DataFrame, airports: DataFrame) -> DataFrame:
+def _corrections(before: DataFrame, after: DataFrame, airports: SideTable) -> DataFrame:
+    """Each pair's sums over some hours: negated as they were ``before``, and as they are ``after``."""
     old, new = (
         listed_points(series, airports).withColumn("sign", F.lit(sign))
         for series, sign in ((before, -1), (after, 1))
@@ -53,18 +54,18 @@ def _advance(
 
     before = touched_hours()
     store.replace(table, combine(store.read(table, shards), rows), shards)
-    history, known = as_series(store.read(table)), store.read(LISTED_AIRPORTS)
-    newcomers, arrivals = counted(airports.select("airport").subtract(known))
+    history, known = as_series(store.read(table)), SideTable.of(store.read(LISTED_AIRPORTS))
+    newcomers = airport_set(airports.join(known.for_join(), "airport", "left_anti"))
 
     parts = [store.read(PAIR_SUMS)]
-    if not store.holds(LISTED_AIRPORTS):
+    if not known.count:
         parts.append(airport_pairs(compare_within(listed_points(history, newcomers), _SUMS)))
     else:
         parts.append(_corrections(before, touched_hours(), known))
-        if arrivals:
+        if newcomers.count:
             parts.append(compare_newcomers(history, newcomers, known, _SUMS))
-    if arrivals:
-        store.append(LISTED_AIRPORTS, newcomers)
+    if newcomers.count:
+        store.append(LISTED_AIRPORTS, newcomers.rows)
 
     whole = [F.col(name).cast("bigint") for name in _SUMS]
     pooled = reduce(DataFrame.union, [part.select(*PAIR, *whole) for part in parts])

@@ -63,9 +63,10 @@ def load_delivery(spark: SparkSession, delivery: str, folder: str) -> list[str]:
     unseen = delivered.join(store.read(LOADED_FILES), "file_name", "left_anti")
     names = sorted(row["file_name"] for row in unseen.collect())
     if names:
-        flights = read_flights(spark, [inbox.literal_child(name) for name in names])
+        flights = read_flights(spark, [inbox.literal_child(name) for name in names], blank_lines=False)
         store.merge(HOURLY_TOTALS, hourly_totals(endpoint_observations(flights)), add_totals)
         store.append(LOADED_FILES, literal_table(spark, LOADED_FILES.schema, zip(names)))
+        store.compact(LOADED_FILES)
         store.commit()
     return names
 

@@ -1 +1 @@
-"""Batch jobs that read folders and write folders. None of them overwrites or removes anything."""
+"""Jobs that read folders and write folders. None of them overwrites or removes anything."""

@@ -28,6 +28,7 @@ from stormkin.sources.stage_files import (
     read_airports,
     read_lines,
     read_matrix,
+    read_medoids,
     write_lines,
     write_records,
     write_report,
@@ -97,7 +98,7 @@ def cluster_airports(
 ) -> Clustering:
     """Matrix files, ordered initial medoids and an airport list to a folder of medoids per round."""
     SharedPath(spark, output).claim(f"{matrix} {airports}")
-    starts = ordered_medoids(read_airports(spark, medoids))
+    starts = ordered_medoids(read_medoids(spark, medoids))
     distances = latest_distances(read_matrix(spark, matrix))
     space = Space.of(read_airports(spark, airports), starts, distances)
     return Clustering.of(space, RoundLog(spark, output, starts).resume(space))
@@ -144,7 +145,7 @@ def classify_into(
 def cluster_flights(spark: SparkSession, flights: str, output: str, medoids: str) -> Clustering:
     """Raw files to groups of similar airports; writes ``matrix``, ``medoids`` and ``clusters``."""
     SharedPath(spark, output).require_unused()
-    starts = ordered_medoids(read_airports(spark, medoids))
+    starts = ordered_medoids(read_medoids(spark, medoids))
     airports, totals = airports_and_totals(read_flights(spark, flights))
     clustering = kmedoids(airports, starts, series_to_matrix(means_of(totals), airports))
     write_records(canonical_pairs(clustering.space.pairs), MATRIX, f"{output}/matrix")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from stormkin.jobs import clustering, stages
+from stormkin.incremental.series import load_delivery
+from stormkin.jobs import clustering, inboxes, stages
 from stormkin.sources.paths import SharedPath
 
 
@@ -56,6 +57,15 @@ JOBS: dict[str, Callable[..., object]] = {
     "7": run_chain,
     "matrix": stages.write_matrix_from_flights,
     "clusters": clustering.cluster_flights,
+    "load": load_delivery,
+    "update-airports": inboxes.update_airports,
+    "update-series": inboxes.update_series,
+    "update-daily": inboxes.update_daily_delays,
+    "update-episodes": inboxes.update_episodes,
+    "update-matrix": inboxes.update_matrix,
+    "update-term-sums": inboxes.update_term_sums,
+    "update-answers": inboxes.update_answers,
+    "update-assignment": inboxes.update_assignment,
 }
 
 

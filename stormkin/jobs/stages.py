@@ -27,7 +27,7 @@ def write_airport_list(spark: SparkSession, flights: str, output: str) -> None:
 def write_hourly_series(spark: SparkSession, flights: str, output: str) -> None:
     """Raw files to the mean weather delay per airport and hour, each file in series order."""
     SharedPath(spark, output).require_unused()
-    series = hourly_mean(endpoint_observations(read_flights(spark, flights)))
+    series = hourly_mean(endpoint_observations(read_flights(spark, flights, blank_lines=False)))
     write_records(series.sortWithinPartitions(*series_order()), SERIES, output)
 
 
@@ -45,7 +45,7 @@ def write_distance_matrix(spark: SparkSession, terms: str, output: str) -> None:
 
 
 def write_matrix_from_flights(spark: SparkSession, flights: str, output: str) -> None:
-    """Raw files to the same matrix as the four jobs give, in one scan and without term files."""
+    """Raw files to the same matrix as the four jobs give, without the files between them."""
     SharedPath(spark, output).require_unused()
     write_records(flights_to_matrix(read_flights(spark, flights)), MATRIX, output)
 

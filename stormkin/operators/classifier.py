@@ -16,6 +16,7 @@ from stormkin.operators.ranking import number_rows
 from stormkin.operators.series import as_points, unit_length
 from stormkin.operators.spread import every_lane
 from stormkin.scratch import materialize
+from stormkin.side_tables import airport_set, side_table
 
 FOLDS = 5
 
@@ -75,19 +76,19 @@ def cross_validate(series: DataFrame, clusters: DataFrame) -> tuple[DataFrame, C
     """
     series = materialize(series)
     baselines = materialize(_damped(series).groupBy("hour").agg(F.avg("value").alias("baseline")))
-    shapes = materialize(unit_length(materialize(_deviations(series, baselines))))
+    shapes = unit_length(materialize(_deviations(series, baselines)))
 
-    airports = shapes.where(F.col("hour") == _COMMON_HOUR).select(F.col("entity").alias("airport"))
+    airports = airport_set(series).rows
     listings = cluster_members(clusters).groupBy(F.col("member").alias("airport"))
     labelled = listings.agg(F.min("cluster_no").alias("label")).join(airports, "airport", "left_semi")
     fold = ((F.col("turn") - 1) % FOLDS).cast("int").alias("fold")
-    labels = materialize(number_rows(labelled, ["airport"], "turn").select("airport", "label", fold))
+    labels = side_table(number_rows(labelled, ["airport"], "turn").select("airport", "label", fold))
 
     # Model number FOLDS leaves no fold out.
     examples = shapes.join(labels.withColumnRenamed("airport", "entity"), "entity", "left")
     training = examples.withColumn("model", every_lane(FOLDS + 1)).where(F.col("model") != F.col("fold"))
     sums = training.groupBy("model", "label", "hour").agg(F.sum("value").alias("value"))
-    centroids = materialize(unit_length(materialize(sums), ["model", "label"]))
+    centroids = unit_length(materialize(sums), ["model", "label"])
 
     tested = examples.select("entity", "hour", "value", F.coalesce("fold", F.lit(FOLDS)).alias("model"))
     predictions = _best_labels(tested, centroids, ["model", "hour"])

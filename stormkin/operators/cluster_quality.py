@@ -11,14 +11,13 @@ from stormkin.operators.matrix import mirrored
 
 def cluster_summary(clustering: Clustering) -> DataFrame:
     """Per medoid: size, cost, the ``farthest`` member at distance ``reach``, and the diameter."""
-    assignment = clustering.assignment
-    figures = assignment.groupBy("position", "medoid").agg(
+    figures = clustering.assignment.groupBy("position", "medoid").agg(
         F.count("*").alias("members"),
         F.sum("distance").alias("total_cost"),
         F.max("distance").alias("reach"),
         F.min_by("airport", F.struct(-F.col("distance"), "airport")).alias("farthest"),
     )
-    pairs = pairs_within_clusters(assignment, clustering.space.pairs)
+    pairs = pairs_within_clusters(clustering.homes(), clustering.space.pairs)
     diameters = pairs.groupBy("position").agg(F.max("distance").alias("diameter"))
     return figures.join(diameters, "position").drop("position")
 
@@ -30,11 +29,10 @@ def silhouettes(clustering: Clustering) -> DataFrame:
     nearest other cluster. The silhouette is 0 where either is undefined.
     """
     assignment = clustering.assignment
-    homes = assignment.select(F.col("airport").alias("neighbor"), "position")
-    sizes = homes.groupBy("position").agg(F.count("*").alias("size"))
+    sizes = assignment.groupBy("position").agg(F.count("*").alias("size"))
     sums = (
         mirrored(clustering.space.pairs)
-        .join(homes, "neighbor")
+        .join(clustering.homes().withColumnRenamed("airport", "neighbor"), "neighbor")
         .groupBy("airport", "position")
         .agg(F.sum("distance").alias("total"), F.expr("any(neighbor = airport) AS is_own"))
         .join(sizes, "position")

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero
-from stormkin.operators.matrix import describe_ends
+from stormkin.operators.matrix import among, describe_ends
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.spread import fill_grid
-from stormkin.scratch import materialize
+from stormkin.side_tables import SideTable
 
 
 def distinct_clusters(lines: DataFrame) -> DataFrame:
@@ -58,10 +58,9 @@ def cluster_separation(clusters: DataFrame, matrix: DataFrame) -> DataFrame:
     distance, so within one cluster every pair is two links.
     """
     both = ["cluster_a", "cluster_b"]
-    members = materialize(cluster_members(clusters).select("cluster_no", "member"))
-    members = members.toDF("cluster", "airport")
+    members = SideTable.of(cluster_members(clusters).selectExpr("cluster_no AS cluster", "member AS airport"))
     distances = (
-        describe_ends(matrix, members)
+        describe_ends(among(matrix, members.for_join()), members.for_join())
         .groupBy(F.least(*both).alias("cluster_a"), F.greatest(*both).alias("cluster_b"))
         .agg(
             F.count("*").alias("pairs"),
@@ -71,8 +70,8 @@ def cluster_separation(clusters: DataFrame, matrix: DataFrame) -> DataFrame:
         )
     )
     overlaps = (
-        members.toDF("cluster_a", "airport")
-        .join(members.toDF("cluster_b", "airport"), "airport")
+        members.rows.withColumnRenamed("cluster", "cluster_a")
+        .join(members.for_join().withColumnRenamed("cluster", "cluster_b"), "airport")
         .groupBy(*both)
         .agg(F.count("*").alias("shared_members"))
     )

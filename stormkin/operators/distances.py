@@ -15,12 +15,20 @@ from stormkin.functions.numbers import or_zero, whole_term, zero_if_within
 from stormkin.kernels import measures
 from stormkin.kernels.measures import Measure
 from stormkin.operators.matrix import in_pair_order
-from stormkin.operators.series import airports_and_totals, as_points, listed_points, means_of
+from stormkin.operators.series import (
+    airports_and_totals,
+    as_points,
+    collapse_zeros,
+    listed_points,
+    means_of,
+    of_airports,
+)
 from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.operators.tiles import compare_between, compare_within
 from stormkin.schemas import HOUR, PAIR
-from stormkin.scratch import counted, materialize
+from stormkin.scratch import materialize
 from stormkin.session import parallelism
+from stormkin.side_tables import SideTable, airport_set
 
 _PARTNERS_PER_BLOCK = 32
 _TERMS = {"terms": measures.whole_terms}
@@ -39,13 +47,11 @@ def pair_terms(series: DataFrame, airports: DataFrame) -> DataFrame:
     Each value meets the airports a small block at a time, which spreads even one hour's terms
     over all tasks.
     """
-    airports, count = counted(airports.select("airport").distinct())
-    blocks = max(1, math.ceil(count / _PARTNERS_PER_BLOCK))
+    listed = airport_set(airports)
+    blocks = max(1, math.ceil(listed.count / _PARTNERS_PER_BLOCK))
     block = hash_lane(blocks, "airport").alias("block")
-    delayed = materialize(
-        series.where(F.col("mean_delay") != 0).join(airports, "airport", "left_semi")
-    )
-    partners = airports.groupBy(block).agg(F.collect_list("airport").alias("partners"))
+    delayed = materialize(of_airports(series, listed).where(F.col("mean_delay") != 0))
+    partners = listed.for_join().groupBy(block).agg(F.collect_list("airport").alias("partners"))
     partner_delays = delayed.groupBy(*HOUR, block).agg(
         F.map_from_entries(F.collect_list(F.struct("airport", "mean_delay"))).alias("delays")
     )
@@ -104,7 +110,7 @@ def series_to_matrix(series: DataFrame, airports: DataFrame, exact: bool = False
     wanted = {"distance": measures.whole_terms}
     if exact:
         wanted["exact_distance"] = measures.squared_gaps
-    sums = airport_pairs(compare_within(listed_points(series, airports), wanted))
+    sums = airport_pairs(compare_within(listed_points(series, airport_set(airports)), wanted))
     return sums.withColumns({name: F.sqrt(name) for name in wanted})
 
 
@@ -116,15 +122,12 @@ def flights_to_matrix(flights: DataFrame, exact: bool = False) -> DataFrame:
 
 def scoped_matrices(series: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One matrix per value of ``scope``, such as a month, over the airports with a row in it."""
-    points = as_points(series, *scope)
-    # An airport's zeros only need to enrol it, so they collapse into one point without an hour.
-    hour = F.when(F.col("value") != 0, F.col("hour"))
-    sums = compare_within(points.withColumn("hour", hour).distinct(), _TERMS, scope)
+    sums = compare_within(collapse_zeros(as_points(series, *scope)), _TERMS, scope)
     return airport_pairs(sums).select(*scope, *PAIR, F.sqrt("terms").alias("distance"))
 
 
 def compare_newcomers(
-    series: DataFrame, newcomers: DataFrame, known: DataFrame, wanted: Mapping[str, Measure]
+    series: DataFrame, newcomers: SideTable, known: SideTable, wanted: Mapping[str, Measure]
 ) -> DataFrame:
     """Measures and ``both_new`` for each pair with a newcomer; known pairs are not computed."""
     new_points = listed_points(series, newcomers)
@@ -137,6 +140,7 @@ def compare_newcomers(
 def newcomer_distances(series: DataFrame, known: DataFrame) -> DataFrame:
     """The matrix rows that are lacking for the airports of the series that are not ``known``."""
     series = materialize(series)
-    newcomers = series.select("airport").distinct().join(known, "airport", "left_anti")
-    sums = compare_newcomers(series, materialize(newcomers), known, _TERMS)
+    listed = airport_set(known)
+    newcomers = airport_set(series.join(listed.for_join(), "airport", "left_anti"))
+    sums = compare_newcomers(series, newcomers, listed, _TERMS)
     return sums.select(*PAIR, F.sqrt("terms").alias("distance"), "both_new")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stormkin.kernels.arrays import stacked_rows
 from stormkin.kernels.vectors import combinations, inner_products
-from stormkin.scratch import checkpointed, counted, materialize, side_table
+from stormkin.scratch import checkpointed
+from stormkin.side_tables import SideTable
 
 BLOCK_WIDTH = 32
 MAX_STEPS = 60
@@ -35,26 +36,22 @@ class Eigenpairs:
 
 
 def leading_eigenpairs(
-    entries: DataFrame, count: int, tolerance: float, centred: bool = False
+    airports: SideTable, entries: DataFrame, count: int, tolerance: float, centred: bool = False
 ) -> Eigenpairs:
     """The ``count`` greatest eigenpairs, or all if there are fewer, to a relative ``tolerance``.
 
     ``entries`` has ``airport``, ``neighbor`` and ``weight`` for both halves of the matrix, with
-    at least one row per airport, and is scanned once per step. ``centred`` first subtracts the
-    matrix's row and column means.
+    at least one row for each of ``airports``, and is scanned once per step. ``centred`` first
+    subtracts the matrix's row and column means.
     """
-    airports, size = counted(entries.select("airport").distinct())
-    nothing = F.array().cast("array<double>")
-    if not size:
-        return Eigenpairs([], airports.withColumn("vector", nothing))
+    codes, nothing = airports.rows.select("airport"), F.array().cast("array<double>")
+    if not airports.count:
+        return Eigenpairs([], codes.withColumn("vector", nothing))
     width = max(BLOCK_WIDTH, 2 * count)
     noise = ", ".join(f"xxhash64(airport, {column}) / 9e18" for column in range(1, width))
-    space = airports.withColumns(
-        {"known": nothing, "images": nothing, "fresh": F.expr(f"array(1D, {noise})")}
-    )
+    space = codes.withColumns({"known": nothing, "images": nothing, "fresh": F.expr(f"array(1D, {noise})")})
     for _ in range(MAX_STEPS):
-        space = side_table(space, size, row_bytes=16 * (_BLOCKS_KEPT + 1) * width)
-        rows = checkpointed(_extend(entries, space, width))
+        rows = checkpointed(_extend(airports, entries, space, width))
         gram = _gram(rows)
         values, vectors, residuals = _rayleigh_ritz(gram, centred)
         images = np.roll(vectors, len(gram) // 2, axis=0)
@@ -72,17 +69,14 @@ def leading_eigenpairs(
         )
     else:
         warnings.warn(f"eigenvectors still miss the tolerance after {MAX_STEPS} steps", stacklevel=2)
-    return Eigenpairs(values[:count].tolist(), materialize(_combine(rows, vector=vectors[:, :count])))
+    return Eigenpairs(values[:count].tolist(), checkpointed(_combine(rows, vector=vectors[:, :count])))
 
 
-def _extend(entries: DataFrame, space: DataFrame, width: int) -> DataFrame:
+def _extend(airports: SideTable, entries: DataFrame, space: DataFrame, width: int) -> DataFrame:
     """Multiply the fresh block. A ``row`` then holds the basis, ones first, and then its images."""
     sums = ", ".join(f"sum(weight * fresh[{column}])" for column in range(width))
-    products = (
-        entries.join(space.select(F.col("airport").alias("neighbor"), "fresh"), "neighbor")
-        .groupBy("airport")
-        .agg(F.expr(f"array({sums})").alias("product"))
-    )
+    block = airports.bounding(space.selectExpr("airport AS neighbor", "fresh"), numbers=width)
+    products = entries.join(block, "neighbor").groupBy("airport").agg(F.expr(f"array({sums}) AS product"))
     return products.join(space, "airport").selectExpr(
         "airport", "concat(known, fresh, images, product) AS row"
     )

@@ -11,12 +11,13 @@ from stormkin.functions.numbers import or_zero
 from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs
 from stormkin.operators.eigen import leading_eigenpairs
-from stormkin.operators.matrix import describe_ends, either_end, in_pair_order, mirrored
+from stormkin.operators.matrix import describe_ends, either_end, in_pair_order, matrix_airports, mirrored
 from stormkin.operators.neighbors import nearest_neighbors
 from stormkin.operators.series import listed_points
 from stormkin.operators.tiles import compare_within
 from stormkin.schemas import PAIR
-from stormkin.scratch import counted, materialize
+from stormkin.scratch import materialize
+from stormkin.side_tables import SideTable, airport_set
 
 _LEAST_SHARE = 1e-9
 _LEAST_AFFINITY = 1e-6
@@ -30,19 +31,19 @@ def principal_components(series: DataFrame, airports: DataFrame, count: int = 3)
     series are read once, into the airports' inner products, so the iteration does not depend on
     the length of the history.
     """
-    airports, size = counted(airports.select("airport").distinct())
-    points = materialize(listed_points(series, airports))
+    listed = airport_set(airports)
+    points = materialize(listed_points(series, listed))
     square = or_zero(F.sum(F.col("value") * F.col("value")))
     pairs = airport_pairs(compare_within(points, {"weight": measures.products}))
     diagonal = points.groupBy(F.col("entity").alias("airport")).agg(square.alias("weight"))
     entries = mirrored(pairs.where(F.col("weight") != 0)).unionByName(
         diagonal.withColumn("neighbor", F.col("airport"))
     )
-    patterns = leading_eigenpairs(materialize(entries), count, 1e-5, centred=True)
+    patterns = leading_eigenpairs(listed, materialize(entries), count, 1e-5, centred=True)
 
     # Per hour, the spread among the stored values plus that between them and the absent zeros.
     stored = F.count("*")
-    spread = stored * (F.var_pop("value") + F.pow(F.avg("value"), 2) * (1 - stored / max(size, 1)))
+    spread = stored * (F.var_pop("value") + F.pow(F.avg("value"), 2) * (1 - stored / max(listed.count, 1)))
     spreads = points.dropna().groupBy("hour").agg(spread.alias("spread"))
     variance = spreads.agg(F.sum("spread")).first()[0]
     values = [value for value in patterns.values if variance and value >= _LEAST_SHARE * variance]
@@ -64,9 +65,9 @@ def similarity_map(matrix: DataFrame) -> DataFrame:
     is the root of their summed squared errors over their summed squared distances.
     """
     matrix = materialize(matrix)
-    distance = F.col("distance")
+    airports, distance = SideTable.of(matrix_airports(matrix)), F.col("distance")
     entries = mirrored(matrix).withColumn("weight", -0.5 * distance * distance)
-    axes = leading_eigenpairs(entries, 2, 1e-3, centred=True)
+    axes = leading_eigenpairs(airports, entries, 2, 1e-3, centred=True)
     lengths = [math.sqrt(max(value, 0.0)) for value in axes.values] + [0.0, 0.0]
     layout = axes.vectors.select(
         "airport",
@@ -77,7 +78,7 @@ def similarity_map(matrix: DataFrame) -> DataFrame:
     across, down = F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")
     gap = F.sqrt(across * across + down * down)
     sums = [or_zero(F.sum(product)) for product in (gap * gap, gap * distance, distance * distance)]
-    gaps, mixed, distances = describe_ends(matrix, layout).agg(*sums).first()
+    gaps, mixed, distances = describe_ends(matrix, airports.bounding(layout, numbers=2)).agg(*sums).first()
     stretch = mixed / gaps if gaps else 1.0
     stress = math.sqrt(max(0.0, 1 - stretch * mixed / distances)) if distances else 0.0
     return layout.select(
@@ -112,14 +113,14 @@ def spectral_clusters(
     ``cut_share``: the part of its members' affinity that leads to other groups.
     """
     links = _affinities(matrix, neighbors)
-    degrees, size = counted(
+    degrees = SideTable.of(
         links.select(either_end(), "affinity").groupBy("airport").agg(F.sum("affinity").alias("degree"))
     )
-    groups = degrees.select("airport", F.lit(0).alias("group"))
-    if size and clusters > 1:
+    groups = degrees.rows.select("airport", F.lit(0).alias("group"))
+    if degrees.count and clusters > 1:
         weight = F.col("affinity") / F.sqrt(F.col("degree_a") * F.col("degree_b"))
-        entries = mirrored(describe_ends(links, degrees).select(*PAIR, weight.alias("weight")))
-        spectrum = leading_eigenpairs(materialize(entries), clusters, 2e-3)
+        entries = mirrored(describe_ends(links, degrees.for_join()).select(*PAIR, weight.alias("weight")))
+        spectrum = leading_eigenpairs(degrees, materialize(entries), clusters, 2e-3)
         length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
         direction = F.transform("vector", lambda part: or_zero(F.try_divide(part, length)))
         points = spectrum.vectors.select("airport", array_to_vector(direction).alias("features"))

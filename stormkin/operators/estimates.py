@@ -12,6 +12,7 @@ from stormkin.operators.series import listed_points
 from stormkin.operators.spread import every_lane
 from stormkin.operators.tiles import compare_within
 from stormkin.schemas import HOUR
+from stormkin.side_tables import airport_set
 
 # 2^13 registers count distinct hours with a standard error of about 1.2%.
 _HLL_BITS = 13
@@ -31,7 +32,7 @@ def series_summaries(
     signed = F.when(draw < 0, -F.col("value")).otherwise(F.col("value")) / math.sqrt(bands)
     # Single precision also rounds away the order in which a cell's values were added.
     cells = (
-        listed_points(series, airports)
+        listed_points(series, airport_set(airports))
         .withColumn("band", every_lane(bands))
         .groupBy(F.col("entity").alias("airport"), cell.cast("int").alias("cell"))
         .agg(F.sum(signed).cast("float").alias("value"))

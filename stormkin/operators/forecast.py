@@ -10,8 +10,9 @@ from stormkin.functions.numbers import or_zero
 from stormkin.operators.matrix import among, mirrored, within
 from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.schemas import DATE, DEFAULT_RADIUS, HOUR, SERIES_KEY
-from stormkin.scratch import counted, materialize, measured, side_table
+from stormkin.scratch import materialize, measured
 from stormkin.session import parallelism
+from stormkin.side_tables import airport_set, side_table
 
 _TARGETS_PER_BLOCK = 512
 _INPUTS = ("own", "around")
@@ -29,11 +30,11 @@ def forecast_examples(
 
     ``own`` is the row's delay and ``around`` the mean over that hour's rows of its neighbours.
     """
-    airports, count = counted(series.select("airport").distinct())
-    blocks = max(1, math.ceil(count / _TARGETS_PER_BLOCK))
+    airports = airport_set(series)
+    blocks = max(1, math.ceil(airports.count / _TARGETS_PER_BLOCK))
     block = hash_lane(blocks, "airport").alias("block")
-    links = mirrored(within(among(matrix, airports), radius))
-    links, link_count = counted(links.select("neighbor", block, F.col("airport").alias("reached")))
+    links = mirrored(within(among(matrix, airports.for_join()), radius))
+    links = side_table(links.select("neighbor", block, F.col("airport").alias("reached")))
 
     day = Window.partitionBy(*DATE, "airport").orderBy("flight_hour")
     hour = F.col("flight_hour").cast("bigint")
@@ -47,7 +48,7 @@ def forecast_examples(
     return (
         examples.unionByName(sources, allowMissingColumns=True)
         .repartition(parallelism(series.sparkSession), *HOUR, "block")
-        .join(side_table(links, link_count), ["neighbor", "block"], "left")
+        .join(links, ["neighbor", "block"], "left")
         .groupBy(*HOUR, "block", F.coalesce("airport", "reached").alias("airport"))
         .agg(
             F.max("own").alias("own"),

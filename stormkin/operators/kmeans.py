@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from stormkin.kernels import measures
 from stormkin.kernels.arrays import sorted_distinct, symmetric_matrix
 from stormkin.operators.distances import airport_pairs
-from stormkin.operators.series import as_points, non_zero, unit_length
+from stormkin.operators.series import as_points, non_zero, of_airports, unit_length
 from stormkin.operators.tiles import compare_within
 from stormkin.scratch import materialize, measured
+from stormkin.side_tables import airport_set
 from stormkin.sources.tables import literal_table
 
 MAX_ITERATIONS = 100
@@ -92,7 +93,7 @@ def series_kmeans(series: DataFrame, airports: DataFrame, clusters: int = 8) ->
     Returns each airport's ``cluster_label``, the smallest code of its cluster, and its
     ``distance`` to the cluster's mean. No cluster is empty, and the result is repeatable.
     """
-    listed = series.join(airports.select("airport").distinct(), "airport", "left_semi")
+    listed = of_airports(series, airport_set(airports))
     shapes = materialize(unit_length(materialize(non_zero(as_points(listed)))))
     seeds = _seeds(shapes, clusters)
     sizes = [1] * len(seeds)

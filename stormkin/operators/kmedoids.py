@@ -3,7 +3,7 @@
 An absent pair counts as distance 0. The medoids of a run form an ordered *lineup*, and a cluster
 is its ``position`` there. Lineups are the model: a few codes, passed as lists and planned as
 literals. Several *runs*, numbered by their place in a list of lineups, share each pass over the
-matrix. If the pairs have a ``run`` column, every run has data of its own.
+matrix. If the airports and pairs have a ``run`` column, every run has data of its own.
 
 A member's cost is summed from the stored pairs whose two ends lie in one cluster. No step pairs
 up the members of a cluster or groups the matrix by cluster, so one huge cluster costs no more
@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import MILLION, millionths
-from stormkin.operators.matrix import among, either_end, in_tiles, mirrored, touches, touching
+from stormkin.operators.matrix import among, either_end, in_tiles, mirrored, touching
 from stormkin.operators.ranking import last_per_key
-from stormkin.scratch import counted, materialize, measured, side_table
+from stormkin.scratch import checkpointed, materialize, measured
+from stormkin.side_tables import SideTable
 from stormkin.sources.tables import literal_table
 
 MAX_ROUNDS = 20
@@ -46,26 +47,27 @@ _OPTIONS = """filter(
 class Space:
     """What is clustered, materialised once for all rounds.
 
-    ``pairs`` is the matrix among the ``size`` distinct ``airports``, with its diagonal.
+    ``pairs`` is the matrix among the distinct ``airports``, with its diagonal.
     """
 
-    airports: DataFrame
+    airports: SideTable
     pairs: DataFrame
-    size: int
 
     @classmethod
     def of(cls, airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> "Space":
         """The space of the listed airports and the initial medoids."""
-        everyone, size = counted(with_medoids(airports, medoids))
-        pairs = with_diagonal(in_tiles(among(matrix, everyone), size), everyone)
-        return cls(everyone, materialize(pairs), size)
+        everyone = SideTable.of(with_medoids(airports, medoids))
+        pairs = in_tiles(among(matrix, everyone.for_join()), everyone.count)
+        return cls(everyone, materialize(with_diagonal(pairs, everyone.rows)))
 
     def assign(self, lineups: Lineups) -> DataFrame:
-        return assign(self.pairs, lineups)
+        """Each airport's medoid in each of the lineups."""
+        return assign(self.airports.rows, self.pairs, lineups)
 
     def side_table(self, per_airport: DataFrame, runs: int = 1) -> DataFrame:
         """Ready a table with a row per airport and run for joining to the pairs."""
-        return side_table(per_airport, self.size * (1 if "run" in self.pairs.columns else runs))
+        copies = 1 if "run" in self.pairs.columns else runs
+        return self.airports.bounding(per_airport, len(per_airport.columns) - 1, copies)
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,12 @@ class Clustering:
 
     @classmethod
     def of(cls, space: Space, run: Run) -> "Clustering":
-        return cls(space, run, materialize(space.assign([run.medoids])))
+        """Assign the airports of ``space`` to the medoids that ``run`` ended with."""
+        return cls(space, run, checkpointed(space.assign([run.medoids])))
+
+    def homes(self) -> DataFrame:
+        """Each airport's cluster, ready for joining to the pairs."""
+        return self.space.side_table(self.assignment.select(*CLUSTER, "airport"))
 
     def airports(self) -> DataFrame:
         """Each airport's ``medoid`` and ``distance``, with the ``rounds`` and ``converged``."""
@@ -114,7 +121,7 @@ def with_medoids(airports: DataFrame, medoids: Sequence[str]) -> DataFrame:
 def with_diagonal(matrix: DataFrame, airports: DataFrame) -> DataFrame:
     """The *pairs* of a clustering: the matrix, plus each distinct airport paired with itself.
 
-    The diagonal says who is clustered, so airports without any distance take part too.
+    The diagonal gives every airport a cost, also one without any stored distance.
     """
     diagonal = airports.selectExpr("*", "airport AS airport_b", "0D AS distance")
     return matrix.unionByName(diagonal.withColumnRenamed("airport", "airport_a"))
@@ -124,23 +131,20 @@ def _literal(lineups: Lineups) -> Column:
     return F.from_json(F.lit(json.dumps(lineups)), "ARRAY<ARRAY<STRING>>")
 
 
-def medoid_options(pairs: DataFrame, lineups: Lineups) -> DataFrame:
-    """Per ``run`` and ``airport``, its ``options``. An empty lineup gives no rows.
+def medoid_options(airports: DataFrame, matrix: DataFrame, lineups: Lineups) -> DataFrame:
+    """Per ``run`` and each of ``airports``, its ``options``. An empty lineup gives no rows.
 
-    Only the diagonal and the medoids' own pairs get past the scan.
+    Only the medoids' own pairs get past the scan, so an airport gathers one distance per medoid.
     """
     codes = sorted({code for lineup in lineups for code in lineup})
-    views = mirrored(pairs.where(touches(codes) | F.expr("airport_a = airport_b")))
-    own_data = ["run"] if "run" in pairs.columns else []
+    to_medoids = mirrored(touching(matrix, codes)).where(F.col("neighbor").isin(codes))
+    entries = "collect_set(struct(neighbor, distance)) FILTER (WHERE neighbor IS NOT NULL)"
     gathered = (
-        views.where(F.col("neighbor").isin(codes) | F.expr("neighbor = airport"))
-        .groupBy(*own_data, "airport")
-        .agg(
-            F.expr("map_from_entries(collect_set(struct(neighbor, distance))) AS stored"),
-            F.expr("any(neighbor = airport) AS listed"),
-        )
+        to_medoids.unionByName(airports, allowMissingColumns=True)
+        .groupBy(*airports.columns)
+        .agg(F.expr(f"map_from_entries({entries}) AS stored"), F.expr("any(neighbor IS NULL) AS listed"))
     )
-    if own_data:
+    if "run" in airports.columns:
         seated = gathered.withColumn("medoids", F.get(_literal(lineups), "run"))
     else:
         seated = gathered.select("*", F.posexplode(_literal(lineups)).alias("run", "medoids"))
@@ -151,14 +155,14 @@ def _choose(options: DataFrame, choice: str) -> DataFrame:
     return options.selectExpr("run", "airport", f"inline(array({choice}))").drop("is_other", "last_first")
 
 
-def assign(pairs: DataFrame, lineups: Lineups) -> DataFrame:
+def assign(airports: DataFrame, matrix: DataFrame, lineups: Lineups) -> DataFrame:
     """The *assignment*: ``run``, ``airport``, and its medoid's distance, position and code."""
-    return _choose(medoid_options(pairs, lineups), "array_min(options)")
+    return _choose(medoid_options(airports, matrix, lineups), "array_min(options)")
 
 
 def assign_medoids(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
     """The assignment of the airports and the medoids themselves, as a single run."""
-    return assign(with_diagonal(touching(matrix, medoids), with_medoids(airports, medoids)), [medoids])
+    return assign(with_medoids(airports, medoids), matrix, [medoids])
 
 
 def pairs_within_clusters(assignment: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -201,17 +205,22 @@ def elect_medoids(
     return costs.groupBy(*CLUSTER, "medoid").agg(*map(F.expr, figures))
 
 
+def _member_pairs(matrix: DataFrame, members: SideTable) -> DataFrame:
+    """The pairs for a single round, which are not worth materialising."""
+    return with_diagonal(among(matrix, members.for_join()), members.rows.select("airport"))
+
+
 def first_costs(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
     """Each airport's unrounded ``cost`` in the cluster of its nearest initial medoid."""
-    assignment = materialize(assign_medoids(airports, medoids, matrix))
-    return member_costs(assignment, with_diagonal(matrix, assignment.select("airport")), [medoids])
+    members = SideTable.of(assign_medoids(airports, medoids, matrix))
+    return member_costs(members.for_join(), _member_pairs(matrix, members), [medoids])
 
 
 def kmedoids_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
     """The elections of one round, with the number of medoids that moved as ``changed``."""
-    assignment = materialize(assign_medoids(airports, medoids, matrix))
-    elections = elect_medoids(assignment, with_diagonal(matrix, assignment.select("airport")), [medoids])
-    elections, counts = measured(elections, changed=F.count_if("moved"))
+    members = SideTable.of(assign_medoids(airports, medoids, matrix))
+    elections = elect_medoids(members.for_join(), _member_pairs(matrix, members), [medoids])
+    elections, counts = measured(elections, checkpointed, changed=F.count_if("moved"))
     return elections.withColumn("changed", F.lit(counts["changed"]).cast("bigint"))
 
 
@@ -229,13 +238,12 @@ def self_skipping_step(airports: DataFrame, medoids: Sequence[str], matrix: Data
     joined elects among them and its medoid, who loses ties. These rules need not converge.
     """
     lineup = list(medoids) if "" in medoids else [*medoids, ""]
-    listed = with_diagonal(touching(matrix, lineup), airports.select("airport").distinct())
+    options = medoid_options(airports.select("airport").distinct(), matrix, [lineup])
     allowed = f"filter(options, o -> o.position < {len(medoids)} AND lower(o.medoid) != lower(airport))"
     nameless = "filter(options, o -> o.medoid = '')"
-    choice = f"coalesce(array_min({allowed}), array_min({nameless}))"
-    candidates = materialize(cluster_candidates(_choose(medoid_options(listed, [lineup]), choice)))
-    pairs = with_diagonal(matrix, candidates.select("airport").distinct())
-    return elect_medoids(candidates, pairs, [lineup], medoid_wins=False)
+    joined = _choose(options, f"coalesce(array_min({allowed}), array_min({nameless}))")
+    members = SideTable.of(cluster_candidates(joined))
+    return elect_medoids(members.for_join(), _member_pairs(matrix, members), [lineup], medoid_wins=False)
 
 
 def converge(
@@ -251,8 +259,9 @@ def converge(
     """
     runs = list(runs)
     while any(lineups := [[] if r.converged or r.rounds >= max_rounds else r.medoids for r in runs]):
-        assignment = space.side_table(space.assign(lineups), sum(map(bool, lineups)))
-        elected = sorted(elect_medoids(assignment, space.pairs, lineups).collect())
+        assignment = space.assign(lineups).select(*CLUSTER, "airport")
+        members = space.side_table(assignment, runs=sum(map(bool, lineups)))
+        elected = sorted(elect_medoids(members, space.pairs, lineups).collect())
         for number, rows in groupby(elected, lambda row: row["run"]):
             clusters = list(rows)
             runs[number] = Run(

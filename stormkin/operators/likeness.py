@@ -11,11 +11,12 @@ from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs
 from stormkin.operators.matrix import canonical_pairs
 from stormkin.operators.ranking import top_overall, top_per_group
-from stormkin.operators.series import as_points, non_zero
+from stormkin.operators.series import as_points, non_zero, of_airports
 from stormkin.operators.spread import every_lane
 from stormkin.operators.tiles import compare_between, compare_within
 from stormkin.schemas import HOUR, PAIR
 from stormkin.scratch import materialize
+from stormkin.side_tables import airport_set, side_table
 
 HOURS_PER_DAY = 24
 
@@ -34,15 +35,15 @@ def correlations(series: DataFrame, airports: DataFrame) -> DataFrame:
     It compares the shape of two series whatever the size of their delays. Airports whose values
     are all equal have no shape and are left out.
     """
-    every_point = materialize(as_points(series))
-    hours = every_point.select("hour").distinct().count()
-    points = every_point.join(airports.select(F.col("airport").alias("entity")), "entity", "left_semi")
+    series = materialize(series)
+    hours = series.select(*HOUR).distinct().count()
+    points = as_points(of_airports(series, airport_set(airports)))
     # Lowering a gapless series by its least value keeps its correlations, makes a constant
     # series vanish, and stops a high level from drowning small variation in rounding errors.
     levels = points.groupBy("entity").agg(
         F.when(F.count("*") == hours, F.min("value")).otherwise(0.0).alias("level")
     )
-    lowered = points.join(levels, "entity").select(
+    lowered = points.join(side_table(levels), "entity").select(
         "entity", "hour", (F.col("value") - F.col("level")).alias("value")
     )
     moments = airport_pairs(compare_within(non_zero(lowered), _MOMENTS))
@@ -136,10 +137,11 @@ def most_similar_pairs(series: DataFrame, count: int = 100) -> DataFrame:
     An airport's size is its summed terms against a series of zeros. Dividing by the sizes keeps
     two hardly delayed airports from passing as alike; airports of size 0 take no part.
     """
-    points = materialize(non_zero(as_points(series)))
-    sized = points.where(whole_term(F.col("value") * F.col("value")) > 0).select("entity").distinct()
+    delay = F.col("mean_delay")
+    delayed = materialize(series.where(delay != 0))
+    sized = airport_set(delayed.where(whole_term(delay * delay) > 0))
     wanted = {"terms": measures.whole_terms, "sizes": measures.whole_sizes}
-    sums = airport_pairs(compare_within(points.join(sized, "entity", "left_semi"), wanted))
+    sums = airport_pairs(compare_within(as_points(of_airports(delayed, sized)), wanted))
     scored = sums.select(
         *PAIR,
         F.sqrt("terms").alias("distance"),

@@ -11,16 +11,16 @@ from stormkin.operators.graphs import EDGE_ORDER, connected_components, spanning
 from stormkin.operators.matrix import (
     among,
     canonical_pairs,
+    close_links,
     describe_ends,
-    either_end,
     matrix_airports,
     mirrored,
-    within,
 )
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.spread import hash_lane
 from stormkin.schemas import DEFAULT_RADIUS, PAIR
 from stormkin.scratch import materialize, measured
+from stormkin.side_tables import SideTable, side_table
 
 GROUPS_PER_PART = 1024
 
@@ -34,30 +34,25 @@ def density_clusters(
     cluster, labelled by its smallest core code. A *border* airport takes the label of its nearest
     core neighbour, and the rest are *noise*.
     """
-    matrix = materialize(matrix)
-    close = within(matrix, radius)
-    degrees = materialize(
-        matrix.select(either_end(), "distance")
-        .groupBy("airport")
-        .agg(F.count_if(F.col("distance") <= radius).alias("neighbors"))
-    )
+    links = materialize(close_links(matrix, radius))
+    degrees = SideTable.of(links.groupBy("airport").agg(F.count("neighbor").alias("neighbors")))
     is_core = F.col("neighbors") >= min_neighbors
-    chains = connected_components(among(close, degrees.where(is_core)).select(*PAIR))
-    cores = materialize(
-        degrees.where(is_core)
-        .join(chains.toDF("label", "airport"), "airport", "left")
+    close = links.where("airport < neighbor").selectExpr("airport AS airport_a", "neighbor AS airport_b")
+    chains = connected_components(among(close, degrees.for_join().where(is_core)))
+    cores = SideTable.of(
+        degrees.rows.where(is_core)
+        .join(chains.withColumnRenamed("node", "airport"), "airport", "left")
         .select("airport", F.coalesce("label", "airport").alias("cluster_label"))
     )
     borders = (
-        mirrored(close)
-        .join(degrees.where(~is_core), "airport", "left_semi")
-        .join(cores.toDF("neighbor", "cluster_label"), "neighbor")
+        links.join(degrees.for_join().where(~is_core), "airport", "left_semi")
+        .join(cores.for_join().withColumnRenamed("airport", "neighbor"), "neighbor")
         .groupBy("airport")
         .agg(F.min_by("cluster_label", F.struct("distance", "neighbor")).alias("cluster_label"))
     )
     is_labelled = F.col("cluster_label").isNotNull()
     kind = F.when(is_core, "core").when(is_labelled, "border").otherwise("noise")
-    labelled = degrees.join(cores.unionByName(borders), "airport", "left")
+    labelled = degrees.rows.join(cores.rows.unionByName(borders), "airport", "left")
     return labelled.select("airport", "neighbors", kind.alias("kind"), "cluster_label")
 
 
@@ -97,7 +92,7 @@ def average_linkage(
             parts = mergeable.select("airport", F.lit(0).alias("part"))
         else:
             parts = _neighbourhoods(mergeable, links, lead, part_size, attempt)
-        merges = _merge_parts(parts, links, limit, lead)
+        merges = _merge_parts(SideTable.of(parts), links, limit, lead)
         renamed = membership.join(merges.toDF("cluster_label", "label"), "cluster_label", "left")
         membership = materialize(
             renamed.select("airport", F.coalesce("label", "cluster_label").alias("cluster_label"))
@@ -126,7 +121,7 @@ def _neighbourhoods(
     least_gap, leader = lead
     is_leader = F.col("airport") == leader
     is_pivot = is_leader | (hash_lane(max(2, size // 2), F.lit(attempt), "airport") == 0)
-    pivots = groups.where(is_pivot).select(F.col("airport").alias("neighbor"))
+    pivots = side_table(groups.where(is_pivot).select(F.col("airport").alias("neighbor")))
     to_pivots = mirrored(links).join(pivots, "neighbor", "left_semi").join(groups, "airport", "left_semi")
     # A pivot bids for itself. A group without a link to any pivot stays with its nearest.
     fallbacks = groups.select(
@@ -140,21 +135,20 @@ def _neighbourhoods(
         .groupBy("airport")
         .agg(F.min_by("neighbor", preference).alias("pivot"), F.min("gap").alias("gap"))
     )
-    queue = materialize(number_rows(cells, ["pivot", "gap", "airport"], "place"))
+    queue = number_rows(cells, ["pivot", "gap", "airport"], "place")
     starts = queue.groupBy("pivot").agg(F.min("place").alias("start"))
     part = F.col("start") + F.floor((F.col("place") - F.col("start")) / size)
-    return materialize(queue.join(starts, "pivot").select("airport", part.alias("part")))
+    return queue.join(starts, "pivot").select("airport", part.alias("part"))
 
 
-def _merge_parts(
-    parts: DataFrame, links: DataFrame, limit: float, lead: tuple[float, str]
-) -> DataFrame:
-    placed = describe_ends(links, parts)
+def _merge_parts(parts: SideTable, links: DataFrame, limit: float, lead: tuple[float, str]) -> DataFrame:
+    """Each group's ``label`` after one task per part has made the merges that are safe in it."""
+    placed = describe_ends(links, parts.for_join())
     is_inside = F.col("part_a") == F.col("part_b")
     rivals = _nearest_groups(placed.where(~is_inside & (F.col("gap") <= limit)))
     inside = placed.where(is_inside).select("part_a", *PAIR, "total", "pairs")
-    by_part = parts.join(rivals, "airport", "left").groupBy("part").cogroup(inside.groupBy("part_a"))
-    return materialize(
+    by_part = parts.rows.join(rivals, "airport", "left").groupBy("part").cogroup(inside.groupBy("part_a"))
+    return side_table(
         by_part.applyInArrow(
             lambda groups, pairs: merge_part(groups, pairs, limit, lead), "airport STRING, label STRING"
         )

@@ -3,6 +3,9 @@
 There is no diagonal, and pairs may be absent. Clustering reads an absent pair as distance 0;
 neighbour searches read it as "not a neighbour". The matrix grows with the square of the number of
 airports, so no operator collects it.
+
+Selections by airport are filters rather than joins. Spark pushes them through
+:func:`latest_distances`, so the pairs that they drop are never shuffled.
 """
 
 import math
@@ -14,8 +17,8 @@ from pyspark.sql import functions as F
 from stormkin.operators.ranking import last_per_key
 from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
 from stormkin.schemas import PAIR
-from stormkin.scratch import counted
 from stormkin.session import parallelism
+from stormkin.side_tables import SideTable, airport_set
 
 _PARTNERS_PER_BLOCK = 512
 _AIRPORTS_PER_TILE_SIDE = 2048
@@ -73,21 +76,41 @@ def within(matrix: DataFrame, radius: float) -> DataFrame:
     return matrix.where(F.col("distance") <= radius)
 
 
-def touches(codes: Sequence[str]) -> Column:
-    """Whether a pair has one of ``codes`` at either end."""
-    return F.col("airport_a").isin(*codes) | F.col("airport_b").isin(*codes)
+def close_links(matrix: DataFrame, radius: float) -> DataFrame:
+    """Each ``airport`` with every ``neighbor`` within ``radius`` and their ``distance``.
+
+    All farther partners of an airport collapse into one row of nulls. The result thus names every
+    airport of the matrix, yet is small enough to keep for jobs that go over it many times.
+    """
+    is_close = F.col("distance") <= radius
+    blurred = {name: F.when(is_close, F.col(name)) for name in ("neighbor", "distance")}
+    return mirrored(matrix).withColumns(blurred).distinct()
 
 
 def touching(pairs: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The pairs of ``codes``. Spark pushes this filter through :func:`latest_distances`."""
-    return pairs.where(touches(codes))
+    """The pairs with one of ``codes`` at either end."""
+    return pairs.where(F.col("airport_a").isin(*codes) | F.col("airport_b").isin(*codes))
+
+
+def among(pairs: DataFrame, airports: DataFrame) -> DataFrame:
+    """The rows whose two codes are both in ``airports``."""
+    codes = airports.select("airport")
+    return pairs.where(F.col("airport_a").isin(codes) & F.col("airport_b").isin(codes))
+
+
+def narrowed_to(pairs: DataFrame, airports: SideTable) -> DataFrame:
+    """Drop the pairs that concern none of ``airports``, unless that would take a shuffle."""
+    if not airports.is_broadcast:
+        return pairs
+    codes = airports.for_join().select("airport")
+    return pairs.where(F.col("airport_a").isin(codes) | F.col("airport_b").isin(codes))
 
 
 def in_tiles(matrix: DataFrame, airports: int, block_size: int = _AIRPORTS_PER_TILE_SIDE) -> DataFrame:
     """Lay out a matrix of very many airports so that each task sees only a few thousand.
 
-    Sums per airport are then mostly done before their shuffle. With fewer airports that is so
-    in any layout, and the matrix is left as it is.
+    Sums per airport are then mostly done before their shuffle, and a scan for a few airports skips
+    most files. A matrix of fewer airports is left as it is.
     """
     blocks = math.ceil(airports / block_size)
     if blocks <= _UNTILED_BLOCKS:
@@ -96,13 +119,6 @@ def in_tiles(matrix: DataFrame, airports: int, block_size: int = _AIRPORTS_PER_T
     return matrix.repartition(parallelism(matrix.sparkSession), tile).sortWithinPartitions(tile)
 
 
-def among(pairs: DataFrame, airports: DataFrame) -> DataFrame:
-    """The rows whose two codes are both in ``airports``."""
-    for end in PAIR:
-        pairs = pairs.join(airports.select(F.col("airport").alias(end)), end, "left_semi")
-    return pairs
-
-
 def describe_ends(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table keyed by ``airport`` to both ends; its columns get the suffixes _a and _b."""
     for suffix in ("a", "b"):
@@ -131,20 +147,20 @@ def missing_pairs(airports: DataFrame, pairs: DataFrame) -> DataFrame:
     Instead of listing all pairs and discarding the stored ones, each airport's stored partners
     are subtracted from the airports of one block at a time; only what is missing becomes a row.
     """
-    airports, count = counted(airports.select("airport").distinct())
-    blocks = max(1, math.ceil(count / _PARTNERS_PER_BLOCK))
-    possible = airports.groupBy(hash_lane(blocks, "airport").alias("block")).agg(
+    listed = airport_set(airports)
+    blocks = max(1, math.ceil(listed.count / _PARTNERS_PER_BLOCK))
+    possible = listed.for_join().groupBy(hash_lane(blocks, "airport").alias("block")).agg(
         F.collect_list("airport").alias("possible")
     )
     stored = (
-        among(canonical_pairs(pairs), airports)
+        among(canonical_pairs(pairs), listed.for_join())
         .groupBy("airport_a", hash_lane(blocks, "airport_b").alias("block"))
         .agg(F.collect_set("airport_b").alias("stored"))
     )
     later = F.filter("possible", lambda code: code > F.col("airport_a"))
     absent = F.array_except(later, F.coalesce("stored", F.array()))
     return (
-        airports.select(F.col("airport").alias("airport_a"), every_lane(blocks).alias("block"))
+        listed.rows.select(F.col("airport").alias("airport_a"), every_lane(blocks).alias("block"))
         .join(stored, ["airport_a", "block"], "left")
         .join(possible, "block")
         .select("airport_a", F.explode(absent).alias("airport_b"))

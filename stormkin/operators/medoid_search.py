@@ -24,7 +24,8 @@ from stormkin.operators.kmedoids import (
 from stormkin.operators.matrix import among, canonical_pairs, latest_distances, mirrored, touching
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import every_lane
-from stormkin.scratch import materialize, measured
+from stormkin.scratch import checkpointed, measured
+from stormkin.side_tables import SideTable
 from stormkin.sources.tables import literal_table
 
 _SWAP_OFFERS = 64
@@ -77,7 +78,7 @@ def greedy_medoids(airports: DataFrame, matrix: DataFrame, count: int = 8) -> Da
     views = mirrored(space.pairs)
     cost = millionths(F.least("distance", "reach"))
     picks, totals = [], []
-    for _ in range(min(count, space.size)):
+    for _ in range(min(count, space.airports.count)):
         if picks:
             reach = space.assign([picks]).selectExpr("airport AS neighbor", "distance AS reach")
             served = views.join(space.side_table(reach), "neighbor")
@@ -108,7 +109,7 @@ def multi_start(
 ) -> DataFrame:
     """Cluster from several random lineups of ``count`` medoids and mark the ``best`` run."""
     space = Space.of(airports, [], matrix)
-    drawn = sorted(_draws(space.airports, starts, count, seed).collect())
+    drawn = sorted(_draws(space.airports.rows, starts, count, seed).collect())
     lineups = [[code for owner, _, code in drawn if owner == run] for run in range(starts)]
     runs = converge(space, [Run(lineup) for lineup in lineups])
     outcomes = _outcomes(space.assign([run.medoids for run in runs]))
@@ -122,16 +123,19 @@ def multi_start(
 
 def _best_standing(space: Space, lineups: Lineups) -> tuple[list[str], float, DataFrame]:
     """The cheapest lineup, its cost, and each airport's two nearest medoids in it."""
-    ranked = medoid_options(space.pairs, lineups).withColumn("options", F.sort_array("options"))
+    options = medoid_options(space.airports.rows, space.pairs, lineups)
+    ranked = options.withColumn("options", F.sort_array("options"))
     costs = ", ".join(f"sum(if(run = {run}, nearest, 0))" for run in range(len(lineups)))
     standings, totals = measured(
         ranked.selectExpr(
             "run",
             "airport",
-            "options[0].medoid AS home",
+            "options[0].medoid AS medoid",
+            "options[0].position AS home",
             "options[0].distance AS nearest",
             "get(options, 1).distance AS second",
         ),
+        checkpointed,
         costs=F.expr(f"array({costs})"),
     )
     best = totals["costs"].index(cost := min(totals["costs"]))
@@ -139,15 +143,15 @@ def _best_standing(space: Space, lineups: Lineups) -> tuple[list[str], float, Da
 
 
 def _swap_offers(space: Space, standing: DataFrame, medoids: list[str]) -> list[Row]:
-    """The cheapest single swaps, at most one per ``leaver`` and the newcomer's ``home``.
+    """The cheapest single swaps, at most one per position of the ``leaver`` and newcomer's ``home``.
 
     One pass prices every swap (Schubert and Rousseeuw, 2019): an airport pays the lesser of its
     distances to the newcomer and to its nearest medoid, or to its second if the nearest leaves.
     """
-    customers = standing.toDF("neighbor", "leaver", "nearest", "second")
-    served = mirrored(space.pairs).join(customers, "neighbor")
-    newcomers = standing.where("airport != home")
-    swaps = newcomers.select("airport", F.explode(F.lit(medoids)).alias("leaver"))
+    payers = standing.selectExpr("airport AS neighbor", "home AS leaver", "nearest", "second")
+    served = mirrored(space.pairs).join(space.side_table(payers), "neighbor")
+    newcomers = standing.where("airport != medoid")
+    swaps = newcomers.select("airport", every_lane(len(medoids)).alias("leaver"))
     per_swap = (
         "coalesce(sum(least(distance, nearest)), 0) AS kept",
         "coalesce(sum(least(distance, second) - least(distance, nearest)), 0) AS extra",
@@ -173,7 +177,8 @@ def _trial_lineups(medoids: list[str], offers: list[Row]) -> list[list[str]]:
     for offer in offers:
         if touched.isdisjoint((offer["leaver"], offer["home"])):
             touched.update((offer["leaver"], offer["home"]))
-            trials.append(_smallest_code_wins({*trials[-1], offer["airport"]} - {offer["leaver"]}))
+            staying = set(trials[-1]) - {medoids[offer["leaver"]]}
+            trials.append(_smallest_code_wins({*staying, offer["airport"]}))
     return trials[1 : _SWAPS_PER_PASS + 1]
 
 
@@ -192,17 +197,27 @@ def swap_refine(
         lineup, cost, standing = _best_standing(space, trials)
         offers = _swap_offers(space, standing, lineup) if cost else []
         trials = _trial_lineups(lineup, [o for o in offers if o["cost"] < cost * (1 - min_gain)])
-    result = standing.select("airport", "home", "nearest", F.lit(cost).cast("double"))
-    return result.toDF("airport", "medoid", "distance", "total_cost")
+    assignment = standing.selectExpr("airport", "medoid", "nearest AS distance")
+    return assignment.withColumn("total_cost", F.lit(cost).cast("double"))
 
 
-def _sample_lineups(samples: DataFrame, matrix_rows: DataFrame, count: int) -> list[list[str]]:
+def _central_airports(airports: SideTable, matrix_rows: DataFrame, count: int) -> list[str]:
+    """The airports of least total distance. Restated rows all count, which spares a shuffle."""
+    rows = among(canonical_pairs(matrix_rows), airports.for_join()).drop("line_no")
+    views = mirrored(with_diagonal(rows, airports.rows))
+    return [row["airport"] for row in _cheapest_airports(views, F.col("distance"), count)]
+
+
+def _sample_lineups(samples: SideTable, matrix_rows: DataFrame, count: int) -> list[list[str]]:
+    """The best medoids of each sample, a table of ``run`` and ``airport``; one task per sample."""
+    drawn = samples.for_join()
     pairs = (
-        latest_distances(among(matrix_rows, samples))
-        .join(samples.toDF("run", "airport_a"), "airport_a")
-        .join(samples.toDF("run", "airport_b"), ["run", "airport_b"])
+        latest_distances(among(matrix_rows, drawn))
+        .join(drawn.withColumnRenamed("airport", "airport_a"), "airport_a")
+        .join(drawn.withColumnRenamed("airport", "airport_b"), ["run", "airport_b"])
     )
-    by_sample = samples.toDF("sample", "airport").groupBy("sample").cogroup(pairs.groupBy("run"))
+    members = samples.rows.selectExpr("run AS sample", "airport")
+    by_sample = members.groupBy("sample").cogroup(pairs.groupBy("run"))
     found = by_sample.applyInArrow(
         lambda codes, links: sample_medoids(codes, links, count), "medoids ARRAY<STRING>"
     )
@@ -224,17 +239,15 @@ def sampled_kmedoids(
     holds the given ``medoids`` and the airports of least total distance, which are rare enough
     for a draw to miss. Returns every airport's ``medoid`` and true ``distance``.
     """
-    airports, count = materialize(with_medoids(airports, medoids)), len(medoids)
+    everyone, count = SideTable.of(with_medoids(airports, medoids)), len(medoids)
     lineups = []
     if count:
-        rows = with_diagonal(among(canonical_pairs(matrix_rows), airports).drop("line_no"), airports)
-        central = [code for code, _ in _cheapest_airports(mirrored(rows), F.col("distance"), count)]
-        fixed = airports.where(F.col("airport").isin([*medoids, *central]))
-        drawn = _draws(airports, samples, max(sample_size, 2 * count), seed).drop("place")
-        chosen = materialize(drawn.union(fixed.select(every_lane(samples), "airport")).distinct())
-        lineups = _sample_lineups(chosen, matrix_rows, count)
+        central = _central_airports(everyone, matrix_rows, count)
+        fixed = everyone.rows.where(F.col("airport").isin([*medoids, *central]))
+        drawn = _draws(everyone.rows, samples, max(sample_size, 2 * count), seed).drop("place")
+        chosen = drawn.unionByName(fixed.withColumn("run", every_lane(samples))).distinct()
+        lineups = _sample_lineups(SideTable.of(chosen), matrix_rows, count)
     codes = [code for lineup in lineups for code in lineup]
-    pairs = with_diagonal(latest_distances(touching(matrix_rows, codes)), airports)
-    trials = materialize(assign(pairs, lineups))
+    trials = checkpointed(assign(everyone.rows, latest_distances(touching(matrix_rows, codes)), lineups))
     best = _cheapest_run(_outcomes(trials)) if lineups else 0
     return trials.where(F.col("run") == best).select("airport", "medoid", "distance")

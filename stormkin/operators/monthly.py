@@ -11,15 +11,15 @@ from stormkin.operators.kmedoids import MAX_MEDOIDS, Run, Space, converge, with_
 from stormkin.operators.ranking import number_rows
 from stormkin.schemas import MONTH
 from stormkin.scratch import counted, materialize
+from stormkin.side_tables import SideTable
 
 
 def _cluster_wave(series: DataFrame, months: DataFrame, count: int, medoids: list[str]) -> DataFrame:
     """The final assignment of ``count`` months, each of which is a ``run``."""
     series = series.join(months, list(MONTH))
     starts = months.select("run", F.explode(F.lit(medoids).cast("array<string>")))
-    airports, size = counted(series.select("run", "airport").union(starts).distinct())
-    pairs = with_diagonal(scoped_matrices(series, ["run"]), airports)
-    space = Space(airports, materialize(pairs), size)
+    airports = SideTable.of(series.select("run", "airport").union(starts).distinct())
+    space = Space(airports, materialize(with_diagonal(scoped_matrices(series, ["run"]), airports.rows)))
     runs = converge(space, [Run(medoids)] * count)
     return space.assign([run.medoids for run in runs]).join(months, "run")
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs
-from stormkin.operators.matrix import either_end, mirrored
+from stormkin.operators.matrix import mirrored
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.tiles import compare_within
 from stormkin.schemas import DEFAULT_RADIUS
-from stormkin.scratch import materialize
+from stormkin.scratch import checkpointed
 
 
 def nearest_neighbors(matrix: DataFrame, count: int = 5) -> DataFrame:
@@ -38,14 +38,14 @@ def outlier_scores(matrix: DataFrame, count: int = 5, radius: float = DEFAULT_RA
     marks an airport that is isolated even for its surroundings. ``in_radius`` counts its partners
     within ``radius``.
     """
-    matrix = materialize(matrix)
-    nearest = materialize(nearest_neighbors(matrix, count))
-    means = nearest.groupBy("airport").agg(F.avg("distance")).toDF("neighbor", "their_mean")
-    scores = nearest.join(means, "neighbor").groupBy("airport").agg(
+    crowding = mirrored(matrix).groupBy("airport").agg(
+        F.count_if(F.col("distance") <= radius).alias("in_radius")
+    )
+    # As one query, the two readings of the matrix share the shuffle that resolves restated pairs.
+    nearest = checkpointed(nearest_neighbors(matrix, count).join(crowding, "airport"))
+    means = nearest.groupBy(F.col("airport").alias("neighbor")).agg(F.avg("distance").alias("their_mean"))
+    return nearest.join(means, "neighbor").groupBy("airport").agg(
         F.avg("distance").alias("near_mean"),
         F.try_divide(F.avg("distance"), F.avg("their_mean")).alias("outlier_score"),
+        F.max("in_radius").alias("in_radius"),
     )
-    crowding = matrix.select(either_end(), "distance").groupBy("airport").agg(
-        F.count_if(F.col("distance") <= radius).alias("in_radius")
-    )
-    return scores.join(crowding, "airport")

@@ -15,6 +15,7 @@ from stormkin.operators.ranking import last_per_key
 from stormkin.operators.spread import fill_grid
 from stormkin.schemas import DATE, HOUR, SERIES_KEY
 from stormkin.scratch import materialize
+from stormkin.side_tables import SideTable, side_table
 
 
 def hourly_totals(observations: DataFrame) -> DataFrame:
@@ -115,20 +116,26 @@ def non_zero(points: DataFrame) -> DataFrame:
 def unit_length(points: DataFrame, owner: Sequence[str] = ("entity",)) -> DataFrame:
     """Scale the non-zero points of each ``owner`` to Euclidean length 1. Scans them twice."""
     length = F.sqrt(F.sum(F.col("value") * F.col("value")))
-    lengths = points.groupBy(*owner).agg(length.alias("length"))
+    lengths = side_table(points.groupBy(*owner).agg(length.alias("length")))
     scaled = points.join(lengths, list(owner)).withColumn("value", F.col("value") / F.col("length"))
     return scaled.drop("length")
 
 
-def enrolled(points: DataFrame, entities: DataFrame) -> DataFrame:
-    """The non-zero points, plus one valueless point for each of ``entities``."""
-    return non_zero(points).unionByName(entities.distinct(), allowMissingColumns=True)
+def collapse_zeros(points: DataFrame) -> DataFrame:
+    """Replace each entity's zeros by one point without an hour, which still enrols it."""
+    return points.withColumn("hour", F.when(F.col("value") != 0, F.col("hour"))).distinct()
 
 
-def listed_points(series: DataFrame, airports: DataFrame) -> DataFrame:
+def of_airports(series: DataFrame, airports: SideTable) -> DataFrame:
+    """The rows of the listed airports."""
+    return series.join(airports.for_join(), "airport", "left_semi")
+
+
+def listed_points(series: DataFrame, airports: SideTable) -> DataFrame:
     """The points that compare exactly the listed airports, delayed or not."""
-    entities = airports.select(F.col("airport").alias("entity")).distinct()
-    return enrolled(as_points(series).join(entities, "entity", "left_semi"), entities)
+    enrolments = airports.rows.select(F.col("airport").alias("entity"))
+    values = non_zero(as_points(of_airports(series, airports)))
+    return values.unionByName(enrolments, allowMissingColumns=True)
 
 
 def event_points(events: DataFrame, entity: str, time: str, value: str) -> DataFrame:
@@ -138,7 +145,7 @@ def event_points(events: DataFrame, entity: str, time: str, value: str) -> DataF
     """
     number = F.col(value).cast("double")
     clock = F.col(time)
-    points = materialize(
+    return collapse_zeros(
         events.dropna(subset=[entity, time])
         .groupBy(
             F.col(entity).alias("entity"),
@@ -146,4 +153,3 @@ def event_points(events: DataFrame, entity: str, time: str, value: str) -> DataF
         )
         .agg(F.avg(F.when(is_finite(number), number).otherwise(0.0)).alias("value"))
     )
-    return enrolled(points, points.select("entity"))

@@ -15,34 +15,37 @@ from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero
 from stormkin.operators.clusters import cluster_members, ranked_clusters
-from stormkin.operators.matrix import matrix_airports, mirrored, within
+from stormkin.operators.matrix import among, close_links, mirrored, narrowed_to, within
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import fill_grid
 from stormkin.schemas import DEFAULT_RADIUS
-from stormkin.scratch import materialize, measured
+from stormkin.scratch import checkpointed, materialize, measured
+from stormkin.side_tables import SideTable, airport_set, side_table
 from stormkin.sources.tables import literal_table
 
 
-def _requested(requests: DataFrame) -> DataFrame:
-    return requests.select("airport").distinct()
-
-
 def _towards_members(matrix: DataFrame) -> DataFrame:
     return mirrored(matrix).withColumnRenamed("neighbor", "member")
 
 
+def _around(airports: SideTable, matrix: DataFrame) -> DataFrame:
+    """The pairs of some airports, each seen from that ``airport`` towards a possible ``member``."""
+    views = _towards_members(narrowed_to(matrix, airports))
+    return views.join(airports.for_join(), "airport", "left_semi")
+
+
 def _ranked_members(clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
     ranked = ranked_clusters(clusters)
-    return ranked, materialize(cluster_members(ranked, "line_rank"))
+    return ranked, side_table(cluster_members(ranked, "line_rank"))
 
 
 def _listings(members: DataFrame) -> DataFrame:
     return members.select(F.col("member").alias("airport"), "line_rank", F.lit(True).alias("listed"))
 
 
-def _tally(close_pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _tally(close: DataFrame, members: DataFrame) -> DataFrame:
     """``neighbors`` per airport and cluster; a cluster without any has no row."""
-    votes = _towards_members(close_pairs).join(members, "member")
+    votes = close.join(members, "member")
     return votes.groupBy("airport", "line_rank").agg(F.sum("times_listed").alias("neighbors"))
 
 
@@ -63,7 +66,7 @@ def _with_cluster_no(df: DataFrame, ranked: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RadiusVote:
-    """The counted vote of all airports, ready to answer batch or streaming requests."""
+    """The ranked ``clusters`` and each airport's winner among them; answers batches or streams."""
 
     clusters: DataFrame
     winners: DataFrame
@@ -72,9 +75,9 @@ class RadiusVote:
     def count(
         cls, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
     ) -> "RadiusVote":
-        """Find the winning cluster of every airport that has a neighbour."""
+        """Find the winning cluster of every airport that has a neighbour, for many requests to come."""
         ranked, members = _ranked_members(clusters)
-        return cls(ranked, materialize(_winners(_tally(within(matrix, radius), members))))
+        return cls(ranked, side_table(_winners(_tally(within(_towards_members(matrix), radius), members))))
 
     def classify(self, requests: DataFrame) -> DataFrame:
         """Add ``neighbors`` and the winning cluster's columns to every request.
@@ -91,27 +94,29 @@ def radius_classify(
     requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
     """One row per requested airport with ``neighbors`` and the columns of its cluster."""
-    return RadiusVote.count(clusters, matrix, radius).classify(_requested(requests))
+    ranked, members = _ranked_members(clusters)
+    requested = airport_set(requests)
+    winners = _winners(_tally(within(_around(requested, matrix), radius), members))
+    return RadiusVote(ranked, side_table(winners)).classify(requested.rows)
 
 
 def radius_neighbors(
     requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
     """The evidence behind each vote: a row per requested airport, cluster and neighbour."""
-    return (
-        _towards_members(within(matrix, radius))
-        .join(_requested(requests), "airport", "left_semi")
-        .join(cluster_members(clusters), "member")
-        .select("airport", "cluster_no", "member", "distance", "times_listed")
-    )
+    close = within(_around(airport_set(requests), matrix), radius)
+    votes = close.join(side_table(cluster_members(clusters)), "member")
+    return votes.select("airport", "cluster_no", "member", "distance", "times_listed")
 
 
 def neighbor_counts(
     requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
     """The full vote table: ``neighbors`` per requested airport and cluster, zeros included."""
-    cells = fill_grid(_requested(requests), clusters.select("cluster_no"))
-    votes = radius_neighbors(requests, clusters, matrix, radius)
+    requested = airport_set(requests)
+    cells = fill_grid(requested.rows, clusters.select("cluster_no"))
+    close = within(_around(requested, matrix), radius)
+    votes = close.join(side_table(cluster_members(clusters)), "member")
     return (
         cells.unionByName(votes, allowMissingColumns=True)
         .groupBy("airport", "cluster_no")
@@ -124,14 +129,15 @@ def classify_with_noise(
 ) -> DataFrame:
     """The vote with its ``runner_up`` count; airports without neighbours are ``noise``."""
     ranked, members = _ranked_members(clusters)
-    tallies = _tally(within(matrix, radius), members)
+    requested = airport_set(requests)
+    tallies = _tally(within(_around(requested, matrix), radius), members)
     leaders = top_per_group(tallies, ["airport"], [F.desc("neighbors"), "line_rank"], 2)
     outcomes = leaders.groupBy("airport").agg(
         F.min_by("line_rank", "place").alias("line_rank"),
         F.max("neighbors").alias("neighbors"),
         F.max(F.when(F.col("place") == 2, F.col("neighbors"))).alias("runner_up"),
     )
-    answers = _with_cluster_no(_requested(requests).join(outcomes, "airport", "left"), ranked)
+    answers = _with_cluster_no(requested.rows.join(outcomes, "airport", "left"), ranked)
     return answers.fillna(0, ["neighbors", "runner_up"]).select(
         "airport", "cluster_no", "neighbors", "runner_up", (F.col("neighbors") == 0).alias("noise")
     )
@@ -146,12 +152,8 @@ def nearest_members_classify(
     member gets no cluster and 0 votes.
     """
     ranked, members = _ranked_members(clusters)
-    requested = materialize(_requested(requests))
-    candidates = (
-        _towards_members(matrix)
-        .join(requested, "airport", "left_semi")
-        .join(members, "member", "left_semi")
-    )
+    requested = airport_set(requests)
+    candidates = _around(requested, matrix).join(members, "member", "left_semi")
     outcomes = (
         top_per_group(candidates, ["airport"], ["distance", "member"], voters)
         .join(members, "member")
@@ -164,7 +166,7 @@ def nearest_members_classify(
             F.max("reach").alias("reach"),
         )
     )
-    answers = _with_cluster_no(requested.join(outcomes, "airport", "left"), ranked)
+    answers = _with_cluster_no(requested.rows.join(outcomes, "airport", "left"), ranked)
     return answers.select("airport", "cluster_no", or_zero("votes").alias("votes"), "reach")
 
 
@@ -176,8 +178,7 @@ def misfiled_members(
     listings = _listings(members)
     is_foreign = F.col("listed").isNull()
     contests = (
-        _tally(within(matrix, radius), members)
-        .join(listings, "airport", "left_semi")
+        _tally(_towards_members(within(among(matrix, listings), radius)), members)
         .join(listings, ["airport", "line_rank"], "left")
         .groupBy("airport")
         .agg(
@@ -249,26 +250,25 @@ def propagate_votes(
     Whoever is still unplaced has no neighbour among the older members, so only the newest vote.
     """
     ranked, members = _ranked_members(clusters)
-    matrix = materialize(matrix)
-    unknown = F.lit(None).cast("bigint")
-    status = (
-        matrix_airports(matrix)
-        .join(_listings(members), "airport", "left_anti")
-        .withColumns({"line_rank": unknown, "round_no": unknown.cast("int"), "neighbors": unknown})
+    links = materialize(close_links(matrix, radius).join(_listings(members), "airport", "left_anti"))
+    links = links.withColumnRenamed("neighbor", "member")
+    outsiders = airport_set(links)
+    status = outsiders.rows.selectExpr(
+        "airport", "bigint(NULL) AS line_rank", "int(NULL) AS round_no", "bigint(NULL) AS neighbors"
     )
-    newest = members
+    is_waiting, newest = F.col("round_no").isNull(), members
     for round_no in itertools.count(1):
-        tallies = _tally(within(matrix, radius), newest.withColumn("times_listed", F.lit(1)))
+        tallies = _tally(links, newest.withColumn("times_listed", F.lit(1)))
         offers = _winners(tallies).withColumn("round_no", F.lit(round_no))
-        is_waiting = F.col("round_no").isNull()
         decided = status.where(is_waiting).select("airport").join(offers, "airport", "left")
         status, counts = measured(
             status.where(~is_waiting).unionByName(decided).hint("rebalance"),
+            checkpointed,
             placed=F.count_if(F.col("round_no") == round_no),
             waiting=F.count_if(is_waiting),
         )
         if not (counts["placed"] and counts["waiting"]):
             break
-        newest = status.where(F.col("round_no") == round_no).select("line_rank", "airport")
-        newest = newest.withColumnRenamed("airport", "member")
+        placed = status.where(F.col("round_no") == round_no).selectExpr("airport AS member", "line_rank")
+        newest = outsiders.bounding(placed, numbers=1)
     return _with_cluster_no(status, ranked).select("airport", "cluster_no", "round_no", "neighbors")

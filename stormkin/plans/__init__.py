@@ -1,5 +1,8 @@
 """Ready-made queries over a folder of Parquet tables; each takes ``(spark, data_dir)``.
 
+Some also write files, such as a quarantine or a model. They take an ``output`` folder for those,
+and without one use scratch space that goes when the application ends.
+
 Where plain SQL can state a query's result, that statement stands beside it as a ``*_SQL``
 constant in DuckDB's dialect. The statements are deliberately naive, and the tests hold the Spark
 plans to them.

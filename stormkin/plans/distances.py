@@ -185,8 +185,9 @@ SELECT row_number() OVER (ORDER BY total / sizes, airport_a, airport_b)::INT AS
 FROM sums QUALIFY place <= 100"""
 
 
-def approx_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distance_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Euclidean distances estimated from one stored, fixed-size summary per airport."""
+    folder = output or scratch_folder(spark, "summaries")
     airports = read_table(spark, data_dir, "airport_list")
     summaries = series_summaries(archived_series(spark, data_dir), airports)
-    return summary_distances(write_table(summaries, scratch_folder(spark, "summaries")))
+    return summary_distances(write_table(summaries, folder))

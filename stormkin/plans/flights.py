@@ -35,9 +35,10 @@ WITH {flight_series_sql()}
 SELECT record_id, side, {HOUR_SQL}, hhmm, airport, delay FROM observations"""
 
 
-def ordered_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_series_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The flights' hourly series, exported as files in one total order and numbered in it."""
-    return export_ordered_series(flight_series(spark, data_dir), scratch_folder(spark, "series"))
+    folder = output or scratch_folder(spark, "series")
+    return export_ordered_series(flight_series(spark, data_dir), folder)
 
 
 ORDERED_SERIES_EXPORT_SQL = f"""

@@ -23,10 +23,11 @@ def series_principal_components(spark: SparkSession, data_dir: str) -> DataFrame
     return principal_components(archived_series(spark, data_dir), airports)
 
 
-def series_cluster_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_cluster_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Held-out predictions of the given clusters from the flights' series; the model is saved."""
+    folder = output or scratch_folder(spark, "model")
     predictions, model = cross_validate(flight_series(spark, data_dir), given_clusters(spark, data_dir))
-    model.save(scratch_folder(spark, "model"))
+    model.save(folder)
     return predictions
 
 

@@ -134,10 +134,11 @@ FROM costs
 QUALIFY row_number() OVER (PARTITION BY medoid ORDER BY cost, airport = medoid, airport DESC) = 1"""
 
 
-def kmedoids_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmedoids_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The round-by-round history of a clustering that is paused after one round and resumed."""
+    folder = output or scratch_folder(spark, "medoids")
     airports, medoids, matrix = _clustering_inputs(spark, data_dir)
-    space, folder = kmedoids.Space.of(airports, medoids, matrix), scratch_folder(spark, "medoids")
+    space = kmedoids.Space.of(airports, medoids, matrix)
     RoundLog(spark, folder, medoids).resume(space, max_rounds=1)
     reopened = RoundLog(spark, folder, medoids)
     reopened.resume(space)
@@ -149,9 +150,10 @@ SELECT round_no, seeds.medoid AS initial_medoid, members, history.medoid, moved
 FROM history JOIN seeds USING (seat) WHERE round_no > 0"""
 
 
-def cluster_member_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_member_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The final clusters' members, also written as a cluster file for classification."""
-    return write_cluster_lines(_final_clustering(spark, data_dir), scratch_folder(spark, "clusters"))
+    folder = output or scratch_folder(spark, "clusters")
+    return write_cluster_lines(_final_clustering(spark, data_dir), folder)
 
 
 CLUSTER_MEMBER_LISTS_SQL = f"""{ALL_ROUNDS_SQL}
@@ -160,12 +162,13 @@ SELECT medoid, list(airport ORDER BY airport) AS members, count(*) AS member_cou
 FROM final GROUP BY medoid"""
 
 
-def cluster_then_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_then_classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the known airports, then place the requested ones in those clusters by vote."""
+    folder = output or scratch_folder(spark, "classified")
     airports, medoids, matrix = _clustering_inputs(spark, data_dir)
     clustering = kmedoids.kmedoids(airports, medoids, matrix)
     requests = read_table(spark, data_dir, "airports_to_classify")
-    return classify_into(clustering, requests, matrix, scratch_folder(spark, "classified"))
+    return classify_into(clustering, requests, matrix, folder)
 
 
 CLUSTER_THEN_CLASSIFY_SQL = f"""{ALL_ROUNDS_SQL},
@@ -283,12 +286,13 @@ SELECT run::INT AS k, list(medoid ORDER BY seat) AS medoids, sum(cost) AS total_
 FROM sizes GROUP BY ALL"""
 
 
-def greedy_initial_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
+def greedy_initial_medoids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Eight starting medoids chosen from the matrix, also written as a medoid file."""
+    folder = output or scratch_folder(spark, "medoids")
     airports = read_table(spark, data_dir, "airports_to_cluster")
     picks = medoid_search.greedy_medoids(airports, supplied_matrix(spark, data_dir))
     codes = [pick["medoid"] for pick in sorted(picks.collect())]
-    write_medoids(spark, codes, scratch_folder(spark, "medoids"))
+    write_medoids(spark, codes, folder)
     return picks
 
 

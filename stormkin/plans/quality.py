@@ -21,9 +21,10 @@ from stormkin.scratch import scratch_folder
 from stormkin.sources.tables import read_table
 
 
-def load_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clean_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raw on-time lines loaded as a typed flights table; the rejected ones are quarantined."""
-    return load_flights(read_table(spark, data_dir, "flight_lines"), scratch_folder(spark, "load"))
+    folder = output or scratch_folder(spark, "load")
+    return load_flights(read_table(spark, data_dir, "flight_lines"), folder)
 
 
 LOAD_CLEAN_FLIGHTS_SQL = f"""
@@ -56,10 +57,11 @@ SELECT file_name, count(*) AS line_count,
 FROM classed GROUP BY file_name"""
 
 
-def stage_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_file_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The faulty lines of supplied series, terms and matrix files; the good ones are loaded."""
+    folder = output or scratch_folder(spark, "stages")
     lines = read_table(spark, data_dir, "stage_lines")
-    return load_stage_lines(lines, scratch_folder(spark, "stages")).drop("line_text")
+    return load_stage_lines(lines, folder).drop("line_text")
 
 
 STAGE_FILE_VALIDATION_SQL = f"""
@@ -80,9 +82,9 @@ judged AS (
 SELECT * FROM judged WHERE problem IS NOT NULL"""
 
 
-def merge_matrix_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_matrix_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored matrix after merging a user's matrix lines, with what became of each pair."""
-    folder = scratch_folder(spark, "matrix")
+    folder = output or scratch_folder(spark, "matrix")
     store_matrix(supplied_matrix(spark, data_dir), folder)
     lines = read_table(spark, data_dir, "stage_lines")
     return merge_matrix_lines(lines.where(F.col("stage_name") == "matrix"), folder)

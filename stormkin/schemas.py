@@ -39,8 +39,10 @@ TERMS = layout(**HOUR_TYPES, **PAIR_TYPES, sq_diff=DOUBLE)
 MATRIX = layout(**PAIR_TYPES, distance=DOUBLE)
 STAGE_LAYOUTS = {"series": SERIES, "terms": TERMS, "matrix": MATRIX}
 
+# Numbered rows may restate a key; the one with the greatest ``line_no`` counts.
+NUMBERED_SERIES = layout(line_no=LONG, **HOUR_TYPES, airport=TEXT, mean_delay=DOUBLE)
 NUMBERED_MATRIX = layout(line_no=LONG, **PAIR_TYPES, distance=DOUBLE)
-REQUESTS = layout(line_no=LONG, airport=TEXT)
+NUMBERED_AIRPORTS = layout(line_no=LONG, airport=TEXT)
 FLIGHT_RECORDS = layout(
     record_id=LONG,
     **dict.fromkeys(DATE, TEXT),
@@ -55,3 +57,19 @@ FLIGHT_RECORDS = layout(
     weather_delay=TEXT,
     received_at=CLOCK,
 )
+
+# The Parquet tables that the ready-made queries read.
+INPUT_TABLES = {
+    "flight_lines": layout(line_no=LONG, file_name=TEXT, line_text=TEXT),
+    "flights": FLIGHT_RECORDS,
+    "hourly_delays": NUMBERED_SERIES,
+    "airport_list": NUMBERED_AIRPORTS,
+    "delay_terms": TERMS,
+    "delay_distances": NUMBERED_MATRIX,
+    "stage_lines": layout(line_no=LONG, stage_name=TEXT, line_text=TEXT),
+    "airports_to_cluster": NUMBERED_AIRPORTS,
+    "initial_medoids": NUMBERED_AIRPORTS,
+    "cluster_lines": layout(line_no=LONG, line_text=TEXT),
+    "airports_to_classify": NUMBERED_AIRPORTS,
+    "airport_directory": layout(airport=TEXT, city_name=TEXT, state_code=TEXT),
+}

@@ -1,8 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Writing an intermediate result cuts its lineage in a way that survives the loss of executors.
-It also tells Spark the result's true size, so that Spark can decide whether to broadcast it. The
-library's only broadcast hint is the size-checked one in :func:`side_table`.
+Keeping an intermediate result there cuts its lineage in a way that survives the loss of executors.
+Large results become Parquet tables, which are compact and can be pruned when they are read again.
+Small ones are checkpointed, which is quicker to set up.
 """
 
 import tempfile
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import write_table
 
-BROADCAST_BYTES = 256 * 2**20
-
 _application_folders: dict[tuple[str, str], str] = {}
 _batch_folder: ContextVar[str | None] = ContextVar("batch_folder", default=None)
 
@@ -30,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="stormkin-")
+        folder = SharedPath(spark, tempfile.gettempdir()).temporary_child("stormkin").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -71,6 +69,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a small result, or within :func:`batch_scratch` make it a table that goes again."""
+    return materialize(df) if _batch_folder.get() else checkpointed(df)
+
+
 def measured(
     df: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -85,12 +88,3 @@ def counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialise ``df`` and count its rows in the same pass."""
     table, metrics = measured(df, rows=F.count("*"))
     return table, metrics["rows"]
-
-
-def side_table(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
-    """Ready the lesser side of a join, given a counted bound on its rows.
-
-    Within ``BROADCAST_BYTES`` it is broadcast, which spares the greater side its shuffle. Beyond
-    that it is materialised and joined by a shuffle.
-    """
-    return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else materialize(df)

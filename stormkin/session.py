@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Sketches and lists are kept per airport; past this many groups Spark sorts their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Iterations and stream batches repeat their plans, and should find them still compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates short iterations.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
 """The text files that pass between jobs: code lists, series, terms, matrices and reports.
 
-Where a key is stated twice, the line read last counts. Readers therefore add ``line_no``, a value
-that sorts in reading order: by file name, then by place in the file. It comes from the same scan
+Where a key is stated twice, the line read last counts. Readers therefore add ``line_no``, a number
+that rises in reading order: by file name, then by place in the file. It comes from the same scan
 as the data, so it stays right however Spark splits the files or retries a task.
 
 Writers refuse a folder that exists and leave a ``_SUCCESS`` marker when they finish.
@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructType
 
 from stormkin.functions.parsing import CSV_DIALECT, is_finite
 from stormkin.schemas import MATRIX, SERIES, TERMS
+from stormkin.sources.tables import literal_table
 
 STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST"}
 VERBATIM_CSV = {
@@ -28,13 +29,24 @@ VERBATIM_CSV = {
 # A report line: the code, eight hyphens, and the cluster's line in square brackets.
 REPORT_FORMAT = "%s--------[%s]"
 
-
-def _reading_order() -> Column:
-    return F.struct(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id().alias("row"),
-    ).alias("line_no")
+# The digits of a line_no: the file's number, the byte offset of its split, and the row in the task.
+# One number, unlike a struct of the three, lets Spark find each key's last line without sorting.
+_LINE_NO = "CAST(file_no * 1e26BD + CAST(split_start AS DECIMAL(16)) * 1e10BD + row_no AS DECIMAL(38))"
+
+
+def _in_reading_order(scan: DataFrame) -> DataFrame:
+    """Put ``line_no`` before the columns of a file scan."""
+    # The scan's metadata spells a path that has no host with a single slash.
+    paths = sorted({path.replace(":///", ":/", 1) for path in scan.inputFiles()})
+    files = literal_table(scan.sparkSession, "file_no INT, file_path STRING", enumerate(paths))
+    placed = scan.selectExpr(
+        "*",
+        "_metadata.file_path",
+        "_metadata.file_block_start AS split_start",
+        f"monotonically_increasing_id() % {2**33} AS row_no",
+    )
+    line_no = f"coalesce({_LINE_NO}, raise_error('cannot place the file ' || file_path)) AS line_no"
+    return placed.join(files, "file_path", "left").selectExpr(line_no, *scan.columns)
 
 
 def require_well_formed(records: DataFrame, layout: StructType) -> DataFrame:
@@ -51,36 +63,43 @@ def require_well_formed(records: DataFrame, layout: StructType) -> DataFrame:
     return checked.fillna("", codes)
 
 
-def _read_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    records = spark.read.options(**STRICT_CSV).csv(path, layout)
-    return require_well_formed(records.select(_reading_order(), *layout.names), layout)
+def _scan_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    return spark.read.options(**STRICT_CSV).csv(path, layout)
+
+
+def read_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Headerless CSV lines of ``layout``, in no order; a malformed one fails the job."""
+    return require_well_formed(_scan_records(spark, path, layout), layout)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:
-    """Lines ``year,month,day,hour,airport,mean``; a malformed one fails the job."""
-    return _read_records(spark, path, SERIES)
+    """Numbered lines ``year,month,day,hour,airport,mean``; a malformed one fails the job."""
+    return require_well_formed(_in_reading_order(_scan_records(spark, path, SERIES)), SERIES)
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
     """Lines ``year,month,day,hour,a,b,sq_diff``; a malformed one fails the job."""
-    return _read_records(spark, path, TERMS).drop("line_no")
+    return read_records(spark, path, TERMS)
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Lines ``a,b,distance``; a malformed one fails the job."""
-    return _read_records(spark, path, MATRIX)
+    """Numbered lines ``a,b,distance``; a malformed one fails the job."""
+    return require_well_formed(_in_reading_order(_scan_records(spark, path, MATRIX)), MATRIX)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Any text files, such as cluster files, as ``line_no``, ``file_name`` and ``line_text``."""
-    return spark.read.text(path).select(
-        _reading_order(), F.col("_metadata.file_name"), F.col("value").alias("line_text")
-    )
+    return _in_reading_order(spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text"))
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
-    """One untrimmed code per line; a blank line is the empty code."""
-    return read_lines(spark, path).select("line_no", F.col("line_text").alias("airport"))
+    """One untrimmed code per line, as ``airport``; a blank line is the empty code."""
+    return spark.read.text(path).withColumnRenamed("value", "airport")
+
+
+def read_medoids(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_airports` with ``line_no``, as the order of medoids decides ties."""
+    return read_lines(spark, path).selectExpr("line_no", "line_text AS airport")
 
 
 def _new_folder_writer(df: DataFrame) -> DataFrameWriter:

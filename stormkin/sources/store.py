@@ -22,6 +22,7 @@ from stormkin.session import parallelism
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import literal_table
 
+MAX_FOLDERS_PER_SHARD = 32
 _SHARD = "shard"
 
 
@@ -39,6 +40,17 @@ class Table:
     locality: str | None = None
 
 
+def _gathered_by_shard(rows: DataFrame) -> DataFrame:
+    """Bring each shard's rows together, so that it gets a few files and not one from every task.
+
+    Rebalancing also splits a hot shard over many tasks. It needs adaptive execution, which Spark
+    turns off in stateful streams; their tables are sharded by a hash, and so evenly.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", _SHARD)
+    return rows.repartition(_SHARD)
+
+
 class Store:
     """The latest committed state of a folder's tables, plus the changes made through this object.
 
@@ -92,8 +104,7 @@ class Store:
         folder = self._root / f"{table.name}/{write}"
         placed = rows.to(table.schema).withColumn(_SHARD, self._shard(table))
         if table.locality:
-            # Rebalancing makes few files per shard, yet splits a hot shard over many tasks.
-            placed = placed.hint("rebalance", _SHARD)
+            placed = _gathered_by_shard(placed)
         placed.write.partitionBy(_SHARD).parquet(folder.path)
         for name in folder.child_names():
             self._folders(table).setdefault(name.removeprefix(f"{_SHARD}="), []).append(write)
@@ -122,6 +133,12 @@ class Store:
 
         self.merge(table, rows, combine)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite the shards that many appends have scattered, so that reading them stays quick."""
+        folders = self._folders(table)
+        if scattered := [int(shard) for shard in folders if len(folders[shard]) > MAX_FOLDERS_PER_SHARD]:
+            self.replace(table, self.read(table, scattered), scattered)
+
     def commit(self, batch: int | None = None) -> None:
         """Publish all changes at once, optionally recording the number of the batch they are."""
         self._state["version"] += 1

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stormkin.schemas import INPUT_TABLES
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(INPUT_TABLES[name]) if name in INPUT_TABLES else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stormkin.operators.kmedoids import assign, with_diagonal, with_medoids
+from stormkin.operators.kmedoids import assign, with_medoids
 from stormkin.operators.matrix import canonical_pairs, either_end, touching
 from stormkin.operators.ranking import last_per_key
 from stormkin.operators.voting import RadiusVote
@@ -53,8 +53,7 @@ def track_nearest_medoids(
     """
 
     def reassign(store: Store, affected: DataFrame) -> None:
-        stored = store.read(MEDOID_DISTANCES).drop("line_no")
-        assignment = assign(with_diagonal(stored, affected), [medoids])
+        assignment = assign(affected, store.read(MEDOID_DISTANCES), [medoids])
         store.upsert(NEAREST_MEDOIDS, assignment, ["airport"])
 
     def apply(store: Store, rows: DataFrame) -> None:

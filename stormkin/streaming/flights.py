@@ -56,6 +56,7 @@ def _add_unseen_flights(store: Store, flights: DataFrame) -> None:
     if store.holds(SEEN_RECORDS):
         unseen = materialize(unseen)
     store.append(SEEN_RECORDS, unseen)
+    store.compact(SEEN_RECORDS)
     store.merge(HOURLY_TOTALS, hourly_totals(placed_ends(unseen)), add_totals)
 
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from stormkin import scratch
+from stormkin import side_tables
 from stormkin.kernels import measures
 from stormkin.operators import kmedoids, monthly
 from stormkin.operators.graphs import connected_components, spanning_forest
@@ -105,7 +105,7 @@ def test_average_linkage_in_small_parts(table, density, levels):
 
 
 def test_kmedoids_without_any_broadcast(spark, table, monkeypatch):
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(side_tables, "BROADCAST_BYTES", 0)
     graph = by_hand.random_graph(seed=6, size=30, density=0.95, levels=8)
     airports, starts = by_hand.codes_of(graph), ["a", "", "Å"]
     with configured(spark, NO_BROADCASTS):

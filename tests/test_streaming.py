@@ -8,7 +8,7 @@ import pytest
 from stormkin.incremental.matrix import refreshed_matrix
 from stormkin.incremental.series import stored_means
 from stormkin.operators.voting import RadiusVote
-from stormkin.schemas import FLIGHT_RECORDS, MATRIX, NUMBERED_MATRIX, REQUESTS
+from stormkin.schemas import FLIGHT_RECORDS, MATRIX, NUMBERED_AIRPORTS, NUMBERED_MATRIX
 from stormkin.sources.store import Store
 from stormkin.streaming import clusters, episodes, flights, matrix
 from stormkin.streaming.plumbing import watch_flight_files, watch_records, watch_term_files
@@ -123,7 +123,7 @@ def test_each_request_is_answered_once_across_restarts(spark, table, deliver, fo
     lines = table("cluster_no BIGINT, cluster_line STRING", [(1, "E,F"), (2, "A,B")])
     vote = RadiusVote.count(lines, table(MATRIX, LINE_MATRIX), radius=3)
     for requests in ([(1, "D"), (2, "Z")], [], [(3, "D")]):
-        clusters.answer_requests(deliver(requests, REQUESTS), vote, folder).awaitTermination()
+        clusters.answer_requests(deliver(requests, NUMBERED_AIRPORTS), vote, folder).awaitTermination()
     assert_rows(clusters.stored_answers(spark, folder), [(1, "D", 1, 2), (2, "Z", 2, 0), (3, "D", 1, 2)])
 
 
