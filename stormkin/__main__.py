@@ -4,7 +4,9 @@ import argparse
 from collections.abc import Sequence
 
 from stormkin.jobs.numbered import JOBS, check_arguments, run_job, side_file_names
-from stormkin.session import build_session
+from stormkin.operators.clustering.kmedoids import MAX_ROUNDS
+from stormkin.schemas import DEFAULT_RADIUS
+from stormkin.session import build_session, show_progress
 
 
 def _job_help() -> str:
@@ -27,13 +29,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="folder to write")
     parser.add_argument("job", help="job number or name")
     parser.add_argument("side_files", nargs="*", help="further files or folders that the job reads")
+    parser.add_argument("--radius", type=float, help=f"job 4: neighbour radius (default {DEFAULT_RADIUS:g})")
+    parser.add_argument("--max-rounds", type=int, help=f"job 5: most iterations (default {MAX_ROUNDS})")
     arguments = parser.parse_args(argv)
+    options = {"radius": arguments.radius, "max_rounds": arguments.max_rounds}
+    options = {name: value for name, value in options.items() if value is not None}
     try:
-        check_arguments(arguments.job, arguments.side_files)
+        check_arguments(arguments.job, arguments.side_files, options)
     except ValueError as error:
         parser.error(str(error))
+    show_progress()
     spark = build_session(f"stormkin job {arguments.job}")
-    run_job(spark, arguments.input, arguments.output, arguments.job, *arguments.side_files)
+    run_job(spark, arguments.input, arguments.output, arguments.job, *arguments.side_files, **options)
 
 
 if __name__ == "__main__":

@@ -7,17 +7,18 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormkin.operators.clusters import clusters_from_assignment, distinct_clusters
-from stormkin.operators.distances import series_to_matrix
-from stormkin.operators.kmedoids import (
+from stormkin.operators.clustering.kmedoids import (
     MAX_ROUNDS,
     Clustering,
     Run,
     Space,
+    assign_medoids,
     converge,
     kmedoids,
     ordered_medoids,
 )
+from stormkin.operators.clusters import clusters_from_assignment, distinct_clusters
+from stormkin.operators.distances import series_to_matrix
 from stormkin.operators.matrix import canonical_pairs, latest_distances
 from stormkin.operators.series import airports_and_totals, means_of
 from stormkin.operators.voting import radius_classify
@@ -94,24 +95,31 @@ class RoundLog:
 
 
 def cluster_airports(
-    spark: SparkSession, matrix: str, output: str, medoids: str, airports: str
+    spark: SparkSession, matrix: str, output: str, medoids: str, airports: str, max_rounds: int = MAX_ROUNDS
 ) -> Clustering:
     """Matrix files, ordered initial medoids and an airport list to a folder of medoids per round."""
     SharedPath(spark, output).claim(f"{matrix} {airports}")
     starts = ordered_medoids(read_medoids(spark, medoids))
     distances = latest_distances(read_matrix(spark, matrix))
     space = Space.of(read_airports(spark, airports), starts, distances)
-    return Clustering.of(space, RoundLog(spark, output, starts).resume(space))
+    return Clustering.of(space, RoundLog(spark, output, starts).resume(space, max_rounds))
 
 
-def write_cluster_lines(clustering: Clustering, output: str) -> DataFrame:
-    """Write a clustering as the cluster file that classification reads, and return its clusters."""
-    SharedPath(clustering.assignment.sparkSession, output).require_unused()
-    clusters = clusters_from_assignment(clustering.assignment)
+def write_cluster_lines(assignment: DataFrame, output: str) -> DataFrame:
+    """Write an assignment as the cluster file that classification reads, and return its clusters."""
+    SharedPath(assignment.sparkSession, output).require_unused()
+    clusters = clusters_from_assignment(assignment)
     write_lines(clusters, "cluster_line", output)
     return clusters
 
 
+def list_members(spark: SparkSession, matrix: str, output: str, medoids: str, airports: str) -> None:
+    """Matrix files, final medoids and an airport list to the cluster lines that job 4 reads."""
+    lineup, distances = ordered_medoids(read_medoids(spark, medoids)), read_matrix(spark, matrix)
+    assignment = assign_medoids(read_airports(spark, airports), lineup, latest_distances(distances))
+    write_cluster_lines(assignment, output)
+
+
 def classify_airports(
     spark: SparkSession,
     clusters: str,
@@ -136,7 +144,7 @@ def classify_into(
     clustering: Clustering, requests: DataFrame, matrix: DataFrame, output: str
 ) -> DataFrame:
     """Place requested airports in computed clusters; writes ``clusters`` and ``report``."""
-    clusters = write_cluster_lines(clustering, f"{output}/clusters")
+    clusters = write_cluster_lines(clustering.assignment, f"{output}/clusters")
     classified = radius_classify(requests, clusters.select("medoid", "cluster_line"), matrix)
     write_report(classified, f"{output}/report")
     return classified.select("airport", "medoid", "neighbors")
@@ -150,5 +158,5 @@ def cluster_flights(spark: SparkSession, flights: str, output: str, medoids: str
     clustering = kmedoids(airports, starts, series_to_matrix(means_of(totals), airports))
     write_records(canonical_pairs(clustering.space.pairs), MATRIX, f"{output}/matrix")
     write_medoids(spark, clustering.run.medoids, f"{output}/medoids")
-    write_cluster_lines(clustering, f"{output}/clusters")
+    write_cluster_lines(clustering.assignment, f"{output}/clusters")
     return clustering

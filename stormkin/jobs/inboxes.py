@@ -6,8 +6,8 @@ running instead, start it from :mod:`stormkin.streaming` with a polling interval
 
 from pyspark.sql import SparkSession
 
+from stormkin.operators.clustering.kmedoids import ordered_medoids
 from stormkin.operators.clusters import distinct_clusters
-from stormkin.operators.kmedoids import ordered_medoids
 from stormkin.operators.matrix import latest_distances
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.voting import RadiusVote

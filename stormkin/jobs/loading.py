@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.operators.audits import check_stage_lines, stage_records
-from stormkin.operators.flights import (
-    TYPED_FIELDS,
-    default_delay,
-    first_bad_field,
-    is_header,
-    typed_flights,
-)
+from stormkin.operators.flights import TYPED_FIELDS, default_delay, first_bad_field, is_header, typed_flights
 from stormkin.schemas import STAGE_LAYOUTS
 from stormkin.scratch import materialize
 from stormkin.sources.flight_files import split_flight_lines

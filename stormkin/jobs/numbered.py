@@ -1,7 +1,8 @@
 """One entry point for all folder-to-folder jobs, chosen by number or name."""
 
 import inspect
-from collections.abc import Callable, Iterator
+import logging
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from stormkin.incremental.series import load_delivery
 from stormkin.jobs import clustering, inboxes, stages
 from stormkin.sources.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -32,7 +35,9 @@ def chain_stages(spark: SparkSession, flights: str, output: str) -> Iterator[Sta
     def finish(job_no: int, name: str, source: str, *side_files: str) -> Stage:
         folder = (root / name).latest_attempt()
         reused = folder.is_finished()
-        if not reused:
+        if reused:
+            log.info("job %d is already finished in %s", job_no, folder.path)
+        else:
             run_job(spark, source, folder.path, job_no, *side_files)
         return Stage(job_no, name, folder.path, reused)
 
@@ -57,6 +62,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "7": run_chain,
     "matrix": stages.write_matrix_from_flights,
     "clusters": clustering.cluster_flights,
+    "members": clustering.list_members,
     "load": load_delivery,
     "update-airports": inboxes.update_airports,
     "update-series": inboxes.update_series,
@@ -75,15 +81,21 @@ def side_file_names(job: str) -> list[str]:
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
-def check_arguments(job: str, side_files: tuple[str, ...] | list[str]) -> None:
-    """Reject an unknown job or the wrong number of side files."""
+def check_arguments(job: str, side_files: Collection[str], options: Collection[str] = ()) -> None:
+    """Reject an unknown job, the wrong number of side files, or an option that the job lacks."""
     if job not in JOBS:
         raise ValueError(f"unknown job {job}; choose from {', '.join(JOBS)}")
     if len(side_files) != len(expected := side_file_names(job)):
         raise ValueError(f"job {job} takes these side files: {', '.join(expected) or 'none'}")
+    for option in options:
+        if option not in inspect.signature(JOBS[job]).parameters:
+            raise ValueError(f"job {job} has no option {option}")
 
 
-def run_job(spark: SparkSession, source: str, output: str, job: int | str, *side_files: str) -> object:
+def run_job(
+    spark: SparkSession, source: str, output: str, job: int | str, *side_files: str, **options: float
+) -> object:
     """Run a job from ``source`` to ``output`` and return its result. A failure is raised."""
-    check_arguments(str(job), side_files)
-    return JOBS[str(job)](spark, source, output, *side_files)
+    check_arguments(str(job), side_files, options)
+    log.info("job %s reads %s and writes %s", job, source, output)
+    return JOBS[str(job)](spark, source, output, *side_files, **options)

@@ -9,13 +9,7 @@ from stormkin.operators.series import hourly_mean, latest_series, series_order
 from stormkin.schemas import MATRIX, SERIES, TERMS
 from stormkin.sources.flight_files import read_flights
 from stormkin.sources.paths import SharedPath
-from stormkin.sources.stage_files import (
-    read_airports,
-    read_series,
-    read_terms,
-    write_lines,
-    write_records,
-)
+from stormkin.sources.stage_files import read_airports, read_series, read_terms, write_lines, write_records
 
 
 def write_airport_list(spark: SparkSession, flights: str, output: str) -> None:

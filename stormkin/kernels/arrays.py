@@ -1,10 +1,27 @@
-"""Conversions between Arrow columns and NumPy arrays."""
+"""Conversions between Arrow batches, Arrow columns and NumPy arrays."""
+
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], shrink: Callable[[pa.Table], pa.Table], rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Apply ``shrink`` to about ``rows`` rows at a time; fewer rows form a single chunk."""
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from shrink(pa.Table.from_batches(chunk)).to_batches()
+            chunk, size = [], 0
+    if size:
+        yield from shrink(pa.Table.from_batches(chunk)).to_batches()
+
+
 def sorted_distinct(*columns: pa.ChunkedArray) -> pa.Array:
     """The distinct non-null values of the columns, in Spark's order."""
     chunks = [chunk for column in columns for chunk in column.chunks]

@@ -1,28 +1,11 @@
 """Shrink a bounded chunk of edges, from ``node_a`` to ``node_b``, without disconnecting it."""
 
-from collections.abc import Callable, Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 
 from stormkin.kernels.arrays import positions, sorted_distinct
 
 
-def in_chunks(
-    batches: Iterable[pa.RecordBatch], shrink: Callable[[pa.Table], pa.Table], rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Apply ``shrink`` to about ``rows`` rows at a time; fewer rows form a single chunk."""
-    chunk, size = [], 0
-    for batch in batches:
-        chunk.append(batch)
-        size += batch.num_rows
-        if size >= rows:
-            yield from shrink(pa.Table.from_batches(chunk)).to_batches()
-            chunk, size = [], 0
-    if size:
-        yield from shrink(pa.Table.from_batches(chunk)).to_batches()
-
-
 def _boruvka(edges: pa.Table, nodes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The spanning forest that prefers earlier edges, as a mask, and each node's tree."""
     first, second = positions(edges["node_a"], nodes), positions(edges["node_b"], nodes)

@@ -105,18 +105,22 @@ def value_count(left: Slab, right: Slab) -> np.ndarray:
 
 
 def left_sum(left: Slab, _right: Slab) -> np.ndarray:
+    """Sum of the left series' values."""
     return left.values.sum(axis=0)[:, None]
 
 
 def right_sum(_left: Slab, right: Slab) -> np.ndarray:
+    """Sum of the right series' values."""
     return right.values.sum(axis=0)[None, :]
 
 
 def left_squares(left: Slab, _right: Slab) -> np.ndarray:
+    """Sum of the left series' squared values."""
     return np.square(left.values).sum(axis=0)[:, None]
 
 
 def right_squares(_left: Slab, right: Slab) -> np.ndarray:
+    """Sum of the right series' squared values."""
     return np.square(right.values).sum(axis=0)[None, :]
 
 

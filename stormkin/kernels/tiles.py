@@ -10,6 +10,18 @@ from stormkin.kernels.arrays import positions, sorted_distinct
 from stormkin.kernels.measures import Measure, Slab
 
 SLAB_HOURS = 2048
+POINT = ("entity", "hour", "value")
+
+
+def pack(points: pa.Table) -> pa.Table:
+    """*Packs*: the points' three columns as lists, one row for each value of their other columns."""
+    keys = [name for name in points.column_names if name not in POINT]
+    lists = points.group_by(keys, use_threads=False).aggregate([(name, "list") for name in POINT])
+    return pa.table({name: lists[name] for name in keys} | {name: lists[f"{name}_list"] for name in POINT})
+
+
+def _unpack(packs: pa.Table) -> pa.Table:
+    return pa.table({name: pc.list_flatten(packs[name]) for name in POINT})
 
 
 def _slabs(points: pa.Table, entities: pa.Array, hours: pa.Array) -> Iterator[Slab]:
@@ -38,19 +50,19 @@ def _least_in_rows(scores: np.ndarray, count: int) -> np.ndarray:
 
 
 def compare_tile(
-    points: pa.Table, measures: Mapping[str, Measure], scope: Sequence[str], nearest: int | None
+    packs: pa.Table, measures: Mapping[str, Measure], scope: Sequence[str], nearest: int | None
 ) -> pa.Table:
     """One row per pair of the tile in which at least one entity has a value.
 
-    A point's ``side`` is -1 in the left block, 1 in the right one, and 0 where a block meets
+    A pack's ``side`` is -1 in the left block, 1 in the right one, and 0 where a block meets
     itself. With ``nearest``, only the pairs that are among that many least of the first measure,
     for either of their entities, leave the task.
     """
-    left = points.filter(pc.less_equal(points["side"], 0))
-    right = points.filter(pc.greater_equal(points["side"], 0))
+    left = _unpack(packs.filter(pc.less_equal(packs["side"], 0)))
+    right = _unpack(packs.filter(pc.greater_equal(packs["side"], 0)))
     lefts, rights = sorted_distinct(left["entity"]), sorted_distinct(right["entity"])
-    hours = sorted_distinct(points["hour"])
-    meets_itself = points["side"][0].as_py() == 0
+    hours = sorted_distinct(left["hour"], right["hour"])
+    meets_itself = packs["side"][0].as_py() == 0
 
     keep = np.zeros((len(lefts), len(rights)), dtype=bool)
     totals = {name: np.zeros(keep.shape) for name in measures}
@@ -67,7 +79,7 @@ def compare_tile(
     rows, columns = np.nonzero(np.triu(keep | keep.T) if meets_itself else keep)
     return pa.table(
         {
-            **{name: pa.repeat(points[name][0], len(rows)) for name in scope},
+            **{name: pa.repeat(packs[name][0], len(rows)) for name in scope},
             "entity_a": lefts.take(rows),
             "entity_b": rights.take(columns),
             **{name: total[rows, columns] for name, total in totals.items()},

@@ -5,6 +5,7 @@ without a shuffle (Lattanzi et al., 2011). Shuffling steps then shrink the graph
 solved, or until it is counted to be small enough for one task to finish.
 """
 
+import logging
 import math
 from collections.abc import Callable
 from functools import reduce
@@ -13,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.kernels.graphs import in_chunks, lightest_forest, stars
+from stormkin.kernels.arrays import in_chunks
+from stormkin.kernels.graphs import lightest_forest, stars
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import hash_lane, triangle_cell
 from stormkin.schemas import PAIR
 from stormkin.scratch import counted, materialize, measured
 
+log = logging.getLogger(__name__)
+
 EDGES_PER_TASK = 500_000
 ENDS = ("node_a", "node_b")
 EDGE_ORDER = ("distance", *PAIR)
@@ -49,6 +53,7 @@ def connected_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK) ->
     fingerprint = {"edges": F.count("*"), "checksum": F.bit_xor(F.xxhash64(*ENDS))}
     edges, state = measured(_thin(edges.toDF(*ENDS), stars, task_edges), **fingerprint)
     while state["edges"] > task_edges:
+        log.info("connected components: %d edges are left", state["edges"])
         previous = state
         edges, state = measured(_star_step(edges), **fingerprint)
         if state == previous:
@@ -83,6 +88,7 @@ def spanning_forest(matrix: DataFrame, task_edges: int = EDGES_PER_TASK) -> Data
         edges, count = counted(_thin(edges, lightest_forest, task_edges))
         if count > task_edges:
             edges, count = counted(_thin_by_tile(edges, count, task_edges))
+        log.info("spanning forest: %d edges are left", count)
         if count <= task_edges:
             found.append(_thin(edges.coalesce(1), lightest_forest, task_edges))
             return reduce(DataFrame.unionByName, found).select(*PAIR, "distance")

@@ -10,14 +10,15 @@ up the members of a cluster or groups the matrix by cluster, so one huge cluster
 than many small ones.
 """
 
-import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from stormkin.functions.constants import constant
 from stormkin.functions.numbers import MILLION, millionths
 from stormkin.operators.matrix import among, either_end, in_tiles, mirrored, touching
 from stormkin.operators.ranking import last_per_key
@@ -25,6 +26,8 @@ from stormkin.scratch import checkpointed, materialize, measured
 from stormkin.side_tables import SideTable
 from stormkin.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 MAX_ROUNDS = 20
 MAX_MEDOIDS = 10_000
 CLUSTER = ("run", "position")
@@ -79,6 +82,18 @@ class Run:
     converged: bool = False
     members: list[int] = field(default_factory=list)
 
+    def is_over(self, max_rounds: int) -> bool:
+        return self.converged or self.rounds >= max_rounds or not self.medoids
+
+    def after(self, elections: Sequence[Row]) -> "Run":
+        """The run one round later, given that round's elections in cluster order."""
+        return Run(
+            medoids=[election["new_medoid"] for election in elections],
+            rounds=self.rounds + 1,
+            converged=not any(election["moved"] for election in elections),
+            members=[election["members"] for election in elections],
+        )
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -112,6 +127,11 @@ def ordered_medoids(seeds: DataFrame) -> list[str]:
     return [row["airport"] for row in rows]
 
 
+def smallest_code_last(medoids: Iterable[str]) -> list[str]:
+    """Order a lineup so that its ties, which go to the last medoid, go to the smallest code."""
+    return sorted(medoids, reverse=True)
+
+
 def with_medoids(airports: DataFrame, medoids: Sequence[str]) -> DataFrame:
     """The distinct airports to cluster: those listed and the initial medoids."""
     starts = literal_table(airports.sparkSession, "airport STRING", zip(medoids))
@@ -128,7 +148,7 @@ def with_diagonal(matrix: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _literal(lineups: Lineups) -> Column:
-    return F.from_json(F.lit(json.dumps(lineups)), "ARRAY<ARRAY<STRING>>")
+    return constant(lineups, "ARRAY<ARRAY<STRING>>")
 
 
 def medoid_options(airports: DataFrame, matrix: DataFrame, lineups: Lineups) -> DataFrame:
@@ -165,6 +185,32 @@ def assign_medoids(airports: DataFrame, medoids: Sequence[str], matrix: DataFram
     return assign(with_medoids(airports, medoids), matrix, [medoids])
 
 
+def run_outcomes(assignment: DataFrame) -> list[Row]:
+    """Each ``run`` with its ``cost`` and the size of its ``largest`` cluster, in run order.
+
+    The cost is the sum of all airports' distances to their medoid. It is summed as a decimal, so
+    that runs ending in the same medoids tie exactly.
+    """
+    clusters = assignment.groupBy(*CLUSTER).agg(
+        F.count("*").alias("size"), F.sum(F.col("distance").cast("decimal(38, 12)")).alias("cost")
+    )
+    runs = clusters.groupBy("run").agg(
+        F.sum("cost").cast("double").alias("cost"), F.max("size").alias("largest")
+    )
+    return sorted(runs.collect())
+
+
+def cheapest_run(outcomes: Sequence[Row]) -> int:
+    """The first run of least cost, or 0 if there are no runs."""
+    return min(outcomes, key=lambda outcome: outcome["cost"])["run"] if outcomes else 0
+
+
+def cheapest_airports(views: DataFrame, cost: Column, count: int) -> list[Row]:
+    """The ``count`` airports of a mirrored matrix with the least sum of ``cost``, and that sum."""
+    costs = views.groupBy("airport").agg(F.sum(cost).alias("cost"))
+    return costs.orderBy("cost", "airport").limit(count).collect()
+
+
 def pairs_within_clusters(assignment: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose ends are in one cluster, with that cluster's ``run`` and ``position``."""
     members = assignment.select(*CLUSTER, "airport")
@@ -258,18 +304,14 @@ def converge(
     ``on_round`` is told of each run's state after each of its rounds.
     """
     runs = list(runs)
-    while any(lineups := [[] if r.converged or r.rounds >= max_rounds else r.medoids for r in runs]):
-        assignment = space.assign(lineups).select(*CLUSTER, "airport")
-        members = space.side_table(assignment, runs=sum(map(bool, lineups)))
-        elected = sorted(elect_medoids(members, space.pairs, lineups).collect())
-        for number, rows in groupby(elected, lambda row: row["run"]):
-            clusters = list(rows)
-            runs[number] = Run(
-                medoids=[cluster["new_medoid"] for cluster in clusters],
-                rounds=runs[number].rounds + 1,
-                converged=not any(cluster["moved"] for cluster in clusters),
-                members=[cluster["members"] for cluster in clusters],
-            )
+    while live := [number for number, run in enumerate(runs) if not run.is_over(max_rounds)]:
+        lineups = [[] if run.is_over(max_rounds) else run.medoids for run in runs]
+        members = space.side_table(space.assign(lineups).select(*CLUSTER, "airport"), len(live))
+        elections = sorted(elect_medoids(members, space.pairs, lineups).collect())
+        log.info("k-medoids: %d of %d medoids moved", sum(row["moved"] for row in elections), len(elections))
+        by_run = {number: list(rows) for number, rows in groupby(elections, lambda row: row["run"])}
+        for number in live:
+            runs[number] = runs[number].after(by_run[number])
             if on_round:
                 on_round(runs[number])
     return runs

@@ -1,59 +1,24 @@
-"""Clusterings that need neither medoids nor a number of clusters. An absent pair is no link."""
+"""Hierarchical clustering by single and by average linkage. An absent pair is no link."""
 
 import itertools
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import MILLION, millionths
 from stormkin.kernels.linkage import merge_part
-from stormkin.operators.graphs import EDGE_ORDER, connected_components, spanning_forest
-from stormkin.operators.matrix import (
-    among,
-    canonical_pairs,
-    close_links,
-    describe_ends,
-    matrix_airports,
-    mirrored,
-)
+from stormkin.operators.clustering.graphs import EDGE_ORDER, spanning_forest
+from stormkin.operators.matrix import canonical_pairs, describe_ends, matrix_airports, mirrored
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.spread import hash_lane
 from stormkin.schemas import DEFAULT_RADIUS, PAIR
-from stormkin.scratch import materialize, measured
+from stormkin.scratch import checkpointed, materialize, measured
 from stormkin.side_tables import SideTable, side_table
 
-GROUPS_PER_PART = 1024
-
-
-def density_clusters(
-    matrix: DataFrame, radius: float = DEFAULT_RADIUS, min_neighbors: int = 3
-) -> DataFrame:
-    """DBSCAN (Ester et al., 1996): each airport's ``neighbors``, ``kind`` and ``cluster_label``.
+log = logging.getLogger(__name__)
 
-    Airports with ``min_neighbors`` are *core*. Chains of neighbouring core airports form a
-    cluster, labelled by its smallest core code. A *border* airport takes the label of its nearest
-    core neighbour, and the rest are *noise*.
-    """
-    links = materialize(close_links(matrix, radius))
-    degrees = SideTable.of(links.groupBy("airport").agg(F.count("neighbor").alias("neighbors")))
-    is_core = F.col("neighbors") >= min_neighbors
-    close = links.where("airport < neighbor").selectExpr("airport AS airport_a", "neighbor AS airport_b")
-    chains = connected_components(among(close, degrees.for_join().where(is_core)))
-    cores = SideTable.of(
-        degrees.rows.where(is_core)
-        .join(chains.withColumnRenamed("node", "airport"), "airport", "left")
-        .select("airport", F.coalesce("label", "airport").alias("cluster_label"))
-    )
-    borders = (
-        links.join(degrees.for_join().where(~is_core), "airport", "left_semi")
-        .join(cores.for_join().withColumnRenamed("airport", "neighbor"), "neighbor")
-        .groupBy("airport")
-        .agg(F.min_by("cluster_label", F.struct("distance", "neighbor")).alias("cluster_label"))
-    )
-    is_labelled = F.col("cluster_label").isNotNull()
-    kind = F.when(is_core, "core").when(is_labelled, "border").otherwise("noise")
-    labelled = degrees.rows.join(cores.rows.unionByName(borders), "airport", "left")
-    return labelled.select("airport", "neighbors", kind.alias("kind"), "cluster_label")
+GROUPS_PER_PART = 1024
 
 
 def single_linkage_tree(matrix: DataFrame) -> DataFrame:
@@ -82,8 +47,12 @@ def average_linkage(
         links = links.withColumn("gap", F.col("total") / F.col("pairs"))
         close = links.where(F.col("gap") <= limit)
         mergeable, state = measured(
-            _nearest_groups(close), groups=F.count("*"), lead=F.min(F.struct("rival_gap", "airport"))
+            _nearest_groups(close),
+            checkpointed,
+            groups=F.count("*"),
+            lead=F.min(F.struct("rival_gap", "airport")),
         )
+        log.info("average linkage: %d groups can still merge", state["groups"])
         if not state["groups"]:
             break
         lead = tuple(state["lead"])
@@ -93,10 +62,7 @@ def average_linkage(
         else:
             parts = _neighbourhoods(mergeable, links, lead, part_size, attempt)
         merges = _merge_parts(SideTable.of(parts), links, limit, lead)
-        renamed = membership.join(merges.toDF("cluster_label", "label"), "cluster_label", "left")
-        membership = materialize(
-            renamed.select("airport", F.coalesce("label", "cluster_label").alias("cluster_label"))
-        )
+        membership = _relabelled(membership, merges)
         if fits_one_part:
             break
         links = _merged_links(links, merges)
@@ -104,7 +70,14 @@ def average_linkage(
     return membership.join(sizes, "cluster_label").select("airport", "cluster_label", "members")
 
 
+def _relabelled(membership: DataFrame, merges: DataFrame) -> DataFrame:
+    """Each airport's ``cluster_label`` after the merges."""
+    moves = membership.join(merges.withColumnRenamed("airport", "cluster_label"), "cluster_label", "left")
+    return checkpointed(moves.select("airport", F.coalesce("label", "cluster_label").alias("cluster_label")))
+
+
 def _nearest_groups(links: DataFrame) -> DataFrame:
+    """Each group, named by its label as ``airport``, with its nearest ``rival`` and the gap to it."""
     return mirrored(links).groupBy("airport").agg(
         F.min("gap").alias("rival_gap"), F.min_by("neighbor", F.struct("gap", "neighbor")).alias("rival")
     )
@@ -157,6 +130,8 @@ def _merge_parts(parts: SideTable, links: DataFrame, limit: float, lead: tuple[f
 
 def _merged_links(links: DataFrame, merges: DataFrame) -> DataFrame:
     """Pool the links of merged groups. Groups that can never merge again lose theirs."""
-    relabelled = describe_ends(links, merges).select("label_a", "label_b", "total", "pairs")
-    pooled = canonical_pairs(relabelled.toDF(*PAIR, "total", "pairs")).groupBy(*PAIR)
+    relabelled = describe_ends(links, merges).selectExpr(
+        "label_a AS airport_a", "label_b AS airport_b", "total", "pairs"
+    )
+    pooled = canonical_pairs(relabelled).groupBy(*PAIR)
     return materialize(pooled.agg(F.sum("total").alias("total"), F.sum("pairs").alias("pairs")))

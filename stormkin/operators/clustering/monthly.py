@@ -6,22 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormkin.functions.constants import constant
+from stormkin.operators.clustering.kmedoids import MAX_MEDOIDS, Run, Space, converge, with_diagonal
 from stormkin.operators.distances import scoped_matrices
-from stormkin.operators.kmedoids import MAX_MEDOIDS, Run, Space, converge, with_diagonal
 from stormkin.operators.ranking import number_rows
 from stormkin.schemas import MONTH
-from stormkin.scratch import counted, materialize
+from stormkin.scratch import materialize
 from stormkin.side_tables import SideTable
 
 
-def _cluster_wave(series: DataFrame, months: DataFrame, count: int, medoids: list[str]) -> DataFrame:
-    """The final assignment of ``count`` months, each of which is a ``run``."""
-    series = series.join(months, list(MONTH))
-    starts = months.select("run", F.explode(F.lit(medoids).cast("array<string>")))
-    airports = SideTable.of(series.select("run", "airport").union(starts).distinct())
+def _cluster_wave(series: DataFrame, months: SideTable, medoids: list[str]) -> DataFrame:
+    """The final assignment of some months, each of which is a ``run``."""
+    series = series.join(months.for_join(), list(MONTH))
+    starts = months.rows.select("run", F.explode(constant(medoids, "ARRAY<STRING>")).alias("airport"))
+    airports = SideTable.of(series.select("run", "airport").unionByName(starts).distinct())
     space = Space(airports, materialize(with_diagonal(scoped_matrices(series, ["run"]), airports.rows)))
-    runs = converge(space, [Run(medoids)] * count)
-    return space.assign([run.medoids for run in runs]).join(months, "run")
+    runs = converge(space, [Run(medoids)] * months.count)
+    return space.assign([run.medoids for run in runs]).join(months.for_join(), "run")
 
 
 def monthly_clusters(series: DataFrame, medoids: Sequence[str]) -> DataFrame:
@@ -32,19 +33,19 @@ def monthly_clusters(series: DataFrame, medoids: Sequence[str]) -> DataFrame:
     of its previous month with flights, and is null in its first.
     """
     series, medoids = materialize(series), list(medoids)
-    months, count = counted(number_rows(series.select(*MONTH).distinct(), MONTH, "number"))
+    months = number_rows(series.select(*MONTH).distinct(), MONTH, "number")
     wave_size = MAX_MEDOIDS // max(len(medoids), 1)
     waves = []
-    for done in range(0, max(count, 1), wave_size):
-        wave = months.withColumn("run", (F.col("number") - done - 1).cast("int"))
-        wave = wave.where(F.col("run").between(0, wave_size - 1))
-        waves.append(_cluster_wave(series, wave, min(wave_size, count - done), medoids))
+    for done in range(0, max(months.count(), 1), wave_size):
+        runs = months.withColumn("run", (F.col("number") - done - 1).cast("int"))
+        wave = SideTable.of(runs.where(F.col("run").between(0, wave_size - 1)))
+        waves.append(_cluster_wave(series, wave, medoids))
 
     previous = F.lag("position").over(Window.partitionBy("airport").orderBy("number"))
     return reduce(DataFrame.union, waves).select(
         *MONTH,
         "airport",
         "medoid",
-        F.get(F.lit(medoids).cast("array<string>"), "position").alias("initial_medoid"),
+        F.get(constant(medoids, "ARRAY<STRING>"), "position").alias("initial_medoid"),
         (F.col("position") != previous).alias("switched"),
     )

@@ -5,10 +5,15 @@ the negative eigenvalues of a non-Euclidean matrix win. Here the vectors stay a
 per airport. Each step multiplies a block of them by the matrix (a join and a sum), and only their
 inner products, a matrix of fixed size, are collected to choose the next block. This is the block
 Davidson method with thick restarts.
+
+An airport's ``row`` holds its parts of the basis vectors, the vector of ones first, followed by its
+parts of their *images* under the matrix. A *recipe* is a column of weights over a row, and so stands
+for a whole vector: its length follows from the rows' inner products, the ``gram`` matrix, and its
+image is the same weights applied to the row's second half.
 """
 
+import logging
 import math
-import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +25,8 @@ from stormkin.kernels.vectors import combinations, inner_products
 from stormkin.scratch import checkpointed
 from stormkin.side_tables import SideTable
 
+log = logging.getLogger(__name__)
+
 BLOCK_WIDTH = 32
 MAX_STEPS = 60
 _BLOCKS_KEPT = 3
@@ -50,30 +57,25 @@ def leading_eigenpairs(
     width = max(BLOCK_WIDTH, 2 * count)
     noise = ", ".join(f"xxhash64(airport, {column}) / 9e18" for column in range(1, width))
     space = codes.withColumns({"known": nothing, "images": nothing, "fresh": F.expr(f"array(1D, {noise})")})
-    for _ in range(MAX_STEPS):
+    for step in range(1, MAX_STEPS + 1):
         rows = checkpointed(_extend(airports, entries, space, width))
         gram = _gram(rows)
         values, vectors, residuals = _rayleigh_ritz(gram, centred)
-        images = np.roll(vectors, len(gram) // 2, axis=0)
-        # The last two terms are the rounding noise of lengths taken from inner products.
-        allowed = tolerance * np.abs(values) + 1e-7 * _lengths(gram, images)
-        allowed += 1e-12 * np.abs(values).max(initial=0)
-        if (_lengths(gram, residuals) <= allowed)[:count].all():
+        is_settled = (_lengths(gram, residuals) <= _allowance(gram, values, vectors, tolerance))[:count]
+        log.info("eigenvectors: %d of %d settled after step %d", is_settled.sum(), len(is_settled), step)
+        if is_settled.all():
             break
+        # Restart from the ones and the best vectors so far; their residuals are the next block.
         known = np.column_stack([np.eye(len(gram), 1), vectors[:, : _BLOCKS_KEPT * width]])
-        space = _combine(
-            rows,
-            known=known,
-            images=np.roll(known, len(gram) // 2, axis=0),
-            fresh=residuals @ np.eye(len(values), width),
-        )
+        fresh = residuals @ np.eye(len(values), width)
+        space = _combine(rows, known=known, images=_images(known), fresh=fresh)
     else:
-        warnings.warn(f"eigenvectors still miss the tolerance after {MAX_STEPS} steps", stacklevel=2)
+        log.warning("eigenvectors still miss the tolerance after %d steps", MAX_STEPS)
     return Eigenpairs(values[:count].tolist(), checkpointed(_combine(rows, vector=vectors[:, :count])))
 
 
 def _extend(airports: SideTable, entries: DataFrame, space: DataFrame, width: int) -> DataFrame:
-    """Multiply the fresh block. A ``row`` then holds the basis, ones first, and then its images."""
+    """Multiply the ``fresh`` block by the matrix, and join it to the ``known`` vectors as rows."""
     sums = ", ".join(f"sum(weight * fresh[{column}])" for column in range(width))
     block = airports.bounding(space.selectExpr("airport AS neighbor", "fresh"), numbers=width)
     products = entries.join(block, "neighbor").groupBy("airport").agg(F.expr(f"array({sums}) AS product"))
@@ -83,35 +85,49 @@ def _extend(airports: SideTable, entries: DataFrame, space: DataFrame, width: in
 
 
 def _gram(rows: DataFrame) -> np.ndarray:
+    """The inner products of the rows' columns; a fixed number of tasks each send their share."""
     parts = rows.select("row").coalesce(_GRAM_TASKS).mapInArrow(inner_products, "gram ARRAY<DOUBLE>")
     cells = stacked_rows(parts.toArrow()["gram"].combine_chunks()).sum(axis=0)
     return cells.reshape(math.isqrt(len(cells)), -1)
 
 
 def _combine(rows: DataFrame, **recipes: np.ndarray) -> DataFrame:
+    """The vectors that each set of recipes stands for, as a column of that name."""
     schema = ", ".join(["airport STRING", *(f"{name} ARRAY<DOUBLE>" for name in recipes)])
     return rows.mapInArrow(lambda batches: combinations(batches, recipes), schema)
 
 
+def _images(recipes: np.ndarray) -> np.ndarray:
+    return np.roll(recipes, len(recipes) // 2, axis=0)
+
+
 def _lengths(gram: np.ndarray, recipes: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((recipes * (gram @ recipes)).sum(axis=0), 0))
 
 
+def _allowance(gram: np.ndarray, values: np.ndarray, vectors: np.ndarray, tolerance: float) -> np.ndarray:
+    """How long each residual may be: the tolerance, plus the rounding noise of such lengths."""
+    noise = 1e-7 * _lengths(gram, _images(vectors)) + 1e-12 * np.abs(values).max(initial=0)
+    return tolerance * np.abs(values) + noise
+
+
+def _orthonormal(gram: np.ndarray, recipes: np.ndarray) -> np.ndarray:
+    """An orthonormal basis from one recipe per basis vector, without what rounding has swamped."""
+    lengths = _lengths(gram, recipes)
+    usable = np.square(lengths) > _INDEPENDENCE * gram.diagonal()[: len(lengths)]
+    units = recipes[:, usable] / lengths[usable]
+    strengths, axes = np.linalg.eigh(units.T @ gram @ units)
+    independent = strengths > _INDEPENDENCE
+    return units @ axes[:, independent] / np.sqrt(strengths[independent])
+
+
 def _rayleigh_ritz(gram: np.ndarray, centred: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best eigenpairs within the basis and their residuals, as recipes over a row's columns."""
-    half = len(gram) // 2
+    """The best eigenvalues within the basis, with recipes for their vectors and residuals."""
     centring = np.eye(len(gram))
     if centred:
         centring[0] -= gram[0] / gram[0, 0]
-
-    lengths = _lengths(gram, centring[:, :half])
-    usable = np.square(lengths) > _INDEPENDENCE * gram.diagonal()[:half]
-    basis = centring[:, :half][:, usable] / lengths[usable]
-    strengths, axes = np.linalg.eigh(basis.T @ gram @ basis)
-    independent = strengths > _INDEPENDENCE
-    basis = basis @ axes[:, independent] / np.sqrt(strengths[independent])
-
-    projected = basis.T @ gram @ np.roll(basis, half, axis=0)
+    basis = _orthonormal(gram, centring[:, : len(gram) // 2])
+    projected = basis.T @ gram @ _images(basis)
     values, axes = np.linalg.eigh((projected + projected.T) / 2)
     values, vectors = values[::-1], basis @ axes[:, ::-1]
-    return values, vectors, centring @ np.roll(vectors, half, axis=0) - vectors * values
+    return values, vectors, centring @ _images(vectors) - vectors * values

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormkin.functions.numbers import or_zero
 from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs
-from stormkin.operators.eigen import leading_eigenpairs
+from stormkin.operators.learning.eigen import leading_eigenpairs
 from stormkin.operators.matrix import describe_ends, either_end, in_pair_order, matrix_airports, mirrored
 from stormkin.operators.neighbors import nearest_neighbors
 from stormkin.operators.series import listed_points
@@ -77,10 +77,14 @@ def similarity_map(matrix: DataFrame) -> DataFrame:
 
     across, down = F.col("x_a") - F.col("x_b"), F.col("y_a") - F.col("y_b")
     gap = F.sqrt(across * across + down * down)
-    sums = [or_zero(F.sum(product)) for product in (gap * gap, gap * distance, distance * distance)]
-    gaps, mixed, distances = describe_ends(matrix, airports.bounding(layout, numbers=2)).agg(*sums).first()
-    stretch = mixed / gaps if gaps else 1.0
-    stress = math.sqrt(max(0.0, 1 - stretch * mixed / distances)) if distances else 0.0
+    # Summing the errors themselves keeps a nearly perfect fit from drowning in rounding noise.
+    error = gap - distance
+    products = (gap * gap, gap * error, error * error, distance * distance)
+    mapped = describe_ends(matrix, airports.bounding(layout, numbers=2))
+    gaps, mixed, errors, distances = mapped.agg(*[or_zero(F.sum(product)) for product in products]).first()
+    excess = mixed / gaps if gaps else 0.0
+    stretch = 1 - excess
+    stress = math.sqrt(max(0.0, errors - excess * mixed) / distances) if distances else 0.0
     return layout.select(
         "airport",
         (F.col("x") * stretch).alias("map_x"),
@@ -93,7 +97,7 @@ def _affinities(matrix: DataFrame, neighbors: int) -> DataFrame:
     """Link airports to their nearest, weighing each link by the local scale of its two ends."""
     nearest = materialize(nearest_neighbors(matrix, neighbors))
     scales = nearest.groupBy("airport").agg(F.avg("distance").alias("scale"))
-    links = in_pair_order(nearest.select("airport", "neighbor", "distance").toDF(*PAIR, "distance"))
+    links = in_pair_order(nearest.selectExpr("airport AS airport_a", "neighbor AS airport_b", "distance"))
     spread = F.col("scale_a") * F.col("scale_b")
     closeness = F.exp(-F.try_divide(F.pow("distance", 2), spread))
     affinity = F.when(F.col("distance") == 0, 1.0).otherwise(

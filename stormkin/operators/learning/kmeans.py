@@ -5,6 +5,9 @@ process. Here series and centres both stay tables keyed by hour, and an iteratio
 two sums, linear in the number of non-zero values.
 """
 
+import logging
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +17,12 @@ from stormkin.kernels.arrays import sorted_distinct, symmetric_matrix
 from stormkin.operators.distances import airport_pairs
 from stormkin.operators.series import as_points, non_zero, of_airports, unit_length
 from stormkin.operators.tiles import compare_within
-from stormkin.scratch import materialize, measured
-from stormkin.side_tables import airport_set
+from stormkin.scratch import checkpointed, materialize, measured
+from stormkin.side_tables import SideTable, airport_set
 from stormkin.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 MAX_ITERATIONS = 100
 _CANDIDATES_PER_CLUSTER = 8
 
@@ -25,8 +30,20 @@ _CANDIDATES_PER_CLUSTER = 8
 _RESOLUTION = 1e-13
 
 
+@dataclass(frozen=True)
+class _Grouping:
+    """``members`` has each entity's ``cluster`` and its squared ``gap`` to that cluster's mean."""
+
+    members: DataFrame
+    sizes: list[int]
+
+
 def _seeds(shapes: DataFrame, count: int) -> list[str]:
-    """Up to ``count`` different shapes that together resemble the best-covered airports most."""
+    """Up to ``count`` different shapes that together resemble the best-covered airports most.
+
+    They are picked greedily from the cosines among a few candidates per cluster. Seeds only say
+    where the iteration starts; every airport then takes part in it.
+    """
     fingerprint = F.bit_xor(F.xxhash64("hour", F.col("value").cast("float")))
     candidates = (
         shapes.groupBy("entity")
@@ -50,18 +67,21 @@ def _seeds(shapes: DataFrame, count: int) -> list[str]:
     return codes.take(seeds).to_pylist()
 
 
-def _squared_gaps(shapes: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
-    """Each entity's ``cluster`` and its squared distances, ``gaps``, to all the members' means."""
+def _squared_gaps(placed: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each entity's ``cluster`` and its squared distances, ``gaps``, to all the clusters' means.
+
+    A shape has length 1, so its squared distance to a mean is 1, plus the mean's squared length,
+    less twice their inner product. That needs only the hours in which the shape has a value.
+    """
     clusters = range(len(sizes))
-    placed = shapes.join(members.select("entity", "cluster"), "entity", "left")
-    means = [F.expr(f"sum(if(cluster = {c}, value, 0)) AS total_{c}") for c in clusters]
+    sums = [F.expr(f"sum(if(cluster = {c}, value, 0)) AS sum_{c}") for c in clusters]
     totals, squares = measured(
-        placed.groupBy("hour").agg(*means),
-        **{f"square_{c}": F.expr(f"sum(total_{c} * total_{c})") for c in clusters},
+        placed.groupBy("hour").agg(*sums),
+        **{f"sum_{c}": F.expr(f"sum(sum_{c} * sum_{c})") for c in clusters},
     )
     gaps = [
-        1 + squares[f"square_{c}"] / sizes[c] ** 2 - F.expr(f"sum(value * total_{c})") * (2 / sizes[c])
-        for c in clusters
+        1 + squares[f"sum_{c}"] / size**2 - F.expr(f"sum(value * sum_{c})") * (2 / size)
+        for c, size in enumerate(sizes)
     ]
     by_entity = placed.join(totals, "hour").groupBy("entity")
     return by_entity.agg(F.max("cluster").alias("cluster"), F.array(*gaps).alias("gaps"))
@@ -74,8 +94,22 @@ def _nearest_cluster() -> Column:
     return F.when(F.get("gaps", "cluster") <= threshold, F.col("cluster")).otherwise(first.cast("int"))
 
 
-def _refill(members: DataFrame, sizes: list[int]) -> DataFrame:
-    """Give each empty cluster the worst-placed member that another can spare; updates ``sizes``."""
+def _regroup(gaps: DataFrame, target: Column, clusters: int) -> tuple[_Grouping, int]:
+    """Put every entity into its ``target`` cluster, and count those that this moves."""
+    members, counts = measured(
+        gaps.withColumn("target", target).selectExpr(
+            "entity", "target AS cluster", "get(gaps, target) AS gap", "NOT target <=> cluster AS moved"
+        ),
+        checkpointed,
+        moved=F.count_if("moved"),
+        sizes=F.array(*[F.count_if(F.col("cluster") == cluster) for cluster in range(clusters)]),
+    )
+    return _Grouping(members, list(counts["sizes"])), counts["moved"]
+
+
+def _refill(grouping: _Grouping) -> _Grouping:
+    """Give each empty cluster the worst-placed member that another can spare."""
+    members, sizes = grouping.members, list(grouping.sizes)
     for empty in [cluster for cluster, size in enumerate(sizes) if not size]:
         donors = [cluster for cluster, size in enumerate(sizes) if size > 1]
         spare = members.where(F.col("cluster").isin(donors))
@@ -84,7 +118,22 @@ def _refill(members: DataFrame, sizes: list[int]) -> DataFrame:
         members = members.withColumn("cluster", F.when(is_mover, empty).otherwise(F.col("cluster")))
         sizes[mover["cluster"]] -= 1
         sizes[empty] = 1
-    return members
+    return _Grouping(members, sizes)
+
+
+def _settle(shapes: DataFrame, airports: SideTable, grouping: _Grouping) -> _Grouping:
+    """Move entities to their nearest mean until none moves, or for ``MAX_ITERATIONS``."""
+    for iteration in range(1, MAX_ITERATIONS + 1):
+        homes = airports.bounding(grouping.members.select("entity", "cluster"), numbers=1)
+        gaps = _squared_gaps(shapes.join(homes, "entity", "left"), grouping.sizes)
+        # The last iteration only measures, so that distances always belong to the final means.
+        target = _nearest_cluster() if iteration < MAX_ITERATIONS else F.col("cluster")
+        grouping, moved = _regroup(gaps, target, len(grouping.sizes))
+        log.info("k-means: %d airports moved in iteration %d", moved, iteration)
+        if not moved:
+            break
+        grouping = _refill(grouping)
+    return grouping
 
 
 def series_kmeans(series: DataFrame, airports: DataFrame, clusters: int = 8) -> DataFrame:
@@ -93,30 +142,12 @@ def series_kmeans(series: DataFrame, airports: DataFrame, clusters: int = 8) ->
     Returns each airport's ``cluster_label``, the smallest code of its cluster, and its
     ``distance`` to the cluster's mean. No cluster is empty, and the result is repeatable.
     """
-    listed = of_airports(series, airport_set(airports))
-    shapes = materialize(unit_length(materialize(non_zero(as_points(listed)))))
-    seeds = _seeds(shapes, clusters)
-    sizes = [1] * len(seeds)
-    members = literal_table(series.sparkSession, "cluster INT, entity STRING", enumerate(seeds))
-    members = members.withColumn("gap", F.lit(0.0))
-    for iteration in range(1, MAX_ITERATIONS + 1 if seeds else 1):
-        # The last iteration only measures, so that distances always belong to the final means.
-        target = _nearest_cluster() if iteration < MAX_ITERATIONS else F.col("cluster")
-        moves = _squared_gaps(shapes, members, sizes).withColumn("target", target)
-        members, counts = measured(
-            moves.select(
-                "entity",
-                F.col("target").alias("cluster"),
-                F.get("gaps", "target").alias("gap"),
-                (~F.col("target").eqNullSafe(F.col("cluster"))).alias("moved"),
-            ),
-            moved=F.count_if("moved"),
-            sizes=F.array(*[F.count_if(F.col("cluster") == c) for c in range(len(seeds))]),
-        )
-        if not counts["moved"]:
-            break
-        sizes = list(counts["sizes"])
-        members = _refill(members, sizes)
+    listed = airport_set(airports)
+    shapes = materialize(unit_length(materialize(non_zero(as_points(of_airports(series, listed))))))
+    seeds = [(entity, cluster, 0.0) for cluster, entity in enumerate(_seeds(shapes, clusters))]
+    members = literal_table(series.sparkSession, "entity STRING, cluster INT, gap DOUBLE", seeds)
+    if seeds:
+        members = _settle(shapes, listed, _Grouping(members, [1] * len(seeds))).members
 
     labels = members.groupBy("cluster").agg(F.min("entity").alias("cluster_label"))
     distance = F.when(F.col("gap") < 1e-12, 0.0).otherwise(F.sqrt("gap"))

@@ -1,16 +1,13 @@
 """Picking and numbering rows without moving a whole group into one task."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stormkin.functions.constants import PLACE_BITS, constant
 from stormkin.scratch import checkpointed, measured
 
-# monotonically_increasing_id is the partition's index above this many bits for the place in it.
-_PLACE_BITS = 33
-
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
     """The row with the greatest ``order`` for each key, reduced before the shuffle."""
@@ -43,12 +40,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     The sort is range-partitioned; a row's number is its place in its partition plus the sizes
     of the partitions before it. The result stays sorted, so it can be written in order.
     """
+    partition, place = F.shiftright(name, PLACE_BITS).cast("int"), F.col(name) % 2**PLACE_BITS
     marked = df.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
-    ordered, ids = measured(marked, checkpointed, rows=F.count("*"), last=F.max(name))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    has_gaps = ids["rows"] and ids["last"] >= ids["rows"]
-    sizes = dict(ordered.groupBy(partition).count().collect()) if has_gaps else {}
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in itertools.accumulate(earlier, initial=1))
-    place = F.col(name) % (1 << _PLACE_BITS)
-    return ordered.withColumn(name, F.expr(f"array({starts})")[partition] + place)
+    ordered, found = measured(marked, checkpointed, last_partition=F.max(partition))
+    starts = [1]
+    if found["last_partition"]:
+        sizes = dict(ordered.groupBy(partition).count().collect())
+        for index in range(found["last_partition"]):
+            starts.append(starts[-1] + sizes.get(index, 0))
+    return ordered.withColumn(name, constant(starts, "ARRAY<BIGINT>")[partition] + place)

@@ -16,15 +16,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from stormkin.kernels.arrays import in_chunks
 from stormkin.kernels.measures import Measure
-from stormkin.kernels.tiles import compare_tile
+from stormkin.kernels.tiles import POINT, compare_tile, pack
 from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
-from stormkin.scratch import materialize, measured
+from stormkin.scratch import measured
 from stormkin.session import parallelism
+from stormkin.side_tables import SideTable
 
 _TASKS_PER_CORE = 8
+_POINTS_PER_CHUNK = 250_000
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ def compare_within(
     points = points.withColumn("block", hash_lane(blocks, "entity"))
     points, slices = _sliced(points, scope, stats["rows"], size)
     own, other = F.col("block"), F.col("other")
-    placed = points.withColumn("other", every_lane(blocks)).withColumns(
+    placed = _packed(points).withColumn("other", every_lane(blocks)).withColumns(
         {"tile": triangle_cell(own, other), "side": F.signum(own - other).cast("tinyint")}
     )
     pairs = _compare(placed, measures, scope, blocks * (blocks + 1) // 2, slices, nearest)
@@ -90,7 +93,7 @@ def compare_between(
     block = F.when(is_left, hash_lane(down, "entity")).otherwise(hash_lane(across, "entity"))
     points, slices = _sliced(points.withColumn("block", block), scope, stats["rows"], size)
     own, other = F.col("block"), F.col("other")
-    placed = points.withColumn("other", every_lane(F.when(is_left, across).otherwise(down)))
+    placed = _packed(points).withColumn("other", every_lane(F.when(is_left, across).otherwise(down)))
     tile = F.when(is_left, own * across + other).otherwise(other * across + own)
     return _compare(placed.withColumn("tile", tile), measures, scope, down * across, slices, None)
 
@@ -102,11 +105,9 @@ def _sliced(
     if rows <= size.most_values:
         return points.withColumn("slice", F.lit(0)), 1
     loads = points.groupBy(*scope, "block").count()
-    cuts = materialize(
-        loads.groupBy(*scope).agg(F.ceil(F.max("count") / size.most_values).alias("slices"))
-    )
-    most = cuts.agg(F.max("slices")).first()[0]
-    points = points.join(cuts, list(scope)) if scope else points.withColumn("slices", F.lit(most))
+    cuts = SideTable.of(loads.groupBy(*scope).agg(F.ceil(F.max("count") / size.most_values).alias("slices")))
+    most = cuts.rows.agg(F.max("slices")).first()[0]
+    points = points.join(cuts.for_join(), list(scope)) if scope else points.withColumn("slices", F.lit(most))
     count = F.col("slices")
     own_or_all = F.when(F.col("hour").isNull(), F.sequence(F.lit(0), count - 1)).otherwise(
         F.array(hash_lane(count, "hour"))
@@ -114,6 +115,18 @@ def _sliced(
     return points.withColumn("slice", F.explode(own_or_all)), most
 
 
+def _packed(points: DataFrame) -> DataFrame:
+    """Let each task gather its points into lists, one row per block and slice.
+
+    A point is copied to every tile of its block, and lists cost a fraction of what rows do to
+    copy, shuffle and sort.
+    """
+    keys = [field for field in points.schema if field.name not in POINT]
+    lists = [StructField(name, ArrayType(points.schema[name].dataType)) for name in POINT]
+    schema = StructType(keys + lists)
+    return points.mapInArrow(lambda batches: in_chunks(batches, pack, _POINTS_PER_CHUNK), schema)
+
+
 def _compare(
     placed: DataFrame,
     measures: Mapping[str, Measure],
@@ -122,12 +135,13 @@ def _compare(
     slices: int,
     nearest: int | None,
 ) -> DataFrame:
+    """Shuffle each tile to a task, measure it there, and add up the slices of each pair."""
     cores = parallelism(placed.sparkSession)
     tasks = min(max(tiles * slices, cores if scope else 1), cores * _TASKS_PER_CORE)
     cell = F.col("tile") * slices + F.col("slice")
     # Dealing the cells out in turn loads tasks evenly, which hashing so few keys would not.
     task = F.pmod(cell + (hash_lane(tasks, *scope) if scope else 0), F.lit(tasks)).cast("int")
-    entity_type = placed.schema["entity"].dataType
+    entity_type = placed.schema["entity"].dataType.elementType
     schema = StructType(
         [StructField(name, placed.schema[name].dataType) for name in scope]
         + [StructField("entity_a", entity_type), StructField("entity_b", entity_type)]
@@ -136,7 +150,7 @@ def _compare(
     # One slice of the hours cannot tell which pairs are nearest over all of them.
     keep = nearest if slices == 1 else None
     sums = (
-        placed.select(task.alias("task"), cell.alias("cell"), *scope, "side", "entity", "hour", "value")
+        placed.select(task.alias("task"), cell.alias("cell"), *scope, "side", *POINT)
         .repartitionById(tasks, "task")
         .groupBy("task", "cell", *scope)
         .applyInArrow(lambda tile: compare_tile(tile, measures, scope, keep), schema)

@@ -7,6 +7,7 @@ radius, so the work follows the number of neighbours rather than requests times
 """
 
 import itertools
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,23 +24,28 @@ from stormkin.scratch import checkpointed, materialize, measured
 from stormkin.side_tables import SideTable, airport_set, side_table
 from stormkin.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 
 def _towards_members(matrix: DataFrame) -> DataFrame:
+    """Each pair from both ends, as an ``airport`` and a possible ``member`` that may vote on it."""
     return mirrored(matrix).withColumnRenamed("neighbor", "member")
 
 
 def _around(airports: SideTable, matrix: DataFrame) -> DataFrame:
-    """The pairs of some airports, each seen from that ``airport`` towards a possible ``member``."""
+    """Like :func:`_towards_members`, for some airports only."""
     views = _towards_members(narrowed_to(matrix, airports))
     return views.join(airports.for_join(), "airport", "left_semi")
 
 
 def _ranked_members(clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The clusters with their ``line_rank``, and their members by that rank, ready for joining."""
     ranked = ranked_clusters(clusters)
     return ranked, side_table(cluster_members(ranked, "line_rank"))
 
 
 def _listings(members: DataFrame) -> DataFrame:
+    """A ``listed`` mark for each ``airport`` and cluster that lists it."""
     return members.select(F.col("member").alias("airport"), "line_rank", F.lit(True).alias("listed"))
 
 
@@ -55,6 +61,7 @@ def _standing() -> Column:
 
 
 def _winners(tallies: DataFrame) -> DataFrame:
+    """Each airport's best tally."""
     return tallies.groupBy("airport").agg(
         F.max_by("line_rank", _standing()).alias("line_rank"), F.max("neighbors").alias("neighbors")
     )
@@ -100,13 +107,17 @@ def radius_classify(
     return RadiusVote(ranked, side_table(winners)).classify(requested.rows)
 
 
+def _close_members(airports: SideTable, clusters: DataFrame, matrix: DataFrame, radius: float) -> DataFrame:
+    close = within(_around(airports, matrix), radius)
+    votes = close.join(side_table(cluster_members(clusters)), "member")
+    return votes.select("airport", "cluster_no", "member", "distance", "times_listed")
+
+
 def radius_neighbors(
     requests: DataFrame, clusters: DataFrame, matrix: DataFrame, radius: float = DEFAULT_RADIUS
 ) -> DataFrame:
     """The evidence behind each vote: a row per requested airport, cluster and neighbour."""
-    close = within(_around(airport_set(requests), matrix), radius)
-    votes = close.join(side_table(cluster_members(clusters)), "member")
-    return votes.select("airport", "cluster_no", "member", "distance", "times_listed")
+    return _close_members(airport_set(requests), clusters, matrix, radius)
 
 
 def neighbor_counts(
@@ -115,8 +126,7 @@ def neighbor_counts(
     """The full vote table: ``neighbors`` per requested airport and cluster, zeros included."""
     requested = airport_set(requests)
     cells = fill_grid(requested.rows, clusters.select("cluster_no"))
-    close = within(_around(requested, matrix), radius)
-    votes = close.join(side_table(cluster_members(clusters)), "member")
+    votes = _close_members(requested, clusters, matrix, radius)
     return (
         cells.unionByName(votes, allowMissingColumns=True)
         .groupBy("airport", "cluster_no")
@@ -267,6 +277,7 @@ def propagate_votes(
             placed=F.count_if(F.col("round_no") == round_no),
             waiting=F.count_if(is_waiting),
         )
+        log.info("vote %d placed %d airports; %d still wait", round_no, counts["placed"], counts["waiting"])
         if not (counts["placed"] and counts["waiting"]):
             break
         placed = status.where(F.col("round_no") == round_no).selectExpr("airport AS member", "line_rank")

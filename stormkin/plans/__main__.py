@@ -16,7 +16,7 @@ from stormkin.plans import (
     quality,
     structure,
 )
-from stormkin.session import build_session
+from stormkin.session import build_session, show_progress
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import write_table
 
@@ -52,6 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="folder of the input tables")
     parser.add_argument("output", help="folder to write, which must not exist")
     arguments = parser.parse_args(argv)
+    show_progress()
     spark = build_session(f"stormkin {arguments.query}")
     run_query(spark, arguments.query, arguments.tables, arguments.output)
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormkin.operators import kmeans
-from stormkin.operators.classifier import cross_validate
-from stormkin.operators.embeddings import principal_components
-from stormkin.operators.forecast import neighbor_forecast
+from stormkin.operators.learning import kmeans
+from stormkin.operators.learning.classifier import cross_validate
+from stormkin.operators.learning.embeddings import principal_components
+from stormkin.operators.learning.forecast import neighbor_forecast
 from stormkin.plans.inputs import archived_series, flight_series, given_clusters, supplied_matrix
 from stormkin.scratch import scratch_folder
 from stormkin.sources.tables import read_table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormkin.jobs.clustering import RoundLog, classify_into, write_cluster_lines, write_medoids
-from stormkin.operators import cluster_quality, kmedoids, medoid_search, monthly
+from stormkin.operators.clustering import kmedoids, monthly, quality, samples, starts, swaps
 from stormkin.operators.matrix import latest_distances, touching
 from stormkin.plans.distances import MONTHLY_DISTANCE_MATRIX_SQL
 from stormkin.plans.inputs import (
@@ -153,7 +153,7 @@ FROM history JOIN seeds USING (seat) WHERE round_no > 0"""
 def cluster_member_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The final clusters' members, also written as a cluster file for classification."""
     folder = output or scratch_folder(spark, "clusters")
-    return write_cluster_lines(_final_clustering(spark, data_dir), folder)
+    return write_cluster_lines(_final_clustering(spark, data_dir).assignment, folder)
 
 
 CLUSTER_MEMBER_LISTS_SQL = f"""{ALL_ROUNDS_SQL}
@@ -207,7 +207,7 @@ FROM final JOIN months USING (run) JOIN seeds USING (seat)"""
 
 def cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final cluster's size, cost, farthest member and diameter."""
-    return cluster_quality.cluster_summary(_final_clustering(spark, data_dir))
+    return quality.cluster_summary(_final_clustering(spark, data_dir))
 
 
 CLUSTER_SUMMARY_SQL = f"""{ALL_ROUNDS_SQL},
@@ -222,7 +222,7 @@ FROM final JOIN widths USING (medoid) GROUP BY ALL"""
 
 def airport_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each airport fits its final cluster compared with the next best."""
-    return cluster_quality.silhouettes(_final_clustering(spark, data_dir))
+    return quality.silhouettes(_final_clustering(spark, data_dir))
 
 
 AIRPORT_SILHOUETTES_SQL = f"""{ALL_ROUNDS_SQL},
@@ -242,7 +242,7 @@ SELECT * EXCLUDE (ratio), if(abs(ratio) > 1e-9, ratio, 0) AS silhouette FROM mea
 def cluster_state_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the final clusters are geographic, by the states their airports lie in."""
     directory = read_table(spark, data_dir, "airport_directory")
-    return cluster_quality.state_mix(_final_clustering(spark, data_dir), directory)
+    return quality.state_mix(_final_clustering(spark, data_dir), directory)
 
 
 CLUSTER_STATE_MIX_SQL = f"""{ALL_ROUNDS_SQL},
@@ -257,7 +257,7 @@ FROM cells"""
 def cluster_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hand-kept clusters the final clusters confirm, split or mix."""
     clustering = _final_clustering(spark, data_dir)
-    return cluster_quality.agreement(clustering, given_clusters(spark, data_dir))
+    return quality.agreement(clustering, given_clusters(spark, data_dir))
 
 
 CLUSTER_AGREEMENT_SQL = f"""{ALL_ROUNDS_SQL}, {GIVEN_CLUSTERS_SQL},
@@ -272,7 +272,7 @@ FROM computed, given WHERE shared > 0"""
 
 def kmedoids_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """A clustering for every number of initial medoids, to choose that number by its cost."""
-    return medoid_search.k_sweep(*_clustering_inputs(spark, data_dir))
+    return starts.k_sweep(*_clustering_inputs(spark, data_dir))
 
 
 _FIRST_K_SQL = "SELECT k.seat AS run, s.* FROM seeds k JOIN seeds s ON s.seat <= k.seat"
@@ -290,7 +290,7 @@ def greedy_initial_medoids(spark: SparkSession, data_dir: str, output: str | Non
     """Eight starting medoids chosen from the matrix, also written as a medoid file."""
     folder = output or scratch_folder(spark, "medoids")
     airports = read_table(spark, data_dir, "airports_to_cluster")
-    picks = medoid_search.greedy_medoids(airports, supplied_matrix(spark, data_dir))
+    picks = starts.greedy_medoids(airports, supplied_matrix(spark, data_dir))
     codes = [pick["medoid"] for pick in sorted(picks.collect())]
     write_medoids(spark, codes, folder)
     return picks
@@ -299,17 +299,17 @@ def greedy_initial_medoids(spark: SparkSession, data_dir: str, output: str | Non
 def kmedoids_multi_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusterings from random starts, with the best marked; one start often ends poorly."""
     airports = read_table(spark, data_dir, "airports_to_cluster")
-    return medoid_search.multi_start(airports, supplied_matrix(spark, data_dir))
+    return starts.multi_start(airports, supplied_matrix(spark, data_dir))
 
 
 def kmedoids_swap_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final clustering, improved by exchanging medoids until no single exchange helps."""
-    return medoid_search.swap_refine(*_clustering_inputs(spark, data_dir))
+    return swaps.swap_refine(*_clustering_inputs(spark, data_dir))
 
 
 def sampled_kmedoids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airport assigned to medoids found on samples, for very large airport sets."""
-    return medoid_search.sampled_kmedoids(
+    return samples.sampled_kmedoids(
         read_table(spark, data_dir, "airports_to_cluster"),
         initial_medoids(spark, data_dir),
         read_table(spark, data_dir, "delay_distances"),

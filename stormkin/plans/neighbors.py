@@ -30,7 +30,7 @@ def approx_nearest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison on other entities: each user's three nearest by hourly event values."""
     points = event_points(read_table(spark, data_dir, "events"), "user_id", "ts", "value")
-    return nearest_series(points, 3).toDF("user_id", "place", "neighbor_id", "distance")
+    return nearest_series(points, 3).withColumnsRenamed({"entity": "user_id", "neighbor": "neighbor_id"})
 
 
 EVENT_USER_NEIGHBORS_SQL = f"""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormkin.operators import embeddings, linkage
+from stormkin.operators.clustering import density, linkage
+from stormkin.operators.learning import embeddings
 from stormkin.plans.inputs import SUPPLIED_MATRIX_SQL, supplied_matrix
 
 
 def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters and noise from the neighbour radius alone."""
-    return linkage.density_clusters(supplied_matrix(spark, data_dir))
+    return density.density_clusters(supplied_matrix(spark, data_dir))
 
 
 DENSITY_CLUSTERS_SQL = f"""

@@ -1,5 +1,6 @@
 """Session settings. The library runs on any session; these only make it run better."""
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -31,6 +32,12 @@ def build_session(app_name: str, overrides: Mapping[str, str] | None = None) ->
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+def show_progress() -> None:
+    """Print the library's progress messages: jobs, iterations and commits."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stormkin").setLevel(logging.INFO)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Task count for a stage whose work far exceeds its input.
 

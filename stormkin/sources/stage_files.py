@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from stormkin.functions.constants import PLACE_BITS
 from stormkin.functions.parsing import CSV_DIALECT, is_finite
 from stormkin.schemas import MATRIX, SERIES, TERMS
 from stormkin.sources.tables import literal_table
@@ -43,7 +44,7 @@ def _in_reading_order(scan: DataFrame) -> DataFrame:
         "*",
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
-        f"monotonically_increasing_id() % {2**33} AS row_no",
+        f"monotonically_increasing_id() % {2**PLACE_BITS} AS row_no",
     )
     line_no = f"coalesce({_LINE_NO}, raise_error('cannot place the file ' || file_path)) AS line_no"
     return placed.join(files, "file_path", "left").selectExpr(line_no, *scan.columns)

@@ -9,6 +9,7 @@ One job writes to a store at a time; any number may read it. The store never rem
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from stormkin.session import parallelism
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 MAX_FOLDERS_PER_SHARD = 32
 _SHARD = "shard"
 
@@ -146,6 +149,7 @@ class Store:
             self._state["batch"] = batch
         name = f"{self._state['version']:012d}.json"
         (self._versions / name).publish_text(json.dumps(self._state))
+        log.info("committed version %d of %s", self._state["version"], self._root.path)
 
     def unused_folders(self) -> list[str]:
         """Data folders that this state does not read: replaced ones and those of stopped batches.

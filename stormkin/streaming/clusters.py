@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stormkin.operators.kmedoids import assign, with_medoids
+from stormkin.operators.clustering.kmedoids import assign, with_medoids
 from stormkin.operators.matrix import canonical_pairs, either_end, touching
 from stormkin.operators.ranking import last_per_key
 from stormkin.operators.voting import RadiusVote

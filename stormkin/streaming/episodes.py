@@ -26,6 +26,7 @@ def _minutes(time: str) -> Column:
 
 
 def _pooled(spells: DataFrame, group: Column) -> DataFrame:
+    """One spell per airport and value of ``group``."""
     return (
         spells.withColumn("group", group)
         .groupBy("airport", "group")
@@ -43,8 +44,13 @@ def delayed_departures(records: DataFrame) -> DataFrame:
     """Each delayed departure as a spell of its own; the times are null if it has no real one."""
     delayed = typed_flights(records).where(F.col("weather_delay") > 0)
     timed = delayed.withColumn("time", clock_time(real_date(), F.col("crs_dep_time")))
-    spells = timed.select("origin", "time", "time", F.lit(1), "weather_delay")
-    return spells.toDF(*EPISODES.schema.names)
+    return timed.selectExpr(
+        "origin AS airport",
+        "time AS first_time",
+        "time AS last_time",
+        "1 AS departures",
+        "weather_delay AS total_delay",
+    )
 
 
 def join_spells(spells: DataFrame, gap_minutes: int) -> DataFrame:
@@ -56,6 +62,7 @@ def join_spells(spells: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _extend(store: Store, departures: DataFrame, gap_minutes: int) -> None:
+    """Work a batch of departures into the stored episodes."""
     # A stretch as long as the gap lies within one episode, so even a hub's departures pool into a
     # few rows per day before they are shuffled.
     spells = _pooled(departures, F.floor(_minutes("first_time") / gap_minutes))

@@ -17,7 +17,11 @@ from stormkin.sources.store import Store
 
 def local_session() -> SparkSession:
     settings = {
-        "spark.master": "local[*]",
+        # A task may fail once, as it may on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -8,7 +8,8 @@ from stormkin.jobs.clustering import RoundLog
 from stormkin.jobs.loading import load_flights, load_stage_lines
 from stormkin.jobs.numbered import JOBS, run_job
 from stormkin.jobs.stages import export_ordered_series
-from stormkin.operators import kmedoids
+from stormkin.operators.clustering import kmedoids
+from stormkin.plans.__main__ import main as run_query
 from stormkin.schemas import MATRIX, SERIES
 from tests.examples import (
     AIRPORTS,
@@ -21,7 +22,7 @@ from tests.examples import (
     folder_lines,
     write_file,
 )
-from tests.support import assert_rows, configured, rows_of
+from tests.support import assert_rows, configured, data_dir, rows_of
 
 
 @pytest.fixture
@@ -75,6 +76,30 @@ def test_command_line_goes_straight_to_the_matrix(spark, flights, output):
     assert sorted(folder_lines(output)) == as_lines(FLIGHT_MATRIX)
 
 
+def test_command_line_goes_from_medoids_over_cluster_lines_to_a_report(spark, tmp_path, output):
+    matrix = write_file(tmp_path / "matrix/m", as_lines(LINE_MATRIX))
+    airports = write_file(tmp_path / "airports/a", list("ABCEF"))
+    main([matrix, output, "5", write_file(tmp_path / "medoids/m", list("AF")), airports, "--max-rounds", "1"])
+    assert folder_lines(f"{output}/round-002") == []
+    main([matrix, f"{output}-lines", "members", f"{output}/round-001", airports])
+    requests = write_file(tmp_path / "requests/r", ["D"])
+    main([f"{output}-lines", f"{output}-report", "4", requests, matrix, "--radius", "3"])
+    assert folder_lines(f"{output}-report") == ["D--------[E,F]"]
+
+
+def test_an_option_of_another_job_is_rejected(flights, output):
+    with pytest.raises(SystemExit):
+        main([flights, output, "0", "--radius", "3"])
+
+
+def test_a_query_from_the_command_line_keeps_its_result_and_its_files(spark, output):
+    run_query(["load_clean_flights", data_dir("sf0.001"), output])
+    written = [spark.read.parquet(f"{output}/{name}").count() for name in ("result", "files/quarantine")]
+    assert sum(written) == spark.read.parquet(f"{data_dir('sf0.001')}/flight_lines.parquet").count()
+    with pytest.raises(FileExistsError):
+        run_query(["nearest_airports", data_dir("sf0.001"), output])
+
+
 @pytest.mark.parametrize("arguments", [["6"], ["-1"], ["2"], ["0", "extra"]])
 def test_unknown_jobs_and_wrong_side_files_are_rejected(spark, flights, output, arguments):
     with pytest.raises(ValueError, match="job"):

@@ -5,9 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from stormkin.operators import kmedoids
+from stormkin import side_tables
+from stormkin.operators.clustering import kmedoids
+from stormkin.operators.matrix import latest_distances
 from stormkin.plans import classification, distances, flights, inputs, medoids, neighbors, quality
+from stormkin.sources.flight_files import read_flights
+from stormkin.sources.stage_files import read_matrix
 from stormkin.sources.tables import read_table
+from tests.examples import FLIGHT_LINES, write_file
 from tests.support import configured, data_dir
 
 PYTHON_STEPS = r"InArrow|InPandas|EvalPython"
@@ -38,6 +43,29 @@ def test_the_series_takes_one_pruned_scan_and_one_shuffle(spark, sample, explain
     assert not re.search(rf"carrier|received_at|cancelled|{PYTHON_STEPS}", plan)
 
 
+def test_raw_files_decode_only_the_fields_in_use(spark, tmp_path, explain):
+    raw = read_flights(spark, write_file(tmp_path / "flights/a.csv", FLIGHT_LINES))
+    assert "ReadSchema: struct<field_14:string>" in explain(raw.select("origin"))
+
+
+def test_restated_lines_are_resolved_without_a_sort(spark, tmp_path, explain):
+    plan = explain(latest_distances(read_matrix(spark, write_file(tmp_path / "matrix/m", ["A,B,1"]))))
+    assert steps(plan, "Exchange") == 1
+    assert "Sort" not in plan
+
+
+def test_pairs_that_nobody_asked_for_go_before_the_shuffle(spark, sample, explain):
+    plan = explain(classification.radius_neighbors(spark, sample))
+    assert steps(plan, "Exchange") == 1
+    assert plan.rindex("ExistenceJoin") < plan.index("partial_max_by")
+
+
+def test_a_side_table_is_broadcast_by_its_measured_size(table, monkeypatch):
+    monkeypatch.setattr(side_tables, "BROADCAST_BYTES", 1000)
+    short, long = (side_tables.SideTable.of(table("airport STRING", [(c,)])) for c in ("Å", "Å" * 500))
+    assert (short.is_broadcast, long.is_broadcast) == (True, False)
+
+
 def test_only_medoid_rows_pass_the_scan_of_an_assignment(spark, sample, explain):
     assert re.search(r"PushedFilters: .*In\(airport_a", explain(medoids.assign_to_medoids(spark, sample)))
 

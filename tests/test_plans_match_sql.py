@@ -1,24 +1,16 @@
 """Every query that has a SQL statement beside it returns exactly that statement's rows."""
 
+import inspect
+
 import pytest
 
-from stormkin.plans import (
-    classification,
-    distances,
-    flights,
-    medoids,
-    neighbors,
-    quality,
-    structure,
-)
+from stormkin.plans.__main__ import QUERIES
 from tests.support import assert_matches_sql
 
 STATED_QUERIES = [
     pytest.param(query, statement, id=name)
-    for module in (classification, distances, flights, medoids, neighbors, quality, structure)
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__
-    and (statement := getattr(module, f"{name.upper()}_SQL", None))
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 

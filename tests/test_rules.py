@@ -4,15 +4,18 @@ import math
 
 import pytest
 
-from stormkin.operators import kmedoids, voting
-from stormkin.operators.classifier import CentroidModel, cross_validate
+from stormkin.operators import voting
+from stormkin.operators.clustering import kmedoids
+from stormkin.operators.clustering.samples import sampled_kmedoids
+from stormkin.operators.clustering.starts import greedy_medoids
+from stormkin.operators.clustering.swaps import swap_refine
 from stormkin.operators.clusters import clusters_from_assignment
 from stormkin.operators.distances import distance_matrix, flights_to_matrix, pair_terms
-from stormkin.operators.embeddings import principal_components, similarity_map, spectral_clusters
-from stormkin.operators.forecast import neighbor_forecast
-from stormkin.operators.kmeans import series_kmeans
+from stormkin.operators.learning.classifier import CentroidModel, cross_validate
+from stormkin.operators.learning.embeddings import principal_components, similarity_map, spectral_clusters
+from stormkin.operators.learning.forecast import neighbor_forecast
+from stormkin.operators.learning.kmeans import series_kmeans
 from stormkin.operators.likeness import lagged_distances
-from stormkin.operators.medoid_search import greedy_medoids, sampled_kmedoids, swap_refine
 from stormkin.schemas import MATRIX, NUMBERED_MATRIX, SERIES, TERMS
 from stormkin.sources.flight_files import split_flight_lines
 from tests import by_hand

@@ -4,15 +4,17 @@ import math
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from stormkin import side_tables
 from stormkin.kernels import measures
-from stormkin.operators import kmedoids, monthly
-from stormkin.operators.graphs import connected_components, spanning_forest
-from stormkin.operators.linkage import average_linkage
+from stormkin.operators.clustering import kmedoids, monthly
+from stormkin.operators.clustering.graphs import connected_components, spanning_forest
+from stormkin.operators.clustering.linkage import average_linkage
 from stormkin.operators.matrix import in_tiles, missing_pairs
+from stormkin.operators.ranking import number_rows
 from stormkin.operators.tiles import TileSize, compare_between, compare_within
-from stormkin.plans import medoids
+from stormkin.plans import classification, medoids, structure
 from stormkin.schemas import MATRIX
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, configured, data_dir
@@ -114,6 +116,33 @@ def test_kmedoids_without_any_broadcast(spark, table, monkeypatch):
     assert (run.medoids, run.rounds) == by_hand.kmedoids(graph, airports, starts)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (classification.classify_with_noise, classification.CLASSIFY_WITH_NOISE_SQL),
+        (classification.cluster_separation, classification.CLUSTER_SEPARATION_SQL),
+        (medoids.airport_silhouettes, medoids.AIRPORT_SILHOUETTES_SQL),
+        (structure.density_clusters, structure.DENSITY_CLUSTERS_SQL),
+    ],
+    ids=["vote", "separation", "silhouettes", "density"],
+)
+def test_side_tables_too_large_to_broadcast(spark, query, statement):
+    with configured(spark, NO_BROADCASTS):
+        assert_matches_sql(query(spark, data_dir("sf0.001")), data_dir("sf0.001"), statement)
+
+
+def test_retried_tasks_change_neither_counts_nor_numbers(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    rows = spark.range(60, numPartitions=3).mapInArrow(fail_once, "id BIGINT")
+    assert side_tables.SideTable.of(rows).count == 60
+    with configured(spark, NO_BROADCASTS):
+        assert_rows(number_rows(rows, ["id"], "number"), [(n, n + 1) for n in range(60)])
+
+
 def test_months_in_several_waves(spark, monkeypatch):
     monkeypatch.setattr(monthly, "MAX_MEDOIDS", 40)
     tables = data_dir("sf0.001")

@@ -1,5 +1,6 @@
 """Stage files, stored tables and scratch space."""
 
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,10 +10,11 @@ from stormkin import scratch
 from stormkin.operators.matrix import latest_distances
 from stormkin.schemas import LONG, MATRIX, SERIES, TERMS, TEXT, layout
 from stormkin.sources import stage_files
+from stormkin.sources.flight_files import read_flights, split_flight_lines
 from stormkin.sources.store import Store, Table
-from tests.awkward import CODES
+from tests.awkward import CODES, awkward_rows
 from tests.examples import write_file
-from tests.support import assert_rows, configured
+from tests.support import assert_rows, configured, rows_of
 
 NOTES = Table("notes", layout(key=LONG, note=TEXT), "key")
 
@@ -33,7 +35,13 @@ def test_records_survive_a_round_trip(spark, table, tmp_path, schema, read, row)
 
 def test_code_lists_survive_a_round_trip(spark, table, tmp_path):
     stage_files.write_lines(table("airport STRING", zip(CODES)), "airport", str(tmp_path / "codes"))
-    assert_rows(stage_files.read_airports(spark, str(tmp_path / "codes")).drop("line_no"), zip(CODES))
+    assert_rows(stage_files.read_airports(spark, str(tmp_path / "codes")), zip(CODES))
+
+
+def test_raw_files_and_raw_lines_give_the_same_flights(spark, table, tmp_path):
+    lines = [text for _, _, text in awkward_rows(seed=2)["flight_lines"]]
+    split = split_flight_lines(table("line_text STRING", zip(lines))).drop("line_text")
+    assert_rows(read_flights(spark, write_file(tmp_path / "flights/a.csv", lines)), rows_of(split))
 
 
 # The lines are corrupted on purpose.
@@ -53,6 +61,14 @@ def test_the_last_line_wins_across_files_and_splits(spark, tmp_path):
             assert_rows(matrix, [("A", "B", 7.0), ("A", "C", 2.0)])
 
 
+def test_files_of_any_name_and_compression_keep_their_order(spark, tmp_path):
+    for number, name in enumerate(["1 first", "2 100%", "3 [Å]+#?"]):
+        folder = write_file(tmp_path / "my lists" / name, [f"{number}a", f"{number}b"])
+    Path(folder, "4.gz").write_bytes(gzip.compress(b"3a\n3b\n"))
+    codes = stage_files.read_medoids(spark, folder).orderBy("line_no").select("airport")
+    assert rows_of(codes) == [(f"{number}{letter}",) for number in range(4) for letter in "ab"]
+
+
 @pytest.fixture
 def folder(spark, table, tmp_path):
     store = Store(spark, str(tmp_path), shards=2)
@@ -82,6 +98,25 @@ def test_readers_see_no_change_before_its_commit_and_keep_their_view_after(spark
     assert_rows(Store(spark, folder).read(NOTES), [(7, "new")])
 
 
+def test_compaction_rewrites_only_scattered_shards(spark, table, folder, monkeypatch):
+    monkeypatch.setattr("stormkin.sources.store.MAX_FOLDERS_PER_SHARD", 1)
+    store = Store(spark, folder)
+    untouched = store.read(NOTES, [1]).inputFiles()
+    store.append(NOTES, table(NOTES.schema, [(4, "new")]))
+    store.compact(NOTES)
+    assert len(store.read(NOTES, [0]).inputFiles()) == 1
+    assert store.read(NOTES, [1]).inputFiles() == untouched
+    assert_rows(store.read(NOTES), [(0, "old"), (1, "old"), (2, "old"), (4, "new")])
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_shard_does_not_get_a_file_from_every_task(spark, tmp_path, adaptive):
+    store = Store(spark, str(tmp_path), shards=2)
+    with configured(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        store.append(NOTES, spark.range(40, numPartitions=4).selectExpr("id AS key", "'new' AS note"))
+    assert len(store.read(NOTES).inputFiles()) == 2
+
+
 def test_a_stale_writer_cannot_commit(spark, folder):
     first, second = Store(spark, folder), Store(spark, folder)
     first.commit()

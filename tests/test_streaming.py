@@ -7,6 +7,7 @@ import pytest
 
 from stormkin.incremental.matrix import refreshed_matrix
 from stormkin.incremental.series import stored_means
+from stormkin.jobs.numbered import run_job
 from stormkin.operators.voting import RadiusVote
 from stormkin.schemas import FLIGHT_RECORDS, MATRIX, NUMBERED_AIRPORTS, NUMBERED_MATRIX
 from stormkin.sources.store import Store
@@ -135,3 +136,15 @@ def test_a_restated_distance_moves_an_airport_but_a_stale_one_does_not(spark, ta
 
     assert_rows(home_after((2, "A", "X", 1.0), (3, "X", "B", 4.0)), [("X", "A", 1.0)])
     assert_rows(home_after((4, "X", "A", 9.0), (1, "B", "X", 99.0)), [("X", "B", 4.0)])
+
+
+def test_inbox_jobs_take_their_clusters_and_medoids_from_files(spark, table, tmp_path, folder):
+    table(NUMBERED_AIRPORTS, [(1, "X")]).write.parquet(requests := str(tmp_path / "requests"))
+    lines = write_file(tmp_path / "clusters/c", ["A", "B", "B"])
+    run_job(spark, requests, folder, "update-answers", lines, write_file(tmp_path / "matrix/m", ["X,B,1"]))
+    assert_rows(clusters.stored_answers(spark, folder), [(1, "X", 2, 1)])
+
+    table(NUMBERED_MATRIX, [(1, "X", "B", 1.0)]).write.parquet(rows := str(tmp_path / "rows"))
+    run_job(spark, rows, f"{folder}-2", "update-assignment", lines, write_file(tmp_path / "codes/a", ["X"]))
+    homes = Store(spark, f"{folder}-2").read(clusters.NEAREST_MEDOIDS)
+    assert_rows(homes, [("A", "A", 0.0), ("B", "B", 0.0), ("X", "A", 0.0)])
