@@ -52,11 +52,11 @@ def stored_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_delivery(spark: SparkSession, delivery: str, folder: str) -> list[str]:
-    """Add the raw files in ``delivery`` to the hourly means in ``folder``; return the new names.
+    """A delivery of raw files to stored hourly means, reading only the files that are new.
 
     A file, or a subfolder of parts, is known by its name and counts once however often it is
     delivered. The names are committed together with their flights, so a load that stops can
-    simply be run again. Late flights change the means of stored hours.
+    simply be run again. Late flights change the means of stored hours. Returns the new names.
     """
     store, inbox = Store(spark, folder), SharedPath(spark, delivery)
     delivered = literal_table(spark, LOADED_FILES.schema, zip(inbox.child_names()))

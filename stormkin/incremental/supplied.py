@@ -7,6 +7,7 @@ from stormkin.operators.audits import check_stage_lines, stage_records
 from stormkin.operators.matrix import latest_distances
 from stormkin.schemas import LONG, MATRIX, PAIR, TEXT, layout
 from stormkin.scratch import materialize
+from stormkin.side_tables import SideTable
 from stormkin.sources.store import Store, Table
 
 DISTANCES = Table("distances", MATRIX, "xxhash64(airport_a)")
@@ -34,14 +35,15 @@ def merge_matrix_lines(lines: DataFrame, folder: str) -> DataFrame:
     checked = check_stage_lines(lines.withColumn("stage_name", F.lit("matrix")))
     self_pair = F.when(F.col("field_0").eqNullSafe(F.col("field_1")), "self_pair")
     checked = materialize(checked.withColumn("problem", F.coalesce("problem", self_pair)))
-    updates = materialize(latest_distances(stage_records(checked, "matrix")))
+    updates = SideTable.of(latest_distances(stage_records(checked, "matrix")))
 
     store = Store(lines.sparkSession, folder)
-    replaced = store.read(DISTANCES).join(updates, list(PAIR), "left_semi")
-    store.upsert(DISTANCES, updates, PAIR)
+    replaced = store.read(DISTANCES).join(updates.for_join(), list(PAIR), "left_semi")
+    store.upsert(DISTANCES, updates.rows, PAIR)
     store.upsert(REJECTED_LINES, checked.where(F.col("problem").isNotNull()), ["line_no", "line_text"])
     store.commit()
 
     outcome = F.when(F.count("*") > 1, "updated").otherwise("inserted")
-    changes = updates.unionByName(replaced).groupBy(*PAIR).agg(outcome.alias("outcome"))
-    return store.read(DISTANCES).join(changes, list(PAIR), "left").fillna("kept", ["outcome"])
+    changes = updates.rows.unionByName(replaced).groupBy(*PAIR).agg(outcome.alias("outcome"))
+    merged = store.read(DISTANCES).join(updates.bounding(changes, numbers=1), list(PAIR), "left")
+    return merged.fillna("kept", ["outcome"])

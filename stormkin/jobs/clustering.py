@@ -7,21 +7,13 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormkin.operators.clustering.kmedoids import (
-    MAX_ROUNDS,
-    Clustering,
-    Run,
-    Space,
-    assign_medoids,
-    converge,
-    kmedoids,
-    ordered_medoids,
-)
-from stormkin.operators.clusters import clusters_from_assignment, distinct_clusters
+from stormkin.operators.classification.clusters import clusters_from_assignment, distinct_clusters
+from stormkin.operators.classification.voting import radius_classify
+from stormkin.operators.clustering.assignment import assign_medoids, ordered_medoids
+from stormkin.operators.clustering.kmedoids import MAX_ROUNDS, Clustering, Run, Space, converge, kmedoids
 from stormkin.operators.distances import series_to_matrix
 from stormkin.operators.matrix import canonical_pairs, latest_distances
 from stormkin.operators.series import airports_and_totals, means_of
-from stormkin.operators.voting import radius_classify
 from stormkin.schemas import DEFAULT_RADIUS, MATRIX
 from stormkin.sources.flight_files import read_flights
 from stormkin.sources.paths import SUCCESS_MARKER, SharedPath

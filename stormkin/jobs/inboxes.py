@@ -6,11 +6,11 @@ running instead, start it from :mod:`stormkin.streaming` with a polling interval
 
 from pyspark.sql import SparkSession
 
-from stormkin.operators.clustering.kmedoids import ordered_medoids
-from stormkin.operators.clusters import distinct_clusters
+from stormkin.operators.classification.clusters import distinct_clusters
+from stormkin.operators.classification.voting import RadiusVote
+from stormkin.operators.clustering.assignment import ordered_medoids
 from stormkin.operators.matrix import latest_distances
 from stormkin.operators.ranking import number_rows
-from stormkin.operators.voting import RadiusVote
 from stormkin.schemas import FLIGHT_RECORDS, NUMBERED_AIRPORTS, NUMBERED_MATRIX
 from stormkin.sources.stage_files import read_airports, read_lines, read_matrix, read_medoids
 from stormkin.streaming.clusters import answer_requests, track_nearest_medoids

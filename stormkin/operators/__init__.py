@@ -1,6 +1,6 @@
 """DataFrame operators: tables in, tables out. Reading and writing folders is left to the jobs.
 
 From raw records to answers, the data passes through ``flights``, ``series``, ``distances`` and
-``matrix``, and from there to ``neighbors``, ``voting``, ``clustering`` or ``learning``. ``ranking``,
-``spread`` and ``tiles`` hold the patterns that keep hot keys and pairwise work evenly spread.
+``matrix``, and from there to ``neighbors``, ``clustering``, ``classification`` or ``learning``.
+``ranking``, ``spread`` and ``tiles`` hold the patterns that spread hot keys and pairwise work evenly.
 """

@@ -1,49 +1,26 @@
 """k-medoids over a distance matrix, alternating assignment and election (Park and Jun, 2009).
 
-An absent pair counts as distance 0. The medoids of a run form an ordered *lineup*, and a cluster
-is its ``position`` there. Lineups are the model: a few codes, passed as lists and planned as
-literals. Several *runs*, numbered by their place in a list of lineups, share each pass over the
-matrix. If the airports and pairs have a ``run`` column, every run has data of its own.
-
-A member's cost is summed from the stored pairs whose two ends lie in one cluster. No step pairs
-up the members of a cluster or groups the matrix by cluster, so one huge cluster costs no more
-than many small ones.
+The matrix is resolved and written once. Each round then scans it, shuffles only figures per
+airport, and returns one row per cluster.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stormkin.functions.constants import constant
-from stormkin.functions.numbers import MILLION, millionths
-from stormkin.operators.matrix import among, either_end, in_tiles, mirrored, touching
-from stormkin.operators.ranking import last_per_key
-from stormkin.scratch import checkpointed, materialize, measured
+from stormkin.operators.clustering.assignment import CLUSTER, Lineups, assign, with_medoids
+from stormkin.operators.clustering.election import elect_medoids, with_diagonal
+from stormkin.operators.matrix import among, in_tiles
+from stormkin.scratch import checkpointed, materialize
 from stormkin.side_tables import SideTable
-from stormkin.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 MAX_ROUNDS = 20
-MAX_MEDOIDS = 10_000
-CLUSTER = ("run", "position")
-
-Lineups = Sequence[Sequence[str]]
-
-# One struct per medoid, of which an airport prefers the least: a medoid prefers itself, everyone
-# else the nearest medoid and the last of equals.
-_OPTIONS = """filter(
-    map_values(map_zip_with(
-        map_from_arrays(medoids, sequence(0, size(medoids) - 1)),
-        stored,
-        (medoid, position, distance) -> struct(
-            medoid != airport AS is_other, coalesce(distance, 0) AS distance,
-            -position AS last_first, position AS position, medoid AS medoid))),
-    option -> option.position IS NOT NULL) AS options"""
 
 
 @dataclass(frozen=True)
@@ -83,6 +60,7 @@ class Run:
     members: list[int] = field(default_factory=list)
 
     def is_over(self, max_rounds: int) -> bool:
+        """Whether no further round is due."""
         return self.converged or self.rounds >= max_rounds or not self.medoids
 
     def after(self, elections: Sequence[Row]) -> "Run":
@@ -118,180 +96,6 @@ class Clustering:
         return self.assignment.select("airport", "medoid", "distance").withColumns(progress)
 
 
-def ordered_medoids(seeds: DataFrame) -> list[str]:
-    """The distinct codes of a numbered medoid list; a repeated code stands at its last line."""
-    latest = last_per_key(seeds.select("airport", "line_no"), ["airport"])
-    rows = latest.orderBy("line_no").limit(MAX_MEDOIDS + 1).collect()
-    if len(rows) > MAX_MEDOIDS:
-        raise ValueError(f"more than {MAX_MEDOIDS} initial medoids; is this the airport list?")
-    return [row["airport"] for row in rows]
-
-
-def smallest_code_last(medoids: Iterable[str]) -> list[str]:
-    """Order a lineup so that its ties, which go to the last medoid, go to the smallest code."""
-    return sorted(medoids, reverse=True)
-
-
-def with_medoids(airports: DataFrame, medoids: Sequence[str]) -> DataFrame:
-    """The distinct airports to cluster: those listed and the initial medoids."""
-    starts = literal_table(airports.sparkSession, "airport STRING", zip(medoids))
-    return airports.select("airport").union(starts).distinct()
-
-
-def with_diagonal(matrix: DataFrame, airports: DataFrame) -> DataFrame:
-    """The *pairs* of a clustering: the matrix, plus each distinct airport paired with itself.
-
-    The diagonal gives every airport a cost, also one without any stored distance.
-    """
-    diagonal = airports.selectExpr("*", "airport AS airport_b", "0D AS distance")
-    return matrix.unionByName(diagonal.withColumnRenamed("airport", "airport_a"))
-
-
-def _literal(lineups: Lineups) -> Column:
-    return constant(lineups, "ARRAY<ARRAY<STRING>>")
-
-
-def medoid_options(airports: DataFrame, matrix: DataFrame, lineups: Lineups) -> DataFrame:
-    """Per ``run`` and each of ``airports``, its ``options``. An empty lineup gives no rows.
-
-    Only the medoids' own pairs get past the scan, so an airport gathers one distance per medoid.
-    """
-    codes = sorted({code for lineup in lineups for code in lineup})
-    to_medoids = mirrored(touching(matrix, codes)).where(F.col("neighbor").isin(codes))
-    entries = "collect_set(struct(neighbor, distance)) FILTER (WHERE neighbor IS NOT NULL)"
-    gathered = (
-        to_medoids.unionByName(airports, allowMissingColumns=True)
-        .groupBy(*airports.columns)
-        .agg(F.expr(f"map_from_entries({entries}) AS stored"), F.expr("any(neighbor IS NULL) AS listed"))
-    )
-    if "run" in airports.columns:
-        seated = gathered.withColumn("medoids", F.get(_literal(lineups), "run"))
-    else:
-        seated = gathered.select("*", F.posexplode(_literal(lineups)).alias("run", "medoids"))
-    return seated.where("listed AND size(medoids) > 0").selectExpr("run", "airport", _OPTIONS)
-
-
-def _choose(options: DataFrame, choice: str) -> DataFrame:
-    return options.selectExpr("run", "airport", f"inline(array({choice}))").drop("is_other", "last_first")
-
-
-def assign(airports: DataFrame, matrix: DataFrame, lineups: Lineups) -> DataFrame:
-    """The *assignment*: ``run``, ``airport``, and its medoid's distance, position and code."""
-    return _choose(medoid_options(airports, matrix, lineups), "array_min(options)")
-
-
-def assign_medoids(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
-    """The assignment of the airports and the medoids themselves, as a single run."""
-    return assign(with_medoids(airports, medoids), matrix, [medoids])
-
-
-def run_outcomes(assignment: DataFrame) -> list[Row]:
-    """Each ``run`` with its ``cost`` and the size of its ``largest`` cluster, in run order.
-
-    The cost is the sum of all airports' distances to their medoid. It is summed as a decimal, so
-    that runs ending in the same medoids tie exactly.
-    """
-    clusters = assignment.groupBy(*CLUSTER).agg(
-        F.count("*").alias("size"), F.sum(F.col("distance").cast("decimal(38, 12)")).alias("cost")
-    )
-    runs = clusters.groupBy("run").agg(
-        F.sum("cost").cast("double").alias("cost"), F.max("size").alias("largest")
-    )
-    return sorted(runs.collect())
-
-
-def cheapest_run(outcomes: Sequence[Row]) -> int:
-    """The first run of least cost, or 0 if there are no runs."""
-    return min(outcomes, key=lambda outcome: outcome["cost"])["run"] if outcomes else 0
-
-
-def cheapest_airports(views: DataFrame, cost: Column, count: int) -> list[Row]:
-    """The ``count`` airports of a mirrored matrix with the least sum of ``cost``, and that sum."""
-    costs = views.groupBy("airport").agg(F.sum(cost).alias("cost"))
-    return costs.orderBy("cost", "airport").limit(count).collect()
-
-
-def pairs_within_clusters(assignment: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose ends are in one cluster, with that cluster's ``run`` and ``position``."""
-    members = assignment.select(*CLUSTER, "airport")
-    first_keys = ["run", "airport_a"] if "run" in pairs.columns else ["airport_a"]
-    placed = pairs.join(members.toDF(*CLUSTER, "airport_a"), first_keys)
-    return placed.join(members.toDF(*CLUSTER, "airport_b"), [*CLUSTER, "airport_b"])
-
-
-def member_costs(
-    assignment: DataFrame, pairs: DataFrame, lineups: Lineups, rounded: bool = False
-) -> DataFrame:
-    """Each member's ``cost``: its summed distance to its cluster, in millionths if ``rounded``."""
-    distance = millionths(F.col("distance")) if rounded else F.col("distance")
-    ends = pairs_within_clusters(assignment, pairs).select("*", either_end())
-    costs = ends.groupBy(*CLUSTER, "airport").agg(F.sum(distance).alias("cost"))
-    return costs.withColumn("medoid", F.get(F.get(_literal(lineups), "run"), "position"))
-
-
-def elect_medoids(
-    assignment: DataFrame, pairs: DataFrame, lineups: Lineups, medoid_wins: bool = True
-) -> DataFrame:
-    """Per cluster its ``members``, the cheapest as ``new_medoid``, ``new_cost`` and ``moved``.
-
-    Costs add distances rounded to six decimals, so ties are exact. A tie goes to the sitting
-    medoid and then the smallest code, or else to a challenger and then the greatest code.
-    """
-    if medoid_wins:
-        winner = "min_by(airport, struct(cost, airport != medoid, airport))"
-    else:
-        winner = "max_by(airport, struct(-cost, airport != medoid, airport))"
-    figures = (
-        "count(*) AS members",
-        f"{winner} AS new_medoid",
-        f"min(cost) / {MILLION} AS new_cost",
-        f"{winner} != medoid AS moved",
-    )
-    costs = member_costs(assignment, pairs, lineups, rounded=True)
-    return costs.groupBy(*CLUSTER, "medoid").agg(*map(F.expr, figures))
-
-
-def _member_pairs(matrix: DataFrame, members: SideTable) -> DataFrame:
-    """The pairs for a single round, which are not worth materialising."""
-    return with_diagonal(among(matrix, members.for_join()), members.rows.select("airport"))
-
-
-def first_costs(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
-    """Each airport's unrounded ``cost`` in the cluster of its nearest initial medoid."""
-    members = SideTable.of(assign_medoids(airports, medoids, matrix))
-    return member_costs(members.for_join(), _member_pairs(matrix, members), [medoids])
-
-
-def kmedoids_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
-    """The elections of one round, with the number of medoids that moved as ``changed``."""
-    members = SideTable.of(assign_medoids(airports, medoids, matrix))
-    elections = elect_medoids(members.for_join(), _member_pairs(matrix, members), [medoids])
-    elections, counts = measured(elections, checkpointed, changed=F.count_if("moved"))
-    return elections.withColumn("changed", F.lit(counts["changed"]).cast("bigint"))
-
-
-def cluster_candidates(assignment: DataFrame) -> DataFrame:
-    """The members of every non-empty cluster together with its medoid, each once."""
-    candidate = F.explode(F.array("airport", "medoid")).alias("airport")
-    return assignment.select(*CLUSTER, candidate).distinct()
-
-
-def self_skipping_step(airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> DataFrame:
-    """One round under the legacy rules, for reproducing results that were made with them.
-
-    An airport may not join a medoid that equals it ignoring case, so a medoid joins another
-    cluster; with no medoid left it joins one named by the empty code. A cluster that somebody
-    joined elects among them and its medoid, who loses ties. These rules need not converge.
-    """
-    lineup = list(medoids) if "" in medoids else [*medoids, ""]
-    options = medoid_options(airports.select("airport").distinct(), matrix, [lineup])
-    allowed = f"filter(options, o -> o.position < {len(medoids)} AND lower(o.medoid) != lower(airport))"
-    nameless = "filter(options, o -> o.medoid = '')"
-    joined = _choose(options, f"coalesce(array_min({allowed}), array_min({nameless}))")
-    members = SideTable.of(cluster_candidates(joined))
-    return elect_medoids(members.for_join(), _member_pairs(matrix, members), [lineup], medoid_wins=False)
-
-
 def converge(
     space: Space,
     runs: Sequence[Run],

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormkin.functions.constants import constant
-from stormkin.operators.clustering.kmedoids import MAX_MEDOIDS, Run, Space, converge, with_diagonal
+from stormkin.operators.clustering.assignment import MAX_MEDOIDS
+from stormkin.operators.clustering.election import with_diagonal
+from stormkin.operators.clustering.kmedoids import Run, Space, converge
 from stormkin.operators.distances import scoped_matrices
 from stormkin.operators.ranking import number_rows
 from stormkin.schemas import MONTH

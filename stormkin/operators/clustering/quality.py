@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero, zero_if_within
-from stormkin.operators.clustering.kmedoids import Clustering, pairs_within_clusters
-from stormkin.operators.clusters import cluster_members
+from stormkin.operators.classification.clusters import cluster_members
+from stormkin.operators.clustering.election import pairs_within_clusters
+from stormkin.operators.clustering.kmedoids import Clustering
 from stormkin.operators.matrix import mirrored
 
 

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.kernels.medoids import sample_medoids
-from stormkin.operators.clustering.kmedoids import (
+from stormkin.operators.clustering.assignment import (
     assign,
-    cheapest_airports,
     cheapest_run,
     run_outcomes,
     smallest_code_last,
-    with_diagonal,
     with_medoids,
 )
+from stormkin.operators.clustering.election import cheapest_airports, with_diagonal
 from stormkin.operators.clustering.starts import random_draws
 from stormkin.operators.matrix import among, canonical_pairs, latest_distances, mirrored
 from stormkin.operators.spread import every_lane

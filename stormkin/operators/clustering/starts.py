@@ -11,14 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import MILLION, millionths
-from stormkin.operators.clustering.kmedoids import (
-    Run,
-    Space,
-    cheapest_airports,
-    cheapest_run,
-    converge,
-    run_outcomes,
-)
+from stormkin.operators.clustering.assignment import cheapest_run, run_outcomes
+from stormkin.operators.clustering.election import cheapest_airports
+from stormkin.operators.clustering.kmedoids import Run, Space, converge
 from stormkin.operators.matrix import mirrored
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import every_lane

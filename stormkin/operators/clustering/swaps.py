@@ -13,14 +13,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero
-from stormkin.operators.clustering.kmedoids import (
-    Lineups,
-    Run,
-    Space,
-    converge,
-    medoid_options,
-    smallest_code_last,
-)
+from stormkin.operators.clustering.assignment import Lineups, medoid_options, smallest_code_last
+from stormkin.operators.clustering.kmedoids import Run, Space, converge
 from stormkin.operators.matrix import mirrored
 from stormkin.operators.spread import every_lane
 from stormkin.scratch import checkpointed, measured

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkin.operators.clusters import cluster_members
+from stormkin.operators.classification.clusters import cluster_members
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.series import as_points, unit_length
 from stormkin.operators.spread import every_lane

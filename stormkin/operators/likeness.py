@@ -12,11 +12,11 @@ from stormkin.operators.distances import airport_pairs
 from stormkin.operators.matrix import canonical_pairs
 from stormkin.operators.ranking import top_overall, top_per_group
 from stormkin.operators.series import as_points, non_zero, of_airports
-from stormkin.operators.spread import every_lane
+from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.operators.tiles import compare_between, compare_within
 from stormkin.schemas import HOUR, PAIR
 from stormkin.scratch import materialize
-from stormkin.side_tables import airport_set, side_table
+from stormkin.side_tables import SideTable, airport_set, side_table
 
 HOURS_PER_DAY = 24
 
@@ -157,7 +157,12 @@ def top_hours(terms: DataFrame, count: int = 3) -> DataFrame:
     """
     by_hour = terms.where(F.col("sq_diff") > 0).groupBy(*PAIR, *HOUR)
     hours = materialize(by_hour.agg(F.sum("sq_diff").alias("hour_term")))
-    totals = hours.groupBy(*PAIR).agg(F.sum("hour_term").alias("total"))
-    best = top_per_group(hours, PAIR, [F.desc("hour_term"), *HOUR], count)
-    share = F.col("hour_term") / F.col("total")
-    return best.join(totals, list(PAIR)).select(*PAIR, "place", *HOUR, "hour_term", share.alias("share"))
+    # Each of ``count`` lanes has an hour as great as its peak, so no top hour is below the least peak.
+    term, lane = F.col("hour_term"), hash_lane(count, *HOUR)
+    peaks = F.array(*[F.max(F.when(lane == number, term).otherwise(0.0)) for number in range(count)])
+    figures = (F.sum(term).alias("total"), F.array_min(peaks).alias("bar"))
+    totals = SideTable.of(hours.groupBy(*PAIR).agg(*figures))
+    if totals.is_broadcast:
+        hours = hours.join(totals.for_join(), list(PAIR)).where(term >= F.col("bar")).select(*hours.columns)
+    best = top_per_group(hours, PAIR, [term.desc(), *HOUR], count).join(totals.for_join(), list(PAIR))
+    return best.select(*PAIR, "place", *HOUR, term, (term / F.col("total")).alias("share"))

@@ -14,13 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.operators.ranking import last_per_key
+from stormkin.operators.ranking import last_per_key, number_rows
 from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
 from stormkin.schemas import PAIR
+from stormkin.scratch import materialize
 from stormkin.session import parallelism
-from stormkin.side_tables import SideTable, airport_set
+from stormkin.side_tables import SideTable, side_table
 
-_PARTNERS_PER_BLOCK = 512
+_MASK_BITS = 64
 _AIRPORTS_PER_TILE_SIDE = 2048
 _UNTILED_BLOCKS = 32
 
@@ -131,10 +132,11 @@ def lookup_distance(
     rows: DataFrame, first: str, second: str, matrix: DataFrame, missing: float | None = 0.0
 ) -> DataFrame:
     """Add the ``distance`` between two code columns, or ``missing``, and ``is_stored``."""
-    keyed = rows.withColumns(
-        {"airport_a": F.least(first, second), "airport_b": F.greatest(first, second)}
+    keyed = materialize(
+        rows.withColumns({"airport_a": F.least(first, second), "airport_b": F.greatest(first, second)})
     )
-    return keyed.join(matrix, list(PAIR), "left").select(
+    relevant = among(matrix, side_table(matrix_airports(keyed)))
+    return keyed.join(relevant, list(PAIR), "left").select(
         *rows.columns,
         F.coalesce("distance", F.lit(missing)).alias("distance"),
         F.col("distance").isNotNull().alias("is_stored"),
@@ -144,24 +146,26 @@ def lookup_distance(
 def missing_pairs(airports: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of different airports that ``pairs`` has in neither order.
 
-    Instead of listing all pairs and discarding the stored ones, each airport's stored partners
-    are subtracted from the airports of one block at a time; only what is missing becomes a row.
+    Instead of listing all pairs and discarding the stored ones, the airports are numbered and each
+    stored pair sets a bit in a mask of its first airport. Only the masks are shuffled, and only
+    their unset bits become rows.
     """
-    listed = airport_set(airports)
-    blocks = max(1, math.ceil(listed.count / _PARTNERS_PER_BLOCK))
-    possible = listed.for_join().groupBy(hash_lane(blocks, "airport").alias("block")).agg(
-        F.collect_list("airport").alias("possible")
+    numbered = SideTable.of(number_rows(airports.select("airport").distinct(), ["airport"], "number"))
+    stored = describe_ends(canonical_pairs(pairs), numbered.for_join()).selectExpr(
+        "airport_a",
+        f"number_b div {_MASK_BITS} AS mask_no",
+        f"shiftleft(1L, number_b % {_MASK_BITS}) AS mask",
     )
-    stored = (
-        among(canonical_pairs(pairs), listed.for_join())
-        .groupBy("airport_a", hash_lane(blocks, "airport_b").alias("block"))
-        .agg(F.collect_set("airport_b").alias("stored"))
+    blank = numbered.rows.repartition(parallelism(pairs.sparkSession), "airport").selectExpr(
+        "airport AS airport_a",
+        f"explode(sequence(number div {_MASK_BITS}, {numbered.count // _MASK_BITS})) AS mask_no",
+        "0L AS mask",
     )
-    later = F.filter("possible", lambda code: code > F.col("airport_a"))
-    absent = F.array_except(later, F.coalesce("stored", F.array()))
+    masks = stored.unionByName(blank).groupBy("airport_a", "mask_no").agg(F.bit_or("mask").alias("mask"))
+    unset = masks.where("~mask != 0").withColumn("bit", every_lane(_MASK_BITS)).where("getbit(mask, bit) = 0")
     return (
-        listed.rows.select(F.col("airport").alias("airport_a"), every_lane(blocks).alias("block"))
-        .join(stored, ["airport_a", "block"], "left")
-        .join(possible, "block")
-        .select("airport_a", F.explode(absent).alias("airport_b"))
+        unset.selectExpr("airport_a", f"mask_no * {_MASK_BITS} + bit AS number")
+        .join(numbered.for_join().withColumnRenamed("airport", "airport_b"), "number")
+        .where("airport_a < airport_b")
+        .select(*PAIR)
     )

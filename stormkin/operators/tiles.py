@@ -58,6 +58,7 @@ def compare_within(
     for either entity.
     """
     points, stats = measured(points, rows=F.count("*"), entities=F.approx_count_distinct("entity"))
+    # b blocks form b * (b + 1) / 2 tiles; this is the b that gives about one tile per core.
     tile_per_core = (math.isqrt(8 * parallelism(points.sparkSession) + 1) - 1) // 2
     blocks = size.blocks(stats["entities"], tile_per_core)
 
@@ -108,6 +109,7 @@ def _sliced(
     cuts = SideTable.of(loads.groupBy(*scope).agg(F.ceil(F.max("count") / size.most_values).alias("slices")))
     most = cuts.rows.agg(F.max("slices")).first()[0]
     points = points.join(cuts.for_join(), list(scope)) if scope else points.withColumn("slices", F.lit(most))
+    # An enrolment goes to every slice, so that its entity meets the others' values in all of them.
     count = F.col("slices")
     own_or_all = F.when(F.col("hour").isNull(), F.sequence(F.lit(0), count - 1)).otherwise(
         F.array(hash_lane(count, "hour"))

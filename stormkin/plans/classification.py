@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormkin.operators import clusters, voting
+from stormkin.operators.classification import checks, clusters, propagation, voting
 from stormkin.operators.distances import newcomer_distances
 from stormkin.plans.distances import MATRIX_ADD_AIRPORTS_SQL
 from stormkin.plans.inputs import (
@@ -109,7 +109,7 @@ asked AS (SELECT airport FROM hourly_delays EXCEPT SELECT airport FROM airport_l
 
 def misfiled_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members whose own vote points to a cluster that does not list them."""
-    return voting.misfiled_members(given_clusters(spark, data_dir), supplied_matrix(spark, data_dir))
+    return checks.misfiled_members(given_clusters(spark, data_dir), supplied_matrix(spark, data_dir))
 
 
 MISFILED_CLUSTER_MEMBERS_SQL = f"""
@@ -127,7 +127,7 @@ GROUP BY airport HAVING other_neighbors > own_neighbors"""
 
 def radius_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of four radii votes known members back into their own cluster."""
-    return voting.tune_radius(given_clusters(spark, data_dir), supplied_matrix(spark, data_dir))
+    return checks.tune_radius(given_clusters(spark, data_dir), supplied_matrix(spark, data_dir))
 
 
 RADIUS_TUNING_SQL = f"""
@@ -152,7 +152,7 @@ SELECT *, row_number() OVER (ORDER BY correct DESC, radius) = 1 AS best FROM sco
 
 def vote_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters spread outward by repeated votes, to airports that have no member nearby."""
-    return voting.propagate_votes(given_clusters(spark, data_dir), supplied_matrix(spark, data_dir))
+    return propagation.propagate_votes(given_clusters(spark, data_dir), supplied_matrix(spark, data_dir))
 
 
 def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:

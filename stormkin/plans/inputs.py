@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stormkin.operators.clustering.kmedoids import ordered_medoids
-from stormkin.operators.clusters import distinct_clusters
+from stormkin.operators.classification.clusters import distinct_clusters
+from stormkin.operators.clustering.assignment import ordered_medoids
 from stormkin.operators.flights import endpoint_observations
 from stormkin.operators.matrix import latest_distances
 from stormkin.operators.series import hourly_mean, latest_series

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormkin.jobs.clustering import RoundLog, classify_into, write_cluster_lines, write_medoids
-from stormkin.operators.clustering import kmedoids, monthly, quality, samples, starts, swaps
+from stormkin.operators.clustering import (
+    assignment,
+    election,
+    kmedoids,
+    monthly,
+    quality,
+    samples,
+    starts,
+    swaps,
+)
 from stormkin.operators.matrix import latest_distances, touching
 from stormkin.plans.distances import MONTHLY_DISTANCE_MATRIX_SQL
 from stormkin.plans.inputs import (
@@ -81,7 +90,7 @@ def assign_to_medoids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's nearest initial medoid. Only the medoids' own matrix rows are read."""
     airports, medoids = read_table(spark, data_dir, "airports_to_cluster"), initial_medoids(spark, data_dir)
     matrix = latest_distances(touching(read_table(spark, data_dir, "delay_distances"), medoids))
-    return kmedoids.assign_medoids(airports, medoids, matrix).select("airport", "medoid", "distance")
+    return assignment.assign_medoids(airports, medoids, matrix).select("airport", "medoid", "distance")
 
 
 ASSIGN_TO_MEDOIDS_SQL = f"{_FIRST_ROUND_SQL} SELECT airport, medoid, distance FROM assigned"
@@ -89,7 +98,7 @@ ASSIGN_TO_MEDOIDS_SQL = f"{_FIRST_ROUND_SQL} SELECT airport, medoid, distance FR
 
 def member_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airport's worth as a medoid: its summed distance to the rest of its first cluster."""
-    costs = kmedoids.first_costs(*_clustering_inputs(spark, data_dir))
+    costs = election.first_costs(*_clustering_inputs(spark, data_dir))
     return costs.select("airport", "medoid", F.col("cost").alias("member_cost"))
 
 
@@ -98,7 +107,7 @@ MEMBER_COSTS_SQL = f"{_FIRST_ROUND_SQL} SELECT airport, medoid, member_cost FROM
 
 def kmedoids_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """One round of assignment and election from the initial medoids, and how many moved."""
-    elected = kmedoids.kmedoids_step(*_clustering_inputs(spark, data_dir))
+    elected = election.kmedoids_step(*_clustering_inputs(spark, data_dir))
     return elected.select("medoid", "members", "new_medoid", "new_cost", "changed")
 
 
@@ -111,7 +120,7 @@ SELECT *, count(*) FILTER (new_medoid <> medoid) OVER () AS changed FROM elected
 
 def kmedoids_round_self_skipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """One round under the legacy rules, in which a medoid joins another cluster and loses ties."""
-    elected = kmedoids.self_skipping_step(*_clustering_inputs(spark, data_dir))
+    elected = election.self_skipping_step(*_clustering_inputs(spark, data_dir))
     candidates = F.col("members").alias("candidates")
     return elected.select("medoid", candidates, "new_medoid", "new_cost", "moved")
 

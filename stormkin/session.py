@@ -42,11 +42,13 @@ def parallelism(spark: SparkSession) -> int:
     """Task count for a stage whose work far exceeds its input.
 
     Adaptive execution sizes stages by the bytes going in, so it would squeeze such a stage into
-    a few tasks. This is the number of cores, or the shuffle partitions if the user set more.
+    a few tasks. This is the number of cores or of shuffle partitions, whichever is greater. Spark's
+    default of 200 counts only on a cluster, whose executors may not all have started yet.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS, None) or ""
-    wanted = int(configured) if configured.isdigit() else 1
-    return max(spark.sparkContext.defaultParallelism, wanted)
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 @contextmanager

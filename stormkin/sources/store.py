@@ -11,7 +11,7 @@ One job writes to a store at a time; any number may read it. The store never rem
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,14 @@ from pyspark.sql.types import StructType
 
 from stormkin.scratch import measured
 from stormkin.session import parallelism
+from stormkin.side_tables import SideTable
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS_PER_SHARD = 32
+_FEW_SHARDS = 4
 _SHARD = "shard"
 
 
@@ -101,23 +103,22 @@ class Store:
         rows, found = measured(rows, shards=F.collect_set(self._shard(table)))
         return rows, set(found["shards"])
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows without rewriting any."""
+    def append(self, table: Table, rows: DataFrame, shards: Collection[int] | None = None) -> None:
+        """Add rows without rewriting any. If their ``shards`` are known and few, this takes no shuffle."""
         write = uuid.uuid4().hex
         folder = self._root / f"{table.name}/{write}"
         placed = rows.to(table.schema).withColumn(_SHARD, self._shard(table))
-        if table.locality:
+        spans_few_shards = not table.locality or (shards and len(shards) <= _FEW_SHARDS)
+        if not spans_few_shards:
             placed = _gathered_by_shard(placed)
         placed.write.partitionBy(_SHARD).parquet(folder.path)
         for name in folder.child_names():
             self._folders(table).setdefault(name.removeprefix(f"{_SHARD}="), []).append(write)
 
-    def replace(self, table: Table, rows: DataFrame, shards: Iterable[int] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame, shards: Collection[int] | None = None) -> None:
         """Make ``rows`` the content of the table, or of the given shards."""
-        folders = self._folders(table)
-        for shard in list(folders) if shards is None else map(str, shards):
-            folders.pop(shard, None)
-        self.append(table, rows)
+        self._forget(table, shards)
+        self.append(table, rows, shards)
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -130,17 +131,21 @@ class Store:
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert ``rows``, in place of the stored rows with the same ``key``."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(key), "left_anti").unionByName(new.to(table.schema))
-
-        self.merge(table, rows, combine)
+        if not self.holds(table):
+            self.append(table, rows)
+            return
+        new = SideTable.of(rows.to(table.schema))
+        shards = self.shards_of(table, new.rows) if table.locality else None
+        kept = self.read(table, shards).join(new.for_join(), list(key), "left_anti")
+        self.replace(table, kept.unionByName(new.rows), shards)
 
     def compact(self, table: Table) -> None:
         """Rewrite the shards that many appends have scattered, so that reading them stays quick."""
         folders = self._folders(table)
         if scattered := [int(shard) for shard in folders if len(folders[shard]) > MAX_FOLDERS_PER_SHARD]:
-            self.replace(table, self.read(table, scattered), scattered)
+            rows = self.read(table, scattered)
+            self._forget(table, scattered)
+            self.append(table, rows)
 
     def commit(self, batch: int | None = None) -> None:
         """Publish all changes at once, optionally recording the number of the batch they are."""
@@ -168,5 +173,10 @@ class Store:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._state["tables"].setdefault(table.name, {})
 
+    def _forget(self, table: Table, shards: Iterable[int] | None) -> None:
+        folders = self._folders(table)
+        for shard in list(folders) if shards is None else map(str, shards):
+            folders.pop(shard, None)
+
     def _shard(self, table: Table) -> Column:
         return F.pmod(F.expr(table.locality or "0"), F.lit(self._state["shards"])).cast("int")

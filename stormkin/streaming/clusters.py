@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stormkin.operators.clustering.kmedoids import assign, with_medoids
+from stormkin.operators.classification.voting import RadiusVote
+from stormkin.operators.clustering.assignment import assign, with_medoids
 from stormkin.operators.matrix import canonical_pairs, either_end, touching
 from stormkin.operators.ranking import last_per_key
-from stormkin.operators.voting import RadiusVote
 from stormkin.schemas import DOUBLE, LONG, NUMBERED_MATRIX, PAIR, TEXT, layout
 from stormkin.scratch import materialize
 from stormkin.sources.paths import SharedPath

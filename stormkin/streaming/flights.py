@@ -15,7 +15,7 @@ from stormkin.operators.flights import (
 )
 from stormkin.operators.series import hourly_totals
 from stormkin.schemas import CLOCK, DAY, DOUBLE, FLIGHT_RECORDS, LONG, TEXT, layout
-from stormkin.scratch import materialize
+from stormkin.side_tables import side_table
 from stormkin.sources.store import Store, Table
 from stormkin.streaming.plumbing import keep_current
 
@@ -52,12 +52,13 @@ def _add_unseen_flights(store: Store, flights: DataFrame) -> None:
     # A batch aggregate merges copies before the shuffle; the streaming one would send all copies
     # of a record to one task.
     flights, shards = store.locate(SEEN_RECORDS, flights.distinct())
-    unseen = flights.join(store.read(SEEN_RECORDS, shards), "record_id", "left_anti")
     if store.holds(SEEN_RECORDS):
-        unseen = materialize(unseen)
-    store.append(SEEN_RECORDS, unseen)
+        # Only ids are shuffled to find the resent records, which are few as a rule.
+        resent = flights.select("record_id").join(store.read(SEEN_RECORDS, shards), "record_id", "left_semi")
+        flights = flights.join(side_table(resent), "record_id", "left_anti")
+    store.append(SEEN_RECORDS, flights, shards)
     store.compact(SEEN_RECORDS)
-    store.merge(HOURLY_TOTALS, hourly_totals(placed_ends(unseen)), add_totals)
+    store.merge(HOURLY_TOTALS, hourly_totals(placed_ends(flights)), add_totals)
 
 
 def track_hourly_delay(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stormkin import side_tables
-from stormkin.operators.clustering import kmedoids
+from stormkin.operators.clustering import election, kmedoids
 from stormkin.operators.matrix import latest_distances
 from stormkin.plans import classification, distances, flights, inputs, medoids, neighbors, quality
 from stormkin.sources.flight_files import read_flights
@@ -74,7 +74,7 @@ def test_a_kmedoids_iteration_never_shuffles_the_matrix(spark, sample, explain):
     lineup = inputs.initial_medoids(spark, sample)
     airports = read_table(spark, sample, "airports_to_cluster")
     space = kmedoids.Space.of(airports, lineup, inputs.supplied_matrix(spark, sample))
-    plan = explain(kmedoids.elect_medoids(space.side_table(space.assign([lineup])), space.pairs, [lineup]))
+    plan = explain(election.elect_medoids(space.side_table(space.assign([lineup])), space.pairs, [lineup]))
     assert steps(plan, "BroadcastHashJoin") == 2
     assert not re.search(rf"SortMergeJoin|{PYTHON_STEPS}", plan)
 

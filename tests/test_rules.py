@@ -4,12 +4,12 @@ import math
 
 import pytest
 
-from stormkin.operators import voting
-from stormkin.operators.clustering import kmedoids
+from stormkin.operators.classification import propagation, voting
+from stormkin.operators.classification.clusters import clusters_from_assignment
+from stormkin.operators.clustering import assignment, election, kmedoids
 from stormkin.operators.clustering.samples import sampled_kmedoids
 from stormkin.operators.clustering.starts import greedy_medoids
 from stormkin.operators.clustering.swaps import swap_refine
-from stormkin.operators.clusters import clusters_from_assignment
 from stormkin.operators.distances import distance_matrix, flights_to_matrix, pair_terms
 from stormkin.operators.learning.classifier import CentroidModel, cross_validate
 from stormkin.operators.learning.embeddings import principal_components, similarity_map, spectral_clusters
@@ -72,7 +72,7 @@ def test_a_positive_lag_means_the_greater_code_follows(series_of):
 
 
 def test_kmedoids_finds_the_middle_of_each_group(codes, line):
-    costs = kmedoids.first_costs(codes(POINTS), ["A", "D"], line).select("airport", "cost")
+    costs = election.first_costs(codes(POINTS), ["A", "D"], line).select("airport", "cost")
     assert_rows(costs, zip("ABCDEF", [4.0, 3.0, 5.0, 4.0, 3.0, 5.0]))
     clustering = kmedoids.kmedoids(codes(POINTS), ["A", "D"], line)
     assert clustering.run == kmedoids.Run(["B", "E"], rounds=2, converged=True, members=[3, 3])
@@ -86,8 +86,8 @@ def test_a_cut_short_run_is_assigned_to_its_newest_medoids(codes, line):
 
 
 def test_an_airport_without_distances_joins_the_last_medoid(codes, line):
-    assignment = kmedoids.assign_medoids(codes("Z"), ["D", "A"], line).select("airport", "medoid")
-    assert_rows(assignment, [("A", "A"), ("D", "D"), ("Z", "A")])
+    homes = assignment.assign_medoids(codes("Z"), ["D", "A"], line).select("airport", "medoid")
+    assert_rows(homes, [("A", "A"), ("D", "D"), ("Z", "A")])
 
 
 @pytest.mark.parametrize(
@@ -99,7 +99,7 @@ def test_an_airport_without_distances_joins_the_last_medoid(codes, line):
     ],
 )
 def test_legacy_rules_send_a_medoid_to_another_cluster(codes, line, airports, medoids, expected):
-    elected = kmedoids.self_skipping_step(codes(airports), medoids, line)
+    elected = election.self_skipping_step(codes(airports), medoids, line)
     assert_rows(elected.select("medoid", "members", "new_medoid", "new_cost"), expected)
 
 
@@ -141,7 +141,7 @@ def test_without_clusters_there_is_no_answer_but_noise(table, codes, line):
 
 
 def test_votes_spread_one_hop_at_a_time(table, line):
-    placed = voting.propagate_votes(table(CLUSTERS, [(7, "A")]), line, radius=2)
+    placed = propagation.propagate_votes(table(CLUSTERS, [(7, "A")]), line, radius=2)
     assert_rows(placed, [("B", 7, 1, 1), ("C", 7, 2, 1), *[(code, None, None, None) for code in "DEF"]])
 
 

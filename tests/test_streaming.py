@@ -8,7 +8,7 @@ import pytest
 from stormkin.incremental.matrix import refreshed_matrix
 from stormkin.incremental.series import stored_means
 from stormkin.jobs.numbered import run_job
-from stormkin.operators.voting import RadiusVote
+from stormkin.operators.classification.voting import RadiusVote
 from stormkin.schemas import FLIGHT_RECORDS, MATRIX, NUMBERED_AIRPORTS, NUMBERED_MATRIX
 from stormkin.sources.store import Store
 from stormkin.streaming import clusters, episodes, flights, matrix
