@@ -1,6 +1,6 @@
 """Grouping airports by their stored distances.
 
-``kmedoids`` is the main method. ``starts``, ``swaps`` and ``samples`` find better medoids or find
-them more cheaply, ``monthly`` follows the clusters over time, and ``quality`` reports on them.
-``density`` and ``linkage`` need no medoids and build on ``graphs``.
+``kmedoids`` is the main method, and repeats ``assignment`` and ``election``. ``starts``, ``swaps`` and
+``samples`` find better medoids or find them more cheaply, ``monthly`` follows the clusters over time,
+and ``quality`` reports on them. ``density`` and ``linkage`` need no medoids and build on ``graphs``.
 """

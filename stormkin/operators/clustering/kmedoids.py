@@ -16,7 +16,7 @@ from stormkin.operators.clustering.assignment import CLUSTER, Lineups, assign, w
 from stormkin.operators.clustering.election import elect_medoids, with_diagonal
 from stormkin.operators.matrix import among, in_tiles
 from stormkin.scratch import checkpointed, materialize
-from stormkin.side_tables import SideTable
+from stormkin.side_tables import SideTable, side_table
 
 log = logging.getLogger(__name__)
 
@@ -44,10 +44,9 @@ class Space:
         """Each airport's medoid in each of the lineups."""
         return assign(self.airports.rows, self.pairs, lineups)
 
-    def side_table(self, per_airport: DataFrame, runs: int = 1) -> DataFrame:
-        """Ready a table with a row per airport and run for joining to the pairs."""
-        copies = 1 if "run" in self.pairs.columns else runs
-        return self.airports.bounding(per_airport, len(per_airport.columns) - 1, copies)
+    def side_table(self, per_airport: DataFrame) -> DataFrame:
+        """Ready a table of each airport's code and some numbers for joining to the pairs."""
+        return self.airports.bounding(per_airport, numbers=len(per_airport.columns) - 1)
 
 
 @dataclass(frozen=True)
@@ -104,13 +103,13 @@ def converge(
 ) -> list[Run]:
     """Advance every run until none of its medoids moves, or for ``max_rounds`` in all.
 
-    A round is one Spark query that returns a row per cluster, so no lineage builds up.
+    A round starts from the stored pairs and returns a row per cluster, so no lineage builds up.
     ``on_round`` is told of each run's state after each of its rounds.
     """
     runs = list(runs)
     while live := [number for number, run in enumerate(runs) if not run.is_over(max_rounds)]:
         lineups = [[] if run.is_over(max_rounds) else run.medoids for run in runs]
-        members = space.side_table(space.assign(lineups).select(*CLUSTER, "airport"), len(live))
+        members = side_table(space.assign(lineups).select(*CLUSTER, "airport"))
         elections = sorted(elect_medoids(members, space.pairs, lineups).collect())
         log.info("k-medoids: %d of %d medoids moved", sum(row["moved"] for row in elections), len(elections))
         by_run = {number: list(rows) for number, rows in groupby(elections, lambda row: row["run"])}

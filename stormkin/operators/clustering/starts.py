@@ -10,13 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.functions.numbers import MILLION, millionths
+from stormkin.functions.numbers import MILLION, millionths, or_zero
 from stormkin.operators.clustering.assignment import cheapest_run, run_outcomes
 from stormkin.operators.clustering.election import cheapest_airports
 from stormkin.operators.clustering.kmedoids import Run, Space, converge
-from stormkin.operators.matrix import mirrored
+from stormkin.operators.matrix import mirrored, touching
 from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import every_lane
+from stormkin.scratch import checkpointed
 from stormkin.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -33,17 +34,24 @@ def random_draws(airports: DataFrame, draws: int, size: int, seed: int) -> DataF
     return top_per_group(lots, ["run"], ["lot", "airport"], size).select("run", "place", "airport")
 
 
-def _next_pick(space: Space, picks: list[str]) -> tuple[str, float]:
-    """The airport that lowers the cost of ``picks`` most, and the cost with it."""
-    views, distance = mirrored(space.pairs), F.col("distance")
-    if picks:
-        reach = space.assign([picks]).selectExpr("airport AS neighbor", "distance AS reach")
-        views = views.where(~F.col("airport").isin(picks)).join(space.side_table(reach), "neighbor")
-        distance = F.least(distance, "reach")
-    (best,) = cheapest_airports(views, millionths(distance), 1)
+def _next_pick(space: Space, reaches: DataFrame, picks: list[str]) -> tuple[str, float]:
+    """The airport that lowers the cost of ``picks`` most, and the cost with it.
+
+    ``reaches`` has every airport, as ``neighbor``, with its ``reach`` to the nearest of the picks.
+    """
+    served = mirrored(space.pairs).join(space.side_table(reaches), "neighbor")
+    leaders = cheapest_airports(served, millionths(F.least("distance", "reach")), len(picks) + 1)
+    best = next(leader for leader in leaders if leader["airport"] not in picks)
     return best["airport"], best["cost"] / MILLION
 
 
+def _shortened(space: Space, reaches: DataFrame, pick: str) -> DataFrame:
+    """The reaches once ``pick`` is a medoid too."""
+    to_pick = mirrored(touching(space.pairs, [pick])).where(F.col("airport") == pick)
+    both = reaches.unionByName(to_pick, allowMissingColumns=True).groupBy("neighbor")
+    return checkpointed(both.agg(F.least(F.min("reach"), or_zero(F.min("distance"))).alias("reach")))
+
+
 def greedy_medoids(airports: DataFrame, matrix: DataFrame, count: int = 8) -> DataFrame:
     """Pick medoids one by one, each lowering the cost most; ties go to the smallest code.
 
@@ -51,9 +59,12 @@ def greedy_medoids(airports: DataFrame, matrix: DataFrame, count: int = 8) -> Da
     to six decimals. Each pick scores every candidate in one pass over the stored pairs.
     """
     space = Space.of(airports, [], matrix)
+    reaches = space.airports.rows.selectExpr("airport AS neighbor", "double('inf') AS reach")
     picks, rows = [], []
     for pick_no in range(1, min(count, space.airports.count) + 1):
-        medoid, cost = _next_pick(space, picks)
+        if picks:
+            reaches = _shortened(space, reaches, picks[-1])
+        medoid, cost = _next_pick(space, reaches, picks)
         log.info("greedy start: medoid %d is %r, at a cost of %g", pick_no, medoid, cost)
         picks.append(medoid)
         rows.append((pick_no, medoid, cost))

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sketches and lists are kept per airport; past this many groups Spark sorts their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Iterations and stream batches repeat their plans, and should find them still compiled.

@@ -49,12 +49,12 @@ class SideTable:
         """The rows, marked for broadcast if they are small enough."""
         return F.broadcast(self.rows) if self.is_broadcast else self.rows
 
-    def bounding(self, derived: DataFrame, numbers: int, copies: int = 1) -> DataFrame:
+    def bounding(self, derived: DataFrame, numbers: int) -> DataFrame:
         """Ready a table for a join without measuring it, as its size follows from this one's.
 
-        ``derived`` has at most ``copies`` rows for each row here, each wider by ``numbers`` fields.
+        ``derived`` has at most one row for each row here, wider by that many ``numbers``.
         """
-        bound = (self.size_bytes + self.count * numbers * FIELD_BYTES) * copies
+        bound = self.size_bytes + self.count * numbers * FIELD_BYTES
         return F.broadcast(derived) if _may_broadcast(derived, bound) else materialize(derived)
 
 

@@ -1,5 +1,6 @@
 """The queries that SQL cannot state, held to brute force or to their stated accuracy."""
 
+import inspect
 import itertools
 import math
 from bisect import bisect_left, bisect_right
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from stormkin.plans import classification, distances, flights, learning, medoids, neighbors, structure
+from stormkin.plans.__main__ import QUERIES
 from stormkin.plans.inputs import (
     ARCHIVED_SERIES_SQL,
     GIVEN_CLUSTERS_SQL,
@@ -89,6 +91,11 @@ def test_no_rows_give_no_rows(spark, empty_tables, query):
     assert rows_of(query(spark, empty_tables)) == []
 
 
+def test_every_query_without_a_statement_is_tested_here():
+    unstated = {q for name, q in QUERIES.items() if not hasattr(inspect.getmodule(q), f"{name.upper()}_SQL")}
+    assert unstated == {*UNSTATED_QUERIES, learning.neighbor_delay_forecast}
+
+
 def test_vote_propagation(spark, tables, graph):
     lines = dict(sql_rows(tables, f"WITH {GIVEN_CLUSTERS_SQL} FROM clusters"))
     assert_rows(classification.vote_propagation(spark, tables), by_hand.propagate(graph, lines, 5000))

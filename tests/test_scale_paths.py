@@ -8,13 +8,14 @@ from pyspark import TaskContext
 
 from stormkin import side_tables
 from stormkin.kernels import measures
+from stormkin.operators.classification.propagation import propagate_votes
 from stormkin.operators.clustering import kmedoids, monthly
 from stormkin.operators.clustering.graphs import connected_components, spanning_forest
 from stormkin.operators.clustering.linkage import average_linkage
 from stormkin.operators.matrix import in_tiles, missing_pairs
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.tiles import TileSize, compare_between, compare_within
-from stormkin.plans import classification, medoids, structure
+from stormkin.plans import classification, distances, medoids, quality, structure
 from stormkin.schemas import MATRIX
 from tests import by_hand
 from tests.support import assert_matches_sql, assert_rows, configured, data_dir
@@ -121,10 +122,12 @@ def test_kmedoids_without_any_broadcast(spark, table, monkeypatch):
     [
         (classification.classify_with_noise, classification.CLASSIFY_WITH_NOISE_SQL),
         (classification.cluster_separation, classification.CLUSTER_SEPARATION_SQL),
+        (distances.pair_top_hours, distances.PAIR_TOP_HOURS_SQL),
+        (quality.merge_matrix_files, quality.MERGE_MATRIX_FILES_SQL),
         (medoids.airport_silhouettes, medoids.AIRPORT_SILHOUETTES_SQL),
         (structure.density_clusters, structure.DENSITY_CLUSTERS_SQL),
     ],
-    ids=["vote", "separation", "silhouettes", "density"],
+    ids=["vote", "separation", "top hours", "merge", "silhouettes", "density"],
 )
 def test_side_tables_too_large_to_broadcast(spark, query, statement):
     with configured(spark, NO_BROADCASTS):
@@ -143,6 +146,12 @@ def test_retried_tasks_change_neither_counts_nor_numbers(spark):
         assert_rows(number_rows(rows, ["id"], "number"), [(n, n + 1) for n in range(60)])
 
 
+def test_votes_reach_the_end_of_a_long_chain(table):
+    chain = table(MATRIX, [(f"N{hop:02d}", f"N{hop + 1:02d}", 1.0) for hop in range(30)])
+    placed = propagate_votes(table("cluster_no BIGINT, cluster_line STRING", [(7, "N00")]), chain)
+    assert_rows(placed, [(f"N{hop:02d}", 7, hop, 1) for hop in range(1, 31)])
+
+
 def test_months_in_several_waves(spark, monkeypatch):
     monkeypatch.setattr(monthly, "MAX_MEDOIDS", 40)
     tables = data_dir("sf0.001")
