@@ -52,17 +52,28 @@ def parallelism(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def state_partitions(spark: SparkSession) -> Iterator[None]:
     """Give streams started in this block a state partition per core, unless the user chose.
 
     Adaptive execution cannot merge state partitions, and each costs a file per batch.
     """
-    is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
-    if not is_chosen:
-        spark.conf.set(_SHUFFLE_PARTITIONS, parallelism(spark))
-    try:
+    partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(parallelism(spark))
+    with configured(spark, {_SHUFFLE_PARTITIONS: partitions}):
         yield
-    finally:
-        if not is_chosen:
-            spark.conf.unset(_SHUFFLE_PARTITIONS)

@@ -19,11 +19,6 @@ ROW_BYTES = 40
 FIELD_BYTES = 8
 
 
-def _may_broadcast(df: DataFrame, size_bytes: int) -> bool:
-    is_turned_off = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return size_bytes <= BROADCAST_BYTES and not is_turned_off
-
-
 @dataclass(frozen=True)
 class SideTable:
     """The computed ``rows`` of a table of text and numbers, with their ``count`` and size."""
@@ -31,19 +26,25 @@ class SideTable:
     rows: DataFrame
     count: int
     size_bytes: int
+    limit_bytes: int
 
     @classmethod
-    def of(cls, df: DataFrame) -> "SideTable":
-        """Compute ``df`` once and measure it in the same pass."""
+    def of(cls, df: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> "SideTable":
+        """Compute ``df`` once and measure it in the same pass; ``limit_bytes`` may lower the limit."""
         texts = [name for name, kind in df.dtypes if kind == "string"]
         text_bytes = F.sum(F.octet_length(F.concat_ws("", *texts)))
         rows, totals = measured(df, keep_small, count=F.count("*"), text_bytes=text_bytes)
         fixed_bytes = totals["count"] * (ROW_BYTES + FIELD_BYTES * len(df.columns))
-        return cls(rows, totals["count"], fixed_bytes + (totals["text_bytes"] or 0))
+        size_bytes = fixed_bytes + (totals["text_bytes"] or 0)
+        return cls(rows, totals["count"], size_bytes, min(limit_bytes, BROADCAST_BYTES))
+
+    def _may_broadcast(self, size_bytes: int) -> bool:
+        threshold = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        return size_bytes <= self.limit_bytes and not threshold.startswith("-")
 
     @property
     def is_broadcast(self) -> bool:
-        return _may_broadcast(self.rows, self.size_bytes)
+        return self._may_broadcast(self.size_bytes)
 
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small enough."""
@@ -55,7 +56,7 @@ class SideTable:
         ``derived`` has at most one row for each row here, wider by that many ``numbers``.
         """
         bound = self.size_bytes + self.count * numbers * FIELD_BYTES
-        return F.broadcast(derived) if _may_broadcast(derived, bound) else materialize(derived)
+        return F.broadcast(derived) if self._may_broadcast(bound) else materialize(derived)
 
 
 def side_table(df: DataFrame) -> DataFrame:

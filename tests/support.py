@@ -29,22 +29,6 @@ def local_session() -> SparkSession:
     return build_session("stormkin tests", settings)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopping(before_commit: bool) -> Iterator[None]:
     """Expect the block to be stopped by a made-up crash just before or after a store commits."""
@@ -61,6 +45,8 @@ def stopping(before_commit: bool) -> Iterator[None]:
 
 def data_dir(scale: str) -> str:
     """The folder of one set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

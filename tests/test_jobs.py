@@ -11,6 +11,7 @@ from stormkin.jobs.stages import export_ordered_series
 from stormkin.operators.clustering import kmedoids
 from stormkin.plans.__main__ import main as run_query
 from stormkin.schemas import MATRIX, SERIES
+from stormkin.session import configured
 from tests.examples import (
     AIRPORTS,
     FLIGHT_LINES,
@@ -22,7 +23,7 @@ from tests.examples import (
     folder_lines,
     write_file,
 )
-from tests.support import assert_rows, configured, data_dir, rows_of
+from tests.support import assert_rows, data_dir, rows_of
 
 
 @pytest.fixture

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stormkin.functions.parsing import finite_number, is_blank, is_flag_set, strict_int
-from tests.support import assert_rows, configured
+from stormkin.session import configured
+from tests.support import assert_rows
 
 CHARACTERS = "01+-.e :\t\x00\x7fd٣"
 TEXTS = ["".join(parts) for size in range(4) for parts in itertools.product(CHARACTERS, repeat=size)]

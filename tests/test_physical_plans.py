@@ -9,11 +9,12 @@ from stormkin import side_tables
 from stormkin.operators.clustering import election, kmedoids
 from stormkin.operators.matrix import latest_distances
 from stormkin.plans import classification, distances, flights, inputs, medoids, neighbors, quality
+from stormkin.session import configured
 from stormkin.sources.flight_files import read_flights
 from stormkin.sources.stage_files import read_matrix
 from stormkin.sources.tables import read_table
 from tests.examples import FLIGHT_LINES, write_file
-from tests.support import configured, data_dir
+from tests.support import data_dir
 
 PYTHON_STEPS = r"InArrow|InPandas|EvalPython"
 

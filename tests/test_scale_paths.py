@@ -17,8 +17,9 @@ from stormkin.operators.ranking import number_rows
 from stormkin.operators.tiles import TileSize, compare_between, compare_within
 from stormkin.plans import classification, distances, medoids, quality, structure
 from stormkin.schemas import MATRIX
+from stormkin.session import configured
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_rows, configured, data_dir
+from tests.support import assert_matches_sql, assert_rows, data_dir
 
 POINTS = "part INT, entity STRING, hour INT, value DOUBLE"
 SMALL_TILES = TileSize(least_entities=2, most_entities=5, most_values=400)

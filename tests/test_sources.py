@@ -9,12 +9,13 @@ import pytest
 from stormkin import scratch
 from stormkin.operators.matrix import latest_distances
 from stormkin.schemas import LONG, MATRIX, SERIES, TERMS, TEXT, layout
+from stormkin.session import configured
 from stormkin.sources import stage_files
 from stormkin.sources.flight_files import read_flights, split_flight_lines
 from stormkin.sources.store import Store, Table
 from tests.awkward import CODES, awkward_rows
 from tests.examples import write_file
-from tests.support import assert_rows, configured, rows_of
+from tests.support import assert_rows, rows_of
 
 NOTES = Table("notes", layout(key=LONG, note=TEXT), "key")
 
