@@ -24,8 +24,10 @@ log = logging.getLogger(__name__)
 
 MAX_CELLS = 1_000_000
 MAX_SWEEPS = 1000
-TOLERANCE = 1e-9
+TOLERANCE = 1e-6
 
+# Under targets that cannot be met, the weights of full cells would otherwise grow without end.
+_HEAVIEST = 1e12
 _KEYWORD_BYTES = 8
 
 
@@ -49,71 +51,89 @@ class Mixture:
 
 
 def rake(
-    tokens: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
+    capacities: np.ndarray, codes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, float]:
-    """Each cell's fitted share, and the largest gap that is left between a margin and its target.
+    """Each cell's fitted share, up to its capacity, and the largest gap that is left to a target.
 
     ``codes`` has for each margin the value of each cell, and ``targets`` the share of each value.
     """
-    shares, gap = tokens / max(tokens.sum(), 1), 0.0
+    weights = capacities / (capacities.sum() or 1)
+
+    def margin(values: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return np.bincount(values, np.minimum(weights, capacities), len(target))
+
     for _ in range(MAX_SWEEPS):
         for values, target in zip(codes, targets):
-            actual = np.bincount(values, shares, len(target))
-            shares = shares * np.divide(target, actual, out=np.zeros(len(target)), where=actual > 0)[values]
-        gaps = (np.bincount(values, shares, len(target)) - target for values, target in zip(codes, targets))
-        gap = max(float(np.abs(margin).max(initial=0)) for margin in gaps)
+            actual = margin(values, target)
+            factors = np.divide(target, actual, out=np.zeros(len(target)), where=actual > 0)
+            weights = np.minimum(weights * factors[values], _HEAVIEST)
+        gap = max(np.abs(margin(*pair) - pair[1]).max(initial=0) for pair in zip(codes, targets))
         if gap <= TOLERANCE:
             break
-    return shares, gap
+    return np.minimum(weights, capacities), float(gap)
 
 
-def _target_shares(target: Target, values: pa.DictionaryArray, tokens: np.ndarray) -> np.ndarray:
-    actual = np.bincount(values.indices.to_numpy(), tokens, len(values.dictionary))
+def _weights(target: Target, values: pa.Array, tokens: np.ndarray) -> np.ndarray:
     if isinstance(target, Tempered):
-        wanted = np.maximum(actual, 1) ** target.exponent
-    else:
-        wanted = np.array([target.get(value, 0.0) for value in values.dictionary.to_pylist()], dtype=float)
-    if not (np.isfinite(wanted) & (wanted >= 0)).all():
+        return np.maximum(tokens, 1) ** target.exponent
+    weights = np.array([target.get(value, 0.0) for value in values.to_pylist()], dtype=float)
+    if not (np.isfinite(weights) & (weights >= 0)).all():
         raise ValueError("target weights must be finite and not negative")
-    wanted = wanted * (actual > 0)
-    return wanted / wanted.sum() if wanted.any() else wanted
+    return weights
+
+
+def _attainable_shares(weights: np.ndarray, capacities: np.ndarray) -> np.ndarray:
+    """Shares in proportion to the weights, where what a value cannot supply goes to the others."""
+    is_full = np.zeros(len(weights), dtype=bool)
+    while True:
+        scale = (1 - capacities[is_full].sum()) / (weights[~is_full].sum() or 1)
+        shares = np.where(is_full, capacities, scale * weights)
+        if (shares <= capacities).all():
+            return shares
+        is_full |= shares > capacities
 
 
 def fit_mixture(
     docs: DataFrame,
     targets: Mapping[str, Target],
     tokens_col: str = "n_tokens",
-    token_budget: int | None = None,
+    size: float = 0.5,
+    max_rate: float = 1.0,
     max_cells: int = MAX_CELLS,
 ) -> Mixture:
     """Calibrate the rate of each cell to ``targets``: for each column, the weights of its values.
 
-    The mix is expected to hold ``token_budget`` tokens, and repeats documents where it must. By
-    default it is the largest mix that repeats none. The cells are raked in memory, so more than
-    ``max_cells`` are refused.
+    The mix is expected to hold ``size`` times the tokens of the corpus. No rate exceeds ``max_rate``,
+    so by default no document repeats; a value that cannot fill its share gives what it has, and the
+    others make up for it. The cells are raked in memory, so more than ``max_cells`` are refused.
 
-    Null is a value like any other. Weights are scaled to a sum of 1 over the values that have tokens,
-    and a value without a weight gets none. Null and negative token counts are 0, and a cell without
-    tokens has rate 0. If the targets contradict each other, as when a language has only one source,
-    the last margin is met, ``gap`` says how far the others are off, and a warning is logged.
+    Null is a value like any other, and a value without a weight gets no share. Null and negative token
+    counts are 0, a cell without tokens has rate 0, and an empty table has no cells. If the targets
+    contradict each other, as when a language has only one source, the last margin takes precedence,
+    ``gap`` says how far the others are off, and a warning is logged.
     """
-    if not targets:
-        raise ValueError("name at least one margin")
-    cell = F.struct(*targets).alias("cell")
-    sums = docs.groupBy(cell).agg(F.sum(F.greatest(F.col(tokens_col).cast("long"), F.lit(0))).alias("tokens"))
+    if not (targets and size > 0 and 0 < max_rate < np.inf):
+        raise ValueError("name at least one margin, and give a positive size and max_rate")
+    own_tokens = F.greatest(F.col(tokens_col).cast("long"), F.lit(0))
+    sums = docs.groupBy(F.struct(*targets).alias("cell")).agg(F.sum(own_tokens).alias("tokens"))
     cells = sums.orderBy("cell").limit(max_cells + 1).toArrow()
     if len(cells) > max_cells:
         raise ValueError(f"the margins form more than {max_cells} cells")
 
     tokens = cells["tokens"].to_numpy().astype(float)
-    margins = [values.dictionary_encode("encode") for values in cells["cell"].combine_chunks().flatten()]
-    wanted = [_target_shares(target, values, tokens) for target, values in zip(targets.values(), margins)]
-    shares, gap = rake(tokens, [values.indices.to_numpy() for values in margins], wanted)
+    budget = size * max(tokens.sum(), 1)
+    codes, wanted = [], []
+    for target, column in zip(targets.values(), cells["cell"].combine_chunks().flatten()):
+        values = column.dictionary_encode("encode")
+        codes.append(values.indices.to_numpy())
+        supply = np.bincount(codes[-1], tokens, len(values.dictionary))
+        weights = _weights(target, values.dictionary, supply)
+        wanted.append(_attainable_shares(weights, max_rate * supply / budget))
+    shares, gap = rake(max_rate * tokens / budget, codes, wanted)
     if gap > TOLERANCE:
         log.warning("the target shares cannot all be met; the largest gap is %.3g", gap)
-    rates = shares / np.maximum(tokens, 1)
-    rates = rates / (rates.max(initial=0) or 1) if token_budget is None else rates * token_budget
-    return Mixture(list(targets), docs.sparkSession.createDataFrame(cells.append_column("rate", [rates])), gap)
+    rated = cells.append_column("rate", [np.minimum(shares * budget / np.maximum(tokens, 1), max_rate)])
+    return Mixture(list(targets), docs.sparkSession.createDataFrame(rated), gap)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", seed: int = 0) -> DataFrame:
