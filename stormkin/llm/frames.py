@@ -90,12 +90,29 @@ def with_text_columns(
     return rows.drop(*fields.names).select("*", F.inline(F.array(derived(whole_text(text_col)))))
 
 
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn("salt", hash_lane(4 * parallelism(rows.sparkSession), spread_by))
+
+
+def with_key_totals(
+    rows: DataFrame, key: str, spread_by: str, **totals: tuple[Callable[[Column | str], Column], Column | str]
+) -> DataFrame:
+    """Add aggregates over each row's key, like a window, where one key may hold most of the rows.
+
+    A total is ``min``, ``max`` or ``sum`` and its argument. Only one row for each salt meets per key.
+    """
+    salted = _salted(rows, spread_by)
+    parts = salted.groupBy(key, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    merged = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in totals.items()}
+    return salted.join(parts.withColumns(merged), [key, "salt"]).drop("salt")
+
+
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner join to a table with one row per key, where one key may hold most of ``rows``.
 
     A key's row is copied once for each salt that its partners have, so cold keys are hardly copied.
     """
-    salted = rows.withColumn("salt", hash_lane(4 * parallelism(rows.sparkSession), spread_by))
+    salted = _salted(rows, spread_by)
     copies = salted.select(key, "salt").distinct().join(per_key, key)
     return salted.join(copies, [key, "salt"]).drop("salt")
 

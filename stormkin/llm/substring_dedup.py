@@ -26,7 +26,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormkin.llm.frames import Batches, computed, documents, id_list, keyed_rows, map_text_chunks, salted_join
+from stormkin.llm.frames import (
+    Batches,
+    computed,
+    documents,
+    id_list,
+    keyed_rows,
+    map_text_chunks,
+    salted_join,
+    with_key_totals,
+)
 from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges
 from stormkin.llm.words import Words, shingles, text_chunks, text_slabs
 from stormkin.scratch import materialize
@@ -128,9 +137,9 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int, weight: Colu
 
 def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
     """Runs of passages that agree on enough min-hashes with those ``shift`` further on in ``source_id``."""
-    firsts = windows.groupBy("key").agg(F.min(F.struct("doc_id", "centre", "start", "end")).alias("first"))
+    window = F.struct("doc_id", "centre", "start", "end")
     shift = F.col("first.centre") - F.col("centre")
-    matches = salted_join(windows, firsts, "key", "doc_id").select(
+    matches = with_key_totals(windows, "key", "doc_id", first=(F.min, window)).select(
         "doc_id",
         F.col("first.doc_id").alias("source_id"),
         shift.alias("shift"),
@@ -217,8 +226,7 @@ def _verbatim_rest(windows: DataFrame, found: DataFrame, tokens: DataFrame, rule
 
     runs = runs.select("doc_id", "start", _tokens_of_run(F.col("start"), rule).alias("ours"))
     repeated = materialize(keyed_rows(runs, fingerprints, "key long, doc_id long, start int").where("is_shared"))
-    firsts = repeated.groupBy("key").agg(F.min("doc_id").alias("source_id"))
-    later = salted_join(repeated, firsts, "key", "doc_id").where("source_id < doc_id")
+    later = with_key_totals(repeated, "key", "doc_id", source_id=(F.min, "doc_id")).where("source_id < doc_id")
     return later.select("doc_id", "source_id", "start", (F.col("start") + rule.min_words).alias("end"))
 
 
