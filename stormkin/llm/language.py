@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stormkin.llm.frames import Batches, corpus_totals, whole_text, with_text_columns
 from stormkin.llm.ragged import Ragged, offsets_of
-from stormkin.llm.words import CHUNK_BYTES, Words, gram_buckets, lowered_characters, text_chunks
+from stormkin.llm.words import CHUNK_BYTES, Words, lowered_characters, text_chunks, word_grams
 
 UNDETERMINED = "und"
 GRAM_SIZES = range(2, 5)
@@ -102,16 +101,12 @@ class _Chunk:
         bases = np.maximum.accumulate(np.where(scripts[marks - 1] == _MARK, 0, marks - 1))
         scripts[marks] = scripts[bases]
         words = Words.of_kinds(characters, scripts)
-        codes, distinct = pd.factorize(words.hashes().values)
-        examples = np.empty(len(distinct), dtype=np.int64)
-        examples[codes] = np.arange(len(codes))
-        return cls(words, codes, words.spellings(examples), scripts[words.starts[examples]], characters.starts + 1)
+        spellings, codes = words.distinct()
+        own_scripts = script_table[spellings.values[spellings.starts]]
+        return cls(words, codes.values, spellings, own_scripts, characters.starts + 1)
 
     def grams(self) -> Iterator[Ragged]:
-        """For each n-gram size, the buckets of each spelling with a space on both sides."""
-        padded = self.spellings.padded(ord(" "), before=1, after=1)
-        for size, buckets in gram_buckets(padded.values, GRAM_SIZES, _BUCKET_BITS):
-            yield padded.holding(buckets).heads(np.maximum(padded.lengths - size + 1, 0))
+        return word_grams(self.spellings, GRAM_SIZES, _BUCKET_BITS)
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Toxicity scores from a linear model on character n-grams scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning (2012), with a logistic loss so that scores are probabilities.
-A feature is the presence of a hashed n-gram anywhere in the whole text, in lower case.
+A feature is the damped count of a hashed n-gram in the words of the whole text, in lower case. A task
+cuts each different word into n-grams only once for all the texts of a chunk.
 """
 
 from __future__ import annotations
@@ -12,63 +13,75 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.llm.frames import Batches, corpus_totals, map_text_chunks, whole_text, with_text_columns
 from stormkin.llm.ragged import Ragged, offsets_of
-from stormkin.llm.words import gram_buckets, is_blank, lowered_characters, text_chunks
+from stormkin.llm.words import Words, is_within, lowered_characters, text_chunks, word_grams
 from stormkin.scratch import batch_scratch, measured
 
-GRAM_SIZES = range(3, 6)
+GRAM_SIZES = range(4, 11)
 MAX_EXAMPLES = 20_000
 FEATURES = 4096
 
 _BUCKET_BITS = 21
-# One more bucket takes the n-grams that would run past the end of their text.
-_PAST_END = 2**_BUCKET_BITS
+_BUCKETS = 2**_BUCKET_BITS
+_FEATURE = np.dtype([("place", "<i4"), ("value", "<f4")])
+# The G statistic that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
+_SMOOTHING = 8
 _MAX_STEPS = 2000
 
 
-def _grams(texts: pa.Array) -> Iterator[Ragged]:
-    """For each n-gram size, the buckets of all texts, with a space at both ends of each."""
-    characters = lowered_characters(texts).padded(ord(" "), before=1, after=1)
-    characters.values[is_blank(characters.values)] = ord(" ")
-    for size, buckets in gram_buckets(characters.values, GRAM_SIZES, _BUCKET_BITS):
-        tails = characters.offsets[1:, None] - np.arange(1, size)
-        buckets[np.maximum(tails, characters.starts[:, None])] = _PAST_END
-        yield characters.holding(buckets)
+def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The distinct words between ASCII spaces and punctuation, and those of each text."""
+    characters = lowered_characters(texts)
+    units = characters.values
+    return Words.of_kinds(characters, (units > 127) | is_within(units, "a", "z") | is_within(units, "0", "9")).distinct()
 
 
-def _count_texts_per_bucket(counts: np.ndarray, batches: Batches) -> None:
+def _count_grams(counts: np.ndarray, batches: Batches) -> None:
+    """Count each class's n-grams; a word counts once for each text that has it."""
     for chunk in text_chunks(batches):
-        labels = chunk["label"].to_numpy().astype(np.int64)
-        for grams in _grams(chunk["text"]):
-            present = grams.as_sets()
-            np.add.at(counts, np.repeat(labels * (_PAST_END + 1), present.lengths) + present.values, 1)
-
-
-def _present_features(texts: pa.Array, buckets: np.ndarray) -> Ragged:
-    """For each text, the places in ``buckets`` of those that it has."""
-    place = np.full(_PAST_END + 1, len(buckets), dtype=np.min_scalar_type(len(buckets)))
-    place[buckets] = np.arange(len(buckets))
-    present = np.zeros((len(texts), len(buckets)), dtype=bool)
-    for grams in _grams(texts):
-        features = place.take(grams.values)
-        hits = np.flatnonzero(features < len(buckets))
-        present[Ragged(hits, np.searchsorted(hits, grams.offsets)).owners(), features[hits]] = True
-    return Ragged(np.nonzero(present)[1].astype("<i4"), offsets_of(present.sum(axis=1)))
-
-
-def _telling_buckets(counts: np.ndarray, texts: np.ndarray, features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of greatest chi-square between the two classes, and their log-count ratios."""
+        for label, own in enumerate(counts.reshape(2, -1)):
+            spellings, codes = _words(chunk["text"].filter(pc.equal(chunk["label"], label)))
+            texts = np.bincount(codes.as_sets().values)
+            for grams in word_grams(spellings, GRAM_SIZES, _BUCKET_BITS):
+                np.add.at(own, grams.values, np.repeat(texts, grams.lengths))
+
+
+def _features(texts: pa.Array, buckets: np.ndarray) -> Ragged:
+    """For each text, the ``place`` in ``buckets`` of those that it has, with 1 + log(count) as ``value``."""
+    place_of = np.full(_BUCKETS, len(buckets), dtype=np.min_scalar_type(len(buckets)))
+    place_of[buckets] = np.arange(len(buckets))
+    spellings, codes = _words(texts)
+    hits = []
+    for grams in word_grams(spellings, GRAM_SIZES, _BUCKET_BITS):
+        places = place_of.take(grams.values)
+        found = np.flatnonzero(places < len(buckets))
+        hits.append((np.searchsorted(grams.offsets, found, "right") - 1, places[found]))
+    words, places = map(np.concatenate, zip(*hits))
+    per_word = Ragged(places[np.argsort(words)], offsets_of(np.bincount(words, minlength=len(spellings))))
+    in_text_order = per_word.take(codes.values)
+    present, counts = Ragged(in_text_order.values, in_text_order.offsets[codes.offsets]).tallied()
+    features = np.empty(len(counts), _FEATURE)
+    features["place"], features["value"] = present.values, 1 + np.log(counts)
+    return present.holding(features)
+
+
+def _telling_buckets(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose counts differ most significantly between the classes, and their log-count ratios."""
     seen = np.flatnonzero(counts.any(axis=0))
-    clean, toxic = np.minimum(counts[:, seen], texts[:, None]) / texts[:, None]
-    pooled = (texts[0] * clean + texts[1] * toxic + 1) / (texts.sum() + 2)
-    best = np.argsort(-np.square(toxic - clean) / (pooled * (1 - pooled)), kind="stable")[:features]
-    # Smoothing both rates alike keeps a rare n-gram from speaking for the smaller class.
-    smoothing = 2 / texts.sum()
-    return seen[best], np.log((toxic[best] + smoothing) / (clean[best] + smoothing))
+    totals = np.maximum(counts.sum(axis=1), 1)
+    pooled = counts.sum(axis=0)[seen] / totals.sum()
+    surprise = sum(2 * own[seen] * np.log(np.maximum(own[seen], 1) / total / pooled) for own, total in zip(counts, totals))
+    telling = np.flatnonzero(surprise > _SIGNIFICANT)
+    buckets = seen[telling[np.argsort(-surprise[telling], kind="stable")[:most]]]
+    # Smoothing both shares alike keeps a rare n-gram from speaking for the smaller class.
+    clean, toxic = counts[:, buckets] / totals[:, None] + _SMOOTHING / totals.sum()
+    return buckets, np.log(toxic / clean)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -101,18 +114,19 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
 def _fit_logistic(
     examples: Ragged, labels: np.ndarray, importance: np.ndarray, ratios: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
-    """The weight of each feature's presence, with its ratio multiplied in, and the bias."""
-    rows, columns = examples.owners().astype(np.intp), examples.values.astype(np.intp)
+    """The weight of each feature, with its ratio multiplied in, and the bias."""
+    rows, columns = examples.owners().astype(np.intp), examples.values["place"].astype(np.intp)
+    values = examples.values["value"] * ratios[columns]
     # Stepping in units of each coefficient's curvature saves most of the steps.
-    mass = np.bincount(columns, importance[rows], len(ratios)) * np.square(ratios)
+    mass = np.bincount(columns, importance[rows] * np.square(values), len(ratios))
     units = 1 / np.sqrt(penalty + 0.01 * np.append(mass, importance.sum()))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         coefficients, bias = (point * units)[:-1], point[-1] * units[-1]
-        margins = np.bincount(rows, (coefficients * ratios)[columns], len(labels)) + bias
+        margins = np.bincount(rows, coefficients[columns] * values, len(labels)) + bias
         errors = importance * (_sigmoid(margins) - labels)
         loss = importance @ (np.logaddexp(0, margins) - labels * margins)
-        slopes = np.bincount(columns, errors[rows], len(ratios)) * ratios + penalty * coefficients
+        slopes = np.bincount(columns, errors[rows] * values, len(ratios)) + penalty * coefficients
         return loss + penalty / 2 * (coefficients @ coefficients), np.append(slopes, errors.sum()) * units
 
     fitted = _minimise(objective, np.zeros(len(units))) * units
@@ -125,7 +139,7 @@ def _examples(labelled: DataFrame, texts: np.ndarray, buckets: np.ndarray, max_e
     draw = (F.xxhash64("text") / 2.0**64 + 0.5) / F.lit(rates)[F.col("label")]
 
     def featurise(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        features = _present_features(chunk["text"], buckets).to_binary()
+        features = _features(chunk["text"], buckets).to_binary()
         return chunk.select(["draw", "label"]).append_column("features", features)
 
     drawn = labelled.withColumn("draw", draw).where("draw <= 1")
@@ -135,15 +149,16 @@ def _examples(labelled: DataFrame, texts: np.ndarray, buckets: np.ndarray, max_e
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's margin is ``bias`` plus the ``weights`` of those n-gram ``buckets`` that it has."""
+    """A text's margin is ``bias`` plus its features for the n-gram ``buckets`` times their ``weights``."""
 
     buckets: np.ndarray
     weights: np.ndarray
     bias: float
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        features = _present_features(texts, self.buckets)
-        return _sigmoid(np.bincount(features.owners(), self.weights[features.values], len(texts)) + self.bias)
+        features = _features(texts, self.buckets)
+        terms = self.weights[features.values["place"]] * features.values["value"]
+        return _sigmoid(np.bincount(features.owners(), terms, len(texts)) + self.bias)
 
 
 def fit_toxicity(
@@ -152,12 +167,12 @@ def fit_toxicity(
     label_col: str = "toxic",
     features: int = FEATURES,
     max_examples: int = MAX_EXAMPLES,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from texts whose label is 1 (toxic) or 0; rows with a null or other label are ignored.
 
-    The log-count ratios come from all labelled rows, as does the choice of the ``features`` most telling
-    n-grams. The linear weights are fitted on a sample of at most ``max_examples`` distinct texts,
+    The log-count ratios come from all labelled rows, as does the choice of the most telling n-grams, at
+    most ``features``. The linear weights are fitted on a sample of at most ``max_examples`` distinct texts,
     reweighted to the true class shares, with an L2 ``penalty``. Without texts of both classes, an empty
     table included, the model gives every text the smoothed share of toxic labels.
     """
@@ -168,12 +183,12 @@ def fit_toxicity(
         texts = np.array([found["clean"], found["toxic"]])
         if not texts.all():
             return ToxicityModel(np.empty(0, int), np.empty(0), float(np.log((texts[1] + 1) / (texts[0] + 9))))
-        counts = corpus_totals(rows, _count_texts_per_bucket, 2 * (_PAST_END + 1)).reshape(2, -1)
-        buckets, ratios = _telling_buckets(counts[:, :_PAST_END], texts, features)
+        counts = corpus_totals(rows, _count_grams, 2 * _BUCKETS).reshape(2, -1)
+        buckets, ratios = _telling_buckets(counts, features)
         examples = _examples(rows, texts, buckets, max_examples)
     labels = examples["label"].to_numpy()
     importance = (texts / texts.sum())[labels] * len(labels) / np.bincount(labels)[labels]
-    present = Ragged.from_binary(examples["features"], "<i4")
+    present = Ragged.from_binary(examples["features"], _FEATURE)
     return ToxicityModel(buckets, *_fit_logistic(present, labels, importance, ratios, penalty))
 
 

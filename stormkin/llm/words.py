@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,10 +24,10 @@ def text_slabs(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slic
     return slabs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, chunk_bytes)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds the arrays that are derived from it."""
     for batch in batches:
-        for rows in text_slabs(batch["text"]):
+        for rows in text_slabs(batch["text"], chunk_bytes):
             yield batch[rows]
 
 
@@ -46,16 +47,16 @@ def is_blank(units: np.ndarray) -> np.ndarray:
     return (units == ord(" ")) | is_within(units, "\t", "\r")
 
 
-def gram_buckets(units: np.ndarray, sizes: range, bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each size, the hash bucket of the n-gram that starts at each unit; zeros follow the last."""
-    units = np.pad(units.astype(np.uint32, copy=False), (0, sizes[-1]))
-    state = np.ones(len(units) - sizes[-1], dtype=np.uint32)
+def word_grams(spellings: Ragged, sizes: range, bits: int) -> Iterator[Ragged]:
+    """For each size, the hash buckets of the character n-grams of each word with a space on both sides."""
+    words = spellings.padded(ord(" "), before=1, after=1)
+    units, state = np.pad(words.values, (0, sizes[-1])), np.ones(len(words.values), dtype=np.uint32)
     for size in range(1, sizes[-1] + 1):
         state ^= state >> 15
         state += units[size - 1 : size - 1 + len(state)]
         state *= np.uint32(0x9E3779B1)
         if size in sizes:
-            yield size, state >> (32 - bits)
+            yield words.holding(state >> (32 - bits)).heads(np.maximum(words.lengths - size + 1, 0))
 
 
 @dataclass(frozen=True)
@@ -90,11 +91,13 @@ class Words:
     def lengths(self) -> np.ndarray:
         return self.ends - self.starts
 
-    def spellings(self, words: np.ndarray | slice = slice(None)) -> Ragged:
-        """The units of the chosen words, a row for each."""
-        starts = self.starts[words]
-        lengths = self.ends[words] - starts
-        return Ragged(self.units.take(ranges(starts, lengths)), offsets_of(lengths))
+    def distinct(self) -> tuple[Ragged, Ragged]:
+        """The units of each different word, and for each text which of these its words are."""
+        codes, distinct = pd.factorize(self.hashes().values)
+        examples = np.empty(len(distinct), dtype=np.int64)
+        examples[codes] = np.arange(len(codes))
+        starts, lengths = self.starts[examples], self.lengths[examples]
+        return Ragged(self.units.take(ranges(starts, lengths)), offsets_of(lengths)), Ragged(codes, self.offsets)
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of each whole word, a row for each text."""
