@@ -1,12 +1,13 @@
 """Strict readings of dirty text. Anything that does not parse becomes null, never an error."""
 
 import string
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
-_BLANK = r"\A[\x00-\x20]*+\z"
+_FIELD = r'(?:"[^"]*+")*+[^,]*+'
 _ALL_BUT_SEPARATORS = r'"[^"]*+"?|[^,"]++'
 
 # Inside double quotes a comma is text and a doubled quote is one quote.
@@ -39,24 +40,30 @@ def is_flag_set(text: Column) -> Column:
     return F.when(text.contains("1"), finite_number(text)).eqNullSafe(1.0)
 
 
-def is_blank(line: Column) -> Column:
-    """Whether the line holds nothing but spaces and control characters."""
-    # All of those sort before "!", so nearly every line is cleared by its first byte.
-    return (line < "!") & line.rlike(_BLANK)
+def _once(fields: Column) -> Column:
+    """A generator of one row. Spark would copy a plain expression into every filter that it pushes down."""
+    return F.explode(F.array(fields))
 
 
-def positional_layout(count: int) -> str:
-    """The schema of ``count`` text fields named ``field_0`` onwards."""
-    return ", ".join(f"field_{position} STRING" for position in range(count))
+def raw_fields(line: Column) -> Column:
+    """A generator of the array of all fields of a CSV record, still with their quotes."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return _once(F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
 
 
-def csv_fields(line: Column, count: int) -> Column:
-    """A generator of the line's first ``count`` fields, named ``field_0`` onwards.
+def raw_fields_at(line: Column, positions: Collection[int]) -> Column:
+    """Like :func:`raw_fields` for some positions of a wide record, in their order; lacking ones are empty."""
+    fields = (f"({_FIELD})" if at in positions else _FIELD for at in range(max(positions) + 1))
+    # A record never spans lines, so line breaks can part the fields that one pass has picked out.
+    picked = "\n".join(f"${group + 1}" for group in range(len(positions)))
+    return _once(F.split(F.regexp_replace(line, r"(?s)\A" + ",?+".join(fields) + ".*+", picked), "\n"))
 
-    Empty and lacking fields are null. Being a generator, it parses each line once: Spark would
-    copy a plain ``from_csv`` into every filter that it pushes down.
-    """
-    return F.inline(F.array(F.from_csv(line, positional_layout(count), CSV_DIALECT)))
+
+def field_text(fields: Column, index: int) -> Column:
+    """The text of one of the raw fields, or null if there are fewer."""
+    field = F.get(fields, index)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), unquoted).otherwise(field)
 
 
 def field_count(line: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormkin.functions.parsing import field_text
 from stormkin.operators.audits import check_stage_lines, stage_records
 from stormkin.operators.matrix import latest_distances
 from stormkin.schemas import LONG, MATRIX, PAIR, TEXT, layout
@@ -33,7 +34,7 @@ def merge_matrix_lines(lines: DataFrame, folder: str) -> DataFrame:
     pair's ``outcome``: ``inserted``, ``updated`` or ``kept``.
     """
     checked = check_stage_lines(lines.withColumn("stage_name", F.lit("matrix")))
-    self_pair = F.when(F.col("field_0").eqNullSafe(F.col("field_1")), "self_pair")
+    self_pair = F.when(field_text(F.col("fields"), 0) == field_text(F.col("fields"), 1), "self_pair")
     checked = materialize(checked.withColumn("problem", F.coalesce("problem", self_pair)))
     updates = SideTable.of(latest_distances(stage_records(checked, "matrix")))
 

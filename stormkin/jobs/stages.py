@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormkin.operators.completion import estimate_absent_pairs
 from stormkin.operators.distances import distance_matrix, flights_to_matrix, pair_terms
 from stormkin.operators.flights import distinct_airports, endpoint_observations
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.series import hourly_mean, latest_series, series_order
 from stormkin.schemas import MATRIX, SERIES, TERMS
+from stormkin.scratch import materialize
 from stormkin.sources.flight_files import read_flights
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.stage_files import read_airports, read_series, read_terms, write_lines, write_records
@@ -21,7 +23,7 @@ def write_airport_list(spark: SparkSession, flights: str, output: str) -> None:
 def write_hourly_series(spark: SparkSession, flights: str, output: str) -> None:
     """Raw files to the mean weather delay per airport and hour, each file in series order."""
     SharedPath(spark, output).require_unused()
-    series = hourly_mean(endpoint_observations(read_flights(spark, flights, blank_lines=False)))
+    series = hourly_mean(endpoint_observations(read_flights(spark, flights)))
     write_records(series.sortWithinPartitions(*series_order()), SERIES, output)
 
 
@@ -50,3 +52,12 @@ def export_ordered_series(series: DataFrame, output: str) -> DataFrame:
     ordered = number_rows(series, series_order(), "sort_no")
     write_records(ordered, SERIES, output)
     return ordered
+
+
+def write_completed_matrix(matrix: DataFrame, output: str) -> DataFrame:
+    """Write the matrix with an estimate for each absent pair that can have one; return the estimates."""
+    SharedPath(matrix.sparkSession, output).require_unused()
+    matrix = materialize(matrix)
+    estimates = materialize(estimate_absent_pairs(matrix))
+    write_records(matrix.unionByName(estimates.select(*MATRIX.names).dropna()), MATRIX, output)
+    return estimates

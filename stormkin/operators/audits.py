@@ -1,13 +1,10 @@
 """Data quality: what the jobs would silently drop, default or misread."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructType
 
-from stormkin.functions.parsing import csv_fields, field_count, finite_number, strict_int
+from stormkin.functions.parsing import field_count, raw_fields
+from stormkin.functions.records import first_problem, typed_fields
 from stormkin.operators.flights import airport_mentions, first_bad_field, is_header, typed_flights
 from stormkin.operators.matrix import in_pair_order
 from stormkin.schemas import PAIR, STAGE_LAYOUTS
@@ -17,9 +14,6 @@ from stormkin.sources.flight_files import FIELDS_NEEDED, split_flight_lines
 _LINE_CLASSES = ("headers", "dropped", "departure_only", "complete")
 _LOWER_CASE = "abcdefghijklmnopqrstuvwxyz"
 
-# A mean delay may be negative; a squared difference or a distance may not.
-_SIGNED_STAGES = ("series",)
-
 
 def flight_file_audit(lines: DataFrame) -> DataFrame:
     """Per ``file_name``, how many lines the series drops, halves or fills with a zero delay.
@@ -54,43 +48,23 @@ def flight_file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_fields(layout: StructType) -> dict[str, Column]:
-    readers = {IntegerType(): strict_int, DoubleType(): finite_number}
-    fields = {}
-    for position, field in enumerate(layout):
-        text = F.coalesce(f"field_{position}", F.lit(""))
-        fields[field.name] = readers[field.dataType](text) if field.dataType in readers else text
-    return fields
-
-
-def _first_problem(stage: str) -> Column:
-    layout = STAGE_LAYOUTS[stage]
-    *keys, number = _typed_fields(layout).values()
-    return (
-        F.when(F.col("fields") != len(layout), "field_count")
-        .when(reduce(or_, [key.isNull() for key in keys]), "bad_integer")
-        .when(number.isNull(), "bad_number")
-        .when((number < 0) & F.lit(stage not in _SIGNED_STAGES), "negative")
-    )
-
-
 def check_stage_lines(lines: DataFrame) -> DataFrame:
-    """Split ``line_text`` and add its first ``problem`` under the layout of its ``stage_name``.
+    """Split ``line_text`` into ``fields``, and add its first ``problem`` as a line of its ``stage_name``.
 
     The problem is null for a good line. Repeated keys, self-pairs and impossible dates are none.
     """
-    widest = max(len(layout) for layout in STAGE_LAYOUTS.values())
+    fields = F.col("fields")
     problem = F.when(~F.col("stage_name").isin(*STAGE_LAYOUTS), "unknown_stage")
-    for stage in STAGE_LAYOUTS:
-        problem = problem.when(F.col("stage_name") == stage, _first_problem(stage))
-    split = lines.select("*", csv_fields(F.col("line_text"), widest))
-    return split.withColumn("fields", field_count(F.col("line_text"))).withColumn("problem", problem)
+    for stage, layout in STAGE_LAYOUTS.items():
+        own_problem = first_problem(fields, typed_fields(fields, layout))
+        problem = problem.when(F.col("stage_name") == stage, own_problem)
+    return lines.select("*", raw_fields(F.col("line_text")).alias("fields")).withColumn("problem", problem)
 
 
 def stage_records(checked: DataFrame, stage: str) -> DataFrame:
     """The good lines of one stage among checked lines, typed and with their ``line_no``."""
     good = checked.where((F.col("stage_name") == stage) & F.col("problem").isNull())
-    fields = _typed_fields(STAGE_LAYOUTS[stage])
+    fields = typed_fields(F.col("fields"), STAGE_LAYOUTS[stage])
     return good.select("line_no", *[value.alias(name) for name, value in fields.items()])
 
 

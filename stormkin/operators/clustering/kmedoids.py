@@ -1,7 +1,7 @@
 """k-medoids over a distance matrix, alternating assignment and election (Park and Jun, 2009).
 
-The matrix is resolved and written once. Each round then scans it, shuffles only figures per
-airport, and returns one row per cluster.
+The matrix is resolved and written once. Each round fetches the medoids' own pairs, scans the matrix
+once for the costs, shuffles only figures per airport, and returns one row per cluster.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stormkin.operators.clustering.assignment import CLUSTER, Lineups, assign, with_medoids
 from stormkin.operators.clustering.election import elect_medoids, with_diagonal
-from stormkin.operators.matrix import among, in_tiles
+from stormkin.operators.matrix import Tiling, among
 from stormkin.scratch import checkpointed, materialize
 from stormkin.side_tables import SideTable, side_table
 
@@ -32,17 +32,20 @@ class Space:
 
     airports: SideTable
     pairs: DataFrame
+    tiling: Tiling = Tiling()
 
     @classmethod
     def of(cls, airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> "Space":
         """The space of the listed airports and the initial medoids."""
         everyone = SideTable.of(with_medoids(airports, medoids))
-        pairs = in_tiles(among(matrix, everyone.for_join()), everyone.count)
-        return cls(everyone, materialize(with_diagonal(pairs, everyone.rows)))
+        pairs = with_diagonal(among(matrix, everyone.for_join()), everyone.rows)
+        tiling = Tiling.of(everyone.count)
+        return cls(everyone, materialize(tiling.lay_out(pairs)), tiling)
 
     def assign(self, lineups: Lineups) -> DataFrame:
-        """Each airport's medoid in each of the lineups."""
-        return assign(self.airports.rows, self.pairs, lineups)
+        """Each airport's medoid in each of the lineups. Only the medoids' tiles are read."""
+        near = self.tiling.around(self.pairs, {code for lineup in lineups for code in lineup})
+        return assign(self.airports.rows, near, lineups)
 
     def side_table(self, per_airport: DataFrame) -> DataFrame:
         """Ready a table of each airport's code and some numbers for joining to the pairs."""

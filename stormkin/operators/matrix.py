@@ -9,20 +9,23 @@ Selections by airport are filters rather than joins. Spark pushes them through
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.operators.ranking import last_per_key, number_rows
-from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
+from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.schemas import PAIR
 from stormkin.scratch import materialize
 from stormkin.session import parallelism
 from stormkin.side_tables import SideTable, side_table
 
+# A tile of two such blocks fills a few Parquet pages.
+AIRPORTS_PER_BLOCK = 256
+
 _MASK_BITS = 64
-_AIRPORTS_PER_TILE_SIDE = 2048
 _UNTILED_BLOCKS = 32
 
 
@@ -107,17 +110,36 @@ def narrowed_to(pairs: DataFrame, airports: SideTable) -> DataFrame:
     return pairs.where(F.col("airport_a").isin(codes) | F.col("airport_b").isin(codes))
 
 
-def in_tiles(matrix: DataFrame, airports: int, block_size: int = _AIRPORTS_PER_TILE_SIDE) -> DataFrame:
-    """Lay out a matrix of very many airports so that each task sees only a few thousand.
+@dataclass(frozen=True)
+class Tiling:
+    """A layout for a stored matrix of many airports, in tiles of two of so many ``blocks``.
 
-    Sums per airport are then mostly done before their shuffle, and a scan for a few airports skips
-    most files. A matrix of fewer airports is left as it is.
+    A task then sees few airports, so sums per airport are mostly done before their shuffle. And a scan
+    for some airports' pairs skips the pages of all other tiles. With one block, nothing is laid out.
     """
-    blocks = math.ceil(airports / block_size)
-    if blocks <= _UNTILED_BLOCKS:
-        return matrix
-    tile = triangle_cell(*(hash_lane(blocks, end) for end in PAIR))
-    return matrix.repartition(parallelism(matrix.sparkSession), tile).sortWithinPartitions(tile)
+
+    blocks: int = 1
+
+    @classmethod
+    def of(cls, airports: int) -> "Tiling":
+        blocks = math.ceil(airports / AIRPORTS_PER_BLOCK)
+        return cls(blocks if blocks > _UNTILED_BLOCKS else 1)
+
+    def lay_out(self, pairs: DataFrame) -> DataFrame:
+        """Sort the pairs by tile, and add their ``low_block`` and ``high_block``."""
+        if self.blocks == 1:
+            return pairs
+        ends = [hash_lane(self.blocks, end) for end in PAIR]
+        tile = {"low_block": F.least(*ends), "high_block": F.greatest(*ends)}
+        gathered = pairs.withColumns(tile).repartition(parallelism(pairs.sparkSession), *tile)
+        return gathered.sortWithinPartitions(*tile)
+
+    def around(self, pairs: DataFrame, codes: Iterable[str]) -> DataFrame:
+        """The tiles of laid out pairs that hold any of the codes."""
+        if self.blocks == 1:
+            return pairs
+        blocks = [hash_lane(self.blocks, F.lit(code)) for code in codes]
+        return pairs.where(F.col("low_block").isin(blocks) | F.col("high_block").isin(blocks))
 
 
 def describe_ends(pairs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -143,14 +165,22 @@ def lookup_distance(
     )
 
 
+def numbered_airports(rows: DataFrame) -> SideTable:
+    """The distinct codes in the ``airport`` column, each with its ``number`` in byte order, from 1."""
+    return SideTable.of(number_rows(rows.select("airport").distinct(), ["airport"], "number"))
+
+
 def missing_pairs(airports: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of different airports that ``pairs`` has in neither order.
+    """The pairs of different airports that ``pairs`` has in neither order."""
+    return absent_pairs(numbered_airports(airports), pairs)
+
+
+def absent_pairs(numbered: SideTable, pairs: DataFrame) -> DataFrame:
+    """Like :func:`missing_pairs`, for :func:`numbered_airports`.
 
-    Instead of listing all pairs and discarding the stored ones, the airports are numbered and each
-    stored pair sets a bit in a mask of its first airport. Only the masks are shuffled, and only
-    their unset bits become rows.
+    Instead of listing all pairs and discarding the stored ones, each stored pair sets a bit in a mask
+    of its first airport. Only the masks are shuffled, and only their unset bits become rows.
     """
-    numbered = SideTable.of(number_rows(airports.select("airport").distinct(), ["airport"], "number"))
     stored = describe_ends(canonical_pairs(pairs), numbered.for_join()).selectExpr(
         "airport_a",
         f"number_b div {_MASK_BITS} AS mask_no",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stormkin.incremental.supplied import merge_matrix_lines, store_matrix
 from stormkin.jobs.loading import load_flights, load_stage_lines
+from stormkin.jobs.stages import write_completed_matrix
 from stormkin.operators import audits
 from stormkin.operators.matrix import case_blind_matrix, missing_pairs
 from stormkin.plans.inputs import (
@@ -168,3 +169,25 @@ SELECT a.airport AS airport_a, b.airport AS airport_b
 FROM codes a JOIN codes b ON a.airport < b.airport
 EXCEPT
 SELECT airport_a, airport_b FROM matrix"""
+
+
+def matrix_completion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimates for the absent pairs of the supplied matrix; the repaired matrix is written."""
+    return write_completed_matrix(supplied_matrix(spark, data_dir), output or scratch_folder(spark, "matrix"))
+
+
+MATRIX_COMPLETION_SQL = f"""
+WITH {SUPPLIED_MATRIX_SQL}, codes AS (SELECT DISTINCT airport FROM both_ways),
+absent AS (
+    SELECT a.airport AS airport_a, b.airport AS airport_b FROM codes a JOIN codes b ON a.airport < b.airport
+    EXCEPT
+    SELECT airport_a, airport_b FROM matrix),
+paths AS (
+    SELECT airport_a, airport_b, a.distance AS x, b.distance AS y
+    FROM absent JOIN both_ways a ON a.airport = airport_a
+    JOIN both_ways b ON b.airport = airport_b AND b.neighbor = a.neighbor)
+SELECT airport_a, airport_b, count(x) AS common_partners,
+       CASE WHEN count(x) = 0 THEN 'unknown' WHEN 2 * count_if(x = y) > count(x) THEN 'alike'
+            ELSE 'detour' END AS basis,
+       if(basis = 'alike', 0, min(x + y)) AS distance
+FROM absent LEFT JOIN paths USING (airport_a, airport_b) GROUP BY airport_a, airport_b"""

@@ -1,9 +1,9 @@
 """Raw on-time files: quoted CSV whose fields are found by position. Lacking fields are empty."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormkin.functions.parsing import CSV_DIALECT, csv_fields, is_blank, positional_layout
+from stormkin.functions.parsing import field_text, raw_fields_at
 
 # Positions, from 0, of the fields that the jobs read in an on-time record.
 FIELD_POSITIONS = {
@@ -21,26 +21,17 @@ FIELD_POSITIONS = {
 FIELDS_NEEDED = max(FIELD_POSITIONS.values()) + 1
 
 
-def _flight_fields() -> list[Column]:
-    return [F.expr(f"coalesce(field_{position}, '') AS {name}") for name, position in FIELD_POSITIONS.items()]
-
-
 def split_flight_lines(lines: DataFrame) -> DataFrame:
-    """Add the flight fields of ``line_text`` as text columns."""
-    split = lines.select("*", csv_fields(F.col("line_text"), FIELDS_NEEDED))
-    return split.select(*lines.columns, *_flight_fields())
+    """Add the flight fields of ``line_text`` as text columns; the other fields are never copied."""
+    split = lines.select("*", raw_fields_at(F.col("line_text"), FIELD_POSITIONS.values()).alias("fields"))
+    fields = [field_text(F.col("fields"), index).alias(name) for index, name in enumerate(FIELD_POSITIONS)]
+    return split.select(*lines.columns, *fields)
 
 
-def read_flights(spark: SparkSession, paths: str | list[str], blank_lines: bool = True) -> DataFrame:
+def read_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per line of the raw files under ``paths``, header rows and bad lines included.
 
-    Spark's CSV scan decodes only the fields in use, but skips blank lines. Those name the empty
-    airport, so a text scan adds them; the two together still cost less than splitting every field.
-    A job that lists no airports can do without ``blank_lines``.
+    This is a text scan, because Spark's CSV scan skips blank lines, and those name the empty airport.
     """
-    scan = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True)
-    flights = scan.csv(paths, positional_layout(FIELDS_NEEDED)).select(*_flight_fields())
-    if not blank_lines:
-        return flights
-    blanks = spark.read.text(paths, recursiveFileLookup=True).where(is_blank(F.col("value")))
-    return flights.union(blanks.selectExpr(*[f"'' AS {name}" for name in FIELD_POSITIONS]))
+    lines = spark.read.text(paths, recursiveFileLookup=True).toDF("line_text")
+    return split_flight_lines(lines).drop("line_text")

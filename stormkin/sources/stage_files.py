@@ -7,19 +7,16 @@ as the data, so it stays right however Spark splits the files or retries a task.
 Writers refuse a folder that exists and leave a ``_SUCCESS`` marker when they finish.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from stormkin.functions.constants import PLACE_BITS
-from stormkin.functions.parsing import CSV_DIALECT, is_finite
+from stormkin.functions.parsing import CSV_DIALECT, raw_fields
+from stormkin.functions.records import first_problem, typed_fields
 from stormkin.schemas import MATRIX, SERIES, TERMS
 from stormkin.sources.tables import literal_table
 
-STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST"}
 VERBATIM_CSV = {
     **CSV_DIALECT,
     "emptyValue": "",
@@ -50,32 +47,30 @@ def _in_reading_order(scan: DataFrame) -> DataFrame:
     return placed.join(files, "file_path", "left").selectExpr(line_no, *scan.columns)
 
 
-def require_well_formed(records: DataFrame, layout: StructType) -> DataFrame:
-    """Fail on what the CSV scan lets through: empty numbers, NaN and infinity.
+def parse_records(lines: DataFrame, layout: StructType) -> DataFrame:
+    """Replace the text ``value`` of each line by the columns of ``layout``; a malformed line fails the job.
 
-    The scan reads an empty code as null; it is restored to the empty string. The error message
-    names every field, which also keeps Spark from pruning fields and so missing their faults.
+    Malformed is what the validation of stage files calls faulty, whichever columns are used afterwards.
     """
-    codes = [field.name for field in layout if field.dataType == StringType()]
-    numbers = [name for name in layout.names if name not in codes]
-    is_sound = reduce(and_, [is_finite(F.col(name).cast("double")) for name in numbers])
-    complaint = F.concat(F.lit("malformed line: "), F.to_csv(F.struct(*layout.names)))
-    checked = records.where(F.when(is_sound, True).otherwise(F.raise_error(complaint)))
-    return checked.fillna("", codes)
-
-
-def _scan_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
-    return spark.read.options(**STRICT_CSV).csv(path, layout)
+    fields, others = F.col("fields"), [name for name in lines.columns if name != "value"]
+    record = F.struct(*[value.alias(name) for name, value in typed_fields(fields, layout).items()])
+    split = lines.withColumn("fields", raw_fields(F.col("value")))
+    typed = split.select("*", F.inline(F.array(record)))
+    problem = first_problem(fields, {name: F.col(name) for name in layout.names})
+    complaint = F.format_string("malformed line (%s): %s", problem, "value")
+    checked = F.when(problem.isNull(), F.struct(*layout.names)).otherwise(F.raise_error(complaint))
+    # Behind generators, no number is parsed twice, and no later filter can drop a line before its check.
+    return typed.select(*others, F.inline(F.array(checked)))
 
 
 def read_records(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """Headerless CSV lines of ``layout``, in no order; a malformed one fails the job."""
-    return require_well_formed(_scan_records(spark, path, layout), layout)
+    return parse_records(spark.read.text(path), layout)
 
 
 def read_series(spark: SparkSession, path: str) -> DataFrame:
     """Numbered lines ``year,month,day,hour,airport,mean``; a malformed one fails the job."""
-    return require_well_formed(_in_reading_order(_scan_records(spark, path, SERIES)), SERIES)
+    return parse_records(_in_reading_order(spark.read.text(path)), SERIES)
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
@@ -85,7 +80,7 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Numbered lines ``a,b,distance``; a malformed one fails the job."""
-    return require_well_formed(_in_reading_order(_scan_records(spark, path, MATRIX)), MATRIX)
+    return parse_records(_in_reading_order(spark.read.text(path)), MATRIX)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

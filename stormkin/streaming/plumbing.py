@@ -10,7 +10,7 @@ from stormkin.schemas import TERMS
 from stormkin.scratch import batch_scratch
 from stormkin.session import state_partitions
 from stormkin.sources.flight_files import split_flight_lines
-from stormkin.sources.stage_files import STRICT_CSV, require_well_formed
+from stormkin.sources.stage_files import parse_records
 from stormkin.sources.store import Store
 
 
@@ -37,8 +37,7 @@ def watch_term_files(
     spark: SparkSession, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The terms in the files that land under ``inbox``; a malformed line stops the stream."""
-    terms = _reader(spark, files_per_batch).options(**STRICT_CSV).csv(inbox, TERMS)
-    return require_well_formed(terms, TERMS)
+    return parse_records(_reader(spark, files_per_batch).text(inbox), TERMS)
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

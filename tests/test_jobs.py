@@ -1,5 +1,7 @@
 """The folder-to-folder jobs, on files that the tests make up."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -198,3 +200,21 @@ def test_good_stage_lines_are_typed_and_faulty_ones_keep_their_text(spark, table
     assert_rows(spark.read.parquet(f"{output}/series"), [(1, 2008, 1, 1, 8, "", -10.0)])
     assert_rows(spark.read.parquet(f"{output}/matrix"), [(3, "A,1", "B", 2.0)])
     assert_rows(spark.read.parquet(f"{output}/terms"), [])
+
+
+# The lines are corrupted on purpose.
+@pytest.mark.parametrize(
+    ("job", "line"),
+    [
+        *product(("2",), ("", "2008,1,1,1,A,9d", "2008,1,1, 1,A,9")),
+        *product(("3", "update-term-sums"), ("", "2008,1,1,1,A,B,9d", "2008,1,1,1,A,B,-9.0")),
+        *product(("4", "5"), ("", "A,B,9d", "A,B,-9.0")),
+    ],
+)
+def test_a_line_that_validation_calls_faulty_fails_the_job(spark, tmp_path, output, job, line):
+    faulty = write_file(tmp_path / "faulty/lines", [line])
+    codes = write_file(tmp_path / "codes/list", ["A", "B"])
+    arguments = {"2": [faulty, codes], "4": [codes, codes, faulty], "5": [faulty, codes, codes]}
+    source, *side_files = arguments.get(job, [faulty])
+    with pytest.raises(Exception, match="malformed line"):
+        run_job(spark, source, output, job, *side_files)

@@ -1,5 +1,6 @@
 """The strict readers on every short string over a few troublesome characters, made up for the test."""
 
+import csv
 import itertools
 import math
 import re
@@ -7,7 +8,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stormkin.functions.parsing import finite_number, is_blank, is_flag_set, strict_int
+from stormkin.functions.parsing import (
+    field_text,
+    finite_number,
+    is_flag_set,
+    raw_fields,
+    raw_fields_at,
+    strict_int,
+)
 from stormkin.session import configured
 from tests.support import assert_rows
 
@@ -32,10 +40,21 @@ def plain_number(text: str) -> float | None:
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_readers_accept_exactly_their_grammar(spark, table, ansi):
     text = F.col("text")
-    expected = [
-        (t, plain_int(t), plain_number(t), plain_number(t) == 1, not t.strip(" \t\x00")) for t in TEXTS
-    ]
+    expected = [(t, plain_int(t), plain_number(t), plain_number(t) == 1) for t in TEXTS]
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = table("text STRING", zip([*TEXTS, None]))
-        read = texts.select(text, strict_int(text), finite_number(text), is_flag_set(text), is_blank(text))
-        assert_rows(read, [*expected, (None, None, None, False, None)])
+        read = texts.select(text, strict_int(text), finite_number(text), is_flag_set(text))
+        assert_rows(read, [*expected, (None, None, None, False)])
+
+
+def test_fields_are_those_of_the_csv_module(table):
+    written = ["", "a", " a ", '""', '"a,b"', '""""', '",""x"","', 'a"b', "$1\\"]
+    lines = [",".join(fields) for size in (1, 2, 3) for fields in itertools.product(written, repeat=size)]
+    records = [record or [""] for record in csv.reader(lines)]
+    split = table("line STRING", zip(lines)).withColumns(
+        {"all": raw_fields(F.col("line")), "some": raw_fields_at(F.col("line"), [0, 2])}
+    )
+    every, picked = ([field_text(F.col(name), index) for index in range(3)] for name in ("all", "some"))
+    assert_rows(split.select("line", *every), [(line, *r, None, None)[:4] for line, r in zip(lines, records)])
+    padded = ([*record, "", ""] for record in records)
+    assert_rows(split.select("line", *picked[:2]), [(line, r[0], r[2]) for line, r in zip(lines, padded)])

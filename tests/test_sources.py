@@ -46,7 +46,9 @@ def test_raw_files_and_raw_lines_give_the_same_flights(spark, table, tmp_path):
 
 
 # The lines are corrupted on purpose.
-@pytest.mark.parametrize("line", ["A,B", "A,B,1,2", "A,B,", "A,B,n/a", "A,B,NaN", "A,B,Inf", "A\tB\t1"])
+@pytest.mark.parametrize(
+    "line", ["A,B", "A,B,1,2", "A,B,", "A,B,n/a", "A,B,NaN", "A,B,Inf", "A\tB\t1", "", "A,B,9d", "A,B,-9.0"]
+)
 def test_a_malformed_line_fails_the_read_whichever_columns_are_used(spark, tmp_path, line):
     matrix = stage_files.read_matrix(spark, write_file(tmp_path / "matrix/m", ["A,C,1.0", line]))
     with pytest.raises(Exception, match="(?i)malformed"):
