@@ -12,6 +12,7 @@ for a whole vector: its length follows from the rows' inner products, the ``gram
 image is the same weights applied to the row's second half.
 """
 
+import itertools
 import logging
 import math
 from dataclasses import dataclass
@@ -28,7 +29,8 @@ from stormkin.side_tables import SideTable
 log = logging.getLogger(__name__)
 
 BLOCK_WIDTH = 32
-MAX_STEPS = 60
+# The search has stalled if this many steps in a row fail to take a tenth off the worst residual.
+STALL_STEPS = 50
 _BLOCKS_KEPT = 3
 _GRAM_TASKS = 64
 _INDEPENDENCE = 1e-9
@@ -49,7 +51,8 @@ def leading_eigenpairs(
 
     ``entries`` has ``airport``, ``neighbor`` and ``weight`` for both halves of the matrix, with
     at least one row for each of ``airports``, and is scanned once per step. ``centred`` first
-    subtracts the matrix's row and column means.
+    subtracts the matrix's row and column means. The steps go on until the tolerance is met;
+    should they stall, an ``ArithmeticError`` is raised rather than a rough result returned.
     """
     codes, nothing = airports.rows.select("airport"), F.array().cast("array<double>")
     if not airports.count:
@@ -57,20 +60,23 @@ def leading_eigenpairs(
     width = max(BLOCK_WIDTH, 2 * count)
     noise = ", ".join(f"xxhash64(airport, {column}) / 9e18" for column in range(1, width))
     space = codes.withColumns({"known": nothing, "images": nothing, "fresh": F.expr(f"array(1D, {noise})")})
-    for step in range(1, MAX_STEPS + 1):
+    best_excess, best_step = math.inf, 0
+    for step in itertools.count(1):
         rows = checkpointed(_extend(airports, entries, space, width))
         gram = _gram(rows)
         values, vectors, residuals = _rayleigh_ritz(gram, centred)
-        is_settled = (_lengths(gram, residuals) <= _allowance(gram, values, vectors, tolerance))[:count]
-        log.info("eigenvectors: %d of %d settled after step %d", is_settled.sum(), len(is_settled), step)
-        if is_settled.all():
+        excess = (_lengths(gram, residuals) - _allowance(gram, values, vectors, tolerance))[:count]
+        log.info("eigenvectors: %d of %d settled after step %d", (excess <= 0).sum(), len(excess), step)
+        if (excess <= 0).all():
             break
+        if excess.max() < 0.9 * best_excess:
+            best_excess, best_step = excess.max(), step
+        elif step - best_step >= STALL_STEPS:
+            raise ArithmeticError(f"the eigenvectors have stalled short of the tolerance at step {step}")
         # Restart from the ones and the best vectors so far; their residuals are the next block.
         known = np.column_stack([np.eye(len(gram), 1), vectors[:, : _BLOCKS_KEPT * width]])
         fresh = residuals @ np.eye(len(values), width)
         space = _combine(rows, known=known, images=_images(known), fresh=fresh)
-    else:
-        log.warning("eigenvectors still miss the tolerance after %d steps", MAX_STEPS)
     return Eigenpairs(values[:count].tolist(), checkpointed(_combine(rows, vector=vectors[:, :count])))
 
 

@@ -1,9 +1,7 @@
-"""Low-dimensional views of the airports: principal components, a map, and spectral clusters."""
+"""Low-dimensional views of the airports: principal components and a map."""
 
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +9,13 @@ from stormkin.functions.numbers import or_zero
 from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs
 from stormkin.operators.learning.eigen import leading_eigenpairs
-from stormkin.operators.matrix import describe_ends, either_end, in_pair_order, matrix_airports, mirrored
-from stormkin.operators.neighbors import nearest_neighbors
+from stormkin.operators.matrix import describe_ends, matrix_airports, mirrored
 from stormkin.operators.series import listed_points
 from stormkin.operators.tiles import compare_within
-from stormkin.schemas import PAIR
 from stormkin.scratch import materialize
 from stormkin.side_tables import SideTable, airport_set
 
 _LEAST_SHARE = 1e-9
-_LEAST_AFFINITY = 1e-6
 
 
 def principal_components(series: DataFrame, airports: DataFrame, count: int = 3) -> DataFrame:
@@ -91,55 +86,3 @@ def similarity_map(matrix: DataFrame) -> DataFrame:
         (F.col("y") * stretch).alias("map_y"),
         F.lit(stress).alias("stress"),
     )
-
-
-def _affinities(matrix: DataFrame, neighbors: int) -> DataFrame:
-    """Link airports to their nearest, weighing each link by the local scale of its two ends."""
-    nearest = materialize(nearest_neighbors(matrix, neighbors))
-    scales = nearest.groupBy("airport").agg(F.avg("distance").alias("scale"))
-    links = in_pair_order(nearest.selectExpr("airport AS airport_a", "neighbor AS airport_b", "distance"))
-    spread = F.col("scale_a") * F.col("scale_b")
-    closeness = F.exp(-F.try_divide(F.pow("distance", 2), spread))
-    affinity = F.when(F.col("distance") == 0, 1.0).otherwise(
-        F.greatest(closeness, F.lit(_LEAST_AFFINITY))
-    )
-    return materialize(describe_ends(links.distinct(), scales).select(*PAIR, affinity.alias("affinity")))
-
-
-def spectral_clusters(
-    matrix: DataFrame, clusters: int = 8, neighbors: int = 10, seed: int = 0
-) -> DataFrame:
-    """Cut the nearest-neighbour graph into at most ``clusters`` groups with few links between them.
-
-    Airports are embedded by the leading eigenvectors of the normalised affinities and grouped by
-    k-means (Ng, Jordan and Weiss, 2001; scales after Zelnik-Manor and Perona, 2004). Returns each
-    airport's ``cluster_label``, the smallest code of its group, the group's ``members``, and its
-    ``cut_share``: the part of its members' affinity that leads to other groups.
-    """
-    links = _affinities(matrix, neighbors)
-    degrees = SideTable.of(
-        links.select(either_end(), "affinity").groupBy("airport").agg(F.sum("affinity").alias("degree"))
-    )
-    groups = degrees.rows.select("airport", F.lit(0).alias("group"))
-    if degrees.count and clusters > 1:
-        weight = F.col("affinity") / F.sqrt(F.col("degree_a") * F.col("degree_b"))
-        entries = mirrored(describe_ends(links, degrees.for_join()).select(*PAIR, weight.alias("weight")))
-        spectrum = leading_eigenpairs(degrees, materialize(entries), clusters, 2e-3)
-        length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
-        direction = F.transform("vector", lambda part: or_zero(F.try_divide(part, length)))
-        points = spectrum.vectors.select("airport", array_to_vector(direction).alias("features"))
-        model = KMeans(k=clusters, seed=seed, predictionCol="group").fit(points)
-        groups = materialize(model.transform(points).select("airport", "group"))
-
-    is_cut = F.col("group_a") != F.col("group_b")
-    cuts = (
-        describe_ends(links, groups)
-        .select(F.explode(F.array("group_a", "group_b")).alias("group"), "affinity", is_cut.alias("cut"))
-        .groupBy("group")
-        .agg((F.sum(F.col("affinity") * F.col("cut").cast("int")) / F.sum("affinity")).alias("cut_share"))
-    )
-    names = groups.groupBy("group").agg(
-        F.min("airport").alias("cluster_label"), F.count("*").alias("members")
-    )
-    described = groups.join(names.join(cuts, "group"), "group")
-    return described.select("airport", "cluster_label", "members", "cut_share")

@@ -5,27 +5,21 @@ process. Here series and centres both stay tables keyed by hour, and an iteratio
 two sums, linear in the number of non-zero values.
 """
 
+import itertools
 import logging
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.kernels import measures
-from stormkin.kernels.arrays import sorted_distinct, symmetric_matrix
-from stormkin.operators.distances import airport_pairs
+from stormkin.functions.numbers import or_zero
 from stormkin.operators.series import as_points, non_zero, of_airports, unit_length
-from stormkin.operators.tiles import compare_within
 from stormkin.scratch import checkpointed, materialize, measured
-from stormkin.side_tables import SideTable, airport_set
+from stormkin.side_tables import SideTable, airport_set, side_table
 from stormkin.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 100
-_CANDIDATES_PER_CLUSTER = 8
-
 # Squared distances closer than this are equal; it keeps rounding noise from deciding anything.
 _RESOLUTION = 1e-13
 
@@ -39,32 +33,24 @@ class _Grouping:
 
 
 def _seeds(shapes: DataFrame, count: int) -> list[str]:
-    """Up to ``count`` different shapes that together resemble the best-covered airports most.
+    """Up to ``count`` different shapes, drawn from all of them (Arthur and Vassilvitskii, 2007).
 
-    They are picked greedily from the cosines among a few candidates per cluster. Seeds only say
-    where the iteration starts; every airport then takes part in it.
+    Each is drawn in proportion to its squared distance from the nearest seed so far. Hashes stand in
+    for the random numbers, so the draw is repeatable.
     """
-    fingerprint = F.bit_xor(F.xxhash64("hour", F.col("value").cast("float")))
-    candidates = (
-        shapes.groupBy("entity")
-        .agg(fingerprint.alias("fingerprint"), F.count("*").alias("hours"))
-        .groupBy("fingerprint", "hours")
-        .agg(F.min("entity").alias("entity"))
-        .orderBy(F.desc("hours"), "entity")
-        .limit(count * _CANDIDATES_PER_CLUSTER)
-    )
-    codes = sorted_distinct(candidates.toArrow()["entity"])
-    if len(codes) <= count:
-        return codes.to_pylist()
-    chosen = shapes.where(F.col("entity").isin(codes.to_pylist()))
-    cosines = airport_pairs(compare_within(chosen, {"cosine": measures.products})).toArrow()
-    likeness = symmetric_matrix(cosines, codes, "cosine") + np.eye(len(codes))
-    seeds = []
-    for _ in range(count):
-        covered = np.maximum(likeness, likeness[seeds].max(axis=0, initial=-1)).sum(axis=1)
-        covered[seeds] = -np.inf
-        seeds.append(int(covered.round(9).argmax()))
-    return codes.take(seeds).to_pylist()
+    seeds: list[str] = []
+    gaps = shapes.select("entity").distinct().withColumn("gap", F.lit(4.0))
+    while True:
+        luck = (F.shiftrightunsigned(F.xxhash64(F.lit(len(seeds)), "entity"), 11) + 1) / 2.0**53
+        drawn = gaps.where(F.col("gap") > _RESOLUTION).orderBy(-F.log(luck) / F.col("gap"), "entity").first()
+        if drawn:
+            seeds.append(drawn["entity"])
+        if not drawn or len(seeds) == count:
+            return seeds
+        seed = side_table(shapes.where(F.col("entity") == seeds[-1]).selectExpr("hour", "value AS seeded"))
+        products = shapes.join(seed, "hour", "left").groupBy("entity")
+        to_seed = products.agg(2 - 2 * or_zero(F.sum(F.col("value") * F.col("seeded"))))
+        gaps = checkpointed(gaps.union(to_seed).groupBy("entity").agg(F.min("gap").alias("gap")))
 
 
 def _squared_gaps(placed: DataFrame, sizes: list[int]) -> DataFrame:
@@ -122,13 +108,11 @@ def _refill(grouping: _Grouping) -> _Grouping:
 
 
 def _settle(shapes: DataFrame, airports: SideTable, grouping: _Grouping) -> _Grouping:
-    """Move entities to their nearest mean until none moves, or for ``MAX_ITERATIONS``."""
-    for iteration in range(1, MAX_ITERATIONS + 1):
+    """Move entities to their nearest mean until none moves; every move lowers the summed gaps."""
+    for iteration in itertools.count(1):
         homes = airports.bounding(grouping.members.select("entity", "cluster"), numbers=1)
         gaps = _squared_gaps(shapes.join(homes, "entity", "left"), grouping.sizes)
-        # The last iteration only measures, so that distances always belong to the final means.
-        target = _nearest_cluster() if iteration < MAX_ITERATIONS else F.col("cluster")
-        grouping, moved = _regroup(gaps, target, len(grouping.sizes))
+        grouping, moved = _regroup(gaps, _nearest_cluster(), len(grouping.sizes))
         log.info("k-means: %d airports moved in iteration %d", moved, iteration)
         if not moved:
             break
@@ -151,6 +135,6 @@ def series_kmeans(series: DataFrame, airports: DataFrame, clusters: int = 8) ->
 
     labels = members.groupBy("cluster").agg(F.min("entity").alias("cluster_label"))
     distance = F.when(F.col("gap") < 1e-12, 0.0).otherwise(F.sqrt("gap"))
-    return members.join(labels, "cluster").select(
+    return members.join(side_table(labels), "cluster").select(
         F.col("entity").alias("airport"), "cluster_label", distance.alias("distance")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stormkin.operators.clustering import density, linkage
-from stormkin.operators.learning import embeddings
+from stormkin.operators.learning import embeddings, spectral
 from stormkin.plans.inputs import SUPPLIED_MATRIX_SQL, supplied_matrix
 
 
@@ -45,7 +45,7 @@ def average_linkage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spectral_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups with few links between them, including long or curved ones that medoids split."""
-    return embeddings.spectral_clusters(supplied_matrix(spark, data_dir))
+    return spectral.spectral_clusters(supplied_matrix(spark, data_dir))
 
 
 def airport_similarity_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ from stormkin.operators.clustering.starts import greedy_medoids
 from stormkin.operators.clustering.swaps import swap_refine
 from stormkin.operators.distances import distance_matrix, flights_to_matrix, pair_terms
 from stormkin.operators.learning.classifier import CentroidModel, cross_validate
-from stormkin.operators.learning.embeddings import principal_components, similarity_map, spectral_clusters
+from stormkin.operators.learning.embeddings import principal_components, similarity_map
 from stormkin.operators.learning.forecast import neighbor_forecast
 from stormkin.operators.learning.kmeans import series_kmeans
+from stormkin.operators.learning.spectral import spectral_clusters
 from stormkin.operators.likeness import lagged_distances
 from stormkin.schemas import MATRIX, NUMBERED_MATRIX, SERIES, TERMS
 from stormkin.sources.flight_files import split_flight_lines
