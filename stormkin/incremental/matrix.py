@@ -1,40 +1,67 @@
 """A stored distance matrix that follows a changing series.
 
-Terms are whole numbers, so a pair's sum can be corrected exactly: take out the terms of the hours
-that a batch touches and put their new terms in. Other hours are not compared again.
+Terms are whole numbers, so a pair's sum can be corrected exactly: take out the old terms of the values
+that a batch changes and put their new terms in. Other hours, and pairs of two unchanged airports, are
+not compared again.
 """
 
+import math
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormkin.incremental.series import HOURLY_TOTALS, STORED_SERIES, add_totals, keep_latest
 from stormkin.kernels import measures
 from stormkin.operators.distances import airport_pairs, compare_newcomers
-from stormkin.operators.series import airports_and_totals, listed_points, means_of
+from stormkin.operators.series import airports_and_totals, listed_points, means_of, of_airports
+from stormkin.operators.spread import hash_lane, triangle_cell
 from stormkin.operators.tiles import compare_within
-from stormkin.schemas import HOUR, LONG, PAIR, PAIR_TYPES, TEXT, layout
-from stormkin.side_tables import SideTable, airport_set
+from stormkin.schemas import HOUR, LONG, PAIR, PAIR_TYPES, SERIES_KEY, TEXT, layout
+from stormkin.scratch import materialize
+from stormkin.side_tables import SideTable, airport_set, side_table
 from stormkin.sources.store import Store, Table
 
+_SUMS = {"squared_sum": measures.whole_terms, "non_zero": measures.value_count}
+
+
+def _pair_tile(shards: int) -> Column:
+    """As many tiles of the matrix as fit the shards. One airport's pairs lie in a single row of them."""
+    lanes = (math.isqrt(8 * shards + 1) - 1) // 2
+    return triangle_cell(*(hash_lane(lanes, end) for end in PAIR))
+
+
 LISTED_AIRPORTS = Table("airports", layout(airport=TEXT))
 
 # ``non_zero`` counts the two airports' non-zero values; when it falls to 0 the pair's row goes.
-PAIR_SUMS = Table("matrix", layout(**PAIR_TYPES, squared_sum=LONG, non_zero=LONG))
+PAIR_SUMS = Table("matrix", layout(**PAIR_TYPES, squared_sum=LONG, non_zero=LONG), _pair_tile)
 
-_SUMS = {"squared_sum": measures.whole_terms, "non_zero": measures.value_count}
+
+def _whole(sums: DataFrame, sign: Column | int = 1) -> DataFrame:
+    return sums.select(*PAIR, *[(F.col(name).cast("bigint") * sign).alias(name) for name in _SUMS])
+
+
+def _netted(sums: DataFrame) -> DataFrame:
+    """One row per pair, unless its sums cancel out."""
+    totals = sums.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in _SUMS])
+    return totals.where("squared_sum <> 0 OR non_zero <> 0")
 
 
 def _corrections(before: DataFrame, after: DataFrame, airports: SideTable) -> DataFrame:
-    """Each pair's sums over some hours: negated as they were ``before``, and as they are ``after``."""
-    old, new = (
-        listed_points(series, airports).withColumn("sign", F.lit(sign))
-        for series, sign in ((before, -1), (after, 1))
-    )
-    sums = airport_pairs(compare_within(old.unionByName(new), _SUMS, ["sign"]))
-    return sums.withColumns({name: F.col(name) * F.col("sign") for name in _SUMS})
+    """What each pair's sums gain or lose as part of the series goes from ``before`` to ``after``."""
+    old, new = (side.where("mean_delay <> 0").select(*SERIES_KEY, "mean_delay") for side in (before, after))
+    statements = of_airports(old.union(new), airports).groupBy(*old.columns).count()
+    changes = materialize(statements.where("count = 1"))
+    changed, hours = airport_set(changes), side_table(changes.select(*HOUR).distinct())
+    unchanged = SideTable.of(airports.rows.join(changed.for_join(), "airport", "left_anti"))
+
+    def signed_points(listed: SideTable) -> DataFrame:
+        taken_out = listed_points(old.join(hours, list(HOUR), "left_semi"), listed)
+        put_in = listed_points(new.join(hours, list(HOUR), "left_semi"), listed)
+        return taken_out.withColumn("sign", F.lit(-1)).union(put_in.withColumn("sign", F.lit(1)))
+
+    sums = compare_newcomers(signed_points(changed), signed_points(unchanged), _SUMS, ["sign"])
+    return _netted(_whole(sums, F.col("sign")))
 
 
 def _advance(
@@ -47,30 +74,22 @@ def _advance(
 ) -> None:
     """Merge ``rows`` into the series ``table``, list the ``airports``, and correct the matrix."""
     rows, shards = store.locate(table, rows)
-    hours = rows.select(*HOUR).distinct()
-
-    def touched_hours() -> DataFrame:
-        return as_series(store.read(table, shards).join(hours, list(HOUR), "left_semi"))
-
-    before = touched_hours()
-    store.replace(table, combine(store.read(table, shards), rows), shards)
+    before = store.read(table, shards)
+    store.replace(table, combine(before, rows), shards)
     history, known = as_series(store.read(table)), SideTable.of(store.read(LISTED_AIRPORTS))
     newcomers = airport_set(airports.join(known.for_join(), "airport", "left_anti"))
 
-    parts = [store.read(PAIR_SUMS)]
+    new_points = listed_points(history, newcomers)
     if not known.count:
-        parts.append(airport_pairs(compare_within(listed_points(history, newcomers), _SUMS)))
+        gains = _whole(airport_pairs(compare_within(new_points, _SUMS)))
     else:
-        parts.append(_corrections(before, touched_hours(), known))
+        gains = _corrections(as_series(before), as_series(store.read(table, shards)), known)
         if newcomers.count:
-            parts.append(compare_newcomers(history, newcomers, known, _SUMS))
+            gains = gains.union(_whole(compare_newcomers(new_points, listed_points(history, known), _SUMS)))
+    store.merge(PAIR_SUMS, gains, lambda stored, new: _netted(stored.unionByName(new)))
     if newcomers.count:
         store.append(LISTED_AIRPORTS, newcomers.rows)
-
-    whole = [F.col(name).cast("bigint") for name in _SUMS]
-    pooled = reduce(DataFrame.union, [part.select(*PAIR, *whole) for part in parts])
-    sums = pooled.groupBy(*PAIR).agg(*[F.sum(name).alias(name) for name in _SUMS])
-    store.replace(PAIR_SUMS, sums.where(F.col("non_zero") > 0))
+        store.compact(LISTED_AIRPORTS)
 
 
 def refresh_matrix(batch: DataFrame, airports: DataFrame, folder: str) -> None:
@@ -86,8 +105,8 @@ def refresh_matrix(batch: DataFrame, airports: DataFrame, folder: str) -> None:
 
 def add_flights(store: Store, flights: DataFrame) -> None:
     """Add flights to a store's airport list, hourly totals and matrix, without committing."""
-    airports, totals = airports_and_totals(flights)
-    _advance(store, HOURLY_TOTALS, totals, add_totals, means_of, airports)
+    flown = airports_and_totals(flights)
+    _advance(store, HOURLY_TOTALS, flown.totals, add_totals, means_of, flown.airports)
 
 
 def refreshed_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from stormkin.operators.classification.clusters import clusters_from_assignment,
 from stormkin.operators.classification.voting import radius_classify
 from stormkin.operators.clustering.assignment import assign_medoids, ordered_medoids
 from stormkin.operators.clustering.kmedoids import MAX_ROUNDS, Clustering, Run, Space, converge, kmedoids
-from stormkin.operators.distances import series_to_matrix
+from stormkin.operators.distances import totals_to_matrix
 from stormkin.operators.matrix import canonical_pairs, latest_distances
-from stormkin.operators.series import airports_and_totals, means_of
+from stormkin.operators.series import airports_and_totals
 from stormkin.schemas import DEFAULT_RADIUS, MATRIX
 from stormkin.sources.flight_files import read_flights
 from stormkin.sources.paths import SUCCESS_MARKER, SharedPath
@@ -146,8 +146,8 @@ def cluster_flights(spark: SparkSession, flights: str, output: str, medoids: str
     """Raw files to groups of similar airports; writes ``matrix``, ``medoids`` and ``clusters``."""
     SharedPath(spark, output).require_unused()
     starts = ordered_medoids(read_medoids(spark, medoids))
-    airports, totals = airports_and_totals(read_flights(spark, flights))
-    clustering = kmedoids(airports, starts, series_to_matrix(means_of(totals), airports))
+    flown = airports_and_totals(read_flights(spark, flights))
+    clustering = kmedoids(flown.airports, starts, totals_to_matrix(flown))
     write_records(canonical_pairs(clustering.space.pairs), MATRIX, f"{output}/matrix")
     write_medoids(spark, clustering.run.medoids, f"{output}/medoids")
     write_cluster_lines(clustering.assignment, f"{output}/clusters")

@@ -38,45 +38,36 @@ def _slabs(points: pa.Table, entities: pa.Array, hours: pa.Array) -> Iterator[Sl
         yield slab
 
 
-def _least_in_rows(scores: np.ndarray, count: int) -> np.ndarray:
-    """Mark the ``count`` least scores of every row; ties go to the first column."""
-    scores = scores.copy()
-    marked = np.zeros(scores.shape, dtype=bool)
-    for _ in range(min(count, scores.shape[1])):
-        cells = (np.arange(len(scores)), scores.argmin(axis=1))
-        marked[cells] = True
-        scores[cells] = np.inf
-    return marked
-
-
-def compare_tile(
-    packs: pa.Table, measures: Mapping[str, Measure], scope: Sequence[str], nearest: int | None
-) -> pa.Table:
-    """One row per pair of the tile in which at least one entity has a value.
+def measure_blocks(
+    left: pa.Table, right: pa.Table, measures: Mapping[str, Measure], meets_itself: bool
+) -> tuple[pa.Array, pa.Array, np.ndarray, dict[str, np.ndarray]]:
+    """The sorted entities of two blocks of points, which of their pairs count, and each measure of all.
 
-    A pack's ``side`` is -1 in the left block, 1 in the right one, and 0 where a block meets
-    itself. With ``nearest``, only the pairs that are among that many least of the first measure,
-    for either of their entities, leave the task.
+    A pair counts if its entities differ and at least one of them has a value.
     """
-    left = _unpack(packs.filter(pc.less_equal(packs["side"], 0)))
-    right = _unpack(packs.filter(pc.greater_equal(packs["side"], 0)))
     lefts, rights = sorted_distinct(left["entity"]), sorted_distinct(right["entity"])
     hours = sorted_distinct(left["hour"], right["hour"])
-    meets_itself = packs["side"][0].as_py() == 0
-
-    keep = np.zeros((len(lefts), len(rights)), dtype=bool)
-    totals = {name: np.zeros(keep.shape) for name in measures}
+    is_pair = np.zeros((len(lefts), len(rights)), dtype=bool)
+    totals = {name: np.zeros(is_pair.shape) for name in measures}
     for ours, theirs in zip(_slabs(left, lefts, hours), _slabs(right, rights, hours)):
-        keep |= ours.present.any(axis=0)[:, None] | theirs.present.any(axis=0)
+        is_pair |= ours.present.any(axis=0)[:, None] | theirs.present.any(axis=0)
         for name, measure in measures.items():
             totals[name] += measure(ours, theirs)
-
     if meets_itself:
-        np.fill_diagonal(keep, False)
-    if nearest is not None:
-        scores = np.where(keep, next(iter(totals.values())), np.inf)
-        keep &= _least_in_rows(scores, nearest) | _least_in_rows(scores.T, nearest).T
-    rows, columns = np.nonzero(np.triu(keep | keep.T) if meets_itself else keep)
+        np.fill_diagonal(is_pair, False)
+    return lefts, rights, is_pair, totals
+
+
+def compare_tile(packs: pa.Table, measures: Mapping[str, Measure], scope: Sequence[str]) -> pa.Table:
+    """One row per pair of the tile in which at least one entity has a value.
+
+    A pack's ``side`` is -1 in the left block, 1 in the right one, and 0 where a block meets itself.
+    """
+    left = _unpack(packs.filter(pc.less_equal(packs["side"], 0)))
+    right = _unpack(packs.filter(pc.greater_equal(packs["side"], 0)))
+    meets_itself = packs["side"][0].as_py() == 0
+    lefts, rights, is_pair, totals = measure_blocks(left, right, measures, meets_itself)
+    rows, columns = np.nonzero(np.triu(is_pair) if meets_itself else is_pair)
     return pa.table(
         {
             **{name: pa.repeat(packs[name][0], len(rows)) for name in scope},

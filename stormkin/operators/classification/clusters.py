@@ -4,13 +4,13 @@ A *clusters* table has one row per cluster: its ``cluster_line`` and whatever co
 Clusters may overlap, and a line may name a member more than once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormkin.functions.numbers import or_zero
+from stormkin.operators.grids import fill_grid
 from stormkin.operators.matrix import among, describe_ends
 from stormkin.operators.ranking import number_rows
-from stormkin.operators.spread import fill_grid
 from stormkin.side_tables import SideTable
 
 
@@ -21,12 +21,16 @@ def distinct_clusters(lines: DataFrame) -> DataFrame:
 
 
 def ranked_clusters(clusters: DataFrame) -> DataFrame:
-    """Add ``line_rank``, the place of the line in byte order, from 1.
+    """Add ``line_rank``, the place of the line in byte order, from 1, and ready the clusters for joining.
 
     Tied votes go to the smallest line. The rank decides that without carrying lines of thousands
     of codes through the vote.
     """
-    return number_rows(clusters, ["cluster_line"], "line_rank")
+    lines = SideTable.of(clusters)
+    if not lines.is_broadcast:
+        return number_rows(lines.rows, ["cluster_line"], "line_rank")
+    line_rank = F.row_number().over(Window.orderBy("cluster_line")).cast("bigint")
+    return F.broadcast(lines.rows.coalesce(1).withColumn("line_rank", line_rank))
 
 
 def cluster_members(clusters: DataFrame, key: str = "cluster_no") -> DataFrame:
@@ -75,12 +79,11 @@ def cluster_separation(clusters: DataFrame, matrix: DataFrame) -> DataFrame:
         .groupBy(*both)
         .agg(F.count("*").alias("shared_members"))
     )
-    numbers = clusters.select("cluster_no")
-    cells = fill_grid(numbers.toDF("cluster_a"), numbers.toDF("cluster_b"))
+    numbers = SideTable.of(clusters.selectExpr("cluster_no AS cluster_b"))
+    cells = fill_grid(overlaps, numbers.rows.toDF("cluster_a"), numbers, "shared_members")
     directions = F.when(F.col("cluster_a") == F.col("cluster_b"), 2).otherwise(1)
     return (
         cells.where(F.col("cluster_a") <= F.col("cluster_b"))
-        .join(overlaps, both, "left")
         .join(distances, both, "left")
         .select(
             *both,

@@ -21,9 +21,9 @@ from stormkin.operators.classification.tallies import (
     towards_members,
     with_cluster_no,
 )
+from stormkin.operators.grids import fill_grid
 from stormkin.operators.matrix import within
 from stormkin.operators.ranking import top_per_group
-from stormkin.operators.spread import fill_grid
 from stormkin.schemas import DEFAULT_RADIUS
 from stormkin.side_tables import SideTable, airport_set, side_table
 
@@ -82,13 +82,10 @@ def neighbor_counts(
 ) -> DataFrame:
     """The full vote table: ``neighbors`` per requested airport and cluster, zeros included."""
     requested = airport_set(requests)
-    cells = fill_grid(requested.rows, clusters.select("cluster_no"))
-    votes = _close_members(requested, clusters, matrix, radius)
-    return (
-        cells.unionByName(votes, allowMissingColumns=True)
-        .groupBy("airport", "cluster_no")
-        .agg(or_zero(F.sum("times_listed")).alias("neighbors"))
-    )
+    votes = _close_members(requested, clusters, matrix, radius).groupBy("airport", "cluster_no")
+    counts = votes.agg(F.sum("times_listed").alias("neighbors"))
+    cells = fill_grid(counts, requested.rows, SideTable.of(clusters.select("cluster_no")), "neighbors")
+    return cells.fillna(0, ["neighbors"])
 
 
 def classify_with_noise(

@@ -66,7 +66,7 @@ def average_linkage(
         if fits_one_part:
             break
         links = _merged_links(links, merges)
-    sizes = membership.groupBy("cluster_label").agg(F.count("*").alias("members"))
+    sizes = side_table(membership.groupBy("cluster_label").agg(F.count("*").alias("members")))
     return membership.join(sizes, "cluster_label").select("airport", "cluster_label", "members")
 
 

@@ -30,7 +30,7 @@ def silhouettes(clustering: Clustering) -> DataFrame:
     nearest other cluster. The silhouette is 0 where either is undefined.
     """
     assignment = clustering.assignment
-    sizes = assignment.groupBy("position").agg(F.count("*").alias("size"))
+    sizes = clustering.space.side_table(assignment.groupBy("position").agg(F.count("*").alias("size")))
     sums = (
         mirrored(clustering.space.pairs)
         .join(clustering.homes().withColumnRenamed("airport", "neighbor"), "neighbor")

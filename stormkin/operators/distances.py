@@ -16,6 +16,7 @@ from stormkin.kernels import measures
 from stormkin.kernels.measures import Measure
 from stormkin.operators.matrix import in_pair_order
 from stormkin.operators.series import (
+    FlightTotals,
     airports_and_totals,
     as_points,
     collapse_zeros,
@@ -24,11 +25,11 @@ from stormkin.operators.series import (
     of_airports,
 )
 from stormkin.operators.spread import every_lane, hash_lane
-from stormkin.operators.tiles import compare_between, compare_within
+from stormkin.operators.tiles import Extent, compare_between, compare_within
 from stormkin.schemas import HOUR, PAIR
 from stormkin.scratch import materialize
 from stormkin.session import parallelism
-from stormkin.side_tables import SideTable, airport_set
+from stormkin.side_tables import airport_set
 
 _PARTNERS_PER_BLOCK = 32
 _TERMS = {"terms": measures.whole_terms}
@@ -51,7 +52,7 @@ def pair_terms(series: DataFrame, airports: DataFrame) -> DataFrame:
     blocks = max(1, math.ceil(listed.count / _PARTNERS_PER_BLOCK))
     block = hash_lane(blocks, "airport").alias("block")
     delayed = materialize(of_airports(series, listed).where(F.col("mean_delay") != 0))
-    partners = listed.for_join().groupBy(block).agg(F.collect_list("airport").alias("partners"))
+    partners = listed.bounding(listed.rows.select(block, F.col("airport").alias("partner")), numbers=1)
     partner_delays = delayed.groupBy(*HOUR, block).agg(
         F.map_from_entries(F.collect_list(F.struct("airport", "mean_delay"))).alias("delays")
     )
@@ -60,7 +61,6 @@ def pair_terms(series: DataFrame, airports: DataFrame) -> DataFrame:
         .repartition(parallelism(series.sparkSession), *HOUR, "block")
         .join(partner_delays, [*HOUR, "block"], "left")
         .join(partners, "block")
-        .select(*HOUR, "airport", "mean_delay", "delays", F.explode("partners").alias("partner"))
         .withColumn("partner_delay", F.try_element_at("delays", F.col("partner")))
     )
     # Two delayed airports meet twice; the smaller code speaks for the pair.
@@ -102,22 +102,32 @@ def truncation_loss(terms: DataFrame) -> DataFrame:
     return both.withColumn("lost_share", zero_if_within(lost, 1e-9))
 
 
+def _matrix(points: DataFrame, exact: bool, extent: Extent | None = None) -> DataFrame:
+    wanted = {"distance": measures.whole_terms}
+    if exact:
+        wanted["exact_distance"] = measures.squared_gaps
+    sums = airport_pairs(compare_within(points, wanted, extent=extent))
+    return sums.withColumns({name: F.sqrt(name) for name in wanted})
+
+
 def series_to_matrix(series: DataFrame, airports: DataFrame, exact: bool = False) -> DataFrame:
     """The matrix of the listed airports, without building their terms.
 
     ``exact`` adds ``exact_distance``, the Euclidean distance that keeps the terms' fractions.
     """
-    wanted = {"distance": measures.whole_terms}
-    if exact:
-        wanted["exact_distance"] = measures.squared_gaps
-    sums = airport_pairs(compare_within(listed_points(series, airport_set(airports)), wanted))
-    return sums.withColumns({name: F.sqrt(name) for name in wanted})
+    return _matrix(listed_points(series, airport_set(airports)), exact)
+
+
+def totals_to_matrix(flown: FlightTotals, exact: bool = False) -> DataFrame:
+    """Like :func:`series_to_matrix`; the totals are stored and counted already, so nothing is written."""
+    listed = airport_set(flown.airports)
+    points = listed_points(means_of(flown.totals), listed)
+    return _matrix(points, exact, Extent(flown.delayed + listed.count, listed.count))
 
 
 def flights_to_matrix(flights: DataFrame, exact: bool = False) -> DataFrame:
     """The matrix of all airports that the flights name, from one scan of the flights."""
-    airports, totals = airports_and_totals(flights)
-    return series_to_matrix(means_of(totals), airports, exact)
+    return totals_to_matrix(airports_and_totals(flights), exact)
 
 
 def scoped_matrices(series: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -127,14 +137,12 @@ def scoped_matrices(series: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def compare_newcomers(
-    series: DataFrame, newcomers: SideTable, known: SideTable, wanted: Mapping[str, Measure]
+    newcomers: DataFrame, known: DataFrame, wanted: Mapping[str, Measure], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Measures and ``both_new`` for each pair with a newcomer; known pairs are not computed."""
-    new_points = listed_points(series, newcomers)
-    among = compare_within(new_points, wanted).withColumn("both_new", F.lit(True))
-    across = compare_between(new_points, listed_points(series, known), wanted)
-    pairs = among.unionByName(across.withColumn("both_new", F.lit(False)))
-    return in_pair_order(airport_pairs(pairs))
+    """Measures and ``both_new`` for each pair with a newcomer, from points; known pairs are not computed."""
+    among = compare_within(newcomers, wanted, scope).withColumn("both_new", F.lit(True))
+    across = compare_between(newcomers, known, wanted, scope).withColumn("both_new", F.lit(False))
+    return in_pair_order(airport_pairs(among.unionByName(across)))
 
 
 def newcomer_distances(series: DataFrame, known: DataFrame) -> DataFrame:
@@ -142,5 +150,5 @@ def newcomer_distances(series: DataFrame, known: DataFrame) -> DataFrame:
     series = materialize(series)
     listed = airport_set(known)
     newcomers = airport_set(series.join(listed.for_join(), "airport", "left_anti"))
-    sums = compare_newcomers(series, newcomers, listed, _TERMS)
+    sums = compare_newcomers(listed_points(series, newcomers), listed_points(series, listed), _TERMS)
     return sums.select(*PAIR, F.sqrt("terms").alias("distance"), "both_new")

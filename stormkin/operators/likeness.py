@@ -127,7 +127,7 @@ def warped_profile_distances(series: DataFrame, band: int = 2) -> DataFrame:
         "warped_distance": partial(measures.warped_gaps, band=band),
         "plain_distance": partial(measures.warped_gaps, band=0),
     }
-    sums = airport_pairs(compare_within(points, wanted))
+    sums = airport_pairs(compare_within(points, wanted, additive=False))
     return sums.withColumns({name: F.sqrt(name) for name in wanted})
 
 

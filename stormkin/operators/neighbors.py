@@ -1,13 +1,10 @@
-"""Nearest neighbours, from a matrix or straight from series, and the outliers they reveal."""
+"""Nearest neighbours in a matrix, and the outliers they reveal."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.kernels import measures
-from stormkin.operators.distances import airport_pairs
 from stormkin.operators.matrix import mirrored
 from stormkin.operators.ranking import top_per_group
-from stormkin.operators.tiles import compare_within
 from stormkin.schemas import DEFAULT_RADIUS
 from stormkin.scratch import checkpointed
 
@@ -18,19 +15,6 @@ def nearest_neighbors(matrix: DataFrame, count: int = 5) -> DataFrame:
     return nearest.select("airport", "place", "neighbor", "distance")
 
 
-def nearest_series(points: DataFrame, count: int = 5, truncate: bool = True) -> DataFrame:
-    """Each entity's ``count`` nearest, as ``entity``, ``place``, ``neighbor`` and ``distance``.
-
-    The result is exact, yet no matrix is stored: every tile hands on only the pairs that lead
-    within it, and the overall leaders are always among those. ``truncate=False`` ranks by the
-    true Euclidean distance instead of the one whose terms lose their fractions.
-    """
-    measure = measures.whole_terms if truncate else measures.squared_gaps
-    leaders = airport_pairs(compare_within(points, {"distance": measure}, nearest=count))
-    matrix = leaders.withColumn("distance", F.sqrt("distance"))
-    return nearest_neighbors(matrix, count).withColumnRenamed("airport", "entity")
-
-
 def outlier_scores(matrix: DataFrame, count: int = 5, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """How far each airport lies from its nearest, relative to how far those lie from theirs.
 

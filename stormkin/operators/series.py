@@ -4,6 +4,7 @@ The series is sparse. Wherever airports are compared, an absent row stands for a
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from stormkin.functions.numbers import or_zero
 from stormkin.functions.parsing import is_finite, is_flag_set
 from stormkin.operators.flights import flight_ends, is_header, typed_flights
+from stormkin.operators.grids import fill_grid
 from stormkin.operators.ranking import last_per_key
-from stormkin.operators.spread import fill_grid
 from stormkin.schemas import DATE, HOUR, SERIES_KEY
-from stormkin.scratch import materialize
-from stormkin.side_tables import SideTable, side_table
+from stormkin.scratch import measured
+from stormkin.side_tables import SideTable, airport_set, side_table
 
 
 def hourly_totals(observations: DataFrame) -> DataFrame:
@@ -36,7 +37,15 @@ def hourly_mean(observations: DataFrame) -> DataFrame:
     return means_of(hourly_totals(observations)).drop("observations")
 
 
-def airports_and_totals(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+class FlightTotals(NamedTuple):
+    """The ``airports`` that flights name, their stored hourly ``totals``, and how many are ``delayed``."""
+
+    airports: DataFrame
+    totals: DataFrame
+    delayed: int
+
+
+def airports_and_totals(flights: DataFrame) -> FlightTotals:
     """The airport list and the hourly totals, from a single scan of the flights.
 
     Ends without an hour still name an airport, so they ride along in one extra group per airport.
@@ -44,15 +53,16 @@ def airports_and_totals(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     has_hour = F.col("flight_hour").isNotNull()
     ends = flight_ends(typed_flights(flights))
     ends = ends.withColumns({name: F.when(has_hour, F.col(name)) for name in DATE})
-    groups = materialize(
+    groups, found = measured(
         ends.groupBy(*SERIES_KEY).agg(
             F.count("*").alias("observations"),
             F.sum("delay").alias("total_delay"),
             F.bool_or(~is_header()).alias("listed"),
-        )
+        ),
+        delayed=F.count_if(F.col("total_delay") != 0),
     )
     airports = groups.where("listed").select("airport").distinct()
-    return airports, groups.where(has_hour).drop("listed")
+    return FlightTotals(airports, groups.where(has_hour).drop("listed"), found["delayed"])
 
 
 def latest_series(rows: DataFrame) -> DataFrame:
@@ -77,8 +87,8 @@ def align_series(series: DataFrame, airports: DataFrame) -> DataFrame:
     ``observed`` tells stored values from filled ones. Unlisted airports lose their rows, but
     their hours stay.
     """
-    cells = fill_grid(series.select(*HOUR).distinct(), airports.select("airport").distinct())
-    return cells.join(series, list(SERIES_KEY), "left").select(
+    cells = fill_grid(series, series.select(*HOUR).distinct(), airport_set(airports), "mean_delay")
+    return cells.select(
         *SERIES_KEY,
         or_zero("mean_delay").alias("mean_delay"),
         F.col("mean_delay").isNotNull().alias("observed"),

@@ -1,12 +1,8 @@
-"""Hash lanes and grids, which spread work evenly when the output is larger than the input."""
+"""Hash lanes, which spread work evenly when the output is larger than the input."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stormkin.session import parallelism
-
 
 def hash_lane(lanes: Column | int, *keys: Column | str) -> Column:
     """The lane, from 0, that the keys hash to."""
@@ -22,21 +18,3 @@ def triangle_cell(first: Column, second: Column) -> Column:
     """Number the unordered pairs of lanes from 0, without gaps."""
     high = F.greatest(first, second)
     return F.shiftright(high * (high + 1), 1) + F.least(first, second)
-
-
-def fill_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """The cells of a dense report, given its distinct row keys and distinct column keys.
-
-    Both sides are hashed into lanes and equi-joined on the cell where two lanes meet, so every
-    task writes an equal share and neither side has to fit in memory.
-    """
-    tasks = parallelism(rows.sparkSession)
-    lanes = 2 * math.isqrt(tasks) + 1
-    cell = ["row_lane", "column_lane"]
-    down = rows.select(
-        "*", hash_lane(lanes, *rows.columns).alias(cell[0]), every_lane(lanes).alias(cell[1])
-    )
-    across = columns.select(
-        "*", hash_lane(lanes, *columns.columns).alias(cell[1]), every_lane(lanes).alias(cell[0])
-    )
-    return down.repartition(tasks, *cell).join(across, cell).drop(*cell)

@@ -13,8 +13,9 @@ hour. A point with a null hour only enrols its entity, which then takes part wit
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -43,32 +44,49 @@ class TileSize:
         fewest = math.ceil(entities / self.most_entities)
         return max(1, fewest, min(wanted, math.ceil(entities / self.least_entities)))
 
+    def series_per_block(self, entities: int, longest: int, spark: SparkSession) -> int:
+        """How many whole series of up to ``longest`` values a block takes, if hours are not sliced."""
+        even_share = math.ceil(entities / self.blocks(entities, parallelism(spark)))
+        return max(1, min(even_share, self.most_values // longest))
+
+
+TILE_SIZE = TileSize()
+
+
+class Extent(NamedTuple):
+    """At most how many ``rows`` some points have, and about how many ``entities``."""
+
+    rows: int
+    entities: int
+
 
 def compare_within(
     points: DataFrame,
     measures: Mapping[str, Measure],
     scope: Sequence[str] = (),
-    nearest: int | None = None,
-    size: TileSize = TileSize(),
+    additive: bool = True,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """The measures of each pair of different entities of which at least one has a value.
 
-    Returns the scope, ``entity_a`` below ``entity_b``, and one column per measure. ``nearest``
-    lets tasks leave out pairs that are provably not among that many least of the first measure
-    for either entity.
+    Returns the scope, ``entity_a`` below ``entity_b``, and one column per measure. Hours are sliced
+    only for measures that are ``additive`` over them. The points are first stored and measured,
+    unless the caller knows the ``extent`` of points that are cheap to scan again.
     """
-    points, stats = measured(points, rows=F.count("*"), entities=F.approx_count_distinct("entity"))
+    if extent is None:
+        points, stats = measured(points, rows=F.count("*"), entities=F.approx_count_distinct("entity"))
+        extent = Extent(**stats)
     # b blocks form b * (b + 1) / 2 tiles; this is the b that gives about one tile per core.
     tile_per_core = (math.isqrt(8 * parallelism(points.sparkSession) + 1) - 1) // 2
-    blocks = size.blocks(stats["entities"], tile_per_core)
+    blocks = TILE_SIZE.blocks(extent.entities, tile_per_core)
 
     points = points.withColumn("block", hash_lane(blocks, "entity"))
-    points, slices = _sliced(points, scope, stats["rows"], size)
+    points, slices = _sliced(points, scope, extent.rows if additive else 0)
     own, other = F.col("block"), F.col("other")
     placed = _packed(points).withColumn("other", every_lane(blocks)).withColumns(
         {"tile": triangle_cell(own, other), "side": F.signum(own - other).cast("tinyint")}
     )
-    pairs = _compare(placed, measures, scope, blocks * (blocks + 1) // 2, slices, nearest)
+    pairs = _compare(placed, measures, scope, blocks * (blocks + 1) // 2, slices)
     ends = ("entity_a", "entity_b")
     return pairs.withColumns({"entity_a": F.least(*ends), "entity_b": F.greatest(*ends)})
 
@@ -78,7 +96,6 @@ def compare_between(
     right: DataFrame,
     measures: Mapping[str, Measure],
     scope: Sequence[str] = (),
-    size: TileSize = TileSize(),
 ) -> DataFrame:
     """Like :func:`compare_within`, with ``entity_a`` from ``left``, ``entity_b`` from ``right``."""
     is_left = F.col("side") < 0
@@ -89,32 +106,32 @@ def compare_between(
         rights=F.approx_count_distinct(F.when(~is_left, F.col("entity"))),
     )
     tile_per_core = math.isqrt(parallelism(points.sparkSession))
-    down, across = (size.blocks(stats[side], tile_per_core) for side in ("lefts", "rights"))
+    down, across = (TILE_SIZE.blocks(stats[side], tile_per_core) for side in ("lefts", "rights"))
 
     block = F.when(is_left, hash_lane(down, "entity")).otherwise(hash_lane(across, "entity"))
-    points, slices = _sliced(points.withColumn("block", block), scope, stats["rows"], size)
+    points, slices = _sliced(points.withColumn("block", block), scope, stats["rows"])
     own, other = F.col("block"), F.col("other")
     placed = _packed(points).withColumn("other", every_lane(F.when(is_left, across).otherwise(down)))
     tile = F.when(is_left, own * across + other).otherwise(other * across + own)
-    return _compare(placed.withColumn("tile", tile), measures, scope, down * across, slices, None)
+    return _compare(placed.withColumn("tile", tile), measures, scope, down * across, slices)
+
 
+def _sliced(points: DataFrame, scope: Sequence[str], rows: int) -> tuple[DataFrame, int]:
+    """Add ``slice``, cutting each scope's hours finely enough for its heaviest block.
 
-def _sliced(
-    points: DataFrame, scope: Sequence[str], rows: int, size: TileSize
-) -> tuple[DataFrame, int]:
-    """Add ``slice``, cutting each scope's hours finely enough for its heaviest block."""
-    if rows <= size.most_values:
+    Every entity is enrolled in every slice, so that it also meets the others' values in the slices
+    where it has none.
+    """
+    if rows <= TILE_SIZE.most_values:
         return points.withColumn("slice", F.lit(0)), 1
     loads = points.groupBy(*scope, "block").count()
-    cuts = SideTable.of(loads.groupBy(*scope).agg(F.ceil(F.max("count") / size.most_values).alias("slices")))
-    most = cuts.rows.agg(F.max("slices")).first()[0]
+    needed = F.ceil(F.max("count") / TILE_SIZE.most_values)
+    cuts = SideTable.of(loads.groupBy(*scope).agg(needed.alias("slices")))
+    most = cuts.rows.agg(F.max("slices")).first()[0] or 1
     points = points.join(cuts.for_join(), list(scope)) if scope else points.withColumn("slices", F.lit(most))
-    # An enrolment goes to every slice, so that its entity meets the others' values in all of them.
-    count = F.col("slices")
-    own_or_all = F.when(F.col("hour").isNull(), F.sequence(F.lit(0), count - 1)).otherwise(
-        F.array(hash_lane(count, "hour"))
-    )
-    return points.withColumn("slice", F.explode(own_or_all)), most
+    values = points.dropna(subset=["hour"]).withColumn("slice", hash_lane(F.col("slices"), "hour"))
+    enrolments = points.drop("hour", "value").distinct().withColumn("slice", every_lane(F.col("slices")))
+    return values.unionByName(enrolments, allowMissingColumns=True), most
 
 
 def _packed(points: DataFrame) -> DataFrame:
@@ -135,7 +152,6 @@ def _compare(
     scope: Sequence[str],
     tiles: int,
     slices: int,
-    nearest: int | None,
 ) -> DataFrame:
     """Shuffle each tile to a task, measure it there, and add up the slices of each pair."""
     cores = parallelism(placed.sparkSession)
@@ -149,13 +165,11 @@ def _compare(
         + [StructField("entity_a", entity_type), StructField("entity_b", entity_type)]
         + [StructField(name, DoubleType()) for name in measures]
     )
-    # One slice of the hours cannot tell which pairs are nearest over all of them.
-    keep = nearest if slices == 1 else None
     sums = (
         placed.select(task.alias("task"), cell.alias("cell"), *scope, "side", *POINT)
         .repartitionById(tasks, "task")
         .groupBy("task", "cell", *scope)
-        .applyInArrow(lambda tile: compare_tile(tile, measures, scope, keep), schema)
+        .applyInArrow(lambda tile: compare_tile(tile, measures, scope), schema)
     )
     if slices == 1:
         return sums

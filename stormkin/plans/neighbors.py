@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stormkin.operators.estimates import distance_quantiles
-from stormkin.operators.neighbors import nearest_neighbors, nearest_series, outlier_scores
+from stormkin.operators.neighbors import nearest_neighbors, outlier_scores
+from stormkin.operators.search import approximate_nearest_series, nearest_series
 from stormkin.operators.series import as_points, event_points, non_zero
 from stormkin.plans.inputs import SUPPLIED_MATRIX_SQL, flight_series, supplied_matrix, term_sql
 from stormkin.sources.tables import read_table
@@ -24,13 +25,14 @@ FROM both_ways QUALIFY place <= 5"""
 def approx_nearest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delayed airport's five nearest by true distance, from flights and without a matrix."""
     points = non_zero(as_points(flight_series(spark, data_dir)))
-    return nearest_series(points, truncate=False).withColumnRenamed("entity", "airport")
+    return approximate_nearest_series(points).rows.withColumnRenamed("entity", "airport")
 
 
 def event_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same comparison on other entities: each user's three nearest by hourly event values."""
     points = event_points(read_table(spark, data_dir, "events"), "user_id", "ts", "value")
-    return nearest_series(points, 3).withColumnsRenamed({"entity": "user_id", "neighbor": "neighbor_id"})
+    nearest = nearest_series(points, 3).rows
+    return nearest.withColumnsRenamed({"entity": "user_id", "neighbor": "neighbor_id"})
 
 
 EVENT_USER_NEIGHBORS_SQL = f"""

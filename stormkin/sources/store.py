@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormkin.scratch import measured
-from stormkin.session import parallelism
+from stormkin.session import configured, parallelism
 from stormkin.side_tables import SideTable
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import literal_table
@@ -35,25 +35,15 @@ _SHARD = "shard"
 class Table:
     """A table of a store.
 
-    Rows with the same ``locality``, an integer expression in SQL, share a shard. A table without
-    one is a single shard, which suits those that are small, only appended to, or wholly changed
-    by every batch.
+    Rows with the same ``locality`` share a shard. It is an integer expression in SQL, or a function
+    that makes one from the number of shards. A table without one is a single shard, which suits those
+    that are small or only appended to. Files are sorted by ``order``, so filters on it skip most pages.
     """
 
     name: str
     schema: StructType
-    locality: str | None = None
-
-
-def _gathered_by_shard(rows: DataFrame) -> DataFrame:
-    """Bring each shard's rows together, so that it gets a few files and not one from every task.
-
-    Rebalancing also splits a hot shard over many tasks. It needs adaptive execution, which Spark
-    turns off in stateful streams; their tables are sharded by a hash, and so evenly.
-    """
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", _SHARD)
-    return rows.repartition(_SHARD)
+    locality: str | Callable[[int], Column] | None = None
+    order: tuple[str, ...] = ()
 
 
 class Store:
@@ -109,9 +99,11 @@ class Store:
         folder = self._root / f"{table.name}/{write}"
         placed = rows.to(table.schema).withColumn(_SHARD, self._shard(table))
         spans_few_shards = not table.locality or (shards and len(shards) <= _FEW_SHARDS)
-        if not spans_few_shards:
-            placed = _gathered_by_shard(placed)
-        placed.write.partitionBy(_SHARD).parquet(folder.path)
+        # Rebalancing gives a shard a few files rather than one from every task, and splits a hot shard.
+        # It needs adaptive execution, which a stateful stream turns off for its own plan.
+        with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            gathered = placed if spans_few_shards else placed.hint("rebalance", _SHARD)
+            gathered.sortWithinPartitions(_SHARD, *table.order).write.partitionBy(_SHARD).parquet(folder.path)
         for name in folder.child_names():
             self._folders(table).setdefault(name.removeprefix(f"{_SHARD}="), []).append(write)
 
@@ -179,4 +171,6 @@ class Store:
             folders.pop(shard, None)
 
     def _shard(self, table: Table) -> Column:
-        return F.pmod(F.expr(table.locality or "0"), F.lit(self._state["shards"])).cast("int")
+        shards = self._state["shards"]
+        locality = table.locality(shards) if callable(table.locality) else F.expr(table.locality or "0")
+        return F.pmod(locality, F.lit(shards)).cast("int")

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from stormkin.incremental import supplied
-from stormkin.incremental.matrix import refresh_matrix, refreshed_matrix
+from stormkin.incremental.matrix import PAIR_SUMS, refresh_matrix, refreshed_matrix
 from stormkin.incremental.series import (
     STORED_SERIES,
     load_delivery,
@@ -68,6 +68,21 @@ def test_the_matrix_follows_restated_hours_and_new_airports(spark, table, batch,
     assert_sums(AB=0, BC=0, AD=4, BD=4, CD=4)
 
 
+def test_a_batch_leaves_the_shards_of_unchanged_pairs_alone(spark, table, batch, tmp_path):
+    codes = [f"N{number:02d}" for number in range(30)]
+
+    def files_after(*rows):
+        refresh_matrix(batch(*rows), table("airport STRING", zip(codes)), str(tmp_path))
+        return set(Store(spark, str(tmp_path)).read(PAIR_SUMS).inputFiles())
+
+    first = files_after(*[(1, code, 1.0, number) for number, code in enumerate(codes)])
+    second = files_after((1, "N00", 4.0, 50))
+    assert len(first) == 6 and len(first & second) == 3
+    assert files_after((1, "N00", 4.0, 51)) == second
+    sums = refreshed_matrix(spark, str(tmp_path)).drop("distance")
+    assert_rows(sums, [(a, b, 9 * (a == "N00")) for a in codes for b in codes if a < b])
+
+
 def test_merging_matrix_lines_is_atomic_and_repeatable(spark, table, tmp_path):
     folder, before = str(tmp_path), [("A", "B", 1.0), ("A", "C", 2.0)]
     supplied.store_matrix(table(MATRIX, before), folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from stormkin import side_tables
 from stormkin.operators.clustering import election, kmedoids
+from stormkin.operators.flights import distinct_airports
 from stormkin.operators.matrix import latest_distances
 from stormkin.plans import classification, distances, flights, inputs, medoids, neighbors, quality
 from stormkin.session import configured
@@ -44,9 +45,10 @@ def test_the_series_takes_one_pruned_scan_and_one_shuffle(spark, sample, explain
     assert not re.search(rf"carrier|received_at|cancelled|{PYTHON_STEPS}", plan)
 
 
-def test_raw_files_decode_only_the_fields_in_use(spark, tmp_path, explain):
+def test_raw_files_are_scanned_and_split_once(spark, tmp_path, explain):
     raw = read_flights(spark, write_file(tmp_path / "flights/a.csv", FLIGHT_LINES))
-    assert "ReadSchema: struct<field_14:string>" in explain(raw.select("origin"))
+    plan = explain(distinct_airports(raw))
+    assert (steps(plan, "Scan"), plan.count("regexp_replace")) == (1, 1)
 
 
 def test_restated_lines_are_resolved_without_a_sort(spark, tmp_path, explain):
@@ -80,6 +82,20 @@ def test_a_kmedoids_iteration_never_shuffles_the_matrix(spark, sample, explain):
     assert not re.search(rf"SortMergeJoin|{PYTHON_STEPS}", plan)
 
 
+def test_an_assignment_reads_only_the_tiles_of_its_medoids(spark, sample, explain, monkeypatch):
+    monkeypatch.setattr("stormkin.operators.matrix.AIRPORTS_PER_BLOCK", 1)
+    airports = read_table(spark, sample, "airports_to_cluster")
+    space = kmedoids.Space.of(airports, ["A", "B"], inputs.supplied_matrix(spark, sample))
+    plan = explain(space.assign([["A", "B"]]))
+    assert re.search(r"PushedFilters: .*Or\(In\(low_block, \[\d+,\d+\]\),In\(high_block", plan)
+
+
+@pytest.mark.parametrize("query", [flights.aligned_series, classification.neighbor_counts])
+def test_dense_grids_are_filled_after_the_last_shuffle(spark, sample, explain, query):
+    tree = explain(query(spark, sample)).split("\n\n")[0]
+    assert "Exchange" not in tree[: tree.index("BroadcastHashJoin")]
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, sample, explain):
     assert re.search(r"row_number\(\), 5, Partial", explain(neighbors.nearest_airports(spark, sample)))
 
@@ -101,6 +117,6 @@ def test_the_matrix_comes_from_tiles_without_a_join(spark, sample, explain):
     ],
     ids=lambda query: query.__name__,
 )
-def test_dense_results_need_only_equi_joins(spark, sample, explain, query):
+def test_dense_results_need_no_broadcast_or_nested_loop(spark, sample, explain, query):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search(rf"Cartesian|Broadcast|{PYTHON_STEPS}", explain(query(spark, sample)))

@@ -9,7 +9,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from stormkin.plans import classification, distances, flights, learning, medoids, neighbors, structure
+from stormkin.operators.clustering.samples import sampled_kmedoids
+from stormkin.operators.estimates import series_summaries
+from stormkin.plans import (
+    classification,
+    distances,
+    flights,
+    learning,
+    medoids,
+    neighbors,
+    quality,
+    structure,
+)
 from stormkin.plans.__main__ import QUERIES
 from stormkin.plans.inputs import (
     ARCHIVED_SERIES_SQL,
@@ -19,7 +30,11 @@ from stormkin.plans.inputs import (
     SEEDS_SQL,
     SUPPLIED_MATRIX_SQL,
     flight_series_sql,
+    initial_medoids,
 )
+from stormkin.schemas import HOUR, MATRIX
+from stormkin.sources.stage_files import read_records
+from stormkin.sources.tables import read_table
 from tests import by_hand
 from tests.support import assert_rows, data_dir, rows_of, sql_rows
 
@@ -161,6 +176,41 @@ def test_sampled_medoids_are_nearly_as_good(spark, tables, graph, listed, seeds)
     assert by_hand.cost(graph, airports, chosen) <= 1.1 * by_hand.cost(graph, airports, plain)
 
 
+def test_samples_of_a_fifth_of_the_airports_find_medoids_nearly_as_good(spark):
+    tables = data_dir("sf0.01")
+    airports, rows = (read_table(spark, tables, name) for name in ("airports_to_cluster", "delay_distances"))
+    starts = initial_medoids(spark, tables)
+    sampled = rows_of(sampled_kmedoids(airports, starts, rows, sample_size=30))
+    graph = {(a, b): d for a, b, d in sql_rows(tables, f"WITH {SUPPLIED_MATRIX_SQL} FROM matrix")}
+    codes = sorted(row[0] for row in sampled)
+    plain, _ = by_hand.kmedoids(graph, codes, starts)
+    assert len(codes) >= 150
+    assert sum(row[2] for row in sampled) <= 1.1 * by_hand.cost(graph, codes, plain)
+
+
+def test_a_summary_does_not_grow_with_the_history(spark, table):
+    series = spark.range(50_000).selectExpr(
+        *[f"CAST(id AS INT) AS {name}" for name in HOUR], "'A' AS airport", "1D + id % 7 AS mean_delay"
+    )
+    assert len(series_summaries(series, table("airport STRING", [("A",)])).first()["summary"]) == 1024
+
+
+def test_clustering_then_classifying_writes_its_two_folders(spark, tables, listed, seeds, tmp_path):
+    rows = rows_of(medoids.cluster_then_classify(spark, tables, str(tmp_path / "out")))
+    lines, report = (rows_of(spark.read.text(f"{tmp_path}/out/{name}")) for name in ("clusters", "report"))
+    line_of = {code: line for (line,) in lines for code in line.split(",")}
+    assert sorted(line_of) == sorted({*listed, *seeds}) and len(lines) == len(seeds)
+    assert sorted(report) == sorted((f"{code}--------[{line_of[medoid]}]",) for code, medoid, _ in rows)
+
+
+def test_the_completed_matrix_holds_the_stored_and_the_estimated_pairs(spark, tables, graph, tmp_path):
+    estimates = rows_of(quality.matrix_completion(spark, tables, folder := str(tmp_path / "matrix")))
+    expected = by_hand.graph_rows(graph) + [(a, b, d) for a, b, *_, d in estimates if d is not None]
+    assert_rows(read_records(spark, folder, MATRIX), expected)
+    with pytest.raises(FileExistsError):
+        quality.matrix_completion(spark, tables, folder)
+
+
 def test_estimated_distances_are_within_a_tenth(spark, tables):
     true = {(a, b): d for a, b, _, d in sql_rows(tables, distances.SERIES_TO_MATRIX_SQL)}
     rows = rows_of(distances.approx_distance_matrix(spark, tables))
@@ -289,7 +339,7 @@ def test_classifier_beats_the_commonest_label_on_held_out_airports(spark):
     assert np.mean([row[1] == row[3] for row in rows]) > commonest + 0.4
 
 
-def test_spectral_clusters_cover_every_airport(spark, tables, graph):
+def test_spectral_clusters_cover_every_airport_and_keep_nearest_ones_together(spark, tables, graph):
     rows = sorted(rows_of(structure.spectral_clusters(spark, tables)))
     sizes = Counter(row[1] for row in rows)
     assert [row[0] for row in rows] == by_hand.codes_of(graph)
@@ -298,3 +348,7 @@ def test_spectral_clusters_cover_every_airport(spark, tables, graph):
         assert label <= airport
         assert members == sizes[label]
         assert 0 <= cut_share <= 1
+    label_of = {row[0]: row[1] for row in rows}
+    partners = {a: min((d, pair) for pair, d in graph.items() if a in pair)[1] for a in label_of}
+    by_chance = sum((size / len(rows)) ** 2 for size in sizes.values())
+    assert np.mean([label_of[a] == label_of[b] for a, b in partners.values()]) > by_chance + 0.3

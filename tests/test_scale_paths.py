@@ -1,21 +1,28 @@
 """The code paths that only large inputs take, forced on small inputs by lowering their limits."""
 
+import logging
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from stormkin import side_tables
 from stormkin.kernels import measures
+from stormkin.operators import tiles
 from stormkin.operators.classification.propagation import propagate_votes
 from stormkin.operators.clustering import kmedoids, monthly
 from stormkin.operators.clustering.graphs import connected_components, spanning_forest
 from stormkin.operators.clustering.linkage import average_linkage
-from stormkin.operators.matrix import in_tiles, missing_pairs
+from stormkin.operators.completion import estimate_absent_pairs
+from stormkin.operators.learning import eigen
+from stormkin.operators.learning.spectral import spectral_clusters
+from stormkin.operators.matrix import Tiling, missing_pairs
 from stormkin.operators.ranking import number_rows
 from stormkin.operators.tiles import TileSize, compare_between, compare_within
-from stormkin.plans import classification, distances, medoids, quality, structure
+from stormkin.plans import classification, distances, inputs, medoids, quality, structure
 from stormkin.schemas import MATRIX
 from stormkin.session import configured
 from tests import by_hand
@@ -32,9 +39,9 @@ NO_BROADCASTS = {
 
 @pytest.fixture(scope="module")
 def histories():
-    """Sparse series, two of them empty, and a hub with more hours than fit in one slab."""
+    """Sparse series, one of a single hour, two empty ones, and a hub with more hours than fit in one slab."""
     rng = random.Random(3)
-    lengths = {f"E{number:02d}": 40 for number in range(14)} | {"HUB": 2500, "X": 0, "Y": 0}
+    lengths = {f"E{number:02d}": 40 for number in range(14)} | {"HUB": 2500, "ONCE": 1, "X": 0, "Y": 0}
     return {
         entity: {hour: rng.randrange(1, 90) / 7 for hour in rng.sample(range(2 * length), length)}
         for entity, length in lengths.items()
@@ -43,7 +50,7 @@ def histories():
 
 def points_of(histories: dict, part: int = 0) -> list[tuple]:
     values = [(part, e, hour, value) for e in histories for hour, value in histories[e].items()]
-    return values + [(part, entity, None, None) for entity in histories]
+    return values + [(part, entity, None, None) for entity in histories if not histories[entity]]
 
 
 def sums_of(first: dict, second: dict) -> tuple[float, float]:
@@ -52,7 +59,8 @@ def sums_of(first: dict, second: dict) -> tuple[float, float]:
 
 
 @pytest.mark.parametrize("size", [TileSize(), SMALL_TILES], ids=["one tile", "blocks and slices"])
-def test_tiling_does_not_change_a_comparison(table, histories, size):
+def test_tiling_does_not_change_a_comparison(table, histories, size, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIZE", size)
     parts = [histories, {entity: histories[entity] for entity in ("E00", "E01", "X")}]
     points = table(POINTS, points_of(parts[0], 0) + points_of(parts[1], 1))
     expected = [
@@ -62,25 +70,16 @@ def test_tiling_does_not_change_a_comparison(table, histories, size):
         for b in part
         if a < b and (part[a] or part[b])
     ]
-    assert_rows(compare_within(points, SUMS, ["part"], size=size), expected)
+    assert_rows(compare_within(points, SUMS, ["part"]), expected)
 
 
-def test_tiling_does_not_change_a_two_sided_comparison(table, histories):
-    left = {entity: histories[entity] for entity in ("E00", "E01", "E02", "HUB", "X")}
+def test_tiling_does_not_change_a_two_sided_comparison(table, histories, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SIZE", SMALL_TILES)
+    left = {entity: histories[entity] for entity in ("E00", "E01", "E02", "HUB", "ONCE", "X")}
     sides = (table(POINTS, points_of(side)) for side in (left, histories))
     pairs = [(a, b) for a in left for b in histories if histories[a] or histories[b]]
     expected = [(a, b, *sums_of(histories[a], histories[b])) for a, b in pairs]
-    assert_rows(compare_between(*sides, SUMS, size=SMALL_TILES), expected)
-
-
-@pytest.mark.parametrize("size", [TileSize(2, 8), SMALL_TILES], ids=["whole hours", "sliced hours"])
-def test_pruned_tiles_keep_every_nearest_pair(table, histories, size):
-    kept = compare_within(table(POINTS, points_of(histories)), SUMS, nearest=2, size=size)
-    found = {(a, b): whole for a, b, whole, _ in kept.collect()}
-    for a, own in histories.items():
-        partners = [b for b in histories if b != a and (own or histories[b])]
-        for whole, b in sorted((sums_of(own, histories[b])[0], b) for b in partners)[:2]:
-            assert found[min(a, b), max(a, b)] == whole
+    assert_rows(compare_between(*sides, SUMS), expected)
 
 
 @pytest.mark.parametrize("task_edges", [4, 55])
@@ -108,6 +107,42 @@ def test_average_linkage_in_small_parts(table, density, levels):
     assert_rows(groups, by_hand.average_linkage(graph, 4000))
 
 
+def test_average_linkage_of_more_airports_than_one_task_takes(spark, caplog):
+    rng = np.random.default_rng(1)
+    places = rng.uniform(0, 60_000, (1300, 2))
+    # Whole numbers give each distance about ten times.
+    gaps = by_hand.euclidean_matrix(places).round()
+    codes = np.array([f"N{number:04d}" for number in range(len(places))])
+    first, second = np.triu_indices(len(places), 1)
+    matrix = spark.createDataFrame(pa.table([codes[first], codes[second], gaps[first, second]], MATRIX.names))
+    with caplog.at_level(logging.INFO, "stormkin"):
+        groups = average_linkage(matrix)
+    labels = codes[by_hand.dense_average_linkage(gaps, 5000)]
+    assert_rows(groups.drop("members"), zip(codes.tolist(), labels.tolist()))
+    assert 1 < len(caplog.records) <= 3
+
+
+@pytest.mark.parametrize("bridges", [[], [("A0000", "B2500", 4.5)]], ids=["apart", "weakly linked"])
+def test_spectral_clustering_keeps_two_long_rings_whole(table, bridges):
+    links = [
+        (*sorted([f"{ring}{place:04d}", f"{ring}{(place + step) % 5000:04d}"]), float(step))
+        for ring in "AB"
+        for place in range(5000)
+        for step in range(1, 6)
+    ]
+    found = spectral_clusters(table(MATRIX, links + bridges), clusters=2).collect()
+    groups = {(row.airport[0], row.cluster_label, row.members) for row in found}
+    assert groups == {("A", "A0000", 5000), ("B", "B0000", 5000)}
+    assert all(0 < row.cut_share < 1e-4 if bridges else row.cut_share == 0 for row in found)
+
+
+def test_stalled_eigenvectors_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(eigen, "STALL_STEPS", 1)
+    monkeypatch.setattr(eigen, "_allowance", lambda *_: -1e30)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        structure.airport_similarity_map(spark, data_dir("sf0.001"))
+
+
 def test_kmedoids_without_any_broadcast(spark, table, monkeypatch):
     monkeypatch.setattr(side_tables, "BROADCAST_BYTES", 0)
     graph = by_hand.random_graph(seed=6, size=30, density=0.95, levels=8)
@@ -161,7 +196,22 @@ def test_months_in_several_waves(spark, monkeypatch):
 
 def test_a_tiled_matrix_keeps_its_rows(table):
     rows = by_hand.graph_rows(by_hand.random_graph(seed=7, size=70, density=0.2, levels=9))
-    assert_rows(in_tiles(table(MATRIX, rows), airports=70, block_size=2), rows)
+    assert_rows(Tiling(35).lay_out(table(MATRIX, rows)).select(MATRIX.names), rows)
+
+
+def test_kmedoids_on_a_tiled_matrix(table, monkeypatch):
+    monkeypatch.setattr("stormkin.operators.matrix.AIRPORTS_PER_BLOCK", 1)
+    graph = by_hand.random_graph(seed=9, size=40, density=0.95, levels=8)
+    airports, starts = by_hand.codes_of(graph), ["a", "", "Å"]
+    matrix = table(MATRIX, by_hand.graph_rows(graph))
+    run = kmedoids.kmedoids(table("airport STRING", zip(airports)), starts, matrix).run
+    assert (run.medoids, run.rounds) == by_hand.kmedoids(graph, airports, starts)
+
+
+def test_completion_over_several_tiles(spark):
+    tables = data_dir("sf0.001")
+    estimates = estimate_absent_pairs(inputs.supplied_matrix(spark, tables), side=10)
+    assert_matches_sql(estimates, tables, quality.MATRIX_COMPLETION_SQL)
 
 
 def test_missing_pairs_over_several_blocks(table):
