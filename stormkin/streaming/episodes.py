@@ -8,17 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stormkin.functions.calendar import clock_time, real_date
 from stormkin.operators.flights import typed_flights
-from stormkin.schemas import CLOCK, DOUBLE, LONG, TEXT, layout
+from stormkin.schemas import CLOCK, DOUBLE, INT, LONG, TEXT, layout
 from stormkin.sources.store import Store, Table
 from stormkin.streaming.plumbing import keep_current
 
 EPISODE_GAP_MINUTES = 180
 
+_MONTH_OF = "(year({0}) * 12 + month({0}))".format
+
 EPISODES = Table(
     "episodes",
     layout(airport=TEXT, first_time=CLOCK, last_time=CLOCK, departures=LONG, total_delay=DOUBLE),
-    "year(first_time) * 12 + month(first_time)",
+    _MONTH_OF("first_time"),
 )
+# An episode is stored under its first month, but may touch departures of other months. This small
+# table names, for each ``month``, the start of every first month that has such an episode.
+EPISODE_MONTHS = Table("episode_months", layout(first_time=CLOCK, month=INT))
 
 
 def _minutes(time: str) -> Column:
@@ -61,6 +66,15 @@ def join_spells(spells: DataFrame, gap_minutes: int) -> DataFrame:
     return _pooled(marked, F.count_if("opens").over(in_time_order))
 
 
+def _months_touched(spells: DataFrame, margin_minutes: int = 0) -> DataFrame:
+    """The distinct first months of the spells, each with every ``month`` that comes within the margin."""
+    margin = f"INTERVAL {margin_minutes} MINUTES"
+    months = f"sequence({_MONTH_OF(f'first_time - {margin}')}, {_MONTH_OF(f'last_time + {margin}')})"
+    return spells.selectExpr(
+        "CAST(trunc(first_time, 'month') AS TIMESTAMP_NTZ) AS first_time", f"explode({months}) AS month"
+    ).distinct()
+
+
 def _extend(store: Store, departures: DataFrame, gap_minutes: int) -> None:
     """Work a batch of departures into the stored episodes."""
     # A stretch as long as the gap lies within one episode, so even a hub's departures pool into a
@@ -68,15 +82,12 @@ def _extend(store: Store, departures: DataFrame, gap_minutes: int) -> None:
     spells = _pooled(departures, F.floor(_minutes("first_time") / gap_minutes))
     spells, shards = store.locate(EPISODES, spells.dropna(subset=["first_time"]))
     if store.holds(EPISODES):
-        # An episode is stored under its first month, which may be long before the batch's.
-        spans = spells.groupBy("airport", F.trunc("first_time", "month")).agg(
-            (F.min(_minutes("first_time")) - gap_minutes).alias("earliest"),
-            (F.max(_minutes("last_time")) + gap_minutes).alias("latest"),
-        )
-        overlaps = (_minutes("first_time") <= F.col("latest")) & (_minutes("last_time") >= F.col("earliest"))
-        shards |= store.shards_of(EPISODES, store.read(EPISODES).join(spans, "airport").where(overlaps))
+        touched = store.read(EPISODE_MONTHS).join(_months_touched(spells), "month", "left_semi")
+        shards |= store.shards_of(EPISODES, touched)
     episodes = join_spells(store.read(EPISODES, shards).unionByName(spells), gap_minutes)
     store.replace(EPISODES, episodes, shards)
+    months = _months_touched(store.read(EPISODES, shards), gap_minutes)
+    store.replace(EPISODE_MONTHS, store.read(EPISODE_MONTHS).union(months).distinct())
 
 
 def track_episodes(

@@ -14,7 +14,7 @@ from stormkin.operators.flights import (
     valid_flights,
 )
 from stormkin.operators.series import hourly_totals
-from stormkin.schemas import CLOCK, DAY, DOUBLE, FLIGHT_RECORDS, LONG, TEXT, layout
+from stormkin.schemas import CLOCK, DAY, DOUBLE, FLIGHT_RECORDS, INT, LONG, TEXT, layout
 from stormkin.side_tables import side_table
 from stormkin.sources.store import Store, Table
 from stormkin.streaming.plumbing import keep_current
@@ -24,8 +24,10 @@ CUTOFF_DAYS = 2
 SEEN_AIRPORTS = Table(
     "seen_airports", layout(airport=TEXT, mentions=LONG, first_received=CLOCK, last_received=CLOCK)
 )
-# Ids rise over time, so sharding them by range lets a batch check only recent ones.
-SEEN_RECORDS = Table("seen_records", layout(record_id=LONG), "shiftright(record_id, 24)")
+# A resent record is a copy, so it has the same flight date, and a batch checks only the ids of its days.
+SEEN_RECORDS = Table("seen_records", layout(day_no=INT, record_id=LONG), "day_no", ("day_no", "record_id"))
+# Dates are unchecked, so they are folded into a bounded range of numbers.
+_DAY_NO = "CAST(pmod(flight_year * 372L + flight_month * 31L + flight_day, 65536) AS INT)"
 DAILY_TOTALS = Table(
     "daily_totals",
     layout(flight_date=DAY, airport=TEXT, on_time=LONG, late=LONG, total_delay=DOUBLE),
@@ -51,10 +53,13 @@ def track_airports(records: DataFrame, folder: str, every: str | None = None) ->
 def _add_unseen_flights(store: Store, flights: DataFrame) -> None:
     # A batch aggregate merges copies before the shuffle; the streaming one would send all copies
     # of a record to one task.
-    flights, shards = store.locate(SEEN_RECORDS, flights.distinct())
+    dated = valid_flights(flights).distinct().withColumn("day_no", F.expr(_DAY_NO))
+    flights, shards = store.locate(SEEN_RECORDS, dated)
     if store.holds(SEEN_RECORDS):
+        days = flights.agg(F.collect_set("day_no")).first()[0]
+        seen = store.read(SEEN_RECORDS, shards).where(F.col("day_no").isin(days))
         # Only ids are shuffled to find the resent records, which are few as a rule.
-        resent = flights.select("record_id").join(store.read(SEEN_RECORDS, shards), "record_id", "left_semi")
+        resent = flights.select("record_id").join(seen, "record_id", "left_semi")
         flights = flights.join(side_table(resent), "record_id", "left_anti")
     store.append(SEEN_RECORDS, flights, shards)
     store.compact(SEEN_RECORDS)
@@ -62,7 +67,7 @@ def _add_unseen_flights(store: Store, flights: DataFrame) -> None:
 
 
 def track_hourly_delay(records: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the hourly means, counting a ``record_id`` once whichever batches bring it."""
+    """Keep the hourly means, counting the copies of a ``record_id`` once whichever batches bring them."""
     flights = typed_flights(records).select("record_id", *TYPED_FIELDS)
     return keep_current(flights, folder, _add_unseen_flights, every)
 
@@ -92,6 +97,7 @@ def track_daily_delay(
         )
         store.merge(DAILY_TOTALS, totals.dropna(subset=["flight_date"]), _add_up)
         store.append(LATE_RECORDS, valid_flights(flights.where(late)).select("record.*"))
+        store.compact(LATE_RECORDS)
 
     return keep_current(records, folder, apply, every)
 

@@ -2,6 +2,7 @@
 
 import itertools
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -99,6 +100,20 @@ def test_a_departure_extends_an_episode_that_began_in_an_earlier_month(spark, de
     assert_rows(Store(spark, folder).read(episodes.EPISODES), expected)
 
 
+@pytest.mark.parametrize(
+    ("track", "stored"),
+    [(flights.track_hourly_delay, flights.SEEN_RECORDS), (episodes.track_episodes, episodes.EPISODES)],
+    ids=["ids", "episodes"],
+)
+def test_a_batch_does_not_read_the_shards_of_other_times(spark, deliver, folder, track, stored):
+    track(deliver([departure(1, "1200", "5")]), folder).awaitTermination()
+    # January's files are corrupted on purpose, so any read of them would fail.
+    for file in Store(spark, folder).read(stored).inputFiles():
+        Path(file.removeprefix("file:")).write_bytes(b"corrupted")
+    track(deliver([(2, "2008", "3", "2", *departure(2, "1200", "5")[4:])]), folder).awaitTermination()
+    assert len(Store(spark, folder).read(stored).inputFiles()) == 2
+
+
 def test_raw_files_arriving_one_by_one_give_the_batch_matrix(spark, tmp_path, folder):
     for number, lines in enumerate([FLIGHT_LINES[:2], FLIGHT_LINES[2:6], FLIGHT_LINES[6:]]):
         inbox = write_file(tmp_path / f"inbox/{number}.csv", lines)
