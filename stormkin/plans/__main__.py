@@ -15,14 +15,17 @@ from stormkin.plans import (
     neighbors,
     quality,
     structure,
+    weather,
 )
 from stormkin.session import build_session, show_progress
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import write_table
 
+_MODULES = (quality, flights, distances, neighbors, medoids, structure, classification, learning, weather)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (quality, flights, distances, neighbors, medoids, structure, classification, learning)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
     and not name.startswith("_")
