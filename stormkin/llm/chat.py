@@ -22,7 +22,10 @@ from stormkin.llm.ragged import offsets_of
 from stormkin.llm.tokens import Encoder, Vocabulary
 from stormkin.llm.words import CHUNK_BYTES
 
-PARTS = "array<struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>>"
+PARTS = (
+    "array<struct<type: string, text: string, uri: string, "
+    "width: int, height: int, seconds: double, pages: int>>"
+)
 SECTION_TURNS = 1024
 SEGMENT_CHARS = 2**20
 
@@ -51,7 +54,9 @@ def _row_chunks(batches: Batches) -> Iterator[list[dict]]:
             yield batch.slice(start, _TURNS_PER_CHUNK).to_pylist()
 
 
-def _flatten(rows: list[dict], encoder: Encoder, media: MediaTokens, loss_roles: Collection[str]) -> list[dict]:
+def _flatten(
+    rows: list[dict], encoder: Encoder, media: MediaTokens, loss_roles: Collection[str]
+) -> list[dict]:
     turns = [FlatTurn.of(row["role"], map(typed_part, row["parts"] or ()), media) for row in rows]
     texts = [turn.plain_texts() for turn in turns]
     ids = encoder.encode(pa.array([text for own in texts for text in own]))
@@ -116,7 +121,9 @@ def _joined(turns: list[dict]) -> dict:
     return {
         "n_turns": len(turns),
         "formatted": "".join(turn["formatted"] for turn in turns),
-        "loss_spans": [(at + span["start"], at + span["end"]) for at, turn in placed for span in turn["loss_spans"]],
+        "loss_spans": [
+            (at + span["start"], at + span["end"]) for at, turn in placed for span in turn["loss_spans"]
+        ],
         "attachments": [
             {**item, "offset": at + item["offset"]} for at, turn in placed for item in turn["attachments"]
         ],

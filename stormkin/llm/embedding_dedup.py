@@ -93,7 +93,7 @@ class RotatedBlock:
         return ours[first], theirs[second]
 
 
-def _compare_tile(left: pa.StructArray, right: pa.StructArray, axes: np.ndarray, threshold: float) -> pa.Table:
+def _compare_tile(left: pa.Array, right: pa.Array, axes: np.ndarray, threshold: float) -> pa.Table:
     """Each linked vector's number of ``links`` within the tile, and the least id that they reach."""
     both = pa.concat_arrays([left, right])
     ids, copies = both.field("vec_id").to_numpy(), both.field("copies").to_numpy()
@@ -124,9 +124,11 @@ def _blocks(distinct: DataFrame, axes: np.ndarray, block_vectors: int) -> DataFr
     def first_coordinate(vectors: pa.Array) -> pa.Array:
         return pa.array(_unit(_padded_rows(vectors, len(axes))) @ axes[:, 0])
 
-    ranked = number_rows(distinct.withColumn("lead", first_coordinate("vector")), ["group", "lead", "vec_id"], "rank")
+    placed = distinct.withColumn("lead", first_coordinate("vector"))
+    ranked = number_rows(placed, ["group", "lead", "vec_id"], "rank")
+    member = F.struct("rank", "vec_id", "group", "copies", "vector")
     blocks = ranked.groupBy(F.floor((F.col("rank") - 1) / block_vectors).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("rank", "vec_id", "group", "copies", "vector"))).alias("members"),
+        F.sort_array(F.collect_list(member)).alias("members"),
         F.min(F.struct("group", "lead")).alias("head"),
         F.max(F.struct("group", "lead")).alias("tail"),
     )
@@ -156,9 +158,11 @@ def _components(rows: DataFrame, threshold: float, block_vectors: int) -> DataFr
     comparable = rows.where(F.col("label").isNotNull() & _is_comparable(F.col("vector")))
     keyed = comparable.select("vec_id", F.concat_ws(":", F.size("vector"), "label").alias("group"), "vector")
     # Two differently seeded hashes make a 128-bit digest.
-    keyed = keyed.withColumn("digest", F.array(*(F.xxhash64(F.lit(seed), "group", "vector") for seed in (1, 2))))
+    hashes = [F.xxhash64(F.lit(seed), "group", "vector") for seed in (1, 2)]
+    keyed = keyed.withColumn("digest", F.array(*hashes))
+    equals = keyed.groupBy("digest", "group", "vector")
     distinct, found = measured(
-        keyed.groupBy("digest", "group", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
+        equals.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")),
         dimensions=F.max(F.size("vector")),
     )
     axes = principal_axes(distinct, found["dimensions"] or 1)

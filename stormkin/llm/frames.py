@@ -102,7 +102,8 @@ def with_key_totals(
     A total is ``min``, ``max`` or ``sum`` and its argument. Only one row for each salt meets per key.
     """
     salted = _salted(rows, spread_by)
-    parts = salted.groupBy(key, "salt").agg(*(merge(value).alias(name) for name, (merge, value) in totals.items()))
+    partial = [merge(value).alias(name) for name, (merge, value) in totals.items()]
+    parts = salted.groupBy(key, "salt").agg(*partial)
     merged = {name: merge(name).over(Window.partitionBy(key)) for name, (merge, _) in totals.items()}
     return salted.join(parts.withColumns(merged), [key, "salt"]).drop("salt")
 

@@ -11,6 +11,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -174,7 +175,8 @@ class LanguageModel:
         letters = np.add.reduceat(words.lengths, spans.starts)
         is_native = self.uses_script[labels, chunk.scripts[chunk.codes]]
         support = np.zeros((len(texts), len(self.languages)))
-        np.add.at(support, (text, language), posterior * np.add.reduceat(words.lengths * is_native, spans.starts))
+        native_letters = np.add.reduceat(words.lengths * is_native, spans.starts)
+        np.add.at(support, (text, language), posterior * native_letters)
         all_letters = np.bincount(text, letters, len(texts))
 
         found = pa.record_batch(
@@ -186,7 +188,7 @@ class LanguageModel:
         )
         return pa.record_batch(
             {
-                "lang_pred": names.take(np.where(all_letters > 0, support.argmax(axis=1), len(self.languages))),
+                "lang_pred": names.take(np.where(all_letters > 0, support.argmax(axis=1), len(names) - 1)),
                 "score": np.minimum(support.max(axis=1) / np.maximum(all_letters, 1), 1),
                 "spans": pa.ListArray.from_arrays(spans.offsets.astype(np.int32), found.to_struct_array()),
             }
@@ -238,4 +240,5 @@ def identify_languages(
     """
     schema = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
     chunk_bytes = min(2 * CHUNK_BYTES, _TRELLIS_BYTES // len(model.languages))
-    return with_text_columns(docs, text_col, lambda texts: model.label(texts, switch_penalty), schema, chunk_bytes)
+    label = partial(model.label, penalty=switch_penalty)
+    return with_text_columns(docs, text_col, label, schema, chunk_bytes)

@@ -146,7 +146,8 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", seed
     """
     keys = [F.col("cell")[name].alias(f"margin_{index}") for index, name in enumerate(mixture.margins)]
     rates = side_table(mixture.cells.select(*keys, "rate"))
-    same_cell = [F.col("row")[name].eqNullSafe(F.col(key)) for name, key in zip(mixture.margins, rates.columns)]
+    margins = zip(mixture.margins, rates.columns)
+    same_cell = [F.col("row")[name].eqNullSafe(F.col(key)) for name, key in margins]
     rows = docs.drop("rate", "copies").select(F.struct("*").alias("row"))
     rate = F.coalesce("rate", F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.col("row")[id_col], F.lit(seed)), 11) / 2.0**53

@@ -158,5 +158,6 @@ def pack_by_retrieval(
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row for each piece of packed sequences: its fields, ``sequence_id`` and its own ``ids``."""
     width = ID_TYPE.itemsize
-    own_ids = F.substring("ids", (F.col("offset") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
+    first_byte, size = ((F.col(name) * width).cast("int") for name in ("offset", "length"))
+    own_ids = F.substring("ids", first_byte + 1, size)
     return sequences.select(F.inline("pieces"), "sequence_id", "ids").withColumn("ids", own_ids)

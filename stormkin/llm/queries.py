@@ -70,7 +70,8 @@ shingles AS (
     FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n_words - 2, 1)),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 common AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS shared
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
@@ -116,15 +117,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.withColumns({"kept": F.col("copies") > 0, "target_gap": F.lit(mixture.gap)})
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """Where each piece of packed sequences comes from and lies, with the CRC-32 of its ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces_of(sequences).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-
-
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents, packed with their lexical neighbours into sequences of 2048 tokens."""
-    return piece_checksums(pack_by_retrieval(read_table(spark, data_dir, "documents"), Vocabulary.load()))
+    pieces = pieces_of(pack_by_retrieval(read_table(spark, data_dir, "documents"), Vocabulary.load()))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ from stormkin.llm.frames import (
     with_key_totals,
 )
 from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges
-from stormkin.llm.words import Words, shingles, text_chunks, text_slabs
+from stormkin.llm.words import Words, shingles, text_chunks
 from stormkin.scratch import materialize
 
 _TOKEN = np.dtype("<u4")
@@ -201,7 +201,7 @@ def _alike_spans(candidates: DataFrame, tokens: DataFrame, rule: PassageRule) ->
         .select("doc_id", "source_id", "start", _tokens_of_run(F.col("start"), rule).alias("ours"), "theirs")
     )
     pieces = runs.mapInArrow(
-        lambda batches: (_verify(batch[part], rule) for batch in batches for part in text_slabs(batch["ours"])),
+        lambda batches: (_verify(chunk, rule) for chunk in text_chunks(batches, column="ours")),
         "doc_id long, source_id long, start int, end int",
     )
     spans = overlaps(pieces, ["doc_id", "source_id"], 1)
@@ -215,25 +215,27 @@ def _verbatim_rest(windows: DataFrame, found: DataFrame, tokens: DataFrame, rule
     runs = overlaps(shared.union(settled), ["doc_id"], rule.hashes, F.col("weight")).join(tokens, "doc_id")
 
     def fingerprints(batches: Batches) -> Batches:
-        for batch in batches:
-            for chunk in (batch[part] for part in text_slabs(batch["ours"])):
-                run = Ragged.from_binary(chunk["ours"], _TOKEN)
-                passages = shingles(run.holding(mix(run.values.astype(np.uint64))), rule.width)
-                owners = passages.owners()
-                starts = (chunk["start"].to_numpy()[owners] + passages.places()).astype(np.int32)
-                keys = passages.values.view(np.int64)
-                yield pa.record_batch({"key": keys, "doc_id": chunk["doc_id"].take(owners), "start": starts})
+        for chunk in text_chunks(batches, column="ours"):
+            run = Ragged.from_binary(chunk["ours"], _TOKEN)
+            passages = shingles(run.holding(mix(run.values.astype(np.uint64))), rule.width)
+            owners = passages.owners()
+            starts = (chunk["start"].to_numpy()[owners] + passages.places()).astype(np.int32)
+            keys = passages.values.view(np.int64)
+            yield pa.record_batch({"key": keys, "doc_id": chunk["doc_id"].take(owners), "start": starts})
 
     runs = runs.select("doc_id", "start", _tokens_of_run(F.col("start"), rule).alias("ours"))
-    repeated = materialize(keyed_rows(runs, fingerprints, "key long, doc_id long, start int").where("is_shared"))
-    later = with_key_totals(repeated, "key", "doc_id", source_id=(F.min, "doc_id")).where("source_id < doc_id")
+    keyed = keyed_rows(runs, fingerprints, "key long, doc_id long, start int")
+    repeated = materialize(keyed.where("is_shared"))
+    sourced = with_key_totals(repeated, "key", "doc_id", source_id=(F.min, "doc_id"))
+    later = sourced.where("source_id < doc_id")
     return later.select("doc_id", "source_id", "start", (F.col("start") + rule.min_words).alias("end"))
 
 
 def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     def tokenise(chunk: pa.RecordBatch) -> pa.RecordBatch:
         rows = rule.tokens(chunk["text"])
-        return chunk.select(["doc_id"]).append_column("tokens", rows.holding(rows.values.astype(_TOKEN)).to_binary())
+        shortened = rows.holding(rows.values.astype(_TOKEN))
+        return pa.record_batch({"doc_id": chunk["doc_id"], "tokens": shortened.to_binary()})
 
     windows = _shared_windows(docs, rule)
     involved = id_list(windows.groupBy("doc_id").count().where(F.col("count") >= rule.votes).select("doc_id"))
@@ -296,5 +298,4 @@ def remove_repeated_passages(
         F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
         "text",
     )
-    schema = "doc_id long, shares_passage boolean, spans array<struct<start: int, end: int>>, removed_words long"
-    return map_text_chunks(marked, _cut_spans, f"{schema}, text string")
+    return map_text_chunks(marked, _cut_spans, marked.schema.toNullable().toDDL())

@@ -178,7 +178,8 @@ class TokenStore:
     def occurrences(self, token: int) -> DataFrame:
         """``position``, ``doc_id`` and ``place`` in that document of every occurrence of a token."""
         return self._scan(
-            lambda shard: shard.located(shard.matrix.occurrences(token)), "position long, doc_id long, place long"
+            lambda shard: shard.located(shard.matrix.occurrences(token)),
+            "position long, doc_id long, place long",
         )
 
     def _scan(self, answer: Callable[[_Shard], dict], schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ cuts each different word into n-grams only once for all the texts of a chunk.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,13 +33,16 @@ _FEATURE = np.dtype([("place", "<i4"), ("value", "<f4")])
 _SIGNIFICANT = 10.83
 _SMOOTHING = 8
 _MAX_STEPS = 2000
+# Before any label is seen, one text in ten is taken to be toxic.
+_PRIOR_TEXTS = (9, 1)
 
 
 def _words(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The distinct words between ASCII spaces and punctuation, and those of each text."""
     characters = lowered_characters(texts)
     units = characters.values
-    return Words.of_kinds(characters, (units > 127) | is_within(units, "a", "z") | is_within(units, "0", "9")).distinct()
+    in_word = (units > 127) | is_within(units, "a", "z") | is_within(units, "0", "9")
+    return Words.of_kinds(characters, in_word).distinct()
 
 
 def _count_grams(counts: np.ndarray, batches: Batches) -> None:
@@ -76,7 +79,8 @@ def _telling_buckets(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndar
     seen = np.flatnonzero(counts.any(axis=0))
     totals = np.maximum(counts.sum(axis=1), 1)
     pooled = counts.sum(axis=0)[seen] / totals.sum()
-    surprise = sum(2 * own[seen] * np.log(np.maximum(own[seen], 1) / total / pooled) for own, total in zip(counts, totals))
+    observed, expected = counts[:, seen], np.outer(totals, pooled)
+    surprise = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     telling = np.flatnonzero(surprise > _SIGNIFICANT)
     buckets = seen[telling[np.argsort(-surprise[telling], kind="stable")[:most]]]
     # Smoothing both shares alike keeps a rare n-gram from speaking for the smaller class.
@@ -177,12 +181,14 @@ def fit_toxicity(
     table included, the model gives every text the smoothed share of toxic labels.
     """
     label = F.col(label_col).try_cast("double")
-    rows = labelled.where(label.isin(0, 1)).select(whole_text(text_col), label.cast("int")).toDF("text", "label")
+    columns = (whole_text(text_col).alias("text"), label.cast("int").alias("label"))
+    rows = labelled.where(label.isin(0, 1)).select(*columns)
     with batch_scratch(rows.sparkSession):
-        rows, found = measured(rows, clean=F.count_if(F.col("label") == 0), toxic=F.count_if(F.col("label") == 1))
+        rows, found = measured(rows, clean=F.expr("count_if(label = 0)"), toxic=F.expr("count_if(label = 1)"))
         texts = np.array([found["clean"], found["toxic"]])
         if not texts.all():
-            return ToxicityModel(np.empty(0, int), np.empty(0), float(np.log((texts[1] + 1) / (texts[0] + 9))))
+            clean, toxic = texts + _PRIOR_TEXTS
+            return ToxicityModel(np.empty(0, int), np.empty(0), float(np.log(toxic / clean)))
         counts = corpus_totals(rows, _count_grams, 2 * _BUCKETS).reshape(2, -1)
         buckets, ratios = _telling_buckets(counts, features)
         examples = _examples(rows, texts, buckets, max_examples)

@@ -61,7 +61,8 @@ class BitPlane:
         blocks, block_of = np.unique(np.searchsorted(before, ranks, "right") - 1, return_inverse=True)
         matches = np.unpackbits(self.blocks[blocks].view(np.uint8), axis=1, bitorder="little") == bit
         skipped = offsets_of(matches.sum(axis=1))[:-1] - before[blocks]
-        return _BLOCK_BITS * blocks[block_of] + np.flatnonzero(matches)[ranks + skipped[block_of]] % _BLOCK_BITS
+        within = np.flatnonzero(matches)[ranks + skipped[block_of]] % _BLOCK_BITS
+        return _BLOCK_BITS * blocks[block_of] + within
 
 
 @dataclass(frozen=True)

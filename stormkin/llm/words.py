@@ -24,10 +24,12 @@ def text_slabs(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slic
     return slabs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, chunk_bytes)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text``, which bounds the arrays that are derived from it."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the size of their text ``column``, which bounds the arrays that are derived from it."""
     for batch in batches:
-        for rows in text_slabs(batch["text"], chunk_bytes):
+        for rows in text_slabs(batch[column], chunk_bytes):
             yield batch[rows]
 
 
@@ -97,7 +99,8 @@ class Words:
         examples = np.empty(len(distinct), dtype=np.int64)
         examples[codes] = np.arange(len(codes))
         starts, lengths = self.starts[examples], self.lengths[examples]
-        return Ragged(self.units.take(ranges(starts, lengths)), offsets_of(lengths)), Ragged(codes, self.offsets)
+        spellings = Ragged(self.units.take(ranges(starts, lengths)), offsets_of(lengths))
+        return spellings, Ragged(codes, self.offsets)
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of each whole word, a row for each text."""

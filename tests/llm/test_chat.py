@@ -11,7 +11,8 @@ from tests.support import assert_rows
 
 TEXT_TURNS = "conv_id long, turn long, role string, text string"
 TYPED_TURNS = f"conv_id long, turn long, role string, parts {PARTS}"
-HOSTILE = st.lists(st.sampled_from([*"<|>\\\n %", "<|im_end|>", "<|im_start|>", "<|image|>", "%0A"])).map("".join)
+FRAGMENTS = [*"<|>\\\n %", "<|im_end|>", "<|im_start|>", "<|image|>", "%0A"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @given(st.lists(st.tuples(HOSTILE, st.lists(HOSTILE))))
@@ -28,7 +29,12 @@ def test_parts_become_ordered_placeholders_with_their_token_counts(corpus, vocab
         None,
         {"type": "audio", "uri": "b.wav", "seconds": 1.5},
     ]
-    answer = [{"text": "a <|image|>"}, {"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "image"}, {"text": "ok"}]
+    answer = [
+        {"text": "a <|image|>"},
+        {"type": "document", "uri": "c.pdf", "pages": 2},
+        {"type": "image"},
+        {"text": "ok"},
+    ]
     turns = corpus([(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", None)], TYPED_TURNS)
     (chat,) = join_turns(format_turns(turns, vocabulary)).collect()
 
@@ -38,7 +44,8 @@ def test_parts_become_ordered_placeholders_with_their_token_counts(corpus, vocab
         "<|im_start|>user\n<|im_end|>\n"
     )
     assert [chat.formatted[start:end] for start, end in chat.loss_spans] == ["a <\\|image|>", "ok"]
-    expanded = [("image", "a.png", 3), ("audio", "b.wav", 38), ("document", "c.pdf", 512), ("image", None, 256)]
+    expanded = [("image", "a.png", 3), ("audio", "b.wav", 38)]
+    expanded += [("document", "c.pdf", 512), ("image", None, 256)]
     assert [(item.type, item.uri, item.n_tokens) for item in chat.attachments] == expanded
     assert all(chat.formatted.startswith(f"<|{item.type}|>", item.offset) for item in chat.attachments)
     assert chat.n_tokens == len(encode("user 🙂 see assistant a <\\|image|> ok user")) + 6 + 3 + 38 + 512 + 256
@@ -61,9 +68,11 @@ def test_every_conversation_is_read_back_unchanged(corpus, vocabulary):
         turns = [(role or "", text or "") for own, _, role, text in ROWS if own == conv_id]
         said = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
         loss = "".join(text for role, text in turns if role == "assistant")
-        return conv_id, len(turns), hashlib.sha256(said).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+        said_digest, loss_digest = (hashlib.sha256(data).hexdigest() for data in (said, loss.encode()))
+        return conv_id, len(turns), said_digest, len(loss), loss_digest
 
-    found = transcript_digests(format_turns(corpus(ROWS, TEXT_TURNS), vocabulary, text_parts()), segment_chars=500)
+    formatted = format_turns(corpus(ROWS, TEXT_TURNS), vocabulary, text_parts())
+    found = transcript_digests(formatted, segment_chars=500)
     assert_rows(found.select(found.columns[:5]), map(digests, (1, 2, None)))
 
 
@@ -72,7 +81,8 @@ def test_a_hot_conversation_is_split_into_bounded_segments(corpus, vocabulary):
     segments = sorted(join_turns(turns, section_turns=100, segment_chars=2000).collect())
     assert len({segment.section for segment in segments}) == 30
     assert all(len(segment.formatted) <= 2000 for segment in segments)
-    assert list(read_turns("".join(segment.formatted for segment in segments))) == [row[2:] for row in ROWS[:3000]]
+    whole = "".join(segment.formatted for segment in segments)
+    assert list(read_turns(whole)) == [row[2:] for row in ROWS[:3000]]
 
 
 def test_empty_table(corpus, vocabulary):

@@ -25,7 +25,7 @@ def by_hand(rows, size, threshold):
         shared = len(sets[a] & sets[b])
         if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= Fraction(str(threshold)):
             low, high = sorted((label[a], label[b]))
-            label = {doc_id: low if own == high else own for doc_id, own in label.items()} if low < high else label
+            label = {doc_id: low if own == high else own for doc_id, own in label.items()}
     return [(doc_id, len(sets[doc_id]), label[doc_id]) for doc_id in sets]
 
 
@@ -71,7 +71,10 @@ def test_no_order_filters_out_a_true_pair(left, right, threshold):
     assert shared_counts(ours, theirs).tolist() == [[len(a & b) for b in right] for a in left]
     links = PrefixFilters(threshold, 4).links(ours, theirs, np.ones((len(left), len(right)), dtype=bool))
     expected = {
-        (i, j) for i, a in enumerate(left) for j, b in enumerate(right) if len(a & b) >= threshold * len(a | b)
+        (i, j)
+        for i, a in enumerate(left)
+        for j, b in enumerate(right)
+        if len(a & b) >= threshold * len(a | b)
     }
     assert set(zip(*links)) == expected
 
@@ -80,5 +83,6 @@ def test_each_further_order_leaves_fewer_candidates():
     rng = random.Random(2)
     sets = as_ragged([set(rng.sample(range(400), 50)) for _ in range(300)])
     wanted = ~np.eye(300, dtype=bool)
-    one, two, three = (PrefixFilters(Fraction(9, 10), n).candidates(sets, sets, wanted).sum() for n in (1, 2, 3))
+    filters = [PrefixFilters(Fraction(9, 10), orders) for orders in (1, 2, 3)]
+    one, two, three = (own.candidates(sets, sets, wanted).sum() for own in filters)
     assert one > 1.5 * two > 2.25 * three

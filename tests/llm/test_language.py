@@ -33,7 +33,8 @@ def labelled_texts(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_languages(literal_table(spark, LABELLED, [*labelled_texts(1, 400), (None, "east"), ("x", None)]))
+    rows = [*labelled_texts(1, 400), (None, "east"), ("x", None)]
+    return fit_languages(literal_table(spark, LABELLED, rows))
 
 
 def test_viterbi_finds_the_best_labelling():
@@ -54,7 +55,8 @@ def test_held_out_texts(corpus, model):
 
 
 def test_spans_follow_a_change_of_language_but_not_one_borrowed_word(corpus, model):
-    parts = [("north", "Skurng theisk lamico ngthur skeith urngei"), ("south", "lamiña coremi ñacola"), ("east", "КОМИ")]
+    north = "Skurng theisk lamico ngthur skeith urngei"
+    parts = [("north", north), ("south", "lamiña coremi ñacola"), ("east", "КОМИ")]
     text = "🙂 " + "! ".join(part for _, part in parts) + "?"
     found = identify_languages(corpus([(1, text)]), model).first()
     assert [(span.lang, text[span.start : span.end]) for span in found.spans] == parts
@@ -76,4 +78,5 @@ def test_empty_table(corpus):
     model = fit_languages(corpus([], LABELLED))
     assert identify_languages(corpus([]), model).count() == 0
     for text in ("words", None):
-        assert identify_languages(corpus([(1, text)]), model).select("lang_pred", "score").first() == ("und", 0)
+        found = identify_languages(corpus([(1, text)]), model).first()
+        assert (found.lang_pred, found.score) == ("und", 0)

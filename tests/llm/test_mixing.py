@@ -70,15 +70,16 @@ def test_contradicting_targets_are_reported(corpus):
 
 
 def test_odd_rows(corpus):
-    rows = [(None, None, None, None, 5), (1, "a", "en", 0, None), (2, "b", "en", 0, -3), *[(3, "c", "en", 0, 5)] * 2]
+    rows = [(None, None, None, None, 5), (1, "a", "en", 0, None), (2, "b", "en", 0, -3)]
+    rows += [(3, "c", "en", 0, 5)] * 2
     docs = corpus(rows, DESCRIBED)
     drawn = draw_mixture(docs, fit_mixture(docs, dict.fromkeys(TARGETS, Tempered(1)), size=1))
-    assert sorted(drawn.select("doc_id", "copies").collect(), key=str) == [(1, 0), (2, 0), (3, 1), (3, 1), (None, 1)]
+    assert_rows(drawn.select("doc_id", "copies"), [(1, 0), (2, 0), (3, 1), (3, 1), (None, 1)])
 
 
 def test_words_and_topics(corpus):
     rows = [*ODD_ROWS, (1, "Volcanoes and more volcanoes erupting"), (2, "a " * 10**6 + "volcanoes")]
-    found = {row[0]: row[1:] for row in with_words_and_topic(corpus(rows)).select("doc_id", "n_tokens", "topic").collect()}
+    found = {row.doc_id: (row.n_tokens, row.topic) for row in with_words_and_topic(corpus(rows)).collect()}
     assert [found[doc_id] for doc_id in (-7, -6, -5, -4)] == [(0, None)] * 3 + [(2, None)]
     assert found[1][1] in range(8) and (found[1], found[2]) == ((5, found[1][1]), (10**6 + 1, found[1][1]))
 

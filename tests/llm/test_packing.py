@@ -23,7 +23,8 @@ def test_documents_come_back_whole_from_full_sequences(corpus, vocabulary, encod
     for sequence in packed:
         bounds = offsets_of([piece.length for piece in sequence.pieces]).tolist()
         assert [*(piece.offset for piece in sequence.pieces), sequence.n_tokens] == bounds
-        assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == [7] * (64 - sequence.n_tokens)
+        padding = np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :]
+        assert padding.tolist() == [7] * (64 - sequence.n_tokens)
 
     expected = {doc_id: [*encode(text), 1] for doc_id, text in texts_by_id(rows).items()}
     restored = defaultdict(list)

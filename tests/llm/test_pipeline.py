@@ -15,7 +15,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def planted():
     rng = random.Random(1)
     texts = [prose(rng, 150) for _ in range(119)] + [prose(rng, 20_000)]
-    rows = [(n, " ".join(words), "en" if n else None, "hot" if n % 4 else None) for n, words in enumerate(texts)]
+    rows = [(0, " ".join(texts[0]), None, None)]
+    rows += [(n, " ".join(texts[n]), "en", "hot" if n % 4 else None) for n in range(1, 120)]
     rows += [(200, " ".join(texts[1]), "en", "hot"), (201, " ".join(edited(rng, texts[2], 2)), "en", "hot")]
     rows += [(202, "1234 !!", "en", "hot"), *((doc_id, text, "en", "hot") for doc_id, text in ODD_ROWS)]
     return [(*row, None) for row in rows]

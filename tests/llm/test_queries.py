@@ -26,14 +26,16 @@ def is_held_out(doc_id):
 
 @pytest.mark.parametrize("name", ["exact_duplicates", "near_duplicates", "embedding_duplicates"])
 def test_query_matches_its_statement(spark, samples, name):
-    assert_matches_sql(getattr(queries, name)(spark, samples), samples, getattr(queries, f"{name.upper()}_SQL"))
+    statement = getattr(queries, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(queries, name)(spark, samples), samples, statement)
 
 
 def test_toxicity_on_held_out_labels(spark, samples):
     labels = dict(sql_rows(samples, "SELECT doc_id, toxic FROM labels"))
     rows = queries.toxicity_scores(spark, samples).collect()
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.93
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.93
 
 
 def test_languages_of_held_out_documents(spark, samples):
@@ -45,7 +47,8 @@ def test_languages_of_held_out_documents(spark, samples):
 
 def test_stored_tokens_are_those_of_the_tokenizer(spark, samples, token_ids):
     starts = np.cumsum([0, *map(len, token_ids.values())]).tolist()
-    expected = [(doc_id, at, len(ids), zlib.crc32(ids)) for at, (doc_id, ids) in zip(starts, token_ids.items())]
+    placed = zip(token_ids, starts, token_ids.values())
+    expected = [(doc_id, start, len(ids), zlib.crc32(ids)) for doc_id, start, ids in placed]
     assert_rows(queries.stored_tokens(spark, samples), expected)
 
 
@@ -57,5 +60,6 @@ def test_packed_pieces_cover_all_ids_with_little_padding(spark, samples, token_i
 
 def test_the_mix_holds_half_of_the_words(spark, samples):
     rows = queries.source_mixture(spark, samples).collect()
-    assert sum(row.rate * row.n_tokens for row in rows) == pytest.approx(sum(r.n_tokens for r in rows) / 2, rel=1e-4)
+    half = sum(row.n_tokens for row in rows) / 2
+    assert sum(row.rate * row.n_tokens for row in rows) == pytest.approx(half, rel=1e-4)
     assert rows[0].target_gap <= 1e-6

@@ -55,7 +55,7 @@ def test_planted_passages_are_cut_and_clean_texts_stay(corpus):
     cases += [(fresh(rng.randrange(30)), hot, fresh(rng.randrange(30)), True) for _ in range(100)]
     cases += [([], least, [], True), (fresh(40_000), least, [], True), (fresh(9), short, fresh(9), False)]
     cases += [(fresh(9), [*near[:40], "changed", *near[41:]], fresh(9), True), (fresh(60) * 2, [], [], False)]
-    rows = [(doc_id, " ".join(before + passage + after)) for doc_id, (before, passage, after, _) in enumerate(cases)]
+    rows = list(enumerate(" ".join(before + passage + after) for before, passage, after, _ in cases))
 
     found = {row.doc_id: row for row in remove_repeated_passages(corpus(ODD_ROWS + rows)).collect()}
     assert len(found) == len(texts_by_id(ODD_ROWS + rows))

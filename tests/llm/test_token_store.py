@@ -22,7 +22,8 @@ def test_wavelet_matrix_answers_like_the_plain_sequence(length, alphabet):
     for token in {-1, 0, 1, 36, alphabet, 2**30, *ids[:3].tolist()}:
         assert matrix.occurrences(token).tolist() == np.flatnonzero(ids == token).tolist()
         assert matrix.count(token) == (ids == token).sum()
-        assert matrix.count(token, length // 7, length // 2) == (ids[length // 7 : length // 2] == token).sum()
+        start, end = length // 7, length // 2
+        assert matrix.count(token, start, end) == (ids[start:end] == token).sum()
 
 
 def test_round_trip_and_queries(spark, corpus, vocabulary, encode, tmp_path):
