@@ -104,6 +104,21 @@ def average_linkage(graph: Graph, radius: float) -> list[tuple]:
     return [(code, group, sizes[group]) for code, group in label.items()]
 
 
+def dense_average_linkage(distances: np.ndarray, radius: float) -> np.ndarray:
+    """The least row of each row's group, for a full matrix of whole numbers."""
+    totals, sizes, labels = distances.copy(), np.ones(len(distances)), np.arange(len(distances))
+    np.fill_diagonal(totals, np.inf)
+    gaps = totals.copy()
+    while gaps.flat[best := gaps.argmin()] <= radius:
+        kept, gone = divmod(best, len(gaps))
+        labels[labels == gone] = kept
+        sizes[kept] += sizes[gone]
+        totals[kept] = totals[:, kept] = totals[kept] + totals[gone]
+        totals[gone] = totals[:, gone] = gaps[gone] = gaps[:, gone] = np.inf
+        gaps[kept] = gaps[:, kept] = totals[kept] / (sizes[kept] * sizes)
+    return labels
+
+
 def propagate(graph: Graph, lines: dict[str, int], radius: float) -> list[tuple]:
     members = {line: set(line.replace('"', "").split(",")) for line in lines}
     waiting = set(codes_of(graph)).difference(*members.values())
