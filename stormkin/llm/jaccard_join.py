@@ -6,7 +6,7 @@ candidates must do so under each of several orders before they are verified (Ron
 1. One scan counts shingles and words in tables of fixed size. The first order puts widely copied
    shingles last, and otherwise those of the rarest words first. The others differ by a hash.
 2. A second scan posts each document's prefix under the first order. Only documents that share such a
-   token go on, and of those with equal sets only one.
+   token, at a place and with a size that leave room for a link, go on; of equal sets only one does.
 3. Each of them is compared with the best connected *hub* of its tokens. This joins up most of a
    group of near copies in linear time.
 4. Wherever a token still spans several components, the documents outside the largest one are compared
@@ -24,7 +24,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormkin.kernels.graphs import stars
@@ -36,7 +36,7 @@ from stormkin.llm.frames import (
     id_list,
     keyed_rows,
     map_text_chunks,
-    salted_join,
+    with_key_totals,
 )
 from stormkin.llm.ragged import Ragged, mix, offsets_of, slabs
 from stormkin.llm.words import Words, shingles, sliding_sums, text_chunks
@@ -47,6 +47,8 @@ from stormkin.side_tables import side_table
 
 BLOCK_TOKENS = 2**20
 
+_TILE = ("lane", "low", "high")
+
 # A token is 64 bits: how widely its shingle is copied, how common its words are, and its hash.
 _LEVEL_BITS, _COMMONNESS_BITS, _HASH_BITS = 4, 6, 54
 _SHINGLE_CELLS, _WORD_CELLS = 2**22, 2**20
@@ -56,6 +58,8 @@ _DOCUMENT_TOKENS = 600
 # A token that joins more than this share of a tile's pairs is cheaper in a matrix product.
 _DENSE_SHARE = 1 / 200
 _DENSE_TOKENS, _SPARSE_PAIRS = 1024, 2**20
+# Rounding must never rule out a size that lies exactly on a bound.
+_SIZE_SLACK = 1e-3
 
 
 def _count_cells(cells: np.ndarray, batches: Batches, shingle_words: int) -> None:
@@ -168,43 +172,64 @@ def _link_tile(tile: pa.Table, filters: PrefixFilters) -> pa.Table:
     labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     unconnected = np.less if tile["low"][0] == tile["high"][0] else np.not_equal
-    first, second = filters.links(sets.take(left), sets.take(right), unconnected.outer(labels[left], labels[right]))
+    wanted = unconnected.outer(labels[left], labels[right])
+    first, second = filters.links(sets.take(left), sets.take(right), wanted)
     return stars(pa.table({"node_a": labels[left[first]], "node_b": labels[right[second]]}))
 
 
+def _possible_firsts(postings: DataFrame, threshold: float) -> DataFrame:
+    """The postings that can be the first common token of a linked pair.
+
+    The smaller set of such a pair cannot share its tokens before that ``place``, which bounds its
+    partner's size from above. The two prefixes share at most its postings from there on, and beyond the
+    prefix that ends first too few tokens are left to link, which bounds the size from below.
+    """
+    onwards = Window.partitionBy("doc_id").orderBy(F.desc("place"))
+    size, gain = F.col("size"), 1 + threshold
+    least = F.greatest(size, (size - F.col("ahead") * gain / threshold) / threshold) - _SIZE_SLACK
+    most = (size - F.col("place") * gain) / threshold + _SIZE_SLACK
+    can_be_smaller = least <= most
+    ranged = with_key_totals(
+        postings.withColumn("ahead", F.row_number().over(onwards)),
+        "key",
+        "doc_id",
+        least=(F.min, F.when(can_be_smaller, least)),
+        most=(F.max, F.when(can_be_smaller, most)),
+    )
+    possible = ranged.where(can_be_smaller | size.between(F.col("least"), F.col("most")))
+    return materialize(possible.drop("ahead", "least", "most"))
+
+
+def _across_labels(postings: DataFrame, pull: Column) -> DataFrame:
+    """The postings of tokens that span several labels, with the label of most ``pull`` as ``hub``."""
+    bid = F.struct(pull, "label")
+    bids = with_key_totals(postings, "key", "doc_id", best=(F.max, bid), worst=(F.min, bid))
+    contested = bids.where("best.label <> worst.label")
+    return contested.withColumn("hub", F.col("best.label")).drop("best", "worst")
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The ``postings`` (``key``, ``doc_id``) and ``sets`` (``doc_id``, ``size``, ``tokens``) to link."""
+    """Finds links among ``sets``: ``doc_id``, ``size`` and ``tokens``."""
 
-    postings: DataFrame
     sets: DataFrame
     filters: PrefixFilters
     block_tokens: int
 
-    def links_to_hubs(self) -> DataFrame:
-        pulls = self.postings.groupBy("doc_id").agg(_pull(F.count("*"), "doc_id"))
-        offers = self._hubs_of_tokens(pulls.withColumn("label", F.col("doc_id")))
-        spokes = offers.where("hub <> doc_id").groupBy("doc_id").agg(F.max_by("hub", "hub_pull").alias("hub"))
+    def links_to_hubs(self, firsts: DataFrame) -> DataFrame:
+        """A token's hub has it earliest; a document is compared with the hub of most of its tokens."""
+        offers = _across_labels(firsts.withColumn("label", F.col("doc_id")), -F.col("place"))
+        votes = offers.where("hub <> doc_id").groupBy("doc_id", "hub").count()
+        spokes = votes.groupBy("doc_id").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
         members = spokes.select("hub", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
         return self._compare(members.withColumn("label", F.col("doc_id")), F.col("doc_id") == F.col("hub"))
 
-    def links_between(self, components: DataFrame) -> DataFrame:
-        own_label = F.coalesce("label", "doc_id").alias("label")
-        nodes = self.postings.select("doc_id").distinct()
-        labels = materialize(nodes.join(components.toDF("label", "doc_id"), "doc_id", "left").select("doc_id", own_label))
-        pulls = labels.groupBy("label").agg(_pull(F.count("*"), "label"))
-        members = self._hubs_of_tokens(salted_join(labels, pulls, "label", "doc_id"))
-        return self._compare(members, F.col("label") != F.col("hub"))
-
-    def _hubs_of_tokens(self, labels: DataFrame) -> DataFrame:
-        """The postings of tokens that span several labels, with the label of most pull as ``hub``."""
-        labelled = materialize(self.postings.join(labels, "doc_id"))
-        hubs = labelled.groupBy("key").agg(
-            F.max_by("label", "pull").alias("hub"),
-            F.max("pull").alias("hub_pull"),
-            (F.min("label") < F.max("label")).alias("is_open"),
-        )
-        return salted_join(labelled, materialize(hubs.where("is_open")), "key", "doc_id")
+    def links_between(self, postings: DataFrame, labels: DataFrame) -> DataFrame:
+        """Enough links to connect all labels that are linked; a token's hub is its largest component."""
+        sized = materialize(with_key_totals(labels, "label", "doc_id", members=(F.sum, F.lit(1))))
+        shared = materialize(_across_labels(postings.join(sized, "doc_id"), F.col("members")))
+        firsts = _possible_firsts(shared, float(self.filters.threshold))
+        return self._compare(_across_labels(firsts, F.col("members")), F.col("label") != F.col("hub"))
 
     def _compare(self, members: DataFrame, is_probe: Column) -> DataFrame:
         """Links between the labels of each hub's probes and those of all its members.
@@ -234,29 +259,30 @@ class _Search:
             .withColumn("partner", every_lane(F.when(is_probe, probes + others).otherwise(probes)))
             .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         )
-        tiles = placed.select("lane", "low", "high", "block", "label", "tokens").groupBy("lane", "low", "high")
+        tiles = placed.select(*_TILE, "block", "label", "tokens").groupBy(*_TILE)
         filters = self.filters
         return tiles.applyInArrow(lambda tile: _link_tile(tile, filters), "node_a long, node_b long")
 
 
-def _pull(count: Column, name: str) -> Column:
-    """A count whose ties are broken by a hash, so that all tokens of a group agree on their hub."""
-    return (F.shiftleft(count, 24) + hash_lane(2**24, name)).alias("pull")
-
-
 def _posted_prefixes(docs: DataFrame, order: _FirstOrder, filters: PrefixFilters) -> DataFrame:
-    """The shared prefix tokens, and each document's first, which alone has its ``size``."""
+    """The shared prefix tokens and each document's first, with their ``place`` and their set's ``size``."""
 
     def post(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             sets = order.sets(chunk["text"])
             prefixes = filters.prefixes(sets)
             owners = prefixes.owners()
-            sizes = sets.lengths[owners] * (prefixes.places() == 0)
-            keys = prefixes.values.view(np.int64)
-            yield pa.record_batch({"key": keys, "doc_id": chunk["doc_id"].take(owners), "size": sizes})
+            yield pa.record_batch(
+                {
+                    "key": prefixes.values.view(np.int64),
+                    "doc_id": chunk["doc_id"].take(owners),
+                    "size": sets.lengths[owners],
+                    "place": prefixes.places(),
+                }
+            )
 
-    return materialize(keyed_rows(docs, post, "key long, doc_id long, size long").where("is_shared OR size > 0"))
+    keyed = keyed_rows(docs, post, "key long, doc_id long, size long, place long")
+    return materialize(keyed.where("is_shared OR place = 0"))
 
 
 def _token_sets(docs: DataFrame, order: _FirstOrder) -> DataFrame:
@@ -276,19 +302,24 @@ def _components(docs: DataFrame, shingle_words: int, filters: PrefixFilters, blo
     )
     order = _FirstOrder.of(cells, shingle_words)
     posted = _posted_prefixes(docs, order, filters)
-    shared = posted.where("is_shared").select("key", "doc_id")
-    involved = id_list(shared.select("doc_id").distinct())
+    shared = posted.where("is_shared").drop("is_shared")
+    firsts = _possible_firsts(shared, float(filters.threshold))
+    involved = id_list(firsts.select("doc_id").distinct())
     sets = _token_sets(docs.join(involved.for_join(), "doc_id", "left_semi"), order)
 
-    firsts = sets.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    equals = salted_join(sets.select("digest", "doc_id"), firsts, "digest", "doc_id")
-    copies = materialize(equals.where("first <> doc_id").select("first", "doc_id"))
-    search = _Search(materialize(shared.join(copies, "doc_id", "left_anti")), sets, filters, block_tokens)
-    around_hubs = connected_components(search.links_to_hubs())
-    components = connected_components(search.links_between(around_hubs).union(around_hubs).union(copies))
+    equals = with_key_totals(sets.select("digest", "doc_id"), "digest", "doc_id", label=(F.min, "doc_id"))
+    copies = materialize(equals.where("label <> doc_id").select("label", "doc_id"))
+    search = _Search(sets, filters, block_tokens)
+    around_hubs = connected_components(search.links_to_hubs(firsts.join(copies, "doc_id", "left_anti")))
+    labels = (
+        involved.rows.join(copies, "doc_id", "left_anti")
+        .join(around_hubs.toDF("label", "doc_id"), "doc_id", "left")
+        .withColumn("label", F.coalesce("label", "doc_id"))
+    )
+    components = connected_components(search.links_between(shared, labels).union(around_hubs).union(copies))
     return (
         docs.select("doc_id")
-        .join(posted.where("size > 0"), "doc_id", "left")
+        .join(posted.where("place = 0"), "doc_id", "left")
         .join(components.toDF("label", "doc_id"), "doc_id", "left")
         .select("doc_id", F.coalesce("size", F.lit(0)), F.coalesce("label", "doc_id"))
         .toDF("doc_id", "n_shingles", "component_id")
