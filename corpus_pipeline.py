@@ -26,7 +26,8 @@ from stormkin.session import build_session, show_progress
 from stormkin.sources.paths import SharedPath
 from stormkin.sources.tables import read_table, write_table
 
-MIN_LANGUAGE_SCORE = 0.4
+# A document needs one language that accounts for at least half of its letters.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
