@@ -91,7 +91,7 @@ def with_text_columns(
 
 
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("salt", hash_lane(4 * parallelism(rows.sparkSession), spread_by))
+    return rows.withColumn("salt", hash_lane(parallelism(rows.sparkSession), spread_by))
 
 
 def with_key_totals(

@@ -7,8 +7,8 @@ candidates must do so under each of several orders before they are verified (Ron
    shingles last, and otherwise those of the rarest words first. The others differ by a hash.
 2. A second scan posts each document's prefix under the first order. Only documents that share such a
    token, at a place and with a size that leave room for a link, go on; of equal sets only one does.
-3. Each of them is compared with the best connected *hub* of its tokens. This joins up most of a
-   group of near copies in linear time.
+3. Where many share a token, each is first compared with one *hub* among them. This joins up most of a
+   large group of near copies in linear time.
 4. Wherever a token still spans several components, the documents outside the largest one are compared
    with all that have the token. Only pairs that are already connected are skipped, so no link is lost.
 
@@ -48,6 +48,8 @@ from stormkin.side_tables import side_table
 BLOCK_TOKENS = 2**20
 
 _TILE = ("lane", "low", "high")
+# Fewer holders of a token than this are cheaper to compare directly than to join up beforehand.
+_CROWD = 16
 
 # A token is 64 bits: how widely its shingle is copied, how common its words are, and its hash.
 _LEVEL_BITS, _COMMONNESS_BITS, _HASH_BITS = 4, 6, 54
@@ -200,12 +202,13 @@ def _possible_firsts(postings: DataFrame, threshold: float) -> DataFrame:
     return materialize(possible.drop("ahead", "least", "most"))
 
 
-def _across_labels(postings: DataFrame, pull: Column) -> DataFrame:
-    """The postings of tokens that span several labels, with the label of most ``pull`` as ``hub``."""
+def _across_labels(postings: DataFrame, pull: Column, holders: int = 2) -> DataFrame:
+    """The postings of tokens with several labels and that many ``holders``; ``hub`` has most ``pull``."""
     bid = F.struct(pull, "label")
-    bids = with_key_totals(postings, "key", "doc_id", best=(F.max, bid), worst=(F.min, bid))
-    contested = bids.where("best.label <> worst.label")
-    return contested.withColumn("hub", F.col("best.label")).drop("best", "worst")
+    totals = {"best": (F.max, bid), "worst": (F.min, bid), "holders": (F.sum, F.lit(1))}
+    bids = with_key_totals(postings, "key", "doc_id", **totals)
+    contested = bids.where(f"best.label <> worst.label AND holders >= {holders}")
+    return contested.withColumn("hub", F.col("best.label")).drop(*totals)
 
 
 @dataclass(frozen=True)
@@ -218,7 +221,7 @@ class _Search:
 
     def links_to_hubs(self, firsts: DataFrame) -> DataFrame:
         """A token's hub has it earliest; a document is compared with the hub of most of its tokens."""
-        offers = _across_labels(firsts.withColumn("label", F.col("doc_id")), -F.col("place"))
+        offers = _across_labels(firsts.withColumn("label", F.col("doc_id")), -F.col("place"), _CROWD)
         votes = offers.where("hub <> doc_id").groupBy("doc_id", "hub").count()
         spokes = votes.groupBy("doc_id").agg(F.max(F.struct("count", "hub"))["hub"].alias("hub"))
         members = spokes.select("hub", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
@@ -234,8 +237,8 @@ class _Search:
     def _compare(self, members: DataFrame, is_probe: Column) -> DataFrame:
         """Links between the labels of each hub's probes and those of all its members.
 
-        Hubs are pooled in lanes of about one block. A lane's probes and its other members are cut into
-        blocks of their own, and each block of probes meets every block of its lane in a tile.
+        Hubs are pooled in lanes of about one block, and a lane is one tile as a rule. In a crowded lane the
+        probes and the other members are cut into blocks, and each block of probes meets every block.
         """
         members = members.select("hub", "doc_id", "label", is_probe.alias("is_probe")).distinct()
         weights = self.sets.select("doc_id", (F.col("size") + _DOCUMENT_TOKENS).alias("weight"))
@@ -245,21 +248,27 @@ class _Search:
             F.max("is_probe").alias("is_probe")
         )
         is_probe, probes, others = F.col("is_probe"), F.col("probes"), F.col("others")
+        load = F.col("weight") / self.block_tokens
+        is_crowded = F.sum(load) > 2
         blocks = laned.groupBy("lane").agg(
-            F.ceil(F.sum(is_probe.cast("int") * F.col("weight")) / self.block_tokens).alias("probes"),
-            F.ceil(F.sum((~is_probe).cast("int") * F.col("weight")) / self.block_tokens).alias("others"),
+            F.when(is_crowded, F.ceil(F.sum(load * is_probe.cast("int")))).otherwise(1).alias("probes"),
+            F.when(is_crowded, F.ceil(F.sum(load * (~is_probe).cast("int")))).otherwise(0).alias("others"),
         )
-        block = F.when(is_probe, hash_lane(probes, "doc_id", "lane")).otherwise(
+        meets_all = is_probe | (others == 0)
+        block = F.when(meets_all, hash_lane(probes, "doc_id", "lane")).otherwise(
             probes + hash_lane(others, "doc_id", "lane")
         )
-        placed = (
-            laned.join(side_table(blocks), "lane")
-            .join(self.sets, "doc_id")
-            .withColumn("block", block)
-            .withColumn("partner", every_lane(F.when(is_probe, probes + others).otherwise(probes)))
+        partners = F.when(meets_all, probes + others).otherwise(probes)
+        seats = laned.join(side_table(blocks), "lane").select(
+            "doc_id", "label", "lane", block.alias("block"), partners.alias("partners")
+        )
+        tiles = (
+            self.sets.join(id_list(seats).for_join(), "doc_id")
+            .withColumn("partner", every_lane(F.col("partners")))
             .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            .select(*_TILE, "block", "label", "tokens")
+            .groupBy(*_TILE)
         )
-        tiles = placed.select(*_TILE, "block", "label", "tokens").groupBy(*_TILE)
         filters = self.filters
         return tiles.applyInArrow(lambda tile: _link_tile(tile, filters), "node_a long, node_b long")
 
