@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from stormkin.llm.frames import Batches
-from stormkin.llm.ragged import Ragged, offsets_of
+from stormkin.llm.ragged import Ragged, offsets_of, ranges, slabs
 from stormkin.llm.words import Words, is_blank, is_within, text_chunks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -23,18 +24,50 @@ END_OF_DOCUMENT = 1
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 128
-_PROBE = "It's  a probe, isn't it?\n\tÉté 2024...  (No.1, x.y) ΟΔΟΣ 日本語 é,́ ́a. "
+_WORDS_PER_CALL, _CHARACTERS_PER_CALL = 256, 2**16
+# Each chunk hashes the cached words anew, so chunks are larger than elsewhere.
+_CHUNK_BYTES = 8 * 2**20
+
+# In UTF-8, the letters from À to ÿ share their first byte, and the second has ASCII's bit for case.
+_LATIN_LEAD, _CASE_BIT = 0xC3, 0x20
+_TIMES_SIGN, _SHARP_S = "×".encode()[1], "ß".encode()[1]
+# The bar is left out, as it follows a letter within special tokens.
+_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.replace("|", "").encode()))
+_PROBE = " ".join(
+    [
+        "It's  a PROBE, isn't it?\n\t2024...  (No.1) ΟΔΟΣ 日本語 J\u030c a,\u0301 \u0301a.",
+        *(f"x{chr(code)}Y{chr(code)}." for code in range(32, 256)),
+    ]
+)
+
+
+def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts cut at white space and between a letter and punctuation.
+
+    Returns the pieces, whether each is *plain*, and each text's offsets. A plain piece has only
+    Latin-1 letters and is put in lower case; any other stays as it is.
+    """
+    raw = Ragged.from_binary(texts)
+    is_letter = is_within(raw.values | _CASE_BIT, "a", "z")
+    lowered = raw.values | is_letter * np.uint8(_CASE_BIT)
+    seconds = np.flatnonzero(raw.values == _LATIN_LEAD) + 1
+    seconds = seconds[raw.values[seconds] | _CASE_BIT != _TIMES_SIGN | _CASE_BIT]
+    is_letter[seconds] = is_letter[seconds - 1] = True
+    lowered[seconds[raw.values[seconds] != _SHARP_S]] |= _CASE_BIT
 
+    in_piece = ~is_blank(raw.values)
+    others = np.flatnonzero(in_piece & ~is_letter)
+    cuts = others[_PUNCTUATION[raw.values[others]] & is_letter[others - 1]]
+    pieces = Words.of_kinds(raw, in_piece, cuts)
+    is_plain, lengths = np.ones(len(pieces.starts), dtype=bool), pieces.lengths
+    is_plain[np.searchsorted(pieces.ends, others, "right")] = False
+    verbatim = ranges(pieces.starts[~is_plain], lengths[~is_plain])
+    lowered[verbatim] = raw.values[verbatim]
+    return Ragged(lowered[in_piece], offsets_of(lengths)).to_binary(), is_plain, pieces.offsets
 
-def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Texts cut at white space and between a letter and a stop or comma, with each text's offsets."""
-    raw = Ragged.from_binary(texts)
-    in_word = ~is_blank(raw.values)
-    stops = np.flatnonzero((raw.values == ord(".")) | (raw.values == ord(",")))
-    words = Words.of_kinds(raw, in_word, cuts=stops[is_within(raw.values[stops - 1] | 32, "a", "z")])
-    spellings = Ragged(raw.values[in_word], offsets_of(words.lengths))
-    return spellings.to_binary().dictionary_encode(), words.offsets
+
+def _strings(pieces: pa.Array) -> list[str]:
+    return pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _stacked(parts: Sequence[Ragged]) -> Ragged:
@@ -66,8 +99,9 @@ class Vocabulary:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, for one task.
 
-    A tokenizer that marks word ends and drops white space encodes each word by itself. Its words are
-    encoded once and then looked up, which is several times faster. Any other sees whole texts.
+    A tokenizer that marks word ends, ignores case and drops white space encodes each word by itself.
+    Its words are encoded once and then looked up, which is several times faster. A probe tells
+    whether that gives the same ids; any other tokenizer sees whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -75,50 +109,60 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._dtype = vocabulary.compact_type
-        self._forget_words()
-        self._by_word = False
+        self.by_word = False
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             tokens = self._tokenizer.get_vocab()
             self._ends_word = np.zeros(vocabulary.size, dtype=bool)
             self._ends_word[[index for token, index in tokens.items() if token.endswith(suffix)]] = True
-            by_word, whole = self._from_words(pa.array([_PROBE])), self._from_texts([_PROBE])
-            self._by_word = np.array_equal(by_word.values, whole.values)
+            # Plain pieces are normalised already.
+            self._plain_tokenizer = Tokenizer(self._tokenizer.model)
+            self._plain_tokenizer.pre_tokenizer = self._tokenizer.pre_tokenizer
+            self._forget_words()
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            probe = [_PROBE, *(f"{token.content} x{token.content}x" for token in added)]
+            by_word, whole = self._from_words(pa.array(probe)), self._from_texts(probe)
+            self.by_word = np.array_equal(by_word.values, whole.values)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text of a column without nulls."""
-        return self._from_words(texts) if self._by_word else self._from_texts(texts.to_pylist())
+        return self._from_words(texts) if self.by_word else self._from_texts(_strings(texts))
 
     def _from_texts(self, texts: list[str]) -> Ragged:
-        rows = [row.ids for row in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(rows), self._dtype), offsets_of([*map(len, rows)]))
+        groups = slabs(np.fromiter(map(len, texts), int), _CHARACTERS_PER_CALL)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        rows = [np.array(row.ids, self._dtype) for group in groups for row in encode(texts[group])]
+        return Ragged(np.concatenate([np.empty(0, self._dtype), *rows]), offsets_of([*map(len, rows)]))
 
     def _from_words(self, texts: pa.Array) -> Ragged:
-        if len(self._rows) > _CACHED_WORDS:
+        if len(self._words) > _CACHED_WORDS:
             self._forget_words()
-        pieces, text_offsets = _pieces(texts)
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        rows = np.fromiter(map(self._rows.get, distinct, repeat(-1)), np.int64, len(distinct))
-        unknown = distinct[rows < 0]
-        self._learn([word.decode() for word in unknown])
-        rows[rows < 0] = [self._rows[word] for word in unknown]
-        ids = self._ids.take(rows).take(pieces.indices.to_numpy())
+        pieces, is_plain, text_offsets = _pieces(texts)
+        # The known words keep their codes, and new ones get the next.
+        coded = pa.concat_arrays([self._words, pieces]).dictionary_encode()
+        known, self._words = len(self._words), coded.dictionary
+        codes = coded.indices.to_numpy()[known:].astype(np.intp)
+        is_plain_word = np.zeros(len(self._words), dtype=bool)
+        is_plain_word[codes] = is_plain
+        self._ids = _stacked([self._ids, self._from_new_words(self._words[known:], is_plain_word[known:])])
+        ids = self._ids.take(codes)
         return Ragged(ids.values, ids.offsets[text_offsets])
 
-    def _learn(self, words: list[str]) -> None:
-        plain = [word for word in words if word.isalpha()]
-        others = [word for word in words if not word.isalpha()]
+    def _from_new_words(self, words: pa.Array, is_plain: np.ndarray) -> Ragged:
+        plain, others = _strings(words.filter(is_plain)), _strings(words.filter(~is_plain))
         groups = (plain[start : start + _WORDS_PER_CALL] for start in range(0, len(plain), _WORDS_PER_CALL))
-        self._rows.update((word.encode(), row) for row, word in enumerate(plain + others, len(self._ids)))
-        self._ids = _stacked([self._ids, *map(self._from_plain_words, groups), self._from_texts(others)])
+        plain_first = _stacked([*map(self._from_plain_words, groups), self._from_texts(others)])
+        numbers = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain))
+        return plain_first.take(numbers - 1)
 
     def _from_plain_words(self, words: list[str]) -> Ragged:
-        """Encode words of letters in one call, and tell them apart again by their end marks."""
-        ids = self._from_texts([" ".join(words)]).values
+        """Encode words in one call, and tell them apart again by their end marks."""
+        (row,) = self._plain_tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(row.ids, self._dtype)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else self._from_texts(words)
 
     def _forget_words(self) -> None:
-        self._rows: dict[bytes, int] = {}
+        self._words = pa.array([], pa.binary())
         self._ids = Ragged(np.empty(0, self._dtype), offsets_of([]))
 
 
@@ -129,7 +173,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> Da
 
     def encode(batches: Batches) -> Batches:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             encoder = encoder or Encoder(vocabulary)
             ids = encoder.encode(chunk["text"]).padded(end_id, after=1)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids.to_binary()})

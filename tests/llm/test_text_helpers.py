@@ -12,7 +12,8 @@ from stormkin.llm.ragged import Ragged, offsets_of, slabs
 from stormkin.llm.tokens import Encoder, Vocabulary
 from stormkin.llm.words import Words, shingles
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x00 ́.,'!1aAzJéÉß×÷|\u030cΣİ日🙂", "'s", "'ll", "word", "longerword", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = " \t\n\r\x0b\x1c\x00 ́̌.,'!|1aAzJéÉß×÷Σİ日🙂"
+FRAGMENTS = [*CHARACTERS, "'s", "'ll", "word", "longerword", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1)
 
 
@@ -22,7 +23,8 @@ def test_shingles_are_equal_exactly_where_their_words_are(texts, size):
     hashed = shingles(Words.between_blanks(pa.array(["skipped", *texts])[1:]).hashes(), size)
     split = [text.encode().lower().split() for text in texts]
     expected = [
-        [tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))] for words in split
+        [tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))]
+        for words in split
     ]
     assert hashed.lengths.tolist() == [len(row) for row in expected]
     pairs = set(zip(hashed.values.tolist(), (shingle for row in expected for shingle in row)))
@@ -60,4 +62,5 @@ def test_rows_are_tallied_and_padded_one_by_one(rows):
 
 
 def test_slabs_are_bounded_and_keep_a_heavy_item_whole():
-    assert list(slabs(np.array([2, 2, 9, 1, 3, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    runs = slabs(np.array([2, 2, 9, 1, 3, 1]), 4)
+    assert list(runs) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
