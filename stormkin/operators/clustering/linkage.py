@@ -83,13 +83,21 @@ def _nearest_groups(links: DataFrame) -> DataFrame:
     )
 
 
+def _anchors(groups: DataFrame) -> DataFrame:
+    """Each group's ``anchor``: the lesser of two groups that are each other's nearest, or else itself."""
+    returned = groups.selectExpr("rival AS airport", "airport AS rival", "least(airport, rival) AS anchor")
+    paired = groups.join(returned, ["airport", "rival"], "left")
+    return paired.select("airport", F.coalesce("anchor", "airport").alias("anchor"))
+
+
 def _neighbourhoods(
     groups: DataFrame, links: DataFrame, lead: tuple[float, str], size: int, attempt: int
 ) -> DataFrame:
     """Give each group a ``part``: that of its nearest pivot, split where it exceeds ``size``.
 
     Pivots are drawn afresh in each attempt. The lesser group of the overall first merge is one
-    of them and wins every tie, so that merge is always made and the work always advances.
+    of them and wins every tie, so that merge is always made and the work always advances. Two
+    groups that are each other's nearest go to the same pivot, so that they too can merge at once.
     """
     least_gap, leader = lead
     is_leader = F.col("airport") == leader
@@ -108,7 +116,8 @@ def _neighbourhoods(
         .groupBy("airport")
         .agg(F.min_by("neighbor", preference).alias("pivot"), F.min("gap").alias("gap"))
     )
-    queue = number_rows(cells, ["pivot", "gap", "airport"], "place")
+    coupled = _anchors(groups).join(cells.withColumnRenamed("airport", "anchor"), "anchor")
+    queue = number_rows(coupled, ["pivot", "gap", "anchor", "airport"], "place")
     starts = queue.groupBy("pivot").agg(F.min("place").alias("start"))
     part = F.col("start") + F.floor((F.col("place") - F.col("start")) / size)
     return queue.join(starts, "pivot").select("airport", part.alias("part"))
