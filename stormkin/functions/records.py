@@ -3,31 +3,38 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stormkin.functions.parsing import field_text, finite_number, strict_int
+from stormkin.functions.parsing import field_text, finite_number, raw_fields, strict_int
 from stormkin.schemas import DOUBLE, INT
 
 # A mean delay may be negative; a squared difference or a distance may not.
 _SIGNED_NUMBERS = ("mean_delay",)
 
 
-def typed_fields(fields: Column, layout: StructType) -> dict[str, Column]:
-    """The columns of ``layout`` from a line's raw ``fields``; a number that does not parse is null."""
+def split_records(lines: DataFrame, text: str, width: int) -> DataFrame:
+    """Add the number of ``fields`` of each line, and the first of them as ``field_0`` onwards."""
+    raw = F.col("fields")
+    texts = {f"field_{position}": field_text(raw, position) for position in range(width)}
+    return lines.withColumn("fields", raw_fields(F.col(text))).withColumns({**texts, "fields": F.size(raw)})
+
+
+def typed_fields(layout: StructType) -> dict[str, Column]:
+    """The columns of ``layout`` from a split line; a number that does not parse is null."""
     readers = {INT: strict_int, DOUBLE: finite_number}
     return {
-        field.name: readers.get(field.dataType, lambda text: text)(field_text(fields, position))
+        field.name: readers.get(field.dataType, lambda text: text)(F.col(f"field_{position}"))
         for position, field in enumerate(layout)
     }
 
 
-def first_problem(fields: Column, typed: dict[str, Column]) -> Column:
-    """What is wrong with a line, given its raw ``fields`` and their ``typed`` values; null if nothing is."""
+def first_problem(typed: dict[str, Column]) -> Column:
+    """What is wrong with a split line, given its ``typed`` fields; null if nothing is."""
     *keys, number = typed.values()
     return (
-        F.when(F.size(fields) != len(typed), "field_count")
+        F.when(F.col("fields") != len(typed), "field_count")
         .when(reduce(or_, [key.isNull() for key in keys]), "bad_integer")
         .when(number.isNull(), "bad_number")
         .when((number < 0) & F.lit(list(typed)[-1] not in _SIGNED_NUMBERS), "negative")

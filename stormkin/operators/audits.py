@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.functions.parsing import field_count, raw_fields
-from stormkin.functions.records import first_problem, typed_fields
+from stormkin.functions.parsing import field_count
+from stormkin.functions.records import first_problem, split_records, typed_fields
 from stormkin.operators.flights import airport_mentions, first_bad_field, is_header, typed_flights
 from stormkin.operators.matrix import in_pair_order
 from stormkin.schemas import PAIR, STAGE_LAYOUTS
@@ -49,22 +49,21 @@ def flight_file_audit(lines: DataFrame) -> DataFrame:
 
 
 def check_stage_lines(lines: DataFrame) -> DataFrame:
-    """Split ``line_text`` into ``fields``, and add its first ``problem`` as a line of its ``stage_name``.
+    """Split ``line_text`` and add its first ``problem`` under the layout of its ``stage_name``.
 
     The problem is null for a good line. Repeated keys, self-pairs and impossible dates are none.
     """
-    fields = F.col("fields")
+    widest = max(len(layout) for layout in STAGE_LAYOUTS.values())
     problem = F.when(~F.col("stage_name").isin(*STAGE_LAYOUTS), "unknown_stage")
     for stage, layout in STAGE_LAYOUTS.items():
-        own_problem = first_problem(fields, typed_fields(fields, layout))
-        problem = problem.when(F.col("stage_name") == stage, own_problem)
-    return lines.select("*", raw_fields(F.col("line_text")).alias("fields")).withColumn("problem", problem)
+        problem = problem.when(F.col("stage_name") == stage, first_problem(typed_fields(layout)))
+    return split_records(lines, "line_text", widest).withColumn("problem", problem)
 
 
 def stage_records(checked: DataFrame, stage: str) -> DataFrame:
     """The good lines of one stage among checked lines, typed and with their ``line_no``."""
     good = checked.where((F.col("stage_name") == stage) & F.col("problem").isNull())
-    fields = typed_fields(F.col("fields"), STAGE_LAYOUTS[stage])
+    fields = typed_fields(STAGE_LAYOUTS[stage])
     return good.select("line_no", *[value.alias(name) for name, value in fields.items()])
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stormkin.functions.constants import PLACE_BITS
-from stormkin.functions.parsing import CSV_DIALECT, raw_fields
-from stormkin.functions.records import first_problem, typed_fields
+from stormkin.functions.parsing import CSV_DIALECT
+from stormkin.functions.records import first_problem, split_records, typed_fields
 from stormkin.schemas import MATRIX, SERIES, TERMS
 from stormkin.sources.tables import literal_table
 
@@ -52,14 +52,13 @@ def parse_records(lines: DataFrame, layout: StructType) -> DataFrame:
 
     Malformed is what the validation of stage files calls faulty, whichever columns are used afterwards.
     """
-    fields, others = F.col("fields"), [name for name in lines.columns if name != "value"]
-    record = F.struct(*[value.alias(name) for name, value in typed_fields(fields, layout).items()])
-    split = lines.withColumn("fields", raw_fields(F.col("value")))
-    typed = split.select("*", F.inline(F.array(record)))
-    problem = first_problem(fields, {name: F.col(name) for name in layout.names})
+    others = [name for name in lines.columns if name != "value"]
+    values = [value.alias(name) for name, value in typed_fields(layout).items()]
+    typed = split_records(lines, "value", len(layout)).select(*lines.columns, "fields", *values)
+    problem = first_problem({name: F.col(name) for name in layout.names})
     complaint = F.format_string("malformed line (%s): %s", problem, "value")
     checked = F.when(problem.isNull(), F.struct(*layout.names)).otherwise(F.raise_error(complaint))
-    # Behind generators, no number is parsed twice, and no later filter can drop a line before its check.
+    # Behind a generator, no later filter can drop a line before its check.
     return typed.select(*others, F.inline(F.array(checked)))
 
 
