@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stormkin.llm.frames import Batches, one_row_per_id
+from stormkin.llm.frames import Batches, map_batches, one_row_per_id
 from stormkin.operators.spread import hash_lane
 from stormkin.scratch import materialize
 from stormkin.session import parallelism
@@ -73,11 +73,9 @@ def exact_copies(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = one_row_per_id(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")))
     content = normalise(F.col("text")) if normalise else F.col("text")
-    local = (
-        rows.select("doc_id", content.cast("binary").alias("content"))
-        .mapInArrow(_merge_locally, "content binary, members array<long>")
-        .withColumn("digest", digest(F.col("content")))
-    )
+    contents = rows.select("doc_id", content.cast("binary").alias("content"))
+    merged = map_batches(contents, _merge_locally, "content binary, members array<long>")
+    local = merged.withColumn("digest", digest(F.col("content")))
     salted = _merge_within_salts(local, salts or parallelism(docs.sparkSession))
     groups = materialize(_merge_salt_winners(salted))
     outcomes = groups.where("has_won").select("salt_winner", "keep_id", "group_size", "digest")

@@ -23,7 +23,9 @@ Batches = Iterator[pa.RecordBatch]
 
 # Lists of ids grow with the corpus, so beyond this size they are joined by a shuffle.
 ID_BROADCAST_BYTES = 32 * 2**20
+BATCH_BYTES = 6 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS_PER_SLICE = 2**14
 _KEYS_PER_CHUNK = 500_000
 
@@ -64,11 +66,31 @@ def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return one_row_per_id(named)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times over on its way to Python. A size that the user chose is kept."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for wide rows: batches are small, and the reused worker gives back what it freed."""
+
+    def task(batches: Batches) -> Batches:
+        yield from compute(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
+
+
 def map_text_chunks(
     docs: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``compute`` to bounded chunks of whole rows that have a ``text``."""
-    return docs.mapInArrow(lambda batches: map(compute, text_chunks(batches)), schema)
+    return map_batches(docs, lambda batches: map(compute, text_chunks(batches)), schema)
 
 
 def with_text_columns(
@@ -80,6 +102,7 @@ def with_text_columns(
 ) -> DataFrame:
     """Add or replace the columns that ``compute`` derives from texts. Only the texts reach Python."""
     fields = StructType.fromDDL(schema)
+    _prefer_small_batches(rows.sparkSession)
 
     @F.arrow_udf(fields)
     def derived(texts: pa.Array) -> pa.Array:
@@ -133,7 +156,8 @@ def keyed_rows(
     This takes one shuffle. A task sends only its first row of a key to meet those of other tasks.
     It already knows that the further ones are shared, and scatters them.
     """
-    laned = rows.mapInArrow(
+    laned = map_batches(
+        rows,
         lambda batches: in_chunks(emit(batches), _with_lanes, _KEYS_PER_CHUNK),
         f"{schema}, lane int, is_shared boolean",
     )
@@ -173,7 +197,7 @@ def corpus_totals(
         return packed(parts)
 
     schema = "slice long, data binary"
-    summed = rows.mapInArrow(task_totals, schema).repartition("slice").mapInArrow(slice_totals, schema)
+    summed = map_batches(rows, task_totals, schema).repartition("slice").mapInArrow(slice_totals, schema)
     totals = np.zeros((slices, _CELLS_PER_SLICE), dtype)
     for index, part in unpacked(summed.toArrow()):
         totals[index] = part

@@ -270,7 +270,9 @@ class _Search:
             .groupBy(*_TILE)
         )
         filters = self.filters
-        return tiles.applyInArrow(lambda tile: _link_tile(tile, filters), "node_a long, node_b long")
+        links = tiles.applyInArrow(lambda tile: _link_tile(tile, filters), "node_a long, node_b long")
+        # Stored first, the links do not need a second Python worker beside each that compares tiles.
+        return materialize(links)
 
 
 def _posted_prefixes(docs: DataFrame, order: _FirstOrder, filters: PrefixFilters) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from stormkin.llm.frames import Batches
+from stormkin.llm.frames import Batches, map_batches
 from stormkin.llm.ragged import Ragged, offsets_of, ranges, slabs
 from stormkin.llm.words import Words, is_blank, is_within, text_chunks
 
@@ -178,4 +178,4 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> Da
             ids = encoder.encode(chunk["text"]).padded(end_id, after=1)
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids.to_binary()})
 
-    return docs.mapInArrow(encode, "doc_id long, ids binary")
+    return map_batches(docs, encode, "doc_id long, ids binary")
