@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormkin.llm.exact_dedup import exact_copies
-from stormkin.llm.frames import computed, id_list, is_held_out, one_row_per_id
+from stormkin.llm.frames import computed, id_list, one_row_per_id
 from stormkin.llm.jaccard_join import jaccard_components
 from stormkin.llm.language import UNDETERMINED, fit_languages, identify_languages
 from stormkin.llm.mixing import draw_mixture, fit_mixture, mixed_rows, with_words_and_topic
@@ -36,13 +36,17 @@ def _boxed(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return one_row_per_id(docs).join(id_list(dropped.select("doc_id")).for_join(), "doc_id", "left_anti")
+    ids = id_list(dropped.select("doc_id"))
+    return one_row_per_id(docs).join(ids.for_join(), "doc_id", "left_anti").to(docs.schema)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language, and fill in missing languages."""
-    rows = _boxed(docs, "doc_id", "text", "lang")
-    found = identify_languages(rows, fit_languages(rows.where(~is_held_out())))
+    """Drop documents without letters or without a clear language, and fill in missing languages.
+
+    The languages are learned from the documents that name theirs; if none does, none is kept.
+    """
+    rows = _boxed(docs, "text", "lang")
+    found = identify_languages(rows, fit_languages(rows))
     accepted = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     labelled = F.col("row").withField("lang", F.coalesce("lang", "lang_pred"))
     return accepted.select(labelled.alias("row")).select("row.*")
