@@ -57,7 +57,7 @@ def one_row_per_id(rows: DataFrame, id_col: str = "doc_id", value_col: str = "te
     rivals = rows.join(repeated.for_join(), id_col, "left_semi").select(F.struct("*").alias("row"))
     order = [F.col("row")[value_col].desc(), F.to_json("row")]
     winners = top_per_group(rivals, [f"row.{id_col}"], order, 1).select("row.*")
-    return rows.join(repeated.for_join(), id_col, "left_anti").union(winners)
+    return winners.unionByName(rows.join(repeated.for_join(), id_col, "left_anti")).to(rows.schema)
 
 
 def documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
