@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormkin.llm.frames import with_text_columns
-from stormkin.llm.ragged import Ragged
 from stormkin.llm.words import Words
 from stormkin.side_tables import side_table
 
@@ -28,7 +27,6 @@ TOLERANCE = 1e-6
 
 # Under targets that cannot be met, the weights of full cells would otherwise grow without end.
 _HEAVIEST = 1e12
-_KEYWORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -170,11 +168,7 @@ def with_words_and_topic(docs: DataFrame, text_col: str = "text", topics: int =
 
     def describe(texts: pa.Array) -> pa.RecordBatch:
         words = Words.between_blanks(texts)
-        long = np.flatnonzero(words.lengths >= _KEYWORD_BYTES)
-        terms, uses = Ragged(words.hashes().values[long], np.searchsorted(long, words.offsets)).tallied()
-        keywords = np.zeros(len(texts), dtype=np.uint64)
-        np.maximum.at(keywords, terms.owners(), uses.astype(np.uint64) << 32 | terms.values >> 32)
-        topic = pa.array((keywords.astype(np.uint32) % topics).astype(np.int32), mask=terms.lengths == 0)
+        topic = pa.array(words.keywords() % topics, pa.int32())
         return pa.record_batch({"n_tokens": np.diff(words.offsets), "topic": topic})
 
     return with_text_columns(docs, text_col, describe, "n_tokens long, topic int")

@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormkin.llm.frames import documents
+from stormkin.llm.frames import documents, id_list, map_text_chunks, with_key_totals
 from stormkin.llm.ragged import Ragged, offsets_of, ranges
 from stormkin.llm.tokens import END_OF_DOCUMENT, ID_TYPE, Vocabulary, encode_documents
+from stormkin.llm.words import Words
 from stormkin.operators.spread import hash_lane
+from stormkin.scratch import measured
 from stormkin.session import parallelism
 
 SHARD_BYTES = 8 * 2**20
@@ -29,6 +31,7 @@ _K1, _B = 1.2, 0.75
 
 # What a document weighs in a shard besides its text, which bounds the documents of a shard.
 _DOCUMENT_BYTES = 256
+_BUNDLES_PER_SHARD = 16
 _SEQUENCE_BITS = 32
 _SEQUENCES = (
     "sequence_id long, n_tokens long, ids binary, "
@@ -116,6 +119,22 @@ def _pack_shard(shard: pa.Table, layout: _Layout) -> pa.Table:
     )
 
 
+def _describe(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    weights = Ragged.from_binary(chunk["text"]).lengths + _DOCUMENT_BYTES
+    keywords = Words.between_blanks(chunk["text"]).keywords().filled(-1)
+    return pa.record_batch({"doc_id": chunk["doc_id"], "keyword": keywords, "weight": weights})
+
+
+def _shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each document's ``shard`` and their number. A keyword's documents go in small bundles."""
+    described = map_text_chunks(docs, _describe, "doc_id long, keyword long, weight long")
+    described, found = measured(described, weight=F.sum("weight"))
+    shards = math.ceil((found["weight"] or 1) / shard_bytes)
+    weighed = with_key_totals(described, "keyword", "doc_id", total=(F.sum, "weight"))
+    bundle = hash_lane(F.ceil(F.col("total") * _BUNDLES_PER_SHARD / shard_bytes), "doc_id")
+    return weighed.select("doc_id", hash_lane(shards, "keyword", bundle).cast("int").alias("shard")), shards
+
+
 def pack_by_retrieval(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -133,8 +152,8 @@ def pack_by_retrieval(
     little-endian 32-bit integers, and ``pieces``. A piece is ``length`` ids of the ``doc_tokens`` of
     ``doc_id``, from ``start``, at ``offset`` in the sequence. Every id lies in exactly one piece.
 
-    Documents are dealt to shards of about ``shard_bytes`` of text by the hash of their id, so no source
-    or group of copies makes a hot shard. Larger shards offer closer neighbours.
+    A shard holds about ``shard_bytes`` of text. Documents with the same keyword, their most frequent
+    long word, share one, so neighbours meet however large the corpus. A hot keyword is split over many.
 
     A null or empty text is the end id alone, and a long text runs over several sequences. Equal scores
     go to the smaller id. Rows without an id are left out, rows that share an id count as the one with
@@ -143,12 +162,11 @@ def pack_by_retrieval(
     if window < 1 or query_terms < 1:
         raise ValueError("window and query_terms must be positive")
     docs = documents(docs, id_col, text_col)
-    weight = docs.agg(F.sum(F.octet_length("text") + _DOCUMENT_BYTES)).first()[0] or 1
-    shards = math.ceil(weight / shard_bytes)
+    homes, shards = _shards(docs, shard_bytes)
     layout = _Layout(window, query_terms, pad_id, vocabulary.compact_type)
     return (
         encode_documents(docs, vocabulary, end_id)
-        .withColumn("shard", hash_lane(shards, "doc_id").cast("int"))
+        .join(id_list(homes).for_join(), "doc_id")
         .repartitionById(min(shards, parallelism(docs.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(lambda shard: _pack_shard(shard, layout), _SEQUENCES)

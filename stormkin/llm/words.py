@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges, slabs
 
 CHUNK_BYTES = 2 * 2**20
+# Shorter words are too often mere grammar to say what a text is about.
+KEYWORD_LENGTH = 8
 
 # What a row weighs besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 512
@@ -119,6 +121,14 @@ class Words:
         np.add.at(hashes, word, block_hashes(starts[word] + skipped, sizes[word] - skipped))
         return Ragged(hashes, self.offsets)
 
+    def keywords(self) -> np.ma.MaskedArray:
+        """A 32-bit hash of each text's most frequent long word, masked where it has no long word."""
+        long = np.flatnonzero(self.lengths >= KEYWORD_LENGTH)
+        terms, uses = Ragged(self.hashes().values[long], np.searchsorted(long, self.offsets)).tallied()
+        best = np.zeros(len(terms), dtype=np.uint64)
+        np.maximum.at(best, terms.owners(), uses.astype(np.uint64) << 32 | terms.values >> 32)
+        return np.ma.masked_array(best.astype(np.uint32).astype(np.int64), terms.lengths == 0)
+
 
 def sliding_sums(rows: Ragged, size: int, factor: int = 1) -> Ragged:
     """Fold every ``size`` successive 64-bit values of a row as the digits of a number in base ``factor``.

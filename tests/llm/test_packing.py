@@ -1,7 +1,7 @@
 """Packed sequences hold every id once, and related documents together."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -42,6 +42,14 @@ def test_a_window_is_filled_with_documents_on_the_subject_of_its_seed(corpus, vo
     assert [len({piece.doc_id % 4 for piece in sequence.pieces}) for sequence in packed] == [1] * 16
 
 
+def test_documents_of_a_keyword_share_a_shard_unless_they_are_too_many(corpus, vocabulary):
+    rows = [(n, f"subject-{n % 30} text" if n < 90 else "hot-keyword text") for n in range(1000)]
+    pieces = pieces_of(pack_by_retrieval(corpus(rows), vocabulary, shard_bytes=28_000)).collect()
+    shard = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert all(shard[n] == shard[n + 30] == shard[n + 60] for n in range(30))
+    assert max(Counter(shard.values()).values()) < 200
+
+
 def test_scores_follow_the_bm25_formula():
     docs = [[1, 1, 2], [1, 3, 3, 3, 2], [2], [4]]
     index = Bm25Index(Ragged(np.concatenate(docs).astype(np.uint16), offsets_of([*map(len, docs)])))
