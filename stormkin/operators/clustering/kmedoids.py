@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from stormkin.operators.clustering.assignment import CLUSTER, Lineups, assign, with_medoids
 from stormkin.operators.clustering.election import elect_medoids, with_diagonal
 from stormkin.operators.matrix import Tiling, among
-from stormkin.scratch import checkpointed, materialize
-from stormkin.side_tables import SideTable, side_table
+from stormkin.scratch import materialize
+from stormkin.side_tables import SideTable
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ class Space:
     airports: SideTable
     pairs: DataFrame
     tiling: Tiling = Tiling()
+    _latest: dict[tuple, SideTable] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, airports: DataFrame, medoids: Sequence[str], matrix: DataFrame) -> "Space":
@@ -47,6 +48,14 @@ class Space:
         near = self.tiling.around(self.pairs, {code for lineup in lineups for code in lineup})
         return assign(self.airports.rows, near, lineups)
 
+    def assigned(self, lineups: Lineups) -> SideTable:
+        """:meth:`assign`, computed. The latest is kept, as a converged run ends on its last lineup."""
+        key = tuple(map(tuple, lineups))
+        if key not in self._latest:
+            self._latest.clear()
+            self._latest[key] = SideTable.of(self.assign(lineups))
+        return self._latest[key]
+
     def side_table(self, per_airport: DataFrame) -> DataFrame:
         """Ready a table of each airport's code and some numbers for joining to the pairs."""
         return self.airports.bounding(per_airport, numbers=len(per_airport.columns) - 1)
@@ -86,7 +95,7 @@ class Clustering:
     @classmethod
     def of(cls, space: Space, run: Run) -> "Clustering":
         """Assign the airports of ``space`` to the medoids that ``run`` ended with."""
-        return cls(space, run, checkpointed(space.assign([run.medoids])))
+        return cls(space, run, space.assigned([run.medoids]).rows)
 
     def homes(self) -> DataFrame:
         """Each airport's cluster, ready for joining to the pairs."""
@@ -112,7 +121,7 @@ def converge(
     runs = list(runs)
     while live := [number for number, run in enumerate(runs) if not run.is_over(max_rounds)]:
         lineups = [[] if run.is_over(max_rounds) else run.medoids for run in runs]
-        members = side_table(space.assign(lineups).select(*CLUSTER, "airport"))
+        members = space.assigned(lineups).for_join()
         elections = sorted(elect_medoids(members, space.pairs, lineups).collect())
         log.info("k-medoids: %d of %d medoids moved", sum(row["moved"] for row in elections), len(elections))
         by_run = {number: list(rows) for number, rows in groupby(elections, lambda row: row["run"])}

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -82,6 +83,15 @@ def test_a_kmedoids_iteration_never_shuffles_the_matrix(spark, sample, explain):
     assert not re.search(rf"SortMergeJoin|{PYTHON_STEPS}", plan)
 
 
+def test_a_converged_run_takes_one_fetch_and_one_scan_per_iteration(spark, sample, explain):
+    airports, lineup = read_table(spark, sample, "airports_to_cluster"), inputs.initial_medoids(spark, sample)
+    with mock.patch.object(kmedoids, "assign", wraps=kmedoids.assign) as fetch:
+        found = kmedoids.kmedoids(airports, lineup, inputs.supplied_matrix(spark, sample))
+    assert found.run.converged and fetch.call_count == found.run.rounds
+    plan = explain(election.elect_medoids(found.homes(), found.space.pairs, [found.run.medoids]))
+    assert steps(plan, "Scan parquet") == 1
+
+
 def test_an_assignment_reads_only_the_tiles_of_its_medoids(spark, sample, explain, monkeypatch):
     monkeypatch.setattr("stormkin.operators.matrix.AIRPORTS_PER_BLOCK", 1)
     airports = read_table(spark, sample, "airports_to_cluster")
