@@ -73,7 +73,8 @@ def exact_copies(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = one_row_per_id(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")))
     content = normalise(F.col("text")) if normalise else F.col("text")
-    contents = rows.select("doc_id", content.cast("binary").alias("content"))
+    # Sorted, a task that is run again forms the same batches, and so sends every document the same way.
+    contents = rows.select("doc_id", content.cast("binary").alias("content")).sortWithinPartitions("doc_id")
     merged = map_batches(contents, _merge_locally, "content binary, members array<long>")
     local = merged.withColumn("digest", digest(F.col("content")))
     salted = _merge_within_salts(local, salts or parallelism(docs.sparkSession))

@@ -154,10 +154,11 @@ def keyed_rows(
     """The rows that ``emit`` makes, with ``is_shared`` where another row has the same ``key``.
 
     This takes one shuffle. A task sends only its first row of a key to meet those of other tasks.
-    It already knows that the further ones are shared, and scatters them.
+    It already knows that the further ones are shared, and scatters them. Its input is sorted, so that
+    a task that is run again sends every row the same way.
     """
     laned = map_batches(
-        rows,
+        rows.sortWithinPartitions(*rows.columns),
         lambda batches: in_chunks(emit(batches), _with_lanes, _KEYS_PER_CHUNK),
         f"{schema}, lane int, is_shared boolean",
     )

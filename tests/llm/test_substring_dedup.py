@@ -14,6 +14,7 @@ from stormkin.llm.substring_dedup import (
     remove_repeated_passages,
     repeated_passages,
 )
+from stormkin.session import configured
 from tests.llm.corpora import ODD_ROWS, prose, texts_by_id
 from tests.support import assert_rows
 
@@ -68,7 +69,7 @@ def test_planted_passages_are_cut_and_clean_texts_stay(corpus):
         assert found[doc_id].shares_passage == (must_go or doc_id in (0, 1, 3))
 
 
-def test_no_verbatim_repeat_hides_behind_chance_holders_of_its_signatures(corpus):
+def test_no_verbatim_repeat_hides_behind_chance_holders_of_its_signatures(spark, corpus):
     rng, rule = random.Random(4), PassageRule(min_words=12, shingle_words=2, threshold=0.9)
     texts = [prose(rng, 400, vocabulary=12) for _ in range(6)]
     for _ in range(30):
@@ -76,7 +77,8 @@ def test_no_verbatim_repeat_hides_behind_chance_holders_of_its_signatures(corpus
         texts.append(prose(rng, 20, 12) + source[start : start + rng.randint(12, 30)] + prose(rng, 20, 12))
     texts += [["again"] * 3000, ["again"] * 40]
 
-    spans = repeated_passages(corpus(list(enumerate(map(" ".join, texts)))), rule).collect()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spans = repeated_passages(corpus(list(enumerate(map(" ".join, texts)))), rule).collect()
     cut = {(span.doc_id, place) for span in spans for place in range(span.start, span.end)}
     first_holder, verbatim = {}, set()
     for doc_id, words in enumerate(texts):
