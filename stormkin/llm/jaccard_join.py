@@ -43,10 +43,12 @@ from stormkin.llm.words import Words, shingles, sliding_sums, text_chunks
 from stormkin.operators.clustering.graphs import connected_components
 from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.scratch import materialize, measured
+from stormkin.session import parallelism
 from stormkin.side_tables import side_table
 
 BLOCK_TOKENS = 2**20
 
+_LEAST_BLOCK_TOKENS = 2**16
 _TILE = ("lane", "low", "high")
 # Fewer holders of a token than this are cheaper to compare directly than to join up beforehand.
 _CROWD = 16
@@ -243,12 +245,16 @@ class _Search:
         members = members.select("hub", "doc_id", "label", is_probe.alias("is_probe")).distinct()
         weights = self.sets.select("doc_id", (F.col("size") + _DOCUMENT_TOKENS).alias("weight"))
         members, found = measured(members.join(weights, "doc_id"), weight=F.sum("weight"))
-        lanes = math.ceil((found["weight"] or 1) / self.block_tokens)
+        weight = found["weight"] or 1
+        # Smaller blocks give every task a share, but are copied to more tiles in a crowded lane.
+        even_share = weight / parallelism(members.sparkSession)
+        block_tokens = min(self.block_tokens, max(_LEAST_BLOCK_TOKENS, even_share))
+        lanes = math.ceil(weight / block_tokens)
         laned = members.groupBy(hash_lane(lanes, "hub").alias("lane"), "doc_id", "label", "weight").agg(
             F.max("is_probe").alias("is_probe")
         )
         is_probe, probes, others = F.col("is_probe"), F.col("probes"), F.col("others")
-        load = F.col("weight") / self.block_tokens
+        load = F.col("weight") / block_tokens
         is_crowded = F.sum(load) > 2
         blocks = laned.groupBy("lane").agg(
             F.when(is_crowded, F.ceil(F.sum(load * is_probe.cast("int")))).otherwise(1).alias("probes"),
@@ -351,7 +357,7 @@ def jaccard_components(
     Words lie between ASCII white space, with A to Z in lower case. A document's set holds the hashes of
     its shingles of ``shingle_words``, or of its whole sequence if that is shorter. Returns ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id that its links reach. A task compares two blocks
-    of about ``block_tokens`` shingles at a time.
+    of up to about ``block_tokens`` shingles at a time.
 
     A pair exactly at the threshold links, and long texts are compared whole. A text that is null or has
     no word has an empty set and links with nothing. Rows without an id are left out, rows that share an
