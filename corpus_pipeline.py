@@ -64,7 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest mix that meets the target shares of sources, languages and topics without repeats."""
+    """Draw about half of the words, without repeats, at the target shares of source, language and topic."""
     rows = with_words_and_topic(_boxed(docs, "doc_id", "text", "source", "lang")).drop("text")
     return mixed_rows(draw_mixture(rows, fit_mixture(rows, MIX_TARGETS))).select("row.*")
 
