@@ -5,12 +5,12 @@ them that spans ``min_words``. It repeats if a document with a smaller id has a
 
 1. Under each hash function, a node of the Cartesian tree over the tokens' hashes is a compact window:
    it stands for all subsequences that have its token as their min-hash.
-2. Each window meets the first window in the corpus with the same signature. A passage that a million
-   documents share thus makes a million matches, not all their pairs.
-3. An interval join keeps the passages on which enough hash functions name the same place in the
-   same earlier document, and their true Jaccard similarity is verified.
-4. A chance holder of a signature can hide the true source. So the passages that are left although all
-   their signatures are shared are compared exactly, and no verbatim repeat stays in two documents.
+2. Identical windows repeat the first of them, which stands for them all from there on. A text that a
+   million documents share thus makes a million matches, not all their pairs.
+3. Every other window meets all earlier ones with its signature, in tiles of bounded size. The true
+   Jaccard similarity of their passages is verified at every shift, until no holder can add a word.
+4. The hash functions take turns in small groups, which bounds what is shuffled at once. A later group
+   does not verify again what an earlier one has found.
 """
 
 from __future__ import annotations
@@ -19,29 +19,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stormkin.llm.frames import (
     Batches,
     computed,
     documents,
-    id_list,
     keyed_rows,
+    map_batches,
     map_text_chunks,
-    salted_join,
     with_key_totals,
 )
+from stormkin.llm.passage_search import PassageSearch
 from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges
 from stormkin.llm.words import Words, shingles, text_chunks
+from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
 from stormkin.scratch import materialize
+from stormkin.session import parallelism
+from stormkin.sources.tables import literal_table
 
 _TOKEN = np.dtype("<u4")
-_PASSAGES_PER_SORT = 2**14
+_HASHES_AT_ONCE = 2
+_SPANS = "doc_id long, source_id long, start int, end int"
+
+# The windows of a signature are dealt into lanes of about this size, and a tile is two lanes.
+_WINDOWS_PER_LANE = 1024
 
 # Multiplying by an odd number scrambles places one to one, and its inverse brings them back.
 _SCRAMBLE = 0x9E3779B1
@@ -52,19 +57,18 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 class PassageRule:
     """Passages of ``min_words`` are alike if the Jaccard similarity of their shingles is ``threshold``.
 
-    They are verified where at least ``votes`` of their ``hashes`` min-hashes agree. With the defaults
-    that is 97% of the passages at the threshold, and more of the closer and the longer ones.
+    They are verified where any of their ``hashes`` min-hashes agrees, so a pair of similarity ``s`` is
+    missed with a probability of ``(1 - s) ** hashes``, and a verbatim one never.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
     hashes: int = 4
-    votes: int = 2
 
     def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words and 1 <= self.votes <= self.hashes):
-            raise ValueError("shingle_words must lie from 1 to min_words, and votes from 1 to hashes")
+        if not (1 <= self.shingle_words <= self.min_words and self.hashes >= 1):
+            raise ValueError("shingle_words must lie from 1 to min_words, and hashes must be positive")
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must lie in (0, 1]")
 
@@ -98,34 +102,41 @@ def compact_windows(hashes: Ragged, width: int) -> np.ndarray:
     return np.concatenate(levels, axis=1)
 
 
-def _shared_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """Windows whose signature is not unique. Their passages begin from ``start`` up to ``end``."""
+def _fingerprints(rows: Ragged) -> np.ndarray:
+    """A 64-bit hash of the values of each row, in their order."""
+    return np.add.reduceat(mix(rows.values + rows.places().view(np.uint64)), rows.starts)
+
+
+def _shared_windows(docs: DataFrame, seeds: range, rule: PassageRule) -> DataFrame:
+    """Windows whose signature is not unique. Their passages span the words from ``start`` up to ``end``."""
 
     def windows(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             tokens = rule.tokens(chunk["text"])
-            for seed in range(rule.hashes):
+            for seed in seeds:
                 hashes = tokens.holding(mix(tokens.values + np.uint64(seed)))
                 row, left, centre, right = compact_windows(hashes, rule.width)
+                start, end = np.maximum(left, centre - rule.width + 1), np.minimum(right, centre + rule.width)
+                spanned = hashes.values[ranges(hashes.offsets[row] + start, end - start)]
                 yield pa.record_batch(
                     {
                         "key": hashes.values[hashes.offsets[row] + centre].view(np.int64),
+                        "content": _fingerprints(Ragged(spanned, offsets_of(end - start))).view(np.int64),
                         "doc_id": chunk["doc_id"].take(row),
-                        "centre": centre.astype(np.int32),
-                        "start": np.maximum(left, centre - rule.width + 1).astype(np.int32),
-                        "end": np.minimum(centre + 1, right - rule.width + 1).astype(np.int32),
+                        "start": start.astype(np.int32),
+                        "end": (end + rule.shingle_words - 1).astype(np.int32),
                     }
                 )
 
-    keyed = keyed_rows(docs, windows, "key long, doc_id long, centre int, start int, end int")
+    keyed = keyed_rows(docs, windows, "key long, content long, doc_id long, start int, end int")
     return materialize(keyed.where("is_shared").drop("is_shared"))
 
 
-def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int, weight: Column | int = 1) -> DataFrame:
+def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """For each key, the longest runs from ``start`` up to ``end`` that lie under ``depth`` intervals."""
     steps = F.array(
-        F.struct(F.col("start").alias("at"), F.lit(weight).alias("step")),
-        F.struct(F.col("end").alias("at"), (-F.lit(weight)).alias("step")),
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")),
     )
     sweep = Window.partitionBy(*keys).orderBy("at")
     is_deep = F.sum("step").over(sweep) >= depth
@@ -135,100 +146,83 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int, weight: Colu
     return runs.select(*keys, F.col("at").alias("start"), "end")
 
 
-def _candidates(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of passages that agree on enough min-hashes with those ``shift`` further on in ``source_id``."""
-    window = F.struct("doc_id", "centre", "start", "end")
-    shift = F.col("first.centre") - F.col("centre")
-    matches = with_key_totals(windows, "key", "doc_id", first=(F.min, window)).select(
-        "doc_id",
-        F.col("first.doc_id").alias("source_id"),
-        shift.alias("shift"),
-        F.greatest("start", F.col("first.start") - shift).alias("start"),
-        F.least("end", F.col("first.end") - shift).alias("end"),
-    )
-    matches = matches.where("source_id < doc_id AND start < end")
-    return materialize(overlaps(matches, ["doc_id", "source_id", "shift"], rule.votes))
-
-
-def _tokens_of_run(first: Column, rule: PassageRule) -> Column:
-    count = F.col("end") - F.col("start") + rule.width - 1
-    return F.substring("tokens", first * _TOKEN.itemsize + 1, count * _TOKEN.itemsize)
+def _tiled(windows: DataFrame) -> DataFrame:
+    """Copies of the windows, such that any two of different documents with one signature share a ``tile``."""
+    totals = {"holders": (F.sum, F.lit(1)), "first": (F.min, "doc_id"), "last": (F.max, "doc_id")}
+    contested = with_key_totals(windows, "key", "doc_id", **totals).where("first < last")
+    lanes = F.ceil(F.col("holders") / _WINDOWS_PER_LANE)
+    own, other = hash_lane(lanes, "doc_id", "start"), F.col("other")
+    copies = contested.withColumn("other", every_lane(lanes)).where((own != other) | (lanes == 1))
+    return copies.select(F.xxhash64("key", triangle_cell(own, other)).alias("tile"), "doc_id", "start", "end")
 
 
-def _are_alike(ours: np.ndarray, theirs: np.ndarray, passages: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Whether the passages that begin at these places of two aligned sequences reach the threshold."""
+def _whole_tiles(batches: Batches) -> Batches:
+    """Cut rows that are sorted by ``tile`` into bounded chunks that part no tile."""
+    waiting = []
+    for chunk in text_chunks(batches, column="tokens"):
+        tiles = chunk["tile"].to_numpy()
+        if last_start := int(np.searchsorted(tiles, tiles[-1])):
+            yield pa.concat_batches([*waiting, chunk[:last_start]])
+            waiting = []
+        waiting.append(chunk[last_start:])
+    if waiting:
+        yield pa.concat_batches(waiting)
 
-    def distinct(rows: np.ndarray) -> np.ndarray:
-        return 1 + np.count_nonzero(np.diff(np.sort(rows)), axis=1)
 
-    differences = offsets_of(ours != theirs)
-    alike = differences[passages + rule.width] == differences[passages]
-    unequal = np.flatnonzero(~alike)
-    for start in range(0, len(unequal), _PASSAGES_PER_SORT):
-        part = unequal[start : start + _PASSAGES_PER_SORT]
-        first, second = (sliding_window_view(side, rule.width)[passages[part]] for side in (ours, theirs))
-        union = distinct(np.hstack([first, second]))
-        alike[part] = (distinct(first) + distinct(second) - union) / union >= rule.threshold
-    return alike
-
-
-def _verify(runs: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+def _verify(windows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     """The words of each stretch of alike passages, from its first to its last shared shingle."""
-    ours, theirs = (Ragged.from_binary(runs[side], _TOKEN) for side in ("ours", "theirs"))
-    passages = ranges(ours.starts, ours.lengths - rule.width + 1)
-    begins_alike = np.zeros(len(ours.values), dtype=bool)
-    begins_alike[passages] = _are_alike(ours.values, theirs.values, passages, rule)
-    stretches = Words.of_kinds(ours, begins_alike)
-
-    run_of = ours.owners().astype(np.int64)
-    shared = np.flatnonzero(pd.Series(run_of << 32 | ours.values).isin(run_of << 32 | theirs.values))
-    first = shared[np.searchsorted(shared, stretches.starts)]
-    last = shared[np.searchsorted(shared, stretches.ends + rule.width - 1) - 1]
-    run = run_of[stretches.starts]
-    origin = runs["start"].to_numpy()[run] - ours.offsets[run]
-    spans = runs.select(["doc_id", "source_id"]).take(run)
-    spans = spans.append_column("start", pa.array(origin + first, pa.int32()))
-    return spans.append_column("end", pa.array(origin + last + rule.shingle_words, pa.int32()))
-
-
-def _alike_spans(candidates: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
-    """Spans of at least ``min_words`` in ``doc_id`` that are verified to repeat ``source_id``."""
-    runs = (
-        salted_join(candidates, tokens.toDF("source_id", "tokens"), "source_id", "doc_id")
-        .withColumn("theirs", _tokens_of_run(F.col("start") + F.col("shift"), rule))
-        .drop("tokens")
-        .join(tokens, "doc_id")
-        .select("doc_id", "source_id", "start", _tokens_of_run(F.col("start"), rule).alias("ours"), "theirs")
-    )
-    pieces = runs.mapInArrow(
-        lambda batches: (_verify(chunk, rule) for chunk in text_chunks(batches, column="ours")),
-        "doc_id long, source_id long, start int, end int",
+    tiles, docs, origins = (windows[name].to_numpy() for name in ("tile", "doc_id", "start"))
+    bounds = np.column_stack([bound.to_numpy() for bound in windows["known"].flatten().flatten()])
+    known = Ragged(bounds, offsets_of(pc.list_value_length(windows["known"]).fill_null(0).to_numpy()))
+    known = known.holding(bounds - origins[known.owners(), None] - [0, rule.shingle_words - 1])
+    tokens = Ragged.from_binary(windows["tokens"], _TOKEN)
+    repeats = PassageSearch(tokens, tiles, docs, rule.width, rule.threshold).repeats(known)
+    window, holder, start, end = np.fromiter(repeats, (np.int32, 4)).T
+    return pa.record_batch(
+        {
+            "doc_id": docs[window],
+            "source_id": docs[holder],
+            "start": origins[window] + start,
+            "end": origins[window] + end + rule.shingle_words - 1,
+        }
     )
-    spans = overlaps(pieces, ["doc_id", "source_id"], 1)
-    return materialize(spans.where(F.col("end") - F.col("start") >= rule.min_words))
 
 
-def _verbatim_rest(windows: DataFrame, found: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
-    """Verbatim repeats among the passages outside the ``found`` spans that have no unique signature."""
-    shared = windows.select("doc_id", "start", "end", F.lit(1).alias("weight"))
-    settled = found.select("doc_id", "start", F.col("end") - rule.min_words + 1, F.lit(-1))
-    runs = overlaps(shared.union(settled), ["doc_id"], rule.hashes, F.col("weight")).join(tokens, "doc_id")
+def _alike_spans(windows: DataFrame, found: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans ``found`` so far, and those in which these windows repeat an earlier document."""
+    windows = materialize(with_key_totals(windows, "content", "doc_id", source_id=(F.min, "doc_id")))
+    copies = windows.where("source_id < doc_id").select(found.columns)
+    start, end = F.col("start"), F.col("end")
+    size = (end - start - rule.shingle_words + 1) * _TOKEN.itemsize
+    known = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("known"))
+    tiled = _tiled(windows.where("source_id = doc_id"))
+    tiles = tokens.join(known, "doc_id", "left").join(tiled, "doc_id").select(
+        "tile",
+        "doc_id",
+        "start",
+        F.substring("tokens", start * _TOKEN.itemsize + 1, size).alias("tokens"),
+        F.filter("known", lambda span: (span["start"] < end) & (start < span["end"])).alias("known"),
+    )
+    tiles = tiles.repartition(parallelism(tokens.sparkSession), "tile")
+    pieces = map_batches(
+        tiles.sortWithinPartitions("tile", "doc_id", "start"),
+        lambda batches: (_verify(chunk, rule) for chunk in _whole_tiles(batches)),
+        _SPANS,
+    )
+    return materialize(overlaps(found.union(copies).union(pieces), ["doc_id", "source_id"], 1))
 
-    def fingerprints(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches, column="ours"):
-            run = Ragged.from_binary(chunk["ours"], _TOKEN)
-            passages = shingles(run.holding(mix(run.values.astype(np.uint64))), rule.width)
-            owners = passages.owners()
-            starts = (chunk["start"].to_numpy()[owners] + passages.places()).astype(np.int32)
-            keys = passages.values.view(np.int64)
-            yield pa.record_batch({"key": keys, "doc_id": chunk["doc_id"].take(owners), "start": starts})
 
-    runs = runs.select("doc_id", "start", _tokens_of_run(F.col("start"), rule).alias("ours"))
-    keyed = keyed_rows(runs, fingerprints, "key long, doc_id long, start int")
-    repeated = materialize(keyed.where("is_shared"))
-    sourced = with_key_totals(repeated, "key", "doc_id", source_id=(F.min, "doc_id"))
-    later = sourced.where("source_id < doc_id")
-    return later.select("doc_id", "source_id", "start", (F.col("start") + rule.min_words).alias("end"))
+def _long_enough(spans: DataFrame, min_words: int) -> DataFrame:
+    """The spans of ``min_words``, and the shorter ones that add words to a stretch of that length."""
+    start, end = F.col("start"), F.col("end")
+    sweep = Window.partitionBy("doc_id").orderBy(start, end.desc(), "source_id")
+    reached = F.coalesce(F.max(end).over(sweep.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    swept = spans.withColumn("reached", reached)
+    swept = swept.withColumn("stretch", F.count_if(start > F.col("reached")).over(sweep))
+    stretch = Window.partitionBy("doc_id", "stretch")
+    words = F.when(end > F.col("reached"), F.max(end).over(stretch) - F.min(start).over(stretch))
+    measured = swept.withColumn("words", words.otherwise(end - start))
+    return measured.where(F.col("words") >= min_words).select(spans.columns)
 
 
 def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
@@ -237,12 +231,12 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
         shortened = rows.holding(rows.values.astype(_TOKEN))
         return pa.record_batch({"doc_id": chunk["doc_id"], "tokens": shortened.to_binary()})
 
-    windows = _shared_windows(docs, rule)
-    involved = id_list(windows.groupBy("doc_id").count().where(F.col("count") >= rule.votes).select("doc_id"))
-    involved_docs = docs.join(involved.for_join(), "doc_id", "left_semi")
-    tokens = materialize(map_text_chunks(involved_docs, tokenise, "doc_id long, tokens binary"))
-    alike = _alike_spans(_candidates(windows, rule), tokens, rule)
-    return overlaps(alike.union(_verbatim_rest(windows, alike, tokens, rule)), ["doc_id", "source_id"], 1)
+    tokens = materialize(map_text_chunks(docs, tokenise, "doc_id long, tokens binary"))
+    found = literal_table(docs.sparkSession, _SPANS, [])
+    for first in range(0, rule.hashes, _HASHES_AT_ONCE):
+        seeds = range(first, min(first + _HASHES_AT_ONCE, rule.hashes))
+        found = _alike_spans(_shared_windows(docs, seeds, rule), found, tokens, rule)
+    return _long_enough(found, rule.min_words)
 
 
 def repeated_passages(
@@ -251,7 +245,8 @@ def repeated_passages(
     """The words of ``doc_id`` from ``start`` up to ``end`` that repeat the earlier ``source_id``.
 
     Words lie between ASCII white space, count from 0, and are compared with A to Z in lower case. Spans
-    of different sources may overlap. Repeats within one document do not count.
+    of different sources may overlap, and each stretch that they cover has at least ``min_words``. A source
+    that adds no word to the span of another need not be named. Repeats within one document do not count.
 
     Null, empty and short texts have no passages, and long ones are searched whole. Rows without an id
     are left out, rows that share an id count as the one with the greatest text, other columns are

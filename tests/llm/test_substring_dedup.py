@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stormkin.llm import substring_dedup
 from stormkin.llm.ragged import Ragged, mix, offsets_of
 from stormkin.llm.substring_dedup import (
     PassageRule,
@@ -15,7 +17,7 @@ from stormkin.llm.substring_dedup import (
     repeated_passages,
 )
 from stormkin.session import configured
-from tests.llm.corpora import ODD_ROWS, prose, texts_by_id
+from tests.llm.corpora import ODD_ROWS, edited, prose, texts_by_id
 from tests.support import assert_rows
 
 
@@ -89,5 +91,50 @@ def test_no_verbatim_repeat_hides_behind_chance_holders_of_its_signatures(spark,
     assert all(span.source_id < span.doc_id for span in spans)
 
 
+def words_to_cut(texts, rule):
+    """The places of the repeated words of each text, from a comparison of all pairs of passages."""
+    earlier, cut = set(), set()
+    for doc_id, words in enumerate(texts):
+        tokens = [*map(" ".join, zip(*(words[skip:] for skip in range(rule.shingle_words))))]
+        passages = [frozenset(tokens[at : at + rule.width]) for at in range(len(tokens) - rule.width + 1)]
+        repeated = np.zeros(len(words), dtype=int)
+        for start, ours in enumerate(passages):
+            for theirs in earlier:
+                common = ours & theirs
+                if len(common) / (len(ours) + len(theirs) - len(common)) >= rule.threshold:
+                    shared = [at for at in range(start, start + rule.width) if tokens[at] in common]
+                    repeated[shared[0] : shared[-1] + rule.shingle_words] = 1
+        for start, end in np.flatnonzero(np.diff(repeated, prepend=0, append=0)).reshape(-1, 2):
+            cut |= {(doc_id, place) for place in range(start, end) if end - start >= rule.min_words}
+        earlier.update(passages)
+    return cut
+
+
+def words_cut(corpus, texts, rule):
+    spans = repeated_passages(corpus(list(enumerate(map(" ".join, texts)))), rule).collect()
+    return {(span.doc_id, place) for span in spans for place in range(span.start, span.end)}
+
+
+@pytest.mark.parametrize(
+    ("rule", "vocabulary", "lane"),
+    [
+        (PassageRule(hashes=8), 10**9, 1024),
+        (PassageRule(hashes=8), 10**9, 2),
+        (PassageRule(20, 2, hashes=8), 7, 16),
+    ],
+)
+def test_chains_of_edited_copies_equal_a_search_of_all_passages(corpus, monkeypatch, rule, vocabulary, lane):
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_LANE", lane)
+    rng, texts = random.Random(5), []
+    # Made up for the test: two partial quotations, then copies that each corrupt the one before.
+    for _ in range(4):
+        passage = prose(rng, rule.min_words + 10, vocabulary)
+        chain = [passage[: rule.min_words - 2], passage[18:], passage]
+        for _ in range(7):
+            chain.append(edited(rng, chain[-1], 1))
+        texts += [prose(rng, 6, vocabulary) + copy + prose(rng, 6, vocabulary) for copy in chain]
+    assert words_cut(corpus, texts, rule) == words_to_cut(texts, rule)
+
+
 def test_empty_table(corpus):
     assert_rows(remove_repeated_passages(corpus([])), [])
