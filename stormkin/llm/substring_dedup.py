@@ -58,13 +58,14 @@ class PassageRule:
     """Passages of ``min_words`` are alike if the Jaccard similarity of their shingles is ``threshold``.
 
     They are verified where any of their ``hashes`` min-hashes agrees, so a pair of similarity ``s`` is
-    missed with a probability of ``(1 - s) ** hashes``, and a verbatim one never.
+    missed with a probability of ``(1 - s) ** hashes``, and a verbatim one never. With the defaults that
+    is under three in a million at the threshold, whether words were changed, inserted or deleted.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    hashes: int = 4
+    hashes: int = 8
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.min_words and self.hashes >= 1):

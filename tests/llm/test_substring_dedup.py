@@ -136,5 +136,17 @@ def test_chains_of_edited_copies_equal_a_search_of_all_passages(corpus, monkeypa
     assert words_cut(corpus, texts, rule) == words_to_cut(texts, rule)
 
 
+def test_short_passages_are_found_across_a_changed_inserted_or_deleted_word(corpus):
+    rng, rule, texts, expected = random.Random(6), PassageRule(), [], set()
+    # Made up for the test: each passage is followed by a copy that is corrupted in the middle.
+    for middle, resumes in [(["changed"], 27), (["inserted"], 26), ([], 27)] * 100:
+        passage = prose(rng, 52, vocabulary=10**9)
+        pair = [passage, passage[:26] + middle + passage[resumes:]]
+        expected |= {(len(texts) + doc_id, place) for doc_id, place in words_to_cut(pair, rule)}
+        texts += pair
+    assert len({doc_id for doc_id, _ in expected}) == 300
+    assert words_cut(corpus, texts, rule) == expected
+
+
 def test_empty_table(corpus):
     assert_rows(remove_repeated_passages(corpus([])), [])
