@@ -33,16 +33,20 @@ def _thin(edges: DataFrame, shrink: Callable[[pa.Table], pa.Table], task_edges:
 
 
 def _star_step(edges: DataFrame) -> DataFrame:
-    """A large-star and a small-star step (Kiveris et al., 2014) on edges from lesser to greater."""
+    """A large-star and a small-star step (Kiveris et al., 2014) on edges from lesser to greater.
+
+    Stored stars compress so well that Spark would take millions of nodes for a small table, and send
+    them through the driver in every step. The hints keep both joins on the executors.
+    """
     least_below = edges.groupBy(F.col("node_b").alias("node_a")).agg(F.min("node_a").alias("least"))
     lifted = materialize(
-        edges.join(least_below, "node_a", "left")
+        edges.join(least_below.hint("merge"), "node_a", "left")
         .select(F.coalesce("least", "node_a").alias("node_a"), "node_b")
         .distinct()
     )
     least = lifted.groupBy("node_b").agg(F.min("node_a").alias("least"))
     follower = F.when(F.col("node_a") == F.col("least"), F.col("node_b")).otherwise(F.col("node_a"))
-    return lifted.join(least, "node_b").select("least", follower).toDF(*ENDS).distinct()
+    return lifted.join(least.hint("merge"), "node_b").select("least", follower).toDF(*ENDS).distinct()
 
 
 def connected_components(edges: DataFrame, task_edges: int = EDGES_PER_TASK) -> DataFrame:

@@ -32,7 +32,7 @@ def _touching_cells(cells: DataFrame, links: SideTable) -> DataFrame:
     touched = F.array_intersect(F.array_append(F.coalesce("near", F.array()), F.col("number")), "delayed")
     return (
         cells.select("cell", "number", F.explode(F.array("hour", F.col("hour") + 1)).alias("then"))
-        .join(delayed, "then")
+        .join(delayed.hint("merge"), "then")
         .join(near, "number", "left")
         .select("cell", "then", F.explode(touched).alias("other"))
         .select("cell", _cell_id("then", "other"))
@@ -62,7 +62,9 @@ def delay_events(series: DataFrame, matrix: DataFrame, radius: float = DEFAULT_R
     def clock(hour: str) -> Column:
         return F.expr(f"timestampadd(HOUR, {hour}, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
 
-    grouped = cells.join(events, "cell", "left").groupBy(F.coalesce("event", "cell").alias("event"))
+    # The labels grow with the series, however small their files are, so they are never broadcast.
+    labelled = cells.join(events.hint("merge"), "cell", "left")
+    grouped = labelled.groupBy(F.coalesce("event", "cell").alias("event"))
     return grouped.agg(
         clock("min(hour)").alias("first_time"),
         F.min_by("airport", "cell").alias("first_airport"),

@@ -6,11 +6,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
-from stormkin import side_tables
+from stormkin import scratch, side_tables
 from stormkin.operators.clustering import election, kmedoids
+from stormkin.operators.clustering.graphs import connected_components
 from stormkin.operators.flights import distinct_airports
 from stormkin.operators.matrix import latest_distances
-from stormkin.plans import classification, distances, flights, inputs, medoids, neighbors, quality
+from stormkin.plans import classification, distances, flights, inputs, medoids, neighbors, quality, weather
 from stormkin.session import configured
 from stormkin.sources.flight_files import read_flights
 from stormkin.sources.stage_files import read_matrix
@@ -130,3 +131,26 @@ def test_the_matrix_comes_from_tiles_without_a_join(spark, sample, explain):
 def test_dense_results_need_no_broadcast_or_nested_loop(spark, sample, explain, query):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search(rf"Cartesian|Broadcast|{PYTHON_STEPS}", explain(query(spark, sample)))
+
+
+@pytest.fixture
+def stored():
+    """Gives the frames that have been written as scratch tables so far."""
+    with mock.patch.object(scratch, "write_table", wraps=scratch.write_table) as write:
+        yield lambda: [call.args[0] for call in write.call_args_list]
+
+
+def broadcast_keys(plan: str) -> set[str]:
+    return set(re.findall(r"^\(\d+\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", plan, re.MULTILINE))
+
+
+def test_components_send_no_nodes_through_the_driver(spark, stored, explain):
+    connected_components(spark.range(6).selectExpr("id", "id + 1 AS next"), task_edges=2)
+    plans = "".join(map(explain, stored()))
+    assert steps(plans, "SortMergeJoin") and not steps(plans, "BroadcastExchange")
+
+
+def test_weather_events_broadcast_airports_but_no_cells(spark, sample, stored, explain):
+    events = weather.regional_delay_events(spark, sample)
+    keys = broadcast_keys("".join(map(explain, [*stored(), events])))
+    assert "airport" in keys and not keys & {"cell", "then"}
