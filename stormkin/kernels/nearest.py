@@ -1,4 +1,7 @@
-"""The nearest partners within one tile of whole series."""
+"""The nearest partners within one tile of whole series, or within the tiles of two bands."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,7 @@ def _least_in_rows(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
     return np.nonzero(marked & (scores < np.inf))
 
 
-def tile_leaders(tile: pa.Table, measure: Measure, count: int) -> pa.Table:
-    """Each ``entity`` with the ``count`` of the tile's other block that have the least ``terms`` with it.
-
-    The tile's rows are the series of the blocks ``low`` and ``high``, which may be one and the same.
-    """
-    left, right = (_points(tile.filter(pc.equal(tile["block"], tile[side]))) for side in ("low", "high"))
-    meets_itself = tile["low"][0] == tile["high"][0]
+def _leaders(left: pa.Table, right: pa.Table, meets_itself: bool, measure: Measure, count: int) -> pa.Table:
     lefts, rights, is_pair, totals = measure_blocks(left, right, {"terms": measure}, meets_itself)
     terms = np.where(is_pair, totals["terms"], np.inf)
     views = [(lefts, rights, terms)] if meets_itself else [(lefts, rights, terms), (rights, lefts, terms.T)]
@@ -39,3 +36,51 @@ def tile_leaders(tile: pa.Table, measure: Measure, count: int) -> pa.Table:
         found = {"entity": ours.take(rows), "neighbor": theirs.take(columns), "terms": scores[rows, columns]}
         leaders.append(pa.table(found))
     return pa.concat_tables(leaders)
+
+
+def tile_leaders(tile: pa.Table, measure: Measure, count: int) -> pa.Table:
+    """Each ``entity`` with the ``count`` of the tile's other block that have the least ``terms`` with it.
+
+    The tile's rows are the series of the blocks ``low`` and ``high``, which may be one and the same.
+    """
+    left, right = (_points(tile.filter(pc.equal(tile["block"], tile[side]))) for side in ("low", "high"))
+    return _leaders(left, right, tile["low"][0] == tile["high"][0], measure, count)
+
+
+class _Block(NamedTuple):
+    number: int
+    reach: range
+    points: pa.Table
+
+
+def _blocks(bands: pa.Table, side: str) -> Iterator[_Block]:
+    for number in pc.unique(bands["block"].filter(pc.equal(bands["band"], bands[side]))).to_pylist():
+        series = bands.filter(pc.equal(bands["block"], number))
+        reach = range(series["first"][0].as_py(), series["final"][0].as_py() + 1)
+        yield _Block(number, reach, _points(series))
+
+
+def _leading(offers: pa.Table, count: int) -> pa.Table:
+    offers = offers.sort_by([(name, "ascending") for name in ("entity", "terms", "neighbor")])
+    owners = offers["entity"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return offers.filter(np.arange(len(owners)) - np.searchsorted(owners, owners) < count)
+
+
+def band_leaders(bands: pa.Table, measure: Measure, count: int) -> pa.Table:
+    """The leaders over all tiles of two different blocks, one of the ``band`` ``low`` and one of ``high``.
+
+    Two blocks meet if either lies from the other's ``first`` to its ``final``. One tile is open at a time.
+    """
+    is_one_band = bands["low"][0] == bands["high"][0]
+    lefts = list(_blocks(bands, "low"))
+    rights = lefts if is_one_band else list(_blocks(bands, "high"))
+    best = []
+    for place, ours in enumerate(lefts):
+        offers = [
+            _leaders(ours.points, theirs.points, False, measure, count)
+            for theirs in (rights[:place] if is_one_band else rights)
+            if theirs.number in ours.reach or ours.number in theirs.reach
+        ]
+        if offers:
+            best = [_leading(pa.concat_tables(best + offers).combine_chunks(), count)]
+    return pa.concat_tables(best)

@@ -3,9 +3,13 @@
 Every entity's points are gathered in one row. The rows are sorted so that likely neighbours stand
 together, and cut into blocks of bounded size. Only chosen pairs of blocks meet in a *tile*, which sees
 whole series and so hands on just the leaders of each. The input is the points of ``operators.tiles``.
+
+Where a block must meet many others, blocks are dealt into *bands*, and a task goes through all tiles of
+two bands. A series is then shuffled once for each band instead of once for each block.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,19 +19,22 @@ from pyspark.sql import functions as F
 
 from stormkin.kernels import measures
 from stormkin.kernels.measures import Measure
-from stormkin.kernels.nearest import tile_leaders
+from stormkin.kernels.nearest import band_leaders, tile_leaders
 from stormkin.operators import tiles
 from stormkin.operators.ranking import number_rows, top_per_group
 from stormkin.operators.spread import every_lane
 from stormkin.schemas import DOUBLE, layout
 from stormkin.scratch import materialize, measured
 from stormkin.session import parallelism
+from stormkin.side_tables import side_table
 
 log = logging.getLogger(__name__)
 
 _CODE_BITS = 24
 # Rounding must never put a block out of reach that holds a tied neighbour.
 _REACH_SLACK = 1e-9
+_BAND_PAIRS_PER_CORE = 6
+_VALUES_PER_BAND = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -50,27 +57,35 @@ class _Search:
             ),
             entities=F.count("*"),
             longest=F.max(F.size("points")),
+            values=F.sum(F.size("points")),
         )
         self.entities, self.longest = found["entities"], found["longest"] or 1
         self.block_size = tiles.TILE_SIZE.series_per_block(self.entities, self.longest, points.sparkSession)
         self.blocks = -(-self.entities // self.block_size)
+        band_pairs = _BAND_PAIRS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism
+        self.bands = max(math.isqrt(2 * band_pairs), math.ceil((found["values"] or 0) / _VALUES_PER_BAND))
 
     def cut(self, key: Column) -> DataFrame:
         """The series with their ``block`` in the order of ``key``; a hot key is split over blocks."""
         ranked = number_rows(self.series.withColumn("key", key), ["key", "norm", "entity"], "block")
         return ranked.drop("key").withColumn("block", F.floor((F.col("block") - 1) / self.block_size))
 
-    def meet(self, placed: DataFrame, tile_count: int, known: DataFrame | None = None) -> DataFrame:
-        """The leaders after each placed series has met the block that is its ``partner``."""
+    def meet(
+        self, placed: DataFrame, tile_count: int, known: DataFrame | None = None, in_bands: bool = False
+    ) -> DataFrame:
+        """The leaders after each placed series has met the block, or the band, that is its ``partner``."""
         self.pairs_compared += tile_count * self.block_size**2
         measure, count, entity = self.measure, self.count, self.series.schema["entity"].dataType
-        ends = ("block", "partner")
+        ends, leaders, tasks = ("block", "partner"), tile_leaders, parallelism(placed.sparkSession)
+        if in_bands:
+            ends, leaders = ("band", "partner"), band_leaders
+            tasks = max(tasks, min(tile_count, self.bands**2))
         tiled = placed.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
         offers = (
-            tiled.repartition(parallelism(placed.sparkSession), "low", "high")
+            tiled.repartition(tasks, "low", "high")
             .groupBy("low", "high")
             .applyInArrow(
-                lambda tile: tile_leaders(tile, measure, count),
+                lambda tile: leaders(tile, measure, count),
                 layout(entity=entity, neighbor=entity, terms=DOUBLE),
             )
         )
@@ -114,7 +129,11 @@ class _Search:
             .distinct(),
             ends=F.count("*"),
         )
-        return self.meet(by_norm.join(meetings, "block"), found["ends"] // 2, leaders)
+        routes = meetings.groupBy("block").agg(F.collect_set(F.col("partner") % self.bands).alias("partner"))
+        routes = side_table(routes.join(spans.withColumnRenamed("own", "block"), "block"))
+        banded = by_norm.join(routes, "block").withColumn("band", F.col("block") % self.bands)
+        placed = banded.withColumn("partner", F.explode("partner"))
+        return self.meet(placed, found["ends"] // 2, leaders, in_bands=True)
 
     def audit(self, by_norm: DataFrame, size: int) -> DataFrame:
         """The true greatest ``limit`` of the leaders' terms, for ``size`` series drawn by hash."""

@@ -1,9 +1,12 @@
 """The nearest series equal those of all pairs, although far fewer are compared."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from stormkin.operators import tiles
+from stormkin.operators import search, tiles
 from stormkin.operators.search import approximate_nearest_series, nearest_series
 from tests import by_hand
 from tests.support import assert_rows, rows_of
@@ -46,6 +49,17 @@ def test_dropped_fractions_ties_and_empty_series_lose_no_neighbour(points_of):
     assert_rows(nearest_series(points_of(vectors), 3).rows, true_nearest(vectors, 3))
 
 
+def test_shuffled_series_stay_in_proportion_where_all_pairs_are_needed(points_of, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    rng, shuffled = np.random.default_rng(4), []
+    for entities in (480, 1440):
+        vectors = rng.choice([-3.0, 3.0], (entities, 16))
+        with mock.patch.object(search._Search, "meet", autospec=True, side_effect=search._Search.meet) as spy:
+            assert_rows(nearest_series(points_of(vectors), 3).rows, true_nearest(vectors, 3))
+        shuffled.append(sum(call.args[1].count() for call in spy.call_args_list) / entities)
+    assert shuffled[1] < 1.2 * shuffled[0]
+
+
 def test_hashed_candidates_reach_the_recall_with_true_distances(points_of):
     rng = np.random.default_rng(3)
     vectors = np.repeat(rng.normal(size=(150, 24)), 8, axis=0) + 0.15 * rng.normal(size=(1200, 24))
