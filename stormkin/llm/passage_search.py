@@ -25,7 +25,7 @@ class PassageSearch:
         # Codes count up in order of appearance, so each tile has a range of its own.
         codes = pd.factorize(self._tiles[self._owners] << 32 | tokens.values)[0]
         self._codes = tokens.holding(codes)
-        order = np.argsort(codes, kind="stable")
+        order = np.sort(codes << 32 | np.arange(len(codes))) & 0xFFFFFFFF
         is_first = np.diff(codes[order], prepend=-1) > 0
         self._is_old = docs[self._owners[order[is_first]]][codes] < docs[self._owners]
 
@@ -104,6 +104,46 @@ class PassageSearch:
                 yield window, holder, start, end
                 is_due &= (starts < start) | (end < ends)
 
+    def repeatable(self, is_held: np.ndarray) -> np.ndarray:
+        """Mark the held tokens of the passages that have enough of them to be alike to another."""
+        passages, size = self._passages.values, len(is_held) + 1
+        hopeful = passages[self._distinct(is_held)[passages] / self._sizes[passages] >= self._threshold]
+        steps = np.bincount(hopeful, minlength=size) - np.bincount(hopeful + self._width, minlength=size)
+        return is_held & (np.cumsum(steps)[:-1] > 0)
+
+    def beyond(self, marked: np.ndarray, known: Ragged) -> np.ndarray:
+        """The marked tokens outside that known stretch of each window which has most of them.
+
+        Only one stretch counts, as a holder may bridge the gap between two without sharing a token in it.
+        """
+        window, before = known.owners(), offsets_of(marked)
+        start, end = np.clip(known.values.T, 0, self._codes.lengths[window]) + self._codes.starts[window]
+        order = np.lexsort((start, before[end] - before[start], window))
+        best = order[known.offsets[1:][known.lengths > 0] - 1]
+        left = marked.copy()
+        left[ranges(start[best], np.maximum(end[best] - start[best], 0))] = False
+        return left
+
+    def narrowed(
+        self, needed: np.ndarray, repeatable: np.ndarray, is_signature: np.ndarray, holders: np.ndarray
+    ) -> np.ndarray:
+        """Tokens of which a useful holder has one, like ``needed``, but with few ``holders`` together.
+
+        All holders have the signature. If the tokens that are about as frequent make no passage alike, a
+        holder must have a rarer one too. Where that spares no holders, the signature alone will do.
+        """
+        owners, signatures = self._owners, repeatable & is_signature
+
+        def reached(marked: np.ndarray) -> np.ndarray:
+            return np.bincount(owners[marked], holders[marked], len(self._codes))[owners]
+
+        everyone = np.zeros(len(self._codes), dtype=np.int64)
+        everyone[owners[signatures]] = holders[signatures]
+        frequent = repeatable & (2 * holders >= everyone[owners])
+        instead = np.where(reached(self.repeatable(frequent)) > 0, signatures, repeatable & ~frequent)
+        chosen = np.where(reached(needed & signatures) > 0, instead, needed)
+        return np.where(reached(chosen) < everyone[owners], chosen, signatures)
+
     def repeats(self, known: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """A window, an earlier one, and the start and end of the tokens that their alike passages share.
 

@@ -7,18 +7,21 @@ them that spans ``min_words``. It repeats if a document with a smaller id has a
    it stands for all subsequences that have its token as their min-hash.
 2. Identical windows repeat the first of them, which stands for them all from there on. A text that a
    million documents share thus makes a million matches, not all their pairs.
-3. Every other window meets all earlier ones with its signature, in tiles of bounded size. The true
+3. Every other window meets the earlier ones with its signature, in tiles of bounded size. The true
    Jaccard similarity of their passages is verified at every shift, until no holder can add a word.
-4. The hash functions take turns in small groups, which bounds what is shuffled at once. A later group
-   does not verify again what an earlier one has found.
+4. Where a signature is too *hot* for one tile, a window meets only holders that can add a word to it:
+   the first holder of each token that it may repeat, and then all holders of those that are left.
+5. One hash function goes first and finds nearly everything. The others verify only what it has left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -28,29 +31,37 @@ from stormkin.llm.frames import (
     Batches,
     computed,
     documents,
-    keyed_rows,
+    id_list,
     map_batches,
     map_text_chunks,
+    salted_join,
     with_key_totals,
 )
 from stormkin.llm.passage_search import PassageSearch
-from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges
-from stormkin.llm.words import Words, shingles, text_chunks
-from stormkin.operators.spread import every_lane, hash_lane, triangle_cell
-from stormkin.scratch import materialize
+from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges, slabs
+from stormkin.llm.signatures import holder_totals, shared_windows, whole_groups
+from stormkin.llm.words import CHUNK_BYTES, Words, shingles, text_chunks
+from stormkin.operators.spread import every_lane, hash_lane
+from stormkin.scratch import counted, materialize
 from stormkin.session import parallelism
-from stormkin.sources.tables import literal_table
 
 _TOKEN = np.dtype("<u4")
-_HASHES_AT_ONCE = 2
+_HASHES_PER_TURN = 8
 _SPANS = "doc_id long, source_id long, start int, end int"
+_KNOWN = "known array<struct<start: int, end: int>>"
+_REQUESTS = f"key long, doc_id long, start int, end int, {_KNOWN}, target long"
+# A chunk's tokens are gone over many times, so they should stay in the processor's cache.
+_CACHED_BYTES = CHUNK_BYTES // 4
 
-# The windows of a signature are dealt into lanes of about this size, and a tile is two lanes.
+# A signature with more windows than this is hot. Its windows are dealt into lanes, and a tile is two lanes.
 _WINDOWS_PER_LANE = 1024
+# A single holder is cheap to copy, so it meets those who ask for it in smaller tiles.
+_ASKERS_PER_FIRST_HOLDER = 64
 
 # Multiplying by an odd number scrambles places one to one, and its inverse brings them back.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
+_RADIX = 0x9E3779B97F4A7C15
 
 
 @dataclass(frozen=True)
@@ -103,34 +114,34 @@ def compact_windows(hashes: Ragged, width: int) -> np.ndarray:
     return np.concatenate(levels, axis=1)
 
 
-def _fingerprints(rows: Ragged) -> np.ndarray:
-    """A 64-bit hash of the values of each row, in their order."""
-    return np.add.reduceat(mix(rows.values + rows.places().view(np.uint64)), rows.starts)
-
-
-def _shared_windows(docs: DataFrame, seeds: range, rule: PassageRule) -> DataFrame:
-    """Windows whose signature is not unique. Their passages span the words from ``start`` up to ``end``."""
-
-    def windows(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
-            tokens = rule.tokens(chunk["text"])
-            for seed in seeds:
-                hashes = tokens.holding(mix(tokens.values + np.uint64(seed)))
-                row, left, centre, right = compact_windows(hashes, rule.width)
-                start, end = np.maximum(left, centre - rule.width + 1), np.minimum(right, centre + rule.width)
-                spanned = hashes.values[ranges(hashes.offsets[row] + start, end - start)]
-                yield pa.record_batch(
-                    {
-                        "key": hashes.values[hashes.offsets[row] + centre].view(np.int64),
-                        "content": _fingerprints(Ragged(spanned, offsets_of(end - start))).view(np.int64),
-                        "doc_id": chunk["doc_id"].take(row),
-                        "start": start.astype(np.int32),
-                        "end": (end + rule.shingle_words - 1).astype(np.int32),
-                    }
-                )
-
-    keyed = keyed_rows(docs, windows, "key long, content long, doc_id long, start int, end int")
-    return materialize(keyed.where("is_shared").drop("is_shared"))
+def _fingerprinter(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives a 64-bit hash of the values from each start up to its end, in their order, in constant time."""
+    up, down = (np.full(len(values), base, np.uint64).cumprod() for base in (_RADIX, pow(_RADIX, -1, 2**64)))
+    sums = np.append(np.uint64(0), np.cumsum(values * up))
+    return lambda starts, ends: (sums[ends] - sums[starts]) * down[starts]
+
+
+def _windows(batches: Batches, rule: PassageRule) -> Batches:
+    """The windows under all hash functions. Their passages span the words from ``start`` up to ``end``."""
+    for chunk in text_chunks(batches, _CACHED_BYTES):
+        tokens = rule.tokens(chunk["text"])
+        fingerprints = _fingerprinter(tokens.values)
+        for seed in range(rule.hashes):
+            hashes = tokens.holding(mix(tokens.values + np.uint64(seed)))
+            row, left, centre, right = compact_windows(hashes, rule.width)
+            start, end = np.maximum(left, centre - rule.width + 1), np.minimum(right, centre + rule.width)
+            origin = hashes.offsets[row]
+            key = hashes.values[origin + centre]
+            yield pa.record_batch(
+                {
+                    "key": key.view(np.int64),
+                    "content": (key ^ fingerprints(origin + start, origin + end)).view(np.int64),
+                    "seed": np.full(len(row), seed, dtype=np.int32),
+                    "doc_id": chunk["doc_id"].take(row),
+                    "start": start.astype(np.int32),
+                    "end": (end + rule.shingle_words - 1).astype(np.int32),
+                }
+            )
 
 
 def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -147,35 +158,17 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], depth: int) -> DataFrame
     return runs.select(*keys, F.col("at").alias("start"), "end")
 
 
-def _tiled(windows: DataFrame) -> DataFrame:
-    """Copies of the windows, such that any two of different documents with one signature share a ``tile``."""
-    totals = {"holders": (F.sum, F.lit(1)), "first": (F.min, "doc_id"), "last": (F.max, "doc_id")}
-    contested = with_key_totals(windows, "key", "doc_id", **totals).where("first < last")
-    lanes = F.ceil(F.col("holders") / _WINDOWS_PER_LANE)
-    own, other = hash_lane(lanes, "doc_id", "start"), F.col("other")
-    copies = contested.withColumn("other", every_lane(lanes)).where((own != other) | (lanes == 1))
-    return copies.select(F.xxhash64("key", triangle_cell(own, other)).alias("tile"), "doc_id", "start", "end")
-
-
-def _whole_tiles(batches: Batches) -> Batches:
-    """Cut rows that are sorted by ``tile`` into bounded chunks that part no tile."""
-    waiting = []
-    for chunk in text_chunks(batches, column="tokens"):
-        tiles = chunk["tile"].to_numpy()
-        if last_start := int(np.searchsorted(tiles, tiles[-1])):
-            yield pa.concat_batches([*waiting, chunk[:last_start]])
-            waiting = []
-        waiting.append(chunk[last_start:])
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _known_tokens(spans: pa.Array, origins: np.ndarray, rule: PassageRule) -> Ragged:
+    """Each window's spans of words as pairs of a start and an end among its tokens."""
+    bounds = np.column_stack([bound.to_numpy() for bound in spans.flatten().flatten()])
+    known = Ragged(bounds, offsets_of(pc.list_value_length(spans).fill_null(0).to_numpy()))
+    return known.holding(bounds - origins[known.owners(), None] - [0, rule.shingle_words - 1])
 
 
 def _verify(windows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     """The words of each stretch of alike passages, from its first to its last shared shingle."""
     tiles, docs, origins = (windows[name].to_numpy() for name in ("tile", "doc_id", "start"))
-    bounds = np.column_stack([bound.to_numpy() for bound in windows["known"].flatten().flatten()])
-    known = Ragged(bounds, offsets_of(pc.list_value_length(windows["known"]).fill_null(0).to_numpy()))
-    known = known.holding(bounds - origins[known.owners(), None] - [0, rule.shingle_words - 1])
+    known = _known_tokens(windows["known"], origins, rule)
     tokens = Ragged.from_binary(windows["tokens"], _TOKEN)
     repeats = PassageSearch(tokens, tiles, docs, rule.width, rule.threshold).repeats(known)
     window, holder, start, end = np.fromiter(repeats, (np.int32, 4)).T
@@ -189,28 +182,167 @@ def _verify(windows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     )
 
 
-def _alike_spans(windows: DataFrame, found: DataFrame, tokens: DataFrame, rule: PassageRule) -> DataFrame:
-    """The spans ``found`` so far, and those in which these windows repeat an earlier document."""
-    windows = materialize(with_key_totals(windows, "content", "doc_id", source_id=(F.min, "doc_id")))
-    copies = windows.where("source_id < doc_id").select(found.columns)
+def _with_known(windows: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the ``known`` spans that touch each window. It ``is_open`` unless one of them covers it."""
     start, end = F.col("start"), F.col("end")
-    size = (end - start - rule.shingle_words + 1) * _TOKEN.itemsize
-    known = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("known"))
-    tiled = _tiled(windows.where("source_id = doc_id"))
-    tiles = tokens.join(known, "doc_id", "left").join(tiled, "doc_id").select(
-        "tile",
-        "doc_id",
-        "start",
-        F.substring("tokens", start * _TOKEN.itemsize + 1, size).alias("tokens"),
-        F.filter("known", lambda span: (span["start"] < end) & (start < span["end"])).alias("known"),
-    )
-    tiles = tiles.repartition(parallelism(tokens.sparkSession), "tile")
-    pieces = map_batches(
-        tiles.sortWithinPartitions("tile", "doc_id", "start"),
-        lambda batches: (_verify(chunk, rule) for chunk in _whole_tiles(batches)),
-        _SPANS,
+    known = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("known"))
+    is_covered = F.exists("known", lambda span: (span["start"] <= start) & (end <= span["end"]))
+    return windows.join(known.hint("merge"), "doc_id", "left").withColumns(
+        {
+            "known": F.filter("known", lambda span: (span["start"] < end) & (start < span["end"])),
+            "is_open": ~F.coalesce(is_covered, F.lit(False)),
+        }
     )
-    return materialize(overlaps(found.union(copies).union(pieces), ["doc_id", "source_id"], 1))
+
+
+def _signature_tiles(windows: DataFrame) -> DataFrame:
+    """A ``tile`` for each signature of which an open window has earlier holders, up to the last such one."""
+    signature, doc_id = Window.partitionBy("key"), F.col("doc_id")
+    ends = {"first": F.min(doc_id), "last": F.max(F.when(F.col("is_open"), doc_id))}
+    ranged = windows.withColumns({name: end.over(signature) for name, end in ends.items()})
+    return ranged.where("first < last AND doc_id <= last").withColumnRenamed("key", "tile")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Like :func:`overlaps` of depth 1 for each document and source, in one sweep over the spans."""
+    sweep = Window.partitionBy("doc_id", "source_id").orderBy("start")
+    before = sweep.rowsBetween(Window.unboundedPreceding, -1)
+    whole = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    swept = spans.withColumns({"reached": F.max("end").over(before), "last": F.max("end").over(whole)})
+    runs = swept.where("reached IS NULL OR reached < start")
+    return runs.withColumn("end", F.coalesce(F.lead("reached").over(sweep), "last")).select(spans.columns)
+
+
+def _with_texts(per_document: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to a table with one row per document, without shuffling the other texts."""
+    per_document = materialize(per_document)
+    wanted = docs.join(id_list(per_document.select("doc_id")).for_join(), "doc_id", "left_semi")
+    tasks = parallelism(docs.sparkSession)
+    return wanted.repartition(tasks, "doc_id").join(per_document.hint("merge"), "doc_id")
+
+
+def _window_tokens(docs: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+    """The ``windows`` of these documents in bounded parts, each with its ``doc_id``, and their tokens."""
+    tokens, row = rule.tokens(docs["text"]), pc.list_parent_indices(docs["windows"]).to_numpy()
+    windows = pa.RecordBatch.from_struct_array(docs["windows"].flatten())
+    windows = windows.append_column("doc_id", docs["doc_id"].take(row))
+    start, end = windows["start"].to_numpy(), windows["end"].to_numpy()
+    origins, lengths = tokens.offsets[row] + start, end - start - rule.shingle_words + 1
+    for part in slabs(lengths, _CACHED_BYTES // _TOKEN.itemsize):
+        spanned = tokens.values[ranges(origins[part], lengths[part])]
+        yield windows[part], Ragged(spanned, offsets_of(lengths[part]))
+
+
+def _alike_spans(tiled: DataFrame, found: DataFrame, docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The spans ``found`` so far, and those in which a window repeats an earlier one of its tile."""
+
+    def fill(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, _CACHED_BYTES):
+            for windows, tokens in _window_tokens(chunk, rule):
+                shortened = tokens.holding(tokens.values.astype(_TOKEN)).to_binary()
+                yield windows.select(["tile", "doc_id", "start", "known"]).append_column("tokens", shortened)
+
+    def verify(batches: Batches) -> Batches:
+        return (_verify(chunk, rule) for chunk in whole_groups(batches, "tile", "tokens", _CACHED_BYTES))
+
+    listed = F.collect_list(F.struct("tile", "start", "end", "known")).alias("windows")
+    texts = _with_texts(tiled.groupBy("doc_id").agg(listed), docs)
+    tiles = map_batches(texts, fill, f"tile long, doc_id long, start int, {_KNOWN}, tokens binary")
+    tiles = tiles.repartition(parallelism(docs.sparkSession), "tile")
+    pieces = map_batches(tiles.sortWithinPartitions("tile", "doc_id", "start"), verify, _SPANS)
+    return materialize(_merged(found.union(pieces)))
+
+
+def _shared_tokens(docs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each ``token`` that several documents have in these windows, its ``holders`` and the ``first``."""
+
+    def spanned(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        tokens = rule.tokens(chunk["text"])
+        start, end = (bound.to_numpy() for bound in chunk["spans"].flatten().flatten())
+        row = np.repeat(pc.list_parent_indices(chunk["spans"]).to_numpy(), end - start)
+        token = tokens.values[tokens.offsets[row] + ranges(start, end - start)].view(np.int64)
+        return pa.record_batch({"doc_id": chunk["doc_id"].take(row), "token": token})
+
+    runs = overlaps(windows.withColumn("end", F.col("end") - rule.shingle_words + 1), ["doc_id"], 1)
+    spans = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    texts = docs.join(spans.hint("merge"), "doc_id")
+    tokens = materialize(map_text_chunks(texts, spanned, "doc_id long, token long"))
+    held = with_key_totals(tokens, "token", "doc_id", **holder_totals())
+    return materialize(held.where("first < last").drop("last"))
+
+
+def _requests(docs: pa.RecordBatch, rule: PassageRule, of_first: bool) -> Batches:
+    """The tokens of which a holder must have one to add a word to a window, or else their first holders."""
+    old, firsts, holders = (field.to_numpy() for field in docs["old"].flatten().flatten())
+    old, entries = np.unique(old, return_index=True)
+    old, firsts, holders = pd.Index(old), firsts[entries], holders[entries]
+    for windows, tokens in _window_tokens(docs, rule):
+        key, seed, doc_id, start = (windows[name].to_numpy() for name in ("key", "seed", "doc_id", "start"))
+        owner, token = tokens.owners(), tokens.values.view(np.int64)
+        entry = old.get_indexer(token)
+        first, shortened = firsts[entry], tokens.holding(tokens.values.astype(_TOKEN))
+        search = PassageSearch(shortened, np.arange(len(tokens)), doc_id, rule.width, rule.threshold)
+        repeatable = search.repeatable((entry >= 0) & (first < doc_id[owner]))
+        is_asked = search.beyond(repeatable, _known_tokens(windows["known"], start, rule))
+        if not of_first:
+            is_signature = mix((token + seed[owner]).view(np.uint64)).view(np.int64) == key[owner]
+            is_asked = search.narrowed(is_asked, repeatable, is_signature, holders[entry])
+        asked = pd.DataFrame({"window": owner[is_asked], "target": (first if of_first else token)[is_asked]})
+        window, target = asked.drop_duplicates().to_numpy().T
+        askers = windows.select(["key", "doc_id", "start", "end", "known"]).take(window)
+        yield askers.append_column("target", pa.array(target))
+
+
+def _request_tiles(askers: DataFrame, holders: DataFrame, askers_per_lane: int) -> DataFrame:
+    """Copies of the windows, such that each asker of a ``key`` and ``target`` meets each of its holders."""
+    is_asker = F.col("is_asker")
+    holders = holders.withColumn("known", F.array(F.struct("start", "end"))).select(askers.columns)
+    both = askers.withColumn("is_asker", F.lit(True)).union(holders.withColumn("is_asker", F.lit(False)))
+    both = materialize(both.withColumn("request", F.xxhash64("key", "target")).drop("key", "target"))
+    totals = {"askers": (F.sum, is_asker.cast("int")), "holders": (F.sum, (~is_asker).cast("int"))}
+    down, across = F.ceil(F.col("askers") / askers_per_lane), F.ceil(F.col("holders") / _WINDOWS_PER_LANE)
+    sized = with_key_totals(both, "request", "doc_id", **totals).where("holders > 0")
+    copies = sized.withColumn("other", every_lane(F.when(is_asker, across).otherwise(down)))
+    own, other = hash_lane(F.when(is_asker, down).otherwise(across), "doc_id", "start"), F.col("other")
+    cell = F.when(is_asker, own * across + other).otherwise(other * across + own)
+    return copies.withColumn("tile", F.xxhash64("request", cell))
+
+
+def _hot_spans(
+    windows: DataFrame, found: DataFrame, docs: DataFrame, shared: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The spans ``found`` so far, and those of these windows of hot signatures.
+
+    A common line in ever new surroundings asks for nobody, and a common passage is settled by the first
+    holders of its tokens. Only a window that may still gain a word then meets all who could give it.
+    """
+    entries = F.collect_list(F.struct("token", "first", "holders")).alias("old")
+    old = shared.where("first < doc_id").groupBy("doc_id").agg(entries)
+    listed = F.collect_list(F.struct("key", "seed", "start", "end", "known")).alias("windows")
+
+    def requests(spans: DataFrame, of_first: bool) -> tuple[DataFrame, int]:
+        def ask(batches: Batches) -> Batches:
+            for chunk in text_chunks(batches, _CACHED_BYTES):
+                yield from _requests(chunk, rule, of_first)
+
+        unsettled = _with_known(windows, overlaps(spans, ["doc_id"], 1)).where("is_open")
+        asking = unsettled.groupBy("doc_id").agg(listed).join(old.hint("merge"), "doc_id")
+        return counted(map_batches(asking.join(docs.hint("merge"), "doc_id"), ask, _REQUESTS))
+
+    askers, count = requests(found, of_first=True)
+    if not count:
+        return found
+    wanted = askers.select("key", "target").distinct().hint("merge")
+    holders = windows.withColumn("target", F.col("doc_id")).join(wanted, ["key", "target"])
+    found = _alike_spans(_request_tiles(askers, holders, _ASKERS_PER_FIRST_HOLDER), found, docs, rule)
+
+    askers, count = requests(found, of_first=False)
+    if not count:
+        return found
+    holdings = shared.select("doc_id", F.col("token").alias("target"))
+    wanted = salted_join(holdings, askers.select("key", "target").distinct(), "target", "doc_id").distinct()
+    holders = windows.join(wanted.hint("merge"), ["key", "doc_id"])
+    return _alike_spans(_request_tiles(askers, holders, _WINDOWS_PER_LANE), found, docs, rule)
 
 
 def _long_enough(spans: DataFrame, min_words: int) -> DataFrame:
@@ -227,16 +359,21 @@ def _long_enough(spans: DataFrame, min_words: int) -> DataFrame:
 
 
 def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    def tokenise(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        rows = rule.tokens(chunk["text"])
-        shortened = rows.holding(rows.values.astype(_TOKEN))
-        return pa.record_batch({"doc_id": chunk["doc_id"], "tokens": shortened.to_binary()})
-
-    tokens = materialize(map_text_chunks(docs, tokenise, "doc_id long, tokens binary"))
-    found = literal_table(docs.sparkSession, _SPANS, [])
-    for first in range(0, rule.hashes, _HASHES_AT_ONCE):
-        seeds = range(first, min(first + _HASHES_AT_ONCE, rule.hashes))
-        found = _alike_spans(_shared_windows(docs, seeds, rule), found, tokens, rule)
+    found, contested = shared_windows(docs, lambda batches: _windows(batches, rule), _WINDOWS_PER_LANE)
+    cold, hot = contested.where("NOT is_hot"), contested.where("is_hot")
+    bounds = [0, *range(1, rule.hashes, _HASHES_PER_TURN), rule.hashes]
+    turns = [F.col("seed").between(first, after - 1) for first, after in pairwise(bounds)]
+    # Until the first turn has merged them, the copies are too many to list for each window.
+    known = found.limit(0)
+    for has_turn in turns:
+        tiled = _signature_tiles(_with_known(cold.where(has_turn), known))
+        found = known = _alike_spans(tiled, found, docs, rule)
+    hot_ids = id_list(hot.select("doc_id").distinct())
+    if hot_ids.count:
+        hot_docs = materialize(docs.join(hot_ids.for_join(), "doc_id", "left_semi"))
+        shared = _shared_tokens(hot_docs, hot, rule)
+        for has_turn in turns:
+            found = _hot_spans(hot.where(has_turn), found, hot_docs, shared, rule)
     return _long_enough(found, rule.min_words)
 
 

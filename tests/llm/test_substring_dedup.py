@@ -148,5 +148,24 @@ def test_short_passages_are_found_across_a_changed_inserted_or_deleted_word(corp
     assert words_cut(corpus, texts, rule) == expected
 
 
+def test_work_on_common_lines_and_passages_stays_in_proportion_to_their_holders(corpus, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_LANE", 4)
+    verified, map_batches = [], substring_dedup.map_batches
+
+    def counting(rows, compute, schema):
+        if "tile" in rows.columns:
+            verified.append(rows.count())
+        return map_batches(rows, compute, schema)
+
+    monkeypatch.setattr(substring_dedup, "map_batches", counting)
+    rng, rule = random.Random(7), PassageRule(hashes=1)
+    # Made up for the test: a line too short to cut and a passage, each in ever new surroundings.
+    commons = [prose(rng, 30, 10**9), prose(rng, 60, 10**9)] * 200
+    texts = [prose(rng, 40, 10**9) + common + prose(rng, 40, 10**9) for common in commons]
+    expected = {(doc_id, place) for doc_id in range(3, len(texts), 2) for place in range(40, 100)}
+    assert words_cut(corpus, texts, rule) == expected
+    assert 0 < sum(verified) < 5 * len(texts)
+
+
 def test_empty_table(corpus):
     assert_rows(remove_repeated_passages(corpus([])), [])
