@@ -11,6 +11,7 @@ them that spans ``min_words``. It repeats if a document with a smaller id has a
    Jaccard similarity of their passages is verified at every shift, until no holder can add a word.
 4. Where a signature is too *hot* for one tile, a window meets only holders that can add a word to it:
    the first holder of each token that it may repeat, and then all holders of those that are left.
+   Windows that would each fetch much the same holders share one copy of them.
 5. One hash function goes first and finds nearly everything. The others verify only what it has left.
 """
 
@@ -38,8 +39,9 @@ from stormkin.llm.frames import (
     with_key_totals,
 )
 from stormkin.llm.passage_search import PassageSearch
+from stormkin.llm.postings import POSTINGS, block_postings, old_tokens, shared_postings
 from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges, slabs
-from stormkin.llm.signatures import holder_totals, shared_windows, whole_groups
+from stormkin.llm.signatures import shared_windows, whole_groups
 from stormkin.llm.words import CHUNK_BYTES, Words, shingles, text_chunks
 from stormkin.operators.spread import every_lane, hash_lane
 from stormkin.scratch import counted, materialize
@@ -49,7 +51,7 @@ _TOKEN = np.dtype("<u4")
 _HASHES_PER_TURN = 8
 _SPANS = "doc_id long, source_id long, start int, end int"
 _KNOWN = "known array<struct<start: int, end: int>>"
-_REQUESTS = f"key long, doc_id long, start int, end int, {_KNOWN}, target long"
+_REQUESTS = f"key long, doc_id long, start int, end int, {_KNOWN}, target long, share double"
 # A chunk's tokens are gone over many times, so they should stay in the processor's cache.
 _CACHED_BYTES = CHUNK_BYTES // 4
 
@@ -254,25 +256,26 @@ def _alike_spans(tiled: DataFrame, found: DataFrame, docs: DataFrame, rule: Pass
 
 
 def _shared_tokens(docs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each ``token`` that several documents have in these windows, its ``holders`` and the ``first``."""
+    """The postings of each ``token`` that several documents have in these windows."""
 
     def spanned(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens = rule.tokens(chunk["text"])
-        start, end = (bound.to_numpy() for bound in chunk["spans"].flatten().flatten())
-        row = np.repeat(pc.list_parent_indices(chunk["spans"]).to_numpy(), end - start)
-        token = tokens.values[tokens.offsets[row] + ranges(start, end - start)].view(np.int64)
-        return pa.record_batch({"doc_id": chunk["doc_id"].take(row), "token": token})
+        origins, size = tokens.offsets[pc.list_parent_indices(chunk["spans"])], len(tokens.values) + 1
+        start, end = (origins + bound.to_numpy() for bound in chunk["spans"].flatten().flatten())
+        steps = np.bincount(start, minlength=size) - np.bincount(end - rule.shingle_words + 1, minlength=size)
+        places = np.flatnonzero(np.cumsum(steps))
+        doc_ids = chunk["doc_id"].to_numpy()[tokens.owners()[places]]
+        return block_postings(doc_ids, tokens.values[places].view(np.int64))
 
-    runs = overlaps(windows.withColumn("end", F.col("end") - rule.shingle_words + 1), ["doc_id"], 1)
-    spans = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    texts = docs.join(spans.hint("merge"), "doc_id")
-    tokens = materialize(map_text_chunks(texts, spanned, "doc_id long, token long"))
-    held = with_key_totals(tokens, "token", "doc_id", **holder_totals())
-    return materialize(held.where("first < last").drop("last"))
+    spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return shared_postings(map_text_chunks(docs.join(spans.hint("merge"), "doc_id"), spanned, POSTINGS))
 
 
 def _requests(docs: pa.RecordBatch, rule: PassageRule, of_first: bool) -> Batches:
-    """The tokens of which a holder must have one to add a word to a window, or else their first holders."""
+    """The tokens of which a holder must have one to add a word to a window, or else their first holders.
+
+    A token's ``share`` is its number of holders over that of the window's signature.
+    """
     old, firsts, holders = (field.to_numpy() for field in docs["old"].flatten().flatten())
     old, entries = np.unique(old, return_index=True)
     old, firsts, holders = pd.Index(old), firsts[entries], holders[entries]
@@ -284,18 +287,44 @@ def _requests(docs: pa.RecordBatch, rule: PassageRule, of_first: bool) -> Batche
         search = PassageSearch(shortened, np.arange(len(tokens)), doc_id, rule.width, rule.threshold)
         repeatable = search.repeatable((entry >= 0) & (first < doc_id[owner]))
         is_asked = search.beyond(repeatable, _known_tokens(windows["known"], start, rule))
+        is_signature = mix((token + seed[owner]).view(np.uint64)).view(np.int64) == key[owner]
         if not of_first:
-            is_signature = mix((token + seed[owner]).view(np.uint64)).view(np.int64) == key[owner]
             is_asked = search.narrowed(is_asked, repeatable, is_signature, holders[entry])
-        asked = pd.DataFrame({"window": owner[is_asked], "target": (first if of_first else token)[is_asked]})
-        window, target = asked.drop_duplicates().to_numpy().T
-        askers = windows.select(["key", "doc_id", "start", "end", "known"]).take(window)
-        yield askers.append_column("target", pa.array(target))
+        everyone, signatures = np.ones(len(tokens)), is_signature & repeatable
+        everyone[owner[signatures]] = holders[entry[signatures]]
+        target, asked = first if of_first else token, np.flatnonzero(is_asked)
+        asked = asked[~pd.DataFrame({"window": owner[asked], "target": target[asked]}).duplicated()]
+        askers = windows.select(["key", "doc_id", "start", "end", "known"]).take(owner[asked])
+        askers = askers.append_column("target", pa.array(target[asked]))
+        yield askers.append_column("share", pa.array(holders[entry[asked]] / everyone[owner[asked]]))
+
+
+def _pooled(askers: DataFrame) -> DataFrame:
+    """Let a window ask for all holders of its signature, by a null ``target``, where that saves copies.
+
+    A token that is asked for costs a copy of its ``share`` of the holders. Instead, each of its askers
+    can go to every lane of the holders, which are copied only once for a whole lane of such askers.
+    """
+    requests = askers.withColumn("request", F.xxhash64("key", "target"))
+    sized = with_key_totals(requests, "request", "doc_id", askers=(F.sum, F.lit(1)))
+    is_broad = (F.col("share") >= 1) | (2 * F.col("askers") <= F.col("share") * _WINDOWS_PER_LANE)
+    meets_all = F.max(is_broad).over(Window.partitionBy("key", "doc_id", "start", "end"))
+    return sized.withColumn("target", F.when(~meets_all, F.col("target"))).select(askers.columns).distinct()
+
+
+def _token_holders(askers: DataFrame, windows: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each ``key`` and ``target`` that is asked for, the windows of the documents that hold both."""
+    asked, postings = askers.select("key", "target").distinct(), shared.withColumnRenamed("token", "target")
+    lists = salted_join(postings.select("target", "block", "doc_ids"), asked, "target", "block")
+    wanted = lists.select("key", "target", F.explode("doc_ids").alias("doc_id")).distinct()
+    pools = id_list(asked.where("target IS NULL").select("key"))
+    everyone = windows.join(pools.for_join(), "key", "left_semi").withColumn("target", F.lit(None))
+    return windows.join(wanted.hint("merge"), ["key", "doc_id"]).unionByName(everyone)
 
 
 def _request_tiles(askers: DataFrame, holders: DataFrame, askers_per_lane: int) -> DataFrame:
     """Copies of the windows, such that each asker of a ``key`` and ``target`` meets each of its holders."""
-    is_asker = F.col("is_asker")
+    is_asker, askers = F.col("is_asker"), askers.drop("share")
     holders = holders.withColumn("known", F.array(F.struct("start", "end"))).select(askers.columns)
     both = askers.withColumn("is_asker", F.lit(True)).union(holders.withColumn("is_asker", F.lit(False)))
     both = materialize(both.withColumn("request", F.xxhash64("key", "target")).drop("key", "target"))
@@ -309,15 +338,18 @@ def _request_tiles(askers: DataFrame, holders: DataFrame, askers_per_lane: int)
 
 
 def _hot_spans(
-    windows: DataFrame, found: DataFrame, docs: DataFrame, shared: DataFrame, rule: PassageRule
+    windows: DataFrame,
+    found: DataFrame,
+    docs: DataFrame,
+    shared: DataFrame,
+    old: DataFrame,
+    rule: PassageRule,
 ) -> DataFrame:
     """The spans ``found`` so far, and those of these windows of hot signatures.
 
     A common line in ever new surroundings asks for nobody, and a common passage is settled by the first
     holders of its tokens. Only a window that may still gain a word then meets all who could give it.
     """
-    entries = F.collect_list(F.struct("token", "first", "holders")).alias("old")
-    old = shared.where("first < doc_id").groupBy("doc_id").agg(entries)
     listed = F.collect_list(F.struct("key", "seed", "start", "end", "known")).alias("windows")
 
     def requests(spans: DataFrame, of_first: bool) -> tuple[DataFrame, int]:
@@ -339,9 +371,8 @@ def _hot_spans(
     askers, count = requests(found, of_first=False)
     if not count:
         return found
-    holdings = shared.select("doc_id", F.col("token").alias("target"))
-    wanted = salted_join(holdings, askers.select("key", "target").distinct(), "target", "doc_id").distinct()
-    holders = windows.join(wanted.hint("merge"), ["key", "doc_id"])
+    askers = materialize(_pooled(askers))
+    holders = _token_holders(askers, windows, shared)
     return _alike_spans(_request_tiles(askers, holders, _WINDOWS_PER_LANE), found, docs, rule)
 
 
@@ -372,8 +403,9 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     if hot_ids.count:
         hot_docs = materialize(docs.join(hot_ids.for_join(), "doc_id", "left_semi"))
         shared = _shared_tokens(hot_docs, hot, rule)
+        old = old_tokens(shared)
         for has_turn in turns:
-            found = _hot_spans(hot.where(has_turn), found, hot_docs, shared, rule)
+            found = _hot_spans(hot.where(has_turn), found, hot_docs, shared, old, rule)
     return _long_enough(found, rule.min_words)
 
 

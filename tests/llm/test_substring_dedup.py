@@ -167,5 +167,45 @@ def test_work_on_common_lines_and_passages_stays_in_proportion_to_their_holders(
     assert 0 < sum(verified) < 5 * len(texts)
 
 
+def test_a_common_passage_is_indexed_once_for_each_block_and_not_for_each_holder(corpus, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_LANE", 16)
+    indexed, shared_tokens = [], substring_dedup._shared_tokens
+
+    def counting(*arguments):
+        shared = shared_tokens(*arguments)
+        indexed.append(shared.count())
+        return shared
+
+    monkeypatch.setattr(substring_dedup, "_shared_tokens", counting)
+    rng = random.Random(8)
+    # Made up for the test: one passage in ever new surroundings.
+    passage = prose(rng, 60, 10**9)
+    texts = [prose(rng, 40, 10**9) + passage + prose(rng, 40, 10**9) for _ in range(500)]
+    expected = {(doc_id, place) for doc_id in range(1, len(texts)) for place in range(40, 100)}
+    assert words_cut(corpus, texts, PassageRule(hashes=1)) == expected
+    assert 0 < sum(indexed) < len(texts)
+
+
+def test_partial_quotations_share_one_copy_of_the_holders_they_ask_for(corpus, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_WINDOWS_PER_LANE", 64)
+    verified, map_batches = [], substring_dedup.map_batches
+
+    def counting(rows, compute, schema):
+        if "tile" in rows.columns:
+            verified.append(rows.count())
+        return map_batches(rows, compute, schema)
+
+    monkeypatch.setattr(substring_dedup, "map_batches", counting)
+    rng = random.Random(9)
+    # Made up for the test: ten common passages that begin alike, and a quotation of each too short to cut.
+    opening = prose(rng, 40, 10**9)
+    passages = [opening + prose(rng, 20, 10**9) for _ in range(10)]
+    commons = passages * 40 + [passage[:44] for passage in passages]
+    texts = [prose(rng, 10, 10**9) + common + prose(rng, 10, 10**9) for common in commons]
+    expected = {(doc_id, place) for doc_id in range(10, 400) for place in range(10, 70)}
+    assert words_cut(corpus, texts, PassageRule(hashes=1)) == expected
+    assert 0 < verified[-1] < 1.5 * len(texts)
+
+
 def test_empty_table(corpus):
     assert_rows(remove_repeated_passages(corpus([])), [])
