@@ -122,7 +122,7 @@ def with_key_totals(
 ) -> DataFrame:
     """Add aggregates over each row's key, like a window, where one key may hold most of the rows.
 
-    A total is ``min``, ``max`` or ``sum`` and its argument. Only one row for each salt meets per key.
+    A total is ``min``, ``max``, ``sum`` or ``bit_xor`` and its argument. Only one row a salt meets per key.
     """
     salted = _salted(rows, spread_by)
     partial = [merge(value).alias(name) for name, (merge, value) in totals.items()]

@@ -9,13 +9,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from stormkin.llm.ragged import Ragged, offsets_of, ranges
+from stormkin.llm.ragged import Ragged, offsets_of, ranges, slabs
+
+_TOKENS_PER_SLAB = 2**17
 
 
 class PassageSearch:
     """Compares each window with those of earlier documents in its tile, at every shift.
 
     Windows come sorted by tile and document. Only upper bounds rule a pair out without comparing it.
+    A passage's size is its number of different tokens, and ``least_sizes`` has the least of each window.
     """
 
     def __init__(self, tokens: Ragged, tiles: np.ndarray, docs: np.ndarray, width: int, threshold: float):
@@ -35,7 +38,7 @@ class PassageSearch:
         self._sizes = self._distinct(np.ones(len(codes), dtype=bool))
         counts = tokens.lengths - width + 1
         self._passages = Ragged(ranges(tokens.starts, counts), offsets_of(counts))
-        self._least_sizes = np.minimum.reduceat(self._sizes[self._passages.values], self._passages.starts)
+        self.least_sizes = np.minimum.reduceat(self._sizes[self._passages.values], self._passages.starts)
 
     def _distinct(self, marked: np.ndarray) -> np.ndarray:
         """How many different marked tokens the passage that begins at each position has."""
@@ -49,7 +52,7 @@ class PassageSearch:
     def _hopeful_passages(self) -> Ragged:
         """Each window's passages of which the earlier documents of the tile together hold enough."""
         passages = self._passages.values
-        least = np.minimum.reduceat(self._least_sizes, self._tile_offsets[:-1])[self._tiles]
+        least = np.minimum.reduceat(self.least_sizes, self._tile_offsets[:-1])[self._tiles]
         common = self._distinct(self._is_old)[passages]
         hopeful = passages[self._may_be_alike(common, self._sizes[passages], least[self._owners[passages]])]
         return Ragged(hopeful, np.searchsorted(hopeful, self._codes.offsets))
@@ -86,7 +89,7 @@ class PassageSearch:
         """Verify the holders in order, except those whose ``held`` tokens cannot go beyond a stretch."""
         inside, counted = self._members(window, passages)
         sizes = self._sizes[passages, None]
-        hopeful = self._may_be_alike(counted @ held.astype(np.float32), sizes, self._least_sizes[holders])
+        hopeful = self._may_be_alike(counted @ held.astype(np.float32), sizes, self.least_sizes[holders])
         within_reach = (inside.T @ hopeful.astype(np.float32) > 0) & held
         starts, ends = within_reach.argmax(axis=0), len(held) - within_reach[::-1].argmax(axis=0)
         is_due = hopeful.any(axis=0)
@@ -124,25 +127,26 @@ class PassageSearch:
         left[ranges(start[best], np.maximum(end[best] - start[best], 0))] = False
         return left
 
-    def narrowed(
-        self, needed: np.ndarray, repeatable: np.ndarray, is_signature: np.ndarray, holders: np.ndarray
-    ) -> np.ndarray:
-        """Tokens of which a useful holder has one, like ``needed``, but with few ``holders`` together.
+    def partner_sizes(self, needed: np.ndarray, repeatable: np.ndarray, holders: np.ndarray) -> np.ndarray:
+        """For each token, the largest passage that can be alike by sharing it and no token of fewer holders.
 
-        All holders have the signature. If the tokens that are about as frequent make no passage alike, a
-        holder must have a rarer one too. Where that spares no holders, the signature alone will do.
+        Such a passage lacks all rarer tokens, so the more frequent a token is, the smaller it must be. It
+        also has to share a ``needed`` token. The size is 0 where there can be none.
         """
-        owners, signatures = self._owners, repeatable & is_signature
-
-        def reached(marked: np.ndarray) -> np.ndarray:
-            return np.bincount(owners[marked], holders[marked], len(self._codes))[owners]
-
-        everyone = np.zeros(len(self._codes), dtype=np.int64)
-        everyone[owners[signatures]] = holders[signatures]
-        frequent = repeatable & (2 * holders >= everyone[owners])
-        instead = np.where(reached(self.repeatable(frequent)) > 0, signatures, repeatable & ~frequent)
-        chosen = np.where(reached(needed & signatures) > 0, instead, needed)
-        return np.where(reached(chosen) < everyone[owners], chosen, signatures)
+        codes, passages, before = self._codes.values, self._passages.values, offsets_of(needed)
+        passages = passages[before[passages] < before[passages + self._width]]
+        ranks = np.where(repeatable, holders * len(codes) + codes, -1)
+        common, largest = np.arange(self._width, 0, -1), np.zeros(len(codes), dtype=np.int32)
+        for part in slabs(np.full(len(passages), self._width), _TOKENS_PER_SLAB):
+            starts = passages[part, None]
+            places, sizes = starts + np.arange(self._width), self._sizes[starts]
+            last_needed = np.where(needed[places], ranks[places], -1).max(axis=1, keepdims=True)
+            ranked = np.sort(np.where(self._counts_from[places] <= starts, ranks[places], -1))
+            is_possible = (0 <= ranked) & (ranked <= last_needed) & (common / sizes >= self._threshold)
+            theirs = np.ceil(common / self._threshold) + common - sizes
+            theirs = np.minimum(theirs - ~self._may_be_alike(common, sizes, theirs), self._width)
+            np.maximum.at(largest, ranked[is_possible] % len(codes), theirs[is_possible].astype(np.int32))
+        return largest[codes] * repeatable
 
     def repeats(self, known: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """A window, an earlier one, and the start and end of the tokens that their alike passages share.

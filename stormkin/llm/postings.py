@@ -2,9 +2,11 @@
 
 A *posting* lists the holders of one token in a *block*, a bounded chunk of documents that a task read
 together. A passage thus crosses a shuffle once for each block, however many of its documents hold it.
+Most tokens have one holder only, so postings first travel in *packs*, one for each block and bucket.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from stormkin.llm.ragged import offsets_of
 from stormkin.scratch import materialize
 
 POSTINGS = "block long, token long, occurrences long, doc_ids array<long>"
+POSTING_PACKS = f"bucket long, postings array<struct<{POSTINGS}>>"
 
 _ENTRY = ["token", "first", "holders"]
 _OLD_TOKENS = "doc_id long, old array<struct<token: long, first: long, holders: long>>"
@@ -36,6 +39,31 @@ def block_postings(doc_ids: np.ndarray, tokens: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def packed_postings(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """The packs of a block. A list of several holders scatters, and an empty one tells its token's bucket."""
+    is_shared = pc.greater(pc.list_value_length(postings["doc_ids"]), 1)
+    lone = pc.if_else(is_shared, pa.scalar([], postings["doc_ids"].type), postings["doc_ids"])
+    told = postings.drop_columns("doc_ids").append_column("doc_ids", lone)
+    both = pa.concat_batches([told, postings.filter(is_shared)])
+    is_scattered = np.arange(len(both)) >= len(told)
+    bucket = (both["token"].to_numpy() ^ both["block"].to_numpy() * is_scattered) % buckets
+    used, sizes = np.unique(bucket, return_counts=True)
+    entries = both.take(np.argsort(bucket, kind="stable")).to_struct_array()
+    return pa.record_batch({"bucket": used, "postings": pa.ListArray.from_arrays(offsets_of(sizes), entries)})
+
+
+def _with_company(packs: pa.Table) -> pa.Table:
+    postings = pa.Table.from_struct_array(pc.list_flatten(packs["postings"]))
+    holders = pc.list_value_length(postings["doc_ids"]).to_numpy()
+    is_repeated = pd.Index(postings["token"].to_numpy()).duplicated(keep=False)
+    return postings.filter(holders + is_repeated > 1)
+
+
+def unpacked_postings(packs: DataFrame) -> DataFrame:
+    """The postings in these packs, without those of tokens that only one document has."""
+    return packs.groupBy("bucket").applyInArrow(_with_company, POSTINGS)
+
+
 def shared_postings(postings: DataFrame) -> DataFrame:
     """The postings of tokens that several documents have, with the ``first`` of these documents.
 

@@ -10,8 +10,9 @@ them that spans ``min_words``. It repeats if a document with a smaller id has a
 3. Every other window meets the earlier ones with its signature, in tiles of bounded size. The true
    Jaccard similarity of their passages is verified at every shift, until no holder can add a word.
 4. Where a signature is too *hot* for one tile, a window meets only holders that can add a word to it:
-   the first holder of each token that it may repeat, and then all holders of those that are left.
-   Windows that would each fetch much the same holders share one copy of them.
+   the first holder of each token that it may repeat, and then those holders of its rarest tokens whose
+   passages are small enough to be alike. Windows that would each fetch much the same holders share one
+   copy of them, and where many would meet many, the earliest holders first settle what they can.
 5. One hash function goes first and finds nearly everything. The others verify only what it has left.
 """
 
@@ -39,19 +40,29 @@ from stormkin.llm.frames import (
     with_key_totals,
 )
 from stormkin.llm.passage_search import PassageSearch
-from stormkin.llm.postings import POSTINGS, block_postings, old_tokens, shared_postings
+from stormkin.llm.postings import (
+    POSTING_PACKS,
+    block_postings,
+    old_tokens,
+    packed_postings,
+    shared_postings,
+    unpacked_postings,
+)
 from stormkin.llm.ragged import Ragged, mix, offsets_of, ranges, slabs
 from stormkin.llm.signatures import shared_windows, whole_groups
 from stormkin.llm.words import CHUNK_BYTES, Words, shingles, text_chunks
+from stormkin.operators.ranking import top_per_group
 from stormkin.operators.spread import every_lane, hash_lane
-from stormkin.scratch import counted, materialize
+from stormkin.scratch import counted, materialize, measured
 from stormkin.session import parallelism
 
 _TOKEN = np.dtype("<u4")
 _HASHES_PER_TURN = 8
 _SPANS = "doc_id long, source_id long, start int, end int"
 _KNOWN = "known array<struct<start: int, end: int>>"
-_REQUESTS = f"key long, doc_id long, start int, end int, {_KNOWN}, target long, share double"
+_REQUESTS = f"key long, doc_id long, start int, end int, {_KNOWN}, target long, size int, share double"
+_ASKER = ["key", "doc_id", "start", "end", "known"]
+_SIZED = "key long, seed int, start int, end int, doc_id long, size int"
 # A chunk's tokens are gone over many times, so they should stay in the processor's cache.
 _CACHED_BYTES = CHUNK_BYTES // 4
 
@@ -59,6 +70,7 @@ _CACHED_BYTES = CHUNK_BYTES // 4
 _WINDOWS_PER_LANE = 1024
 # A single holder is cheap to copy, so it meets those who ask for it in smaller tiles.
 _ASKERS_PER_FIRST_HOLDER = 64
+_WINDOWS_PER_BUCKET = 8192
 
 # Multiplying by an odd number scrambles places one to one, and its inverse brings them back.
 _SCRAMBLE = 0x9E3779B1
@@ -255,26 +267,44 @@ def _alike_spans(tiled: DataFrame, found: DataFrame, docs: DataFrame, rule: Pass
     return materialize(_merged(found.union(pieces)))
 
 
-def _shared_tokens(docs: DataFrame, windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """The postings of each ``token`` that several documents have in these windows."""
+def _shared_tokens(docs: DataFrame, window_count: int, rule: PassageRule) -> DataFrame:
+    """The postings of each ``token`` that several documents have in their ``windows``."""
+    buckets = max(parallelism(docs.sparkSession), window_count // _WINDOWS_PER_BUCKET)
 
     def spanned(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens = rule.tokens(chunk["text"])
-        origins, size = tokens.offsets[pc.list_parent_indices(chunk["spans"])], len(tokens.values) + 1
-        start, end = (origins + bound.to_numpy() for bound in chunk["spans"].flatten().flatten())
+        origins, size = tokens.offsets[pc.list_parent_indices(chunk["windows"])], len(tokens.values) + 1
+        start, end = (origins + chunk["windows"].flatten().field(at).to_numpy() for at in ("start", "end"))
         steps = np.bincount(start, minlength=size) - np.bincount(end - rule.shingle_words + 1, minlength=size)
         places = np.flatnonzero(np.cumsum(steps))
         doc_ids = chunk["doc_id"].to_numpy()[tokens.owners()[places]]
-        return block_postings(doc_ids, tokens.values[places].view(np.int64))
+        return packed_postings(block_postings(doc_ids, tokens.values[places].view(np.int64)), buckets)
+
+    return shared_postings(unpacked_postings(map_text_chunks(docs, spanned, POSTING_PACKS)))
+
+
+def _apart(windows: pa.RecordBatch, tokens: Ragged, rule: PassageRule) -> PassageSearch:
+    """A search with each window in a tile of its own, for the bounds that need no other window."""
+    shortened, doc_ids = tokens.holding(tokens.values.astype(_TOKEN)), windows["doc_id"].to_numpy()
+    return PassageSearch(shortened, np.arange(len(tokens)), doc_ids, rule.width, rule.threshold)
+
+
+def _sized_windows(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each of the documents' ``windows`` with its ``size``, the fewest different tokens of any passage."""
+
+    def measure(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches, _CACHED_BYTES):
+            for part, tokens in _window_tokens(chunk, rule):
+                yield part.append_column("size", pa.array(_apart(part, tokens, rule).least_sizes, pa.int32()))
 
-    spans = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return shared_postings(map_text_chunks(docs.join(spans.hint("merge"), "doc_id"), spanned, POSTINGS))
+    return map_batches(docs, measure, _SIZED)
 
 
 def _requests(docs: pa.RecordBatch, rule: PassageRule, of_first: bool) -> Batches:
     """The tokens of which a holder must have one to add a word to a window, or else their first holders.
 
-    A token's ``share`` is its number of holders over that of the window's signature.
+    Only holders up to ``size`` are asked for. A token's ``share`` is its number of holders over that of
+    the window's signature.
     """
     old, firsts, holders = (field.to_numpy() for field in docs["old"].flatten().flatten())
     old, entries = np.unique(old, return_index=True)
@@ -283,57 +313,86 @@ def _requests(docs: pa.RecordBatch, rule: PassageRule, of_first: bool) -> Batche
         key, seed, doc_id, start = (windows[name].to_numpy() for name in ("key", "seed", "doc_id", "start"))
         owner, token = tokens.owners(), tokens.values.view(np.int64)
         entry = old.get_indexer(token)
-        first, shortened = firsts[entry], tokens.holding(tokens.values.astype(_TOKEN))
-        search = PassageSearch(shortened, np.arange(len(tokens)), doc_id, rule.width, rule.threshold)
+        first, search = firsts[entry], _apart(windows, tokens, rule)
         repeatable = search.repeatable((entry >= 0) & (first < doc_id[owner]))
-        is_asked = search.beyond(repeatable, _known_tokens(windows["known"], start, rule))
+        needed = search.beyond(repeatable, _known_tokens(windows["known"], start, rule))
         is_signature = mix((token + seed[owner]).view(np.uint64)).view(np.int64) == key[owner]
-        if not of_first:
-            is_asked = search.narrowed(is_asked, repeatable, is_signature, holders[entry])
+        sizes = needed * rule.width if of_first else search.partner_sizes(needed, repeatable, holders[entry])
         everyone, signatures = np.ones(len(tokens)), is_signature & repeatable
         everyone[owner[signatures]] = holders[entry[signatures]]
-        target, asked = first if of_first else token, np.flatnonzero(is_asked)
+        target, asked = first if of_first else token, np.flatnonzero(sizes)
         asked = asked[~pd.DataFrame({"window": owner[asked], "target": target[asked]}).duplicated()]
         askers = windows.select(["key", "doc_id", "start", "end", "known"]).take(owner[asked])
         askers = askers.append_column("target", pa.array(target[asked]))
+        askers = askers.append_column("size", pa.array(sizes[asked], pa.int32()))
         yield askers.append_column("share", pa.array(holders[entry[asked]] / everyone[owner[asked]]))
 
 
 def _pooled(askers: DataFrame) -> DataFrame:
     """Let a window ask for all holders of its signature, by a null ``target``, where that saves copies.
 
-    A token that is asked for costs a copy of its ``share`` of the holders. Instead, each of its askers
-    can go to every lane of the holders, which are copied only once for a whole lane of such askers.
+    A ``token`` that is asked for costs a copy of its ``share`` of the holders. Instead, each of its askers
+    can go to every lane of the holders, which are copied only once for a whole lane of such askers. The
+    window keeps the tokens by which it asks for larger holders, and tokens of equal askers are one target.
     """
+    share, size, window = F.col("share"), F.col("size"), Window.partitionBy("key", "doc_id", "start", "end")
+    totals = {"askers": (F.sum, F.lit(1)), "party": (F.bit_xor, F.xxhash64("doc_id", "start", "end"))}
     requests = askers.withColumn("request", F.xxhash64("key", "target"))
-    sized = with_key_totals(requests, "request", "doc_id", askers=(F.sum, F.lit(1)))
-    is_broad = (F.col("share") >= 1) | (2 * F.col("askers") <= F.col("share") * _WINDOWS_PER_LANE)
-    meets_all = F.max(is_broad).over(Window.partitionBy("key", "doc_id", "start", "end"))
-    return sized.withColumn("target", F.when(~meets_all, F.col("target"))).select(askers.columns).distinct()
+    requests = with_key_totals(requests, "request", "doc_id", **totals)
+    is_broad = (2 * share >= 1) | (2 * F.col("askers") <= share * _WINDOWS_PER_LANE)
+    requests = requests.withColumn("is_broad", is_broad | (F.sum(share).over(window.orderBy(share)) >= 1))
+    pooled_size = F.max(F.when(F.col("is_broad"), size).otherwise(0)).over(window)
+    return requests.select(
+        *_ASKER,
+        F.when(size > pooled_size, F.col("target")).alias("token"),
+        F.when(size > pooled_size, F.col("party")).alias("target"),
+        F.greatest(size, pooled_size).alias("size"),
+    )
 
 
 def _token_holders(askers: DataFrame, windows: DataFrame, shared: DataFrame) -> DataFrame:
     """For each ``key`` and ``target`` that is asked for, the windows of the documents that hold both."""
-    asked, postings = askers.select("key", "target").distinct(), shared.withColumnRenamed("token", "target")
-    lists = salted_join(postings.select("target", "block", "doc_ids"), asked, "target", "block")
+    asked = askers.select("key", "token", "target").distinct()
+    lists = salted_join(shared.select("token", "block", "doc_ids"), asked, "token", "block")
     wanted = lists.select("key", "target", F.explode("doc_ids").alias("doc_id")).distinct()
     pools = id_list(asked.where("target IS NULL").select("key"))
     everyone = windows.join(pools.for_join(), "key", "left_semi").withColumn("target", F.lit(None))
     return windows.join(wanted.hint("merge"), ["key", "doc_id"]).unionByName(everyone)
 
 
-def _request_tiles(askers: DataFrame, holders: DataFrame, askers_per_lane: int) -> DataFrame:
-    """Copies of the windows, such that each asker of a ``key`` and ``target`` meets each of its holders."""
-    is_asker, askers = F.col("is_asker"), askers.drop("share")
+def _request_lanes(askers: DataFrame, holders: DataFrame, askers_per_lane: int) -> DataFrame:
+    """Deal each side of a ``key`` and ``target`` into lanes. A window must meet the first ``partners`` lanes.
+
+    Holders line up from the least ``size`` and askers from the greatest, so those who suit a window stand
+    at the front of the other side. A window that nobody suits is in no lane.
+    """
+    is_asker, askers = F.col("is_asker"), askers.groupBy(*_ASKER, "target").agg(F.max("size").alias("size"))
     holders = holders.withColumn("known", F.array(F.struct("start", "end"))).select(askers.columns)
     both = askers.withColumn("is_asker", F.lit(True)).union(holders.withColumn("is_asker", F.lit(False)))
-    both = materialize(both.withColumn("request", F.xxhash64("key", "target")).drop("key", "target"))
-    totals = {"askers": (F.sum, is_asker.cast("int")), "holders": (F.sum, (~is_asker).cast("int"))}
-    down, across = F.ceil(F.col("askers") / askers_per_lane), F.ceil(F.col("holders") / _WINDOWS_PER_LANE)
-    sized = with_key_totals(both, "request", "doc_id", **totals).where("holders > 0")
-    copies = sized.withColumn("other", every_lane(F.when(is_asker, across).otherwise(down)))
-    own, other = hash_lane(F.when(is_asker, down).otherwise(across), "doc_id", "start"), F.col("other")
-    cell = F.when(is_asker, own * across + other).otherwise(other * across + own)
+    both = both.withColumn("request", F.xxhash64("key", "target")).drop("key", "target")
+    both = materialize(both).withColumn("kind", F.xxhash64("request", "is_asker", "size"))
+
+    upwards = Window.partitionBy("request").orderBy("size")
+    onwards = upwards.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    kinds = both.groupBy("kind", "request", "is_asker", "size").count().select(
+        "kind",
+        "count",
+        F.sum(F.when(is_asker, F.col("count"))).over(onwards).alias("askers"),
+        F.sum(F.when(~is_asker, F.col("count"))).over(upwards).alias("holders"),
+    )
+    suited = salted_join(both, kinds.where("askers > 0 AND holders > 0"), "kind", "doc_id")
+    behind = hash_lane(F.col("count"), "doc_id", "start")
+    down = F.ceil((F.col("askers") - F.when(is_asker, behind).otherwise(0)) / askers_per_lane)
+    across = F.ceil((F.col("holders") - F.when(is_asker, 0).otherwise(behind)) / _WINDOWS_PER_LANE)
+    own, other = F.when(is_asker, down).otherwise(across), F.when(is_asker, across).otherwise(down)
+    return suited.withColumns({"lane": own - 1, "partners": other})
+
+
+def _lane_tiles(laned: DataFrame) -> DataFrame:
+    """A copy of each window for the ``tile`` in which its lane meets each of its partners."""
+    is_asker, own, other = F.col("is_asker"), F.col("lane"), F.col("other")
+    cell = F.when(is_asker, F.array(own, other)).otherwise(F.array(other, own))
+    copies = laned.withColumn("other", every_lane(F.col("partners")))
     return copies.withColumn("tile", F.xxhash64("request", cell))
 
 
@@ -349,31 +408,45 @@ def _hot_spans(
 
     A common line in ever new surroundings asks for nobody, and a common passage is settled by the first
     holders of its tokens. Only a window that may still gain a word then meets all who could give it.
+    If that takes several lanes on both sides, the windows meet the earliest holders first and ask again.
     """
     listed = F.collect_list(F.struct("key", "seed", "start", "end", "known")).alias("windows")
 
-    def requests(spans: DataFrame, of_first: bool) -> tuple[DataFrame, int]:
+    def requests(candidates: DataFrame, spans: DataFrame, of_first: bool) -> tuple[DataFrame, int]:
         def ask(batches: Batches) -> Batches:
             for chunk in text_chunks(batches, _CACHED_BYTES):
                 yield from _requests(chunk, rule, of_first)
 
-        unsettled = _with_known(windows, overlaps(spans, ["doc_id"], 1)).where("is_open")
-        asking = unsettled.groupBy("doc_id").agg(listed).join(old.hint("merge"), "doc_id")
-        return counted(map_batches(asking.join(docs.hint("merge"), "doc_id"), ask, _REQUESTS))
+        unsettled = _with_known(candidates, overlaps(spans, ["doc_id"], 1)).where("is_open")
+        asking = _with_texts(unsettled.groupBy("doc_id").agg(listed), docs)
+        return counted(map_batches(asking.join(old.hint("merge"), "doc_id"), ask, _REQUESTS))
 
-    askers, count = requests(found, of_first=True)
+    def meet(laned: DataFrame, spans: DataFrame) -> DataFrame:
+        return _alike_spans(_lane_tiles(laned), spans, docs, rule)
+
+    askers, count = requests(windows, found, of_first=True)
     if not count:
         return found
     wanted = askers.select("key", "target").distinct().hint("merge")
     holders = windows.withColumn("target", F.col("doc_id")).join(wanted, ["key", "target"])
-    found = _alike_spans(_request_tiles(askers, holders, _ASKERS_PER_FIRST_HOLDER), found, docs, rule)
-
-    askers, count = requests(found, of_first=False)
-    if not count:
-        return found
-    askers = materialize(_pooled(askers))
-    holders = _token_holders(askers, windows, shared)
-    return _alike_spans(_request_tiles(askers, holders, _WINDOWS_PER_LANE), found, docs, rule)
+    found = meet(_request_lanes(askers, holders, _ASKERS_PER_FIRST_HOLDER), found)
+
+    for is_last in (False, True):
+        # Known stretches only grow, so a window that asked for nobody never asks again.
+        asked_before = windows.join(askers.hint("merge"), ["doc_id", "key", "start"], "left_semi")
+        askers, count = requests(asked_before, found, of_first=False)
+        if not count:
+            return found
+        askers = materialize(_pooled(askers))
+        holders = _token_holders(askers, windows, shared)
+        crossed = F.count_if((F.col("lane") > 0) & (F.col("partners") > 1))
+        laned, totals = measured(_request_lanes(askers, holders, _WINDOWS_PER_LANE), crossed=crossed)
+        if is_last or not totals["crossed"]:
+            break
+        order = [F.col("doc_id"), F.col("start"), F.col("end")]
+        earliest = top_per_group(holders, ["key", "target", "size"], order, _WINDOWS_PER_LANE // 2)
+        found = meet(_request_lanes(askers, earliest, _WINDOWS_PER_LANE), found)
+    return meet(laned, found)
 
 
 def _long_enough(spans: DataFrame, min_words: int) -> DataFrame:
@@ -399,13 +472,13 @@ def _repeats(docs: DataFrame, rule: PassageRule) -> DataFrame:
     for has_turn in turns:
         tiled = _signature_tiles(_with_known(cold.where(has_turn), known))
         found = known = _alike_spans(tiled, found, docs, rule)
-    hot_ids = id_list(hot.select("doc_id").distinct())
-    if hot_ids.count:
-        hot_docs = materialize(docs.join(hot_ids.for_join(), "doc_id", "left_semi"))
-        shared = _shared_tokens(hot_docs, hot, rule)
-        old = old_tokens(shared)
+    if hot_count := hot.count():
+        listed = F.collect_list(F.struct("key", "seed", "start", "end")).alias("windows")
+        hot_docs = materialize(_with_texts(hot.groupBy("doc_id").agg(listed), docs))
+        shared = _shared_tokens(hot_docs, hot_count, rule)
+        old, hot = old_tokens(shared), materialize(_sized_windows(hot_docs, rule))
         for has_turn in turns:
-            found = _hot_spans(hot.where(has_turn), found, hot_docs, shared, old, rule)
+            found = _hot_spans(hot.where(has_turn), found, hot_docs.drop("windows"), shared, old, rule)
     return _long_enough(found, rule.min_words)
 
 

@@ -1,8 +1,18 @@
 """Postings against occurrences that are counted by hand."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from stormkin.llm.postings import POSTINGS, block_postings, old_tokens, shared_postings
+from stormkin.llm.postings import (
+    POSTING_PACKS,
+    POSTINGS,
+    block_postings,
+    old_tokens,
+    packed_postings,
+    shared_postings,
+    unpacked_postings,
+)
 
 
 def test_totals_span_blocks_and_only_later_documents_have_old_tokens(table):
@@ -19,3 +29,17 @@ def test_totals_span_blocks_and_only_later_documents_have_old_tokens(table):
         9: [(-2, 3, 3), (7, -5, 5)],
         2**62: [(-2, 3, 3)],
     }
+
+
+@pytest.mark.parametrize("buckets", [1, 7])
+def test_only_tokens_of_several_documents_leave_their_packs(spark, buckets):
+    blocks = [([1, 2, 1, 2, 1, 2, 2], [-5, -5, 6, 6, 7, 8, 8]), ([3, 3, 4], [-5, 7, 9])]
+    packs = [packed_postings(block_postings(*map(np.array, block)), buckets) for block in blocks]
+    postings = unpacked_postings(spark.createDataFrame(pa.Table.from_batches(packs), POSTING_PACKS))
+    assert sorted(map(tuple, postings.collect())) == [
+        (1, -5, 2, [1, 2]),
+        (1, 6, 2, [1, 2]),
+        (1, 7, 1, [1]),
+        (3, -5, 1, [3]),
+        (3, 7, 1, [3]),
+    ]
